@@ -1,0 +1,57 @@
+"""Finding the named queries, and the SQL that states their results independently of Spark."""
+
+from __future__ import annotations
+
+import inspect
+import re
+from collections.abc import Callable
+from importlib import import_module
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+_HERE = Path(__file__).parent
+_USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+
+TOPICS = (
+    "feeds", "star", "checks", "reports", "history", "catalogue", "audience", "live", "estimates",
+    "storage", "relations", "values",
+)
+
+
+def named_queries() -> dict[str, Query]:
+    """Every public function of the topics' ``queries`` modules, by name."""
+    modules = (import_module(f"{__package__}.{topic}.queries") for topic in TOPICS)
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def sql_files() -> dict[str, Path]:
+    """Every SQL file by name: those of queries, and the parts that several of them share."""
+    return {path.stem: path for path in _HERE.glob("*/*.sql")}
+
+
+def expected_sql(name: str) -> str:
+    """One DuckDB statement for a query's result, over views named like the data folder's tables.
+
+    A file lists the files that it reads from in a ``-- uses:`` line; they become its WITH clause.
+    """
+    files, parts = sql_files(), {}
+
+    def include(part: str) -> None:
+        if part not in parts:
+            text = files[part].read_text(encoding="utf-8")
+            for line in _USES.findall(text):
+                for used in line.split(", "):
+                    include(used)
+            parts[part] = text
+
+    include(name)
+    clauses = ",\n".join(f'"{part}" AS (\n{text})' for part, text in parts.items())
+    return f'WITH {clauses}\nSELECT * FROM "{name}"'
