@@ -154,13 +154,13 @@ def _upsert_facts(load: Load, tallies: Saved, version_counts: DataFrame) -> Data
         .selectExpr(*model.FACT_GRAIN, "last.*", "deliveries", "deliveries[0] AS load_timestamp")
     )
     as_of, months = F.col("delivered_at"), tallies.totals["months"]
-    counted = save(facts.count_per_version(per_key, version_counts)).rows
-    arrived = facts.describe_tallies(counted, as_of)
+    described = facts.describe_tallies(per_key, as_of)
+    arrived = save(facts.count_per_version(described, version_counts)).rows
 
     stored_keys = load.read_months(model.FACTS, months).groupBy(*model.FACT_GRAIN).count()
     load.rewrite_months(model.FACTS, months, lambda rows: facts.merge_facts(rows, arrived, as_of))
     return (
-        counted.join(stored_keys, list(model.FACT_GRAIN), "left")
+        arrived.join(stored_keys, list(model.FACT_GRAIN), "left")
         .select("count", F.posexplode("deliveries").alias("turn", "delivered_at"))
         .selectExpr(
             "delivered_at",

@@ -85,7 +85,7 @@ def predict_category(feed: DataFrame) -> DataFrame:
     """A category for each product without one, from its title, description and brand."""
     products = _products(feed, "categories")
     examples = _examples(products, "asin", _product_terms(), known_category(), _not_held_out())
-    predicted = classify(examples, width=2**13, penalty=0.05)
+    predicted = classify(examples, width=2**13, smoothing=0.1)
     return predicted.select("asin", "held_out", F.col("prediction").alias("predicted_category"))
 
 

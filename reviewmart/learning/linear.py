@@ -7,7 +7,7 @@ Hashing fixes the model's size, so no vocabulary is collected.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, Normalizer, StringIndexer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -15,56 +15,55 @@ from pyspark.sql import functions as F
 
 from reviewmart.sources.scratch import Saved, save
 
-_MAX_ITERATIONS = 30
-_TOLERANCE = 1e-3
 
+def _hashed(examples: DataFrame, width: int) -> Saved:
+    """Turn the terms into vectors that say which are ``present``, once for all later passes."""
+    hashing = HashingTF(inputCol="terms", outputCol="present", numFeatures=width, binary=True)
+    return save(hashing.transform(examples).drop("terms"), size=F.count_if("training"))
 
-def _featurize(examples: DataFrame, width: int) -> Saved:
-    """Hash the terms once, into vectors of length 1 so that long texts do not dominate."""
-    present = HashingTF(inputCol="terms", outputCol="present", numFeatures=width, binary=True)
-    scaled = Normalizer(inputCol="present", outputCol="features")
-    vectors = scaled.transform(present.transform(examples)).drop("terms", "present")
-    return save(vectors, size=F.count_if("training"))
 
-
-def _to_predict(table: Saved) -> DataFrame:
-    others = table.rows.where("NOT training")
-    return others.withColumn("held_out", F.isnotnull("label")).drop("label")
+def _to_predict(examples: DataFrame) -> DataFrame:
+    return examples.where("NOT training").withColumn("held_out", F.isnotnull("label")).drop("label")
 
 
 def regress(examples: DataFrame, *, width: int, penalty: float) -> DataFrame:
     """Ridge regression. ``prediction`` is null if there is nothing to train on.
 
-    ``penalty`` weighs against the summed error, so it matters less as the data grows.
+    Vectors are scaled to length 1 so that long texts do not dominate. ``penalty`` weighs against
+    the summed error, so it matters less as the data grows.
     """
-    table = _featurize(examples, width)
+    table = _hashed(examples, width)
+    rows = Normalizer(inputCol="present", outputCol="features").transform(table.rows)
     if not table.totals["size"]:
-        return _to_predict(table).withColumn("prediction", F.lit(None).cast("double"))
+        return _to_predict(rows).withColumn("prediction", F.lit(None).cast("double"))
     learner = LinearRegression(
         regParam=penalty / table.totals["size"],
         standardization=False,
         solver="l-bfgs",
-        maxIter=_MAX_ITERATIONS,
-        tol=_TOLERANCE,
+        maxIter=30,
+        tol=1e-3,
     )
-    return learner.fit(table.rows.where("training")).transform(_to_predict(table))
+    return learner.fit(rows.where("training")).transform(_to_predict(rows))
+
 
+def classify(examples: DataFrame, *, width: int, smoothing: float) -> DataFrame:
+    """Predict a text label with few values. ``prediction`` is null if there is nothing to train on.
 
-def classify(examples: DataFrame, *, width: int, penalty: float) -> DataFrame:
-    """Multinomial logistic regression for a text label with few values; else as :func:`regress`."""
-    table = _featurize(examples, width)
+    Complement naive Bayes (Rennie and others, 2003) trains in one pass, and is not swayed by a
+    label that has most of the examples.
+    """
+    table = _hashed(examples, width)
     if not table.totals["size"]:
-        return _to_predict(table).withColumn("prediction", F.lit(None).cast("string"))
+        return _to_predict(table.rows).withColumn("prediction", F.lit(None).cast("string"))
     training = table.rows.where("training")
     classes = StringIndexer(inputCol="label", outputCol="class").fit(training)
-    learner = LogisticRegression(
+    learner = NaiveBayes(
+        featuresCol="present",
         labelCol="class",
         predictionCol="predicted_class",
-        regParam=penalty / table.totals["size"],
-        standardization=False,
-        maxIter=_MAX_ITERATIONS,
-        tol=_TOLERANCE,
+        modelType="complement",
+        smoothing=smoothing,
     )
-    predicted = learner.fit(classes.transform(training)).transform(_to_predict(table))
+    predicted = learner.fit(classes.transform(training)).transform(_to_predict(table.rows))
     names = IndexToString(inputCol="predicted_class", outputCol="prediction", labels=classes.labels)
     return names.transform(predicted)

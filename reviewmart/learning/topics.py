@@ -1,11 +1,17 @@
-"""What low-rated reviews complain about, and how that shifts by brand and month."""
+"""What low-rated reviews complain about, and how that shifts by brand and month.
+
+A theme is a group of complaint terms that tend to occur in the same reviews. Spark measures how the
+terms correlate in one pass; the grouping then works on that matrix, whose size is fixed. So the
+cost does not multiply by a number of iterations, as it does for latent Dirichlet allocation, and
+the same reviews always give the same themes.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
+import numpy as np
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.stat import Correlation
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewmart.analytics.reviews import without_copies
@@ -16,80 +22,89 @@ from reviewmart.functions.text import words_with_negation
 from reviewmart.operators.products import current_labels
 from reviewmart.sources.scratch import save
 
-# The theme of complaints that use none of the complaint terms.
-NO_THEME = 0
-
-
-def complaint_terms(
-    reviews: DataFrame, size: int = 5000, min_lift: float = 1.5, min_score: float = 4.0
-) -> list[str]:
-    """The terms that set complaints apart from other reviews, most telling first.
-
-    A term must be ``min_lift`` times as common in complaints as overall, and that by ``min_score``
-    standard deviations. This drops filler words and rare names without a list of them.
-    """
-    expected = F.col("uses") * reviews.agg(F.avg(F.col("low").cast("int"))).scalar()
-    telling = (
-        reviews.select("low", F.explode(F.array_distinct("terms")).alias("term"))
-        .groupBy("term")
-        .agg(F.count("*").alias("uses"), F.count_if("low").alias("complaints"))
-        .withColumn("expected", expected)
-        .withColumn("score", F.expr("try_divide(complaints - expected, sqrt(complaints))"))
-        .where(F.col("complaints") >= F.col("expected") * min_lift)
-        .where(F.col("score") >= min_score)
-    )
-    return [row.term for row in telling.orderBy(F.desc("score"), "term").limit(size).collect()]
-
 
 def complaint_topics(
-    feed: DataFrame, dimension: DataFrame, themes: int = 6, shown_terms: int = 6, seed: int = 1
+    feed: DataFrame, dimension: DataFrame, themes: int = 6, shown_terms: int = 6
 ) -> DataFrame:
     """Each theme's number and share of the complaints about a brand in a month.
 
-    Themes come from latent Dirichlet allocation over the complaint terms, and a complaint counts
-    for its main theme. Unknown products have a null brand, and undated reviews a null month.
+    A complaint counts for the theme it uses most terms of, or for ``topic`` 0 if it uses none.
+    Unknown products have a null brand, and undated reviews a null month.
     """
-    reviews = feed.where(in_rating_range(F.col("overall"))).withColumns(
-        {
-            "low": F.col("overall") < LOW_RATING_BELOW,
-            "terms": words_with_negation(F.col("reviewtext")),
-            "year_month": year_month(parse_review_date(F.col("reviewtime"))),
-        }
+    low = (F.col("overall") < LOW_RATING_BELOW).alias("low")
+    rated = feed.where(in_rating_range(F.col("overall")))
+    reviews = without_copies(rated, "asin", "reviewtime", "reviewtext", low).select(
+        "asin",
+        "low",
+        year_month(parse_review_date(F.col("reviewtime"))).alias("year_month"),
+        F.array_distinct(words_with_negation(F.col("reviewtext"))).alias("terms"),
     )
-    complaints = without_copies(reviews.where("low"), "asin", "year_month", "terms")
-    vocabulary = complaint_terms(reviews)
-    if vocabulary:
-        themed, names = _assign_themes(complaints, vocabulary, themes, shown_terms, seed)
-    else:
-        themed, names = complaints.withColumn("topic", F.lit(NO_THEME)), []
+    complaints = save(reviews.where("low")).rows
+    groups = group_terms(complaints, complaint_terms(reviews), themes)
 
+    names = F.lit(["", *(", ".join(group[:shown_terms]) for group in groups)])
     brand_month = Window.partitionBy("brand", "year_month")
     return (
-        themed.groupBy("asin", "year_month", "topic")
+        complaints.groupBy("asin", "year_month", _main_theme(groups).alias("topic"))
         .count()
         .join(current_labels(dimension, "brand"), "asin", "left")
         .groupBy("brand", "year_month", "topic")
-        .agg(
-            F.get(F.lit(["", *names]), "topic").alias("topic_terms"),
-            F.sum("count").alias("complaints"),
-        )
+        .agg(F.get(names, "topic").alias("topic_terms"), F.sum("count").alias("complaints"))
         .withColumn("complaint_share", F.col("complaints") / F.sum("complaints").over(brand_month))
     )
 
 
-def _assign_themes(
-    complaints: DataFrame, vocabulary: list[str], themes: int, shown_terms: int, seed: int
-) -> tuple[DataFrame, list[str]]:
-    """The complaints with their main ``topic``, counted from 1, and each topic's leading terms."""
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-    documents = save(counter.transform(complaints).drop("terms")).rows
-    model = LDA(
-        k=themes, seed=seed, maxIter=15, subsamplingRate=1.0, learningOffset=1.0, learningDecay=0.51
-    ).fit(documents)
-    names = [
-        ", ".join(vocabulary[index] for index in topic.termIndices)
-        for topic in sorted(model.describeTopics(shown_terms).collect())
-    ]
-    mixed = model.transform(documents).withColumn("mix", vector_to_array("topicDistribution"))
-    main = F.expr(f"if(array_max(mix) > 0, int(array_position(mix, array_max(mix))), {NO_THEME})")
-    return mixed.withColumn("topic", main), names
+def complaint_terms(
+    reviews: DataFrame, size: int = 1000, min_lift: float = 1.5, min_score: float = 4.0
+) -> list[str]:
+    """At most ``size`` terms that set complaints apart from other reviews, most telling first.
+
+    A term must be ``min_lift`` times as common in complaints as overall, and that by ``min_score``
+    standard deviations. This drops filler words and rare names without a list of them.
+    """
+    # Every review also gets the empty term, whose counts give the share of complaints overall.
+    counts = save(
+        reviews.select("low", F.explode(F.array_append("terms", "")).alias("term"))
+        .groupBy("term")
+        .agg(F.count("*").alias("uses"), F.count_if("low").alias("complaints")),
+        share=F.expr("max(if(term = '', complaints / uses, 0))"),
+    )
+    expected = F.col("uses") * F.lit(counts.totals["share"])
+    score = F.try_divide(F.col("complaints") - expected, F.sqrt("complaints"))
+    telling = counts.rows.where((F.col("complaints") >= expected * min_lift) & (score >= min_score))
+    return [row.term for row in telling.orderBy(score.desc(), "term").limit(size).collect()]
+
+
+def group_terms(complaints: DataFrame, terms: list[str], themes: int) -> list[list[str]]:
+    """Split the terms into at most ``themes`` groups, keeping their order within and between."""
+    if len(terms) <= themes:
+        return [[term] for term in terms]
+    vectors = CountVectorizerModel.from_vocabulary(terms, "terms", "used").transform(complaints)
+    correlations = Correlation.corr(vectors, "used").first()[0].toArray()
+    groups: dict[int, list[str]] = {}
+    for term, cluster in zip(terms, _spectral_clusters(correlations, themes)):
+        groups.setdefault(cluster, []).append(term)
+    return list(groups.values())
+
+
+def _spectral_clusters(correlations: np.ndarray, k: int) -> np.ndarray:
+    """A cluster number per row, by pivoting in the leading eigenvectors (Damle and others, 2019).
+
+    The ``k`` rows that point in the most different directions become the clusters' anchors.
+    """
+    affinity = np.nan_to_num(correlations).clip(min=0)
+    np.fill_diagonal(affinity, 0)
+    points = np.linalg.eigh(affinity).eigenvectors[:, -k:]
+    unexplained, anchors = points.copy(), []
+    for _ in range(k):
+        anchor = np.linalg.norm(unexplained, axis=1).argmax()
+        direction = unexplained[anchor] / np.linalg.norm(unexplained[anchor])
+        unexplained -= np.outer(unexplained @ direction, direction)
+        anchors.append(points[anchor] / np.linalg.norm(points[anchor]))
+    return (points @ np.transpose(anchors)).argmax(axis=1)
+
+
+def _main_theme(groups: list[list[str]]) -> Column:
+    """The number, from 1, of the first group that has the most of a row's terms; 0 for none."""
+    hits = F.array(F.lit(0), *(F.size(F.array_intersect("terms", F.lit(group))) for group in groups))
+    return F.array_position(hits, F.array_max(hits)).cast("int") - 1

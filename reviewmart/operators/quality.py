@@ -75,16 +75,18 @@ def lost_keys(screened: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def profile(rows: DataFrame) -> DataFrame:
     """Each column's type, the row count and the number of non-null values, in one pass."""
+    # Columns are addressed by position, because a file's header can hold any name.
+    positional = rows.toDF(*(f"column_{position}" for position in range(len(rows.columns))))
     columns = (
         F.struct(
             F.lit(name).alias("column_name"),
             F.lit(kind).alias("data_type"),
             F.count("*").alias("row_count"),
-            F.count(rows[name]).alias("non_null_count"),
+            F.count(position).alias("non_null_count"),
         )
-        for name, kind in rows.dtypes
+        for (name, kind), position in zip(rows.dtypes, positional.columns)
     )
-    return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+    return positional.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
 
 def _reconcile(

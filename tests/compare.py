@@ -82,3 +82,8 @@ def assert_same_table(actual: pa.Table, wanted: pa.Table) -> None:
     """The same column names and types in order, and the same rows in any order."""
     assert _columns(actual) == _columns(wanted), f"{_columns(actual)} != {_columns(wanted)}"
     assert_same_rows(tuples(actual), tuples(wanted))
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as text; after the DataFrame was collected, the one that really ran."""
+    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
