@@ -59,25 +59,28 @@ def delivery_lateness(feed: DataFrame) -> DataFrame:
 def repeated_keys(staged: DataFrame) -> DataFrame:
     """Reviews that are staged more than once: a plain ``copy``, ``resent``, or in ``conflict``.
 
-    Exact distinct counts are costly and few keys repeat, so those keys are found first.
+    Exact distinct counts are costly and few keys repeat, so a count of the keys' hashes first
+    sets the others aside.
     """
     key = ["reviewerid", "asin", "reviewdate", "unixreviewtime"]
     rows = save(staged.dropna(subset=key).select(*key, "row_index", "delivered_at", "overall")).rows
-    repeated = rows.groupBy(*key).agg(F.count("*").alias("row_count")).where("row_count > 1")
+    hashed = rows.withColumn("hash", F.xxhash64(*key))
     kind = (
         F.when(F.col("min_rating") != F.col("max_rating"), "conflict")
         .when(F.col("index_count") > 1, "resent")
         .otherwise("copy")
     )
     return (
-        lookup(rows, repeated, key, "inner")
-        .groupBy(*key, "row_count")
+        lookup(hashed, hashed.groupBy("hash").count().where("count > 1"), "hash", "left_semi")
+        .groupBy(*key)
         .agg(
+            F.count("*").alias("row_count"),
             F.count_distinct("row_index").alias("index_count"),
             F.count_distinct("delivered_at").alias("delivery_count"),
             F.min("overall").alias("min_rating"),
             F.max("overall").alias("max_rating"),
         )
+        .where("row_count > 1")
         .withColumn("kind", kind)
     )
 
@@ -122,11 +125,24 @@ def most_helpful(feed: DataFrame, k: int = 3) -> DataFrame:
 
 def reviewer_profiles(facts: DataFrame, dimension: DataFrame) -> DataFrame:
     """Each reviewer's activity, rating habits and favourite category."""
-    pairs = ratings.rating_totals(facts, "reviewerid", "asin")
-    activity = pairs.groupBy("reviewerid").agg(
-        F.count("*").alias("product_count"), *ratings.summed_totals()
+    # A product in several categories votes for each, but only its first counts as activity.
+    further = F.row_number().over(Window.partitionBy("asin").orderBy("category")) > 1
+    categories = current_labels(dimension, "category").withColumn("further", further)
+    measures = ("product_count", "total_reviews", "fact_rows", "rating_sum")
+    habits = (
+        lookup(ratings.rating_totals(facts, "reviewerid", "asin"), categories, "asin")
+        .withColumn("product_count", F.lit(1))
+        .groupBy("reviewerid", "category")
+        .agg(
+            F.sum("fact_rows").alias("votes"),
+            *(F.expr(f"sum(if(further, 0, {name})) AS {name}") for name in measures),
+        )
+        .groupBy("reviewerid")
+        .agg(
+            most_voted("category", "votes").alias("favourite_category"),
+            *(F.sum(name).alias(name) for name in measures),
+        )
     )
-
     previous_day = F.lag("date_value").over(Window.partitionBy("reviewerid").orderBy("date_value"))
     rhythm = (
         facts.select("reviewerid", "date_value")
@@ -139,26 +155,15 @@ def reviewer_profiles(facts: DataFrame, dimension: DataFrame) -> DataFrame:
             F.max("gap").alias("longest_gap_days"),
         )
     )
-    taste = (
-        lookup(pairs, current_labels(dimension, "category"), "asin")
-        .groupBy("reviewerid", "category")
-        .agg(F.sum("fact_rows").alias("votes"))
-        .groupBy("reviewerid")
-        .agg(most_voted("category", "votes").alias("favourite_category"))
-    )
-    return (
-        activity.join(rhythm, "reviewerid")
-        .join(taste, "reviewerid")
-        .select(
-            "reviewerid",
-            "total_reviews",
-            "product_count",
-            "first_day",
-            "last_day",
-            "longest_gap_days",
-            ratings.mean_rating().alias("avg_rating"),
-            "favourite_category",
-        )
+    return habits.join(rhythm, "reviewerid").select(
+        "reviewerid",
+        "total_reviews",
+        "product_count",
+        "first_day",
+        "last_day",
+        "longest_gap_days",
+        ratings.mean_rating().alias("avg_rating"),
+        "favourite_category",
     )
 
 

@@ -24,7 +24,7 @@ from reviewmart.streaming import monitors, star
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
-# Each stream job and what it takes: feeds are streamed, and the dimension is the warehouse's.
+# Each stream job and what it takes: feeds are streamed, and the dimension is read once.
 _STREAMS = {
     "stage": (star.stage_reviews, RAW_REVIEWS),
     "distinct": (star.distinct_reviews, RAW_REVIEWS),
@@ -81,13 +81,15 @@ def _profile(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a table current from the files that arrive in a data folder."""
-    warehouse = Warehouse(spark, args.warehouse)
     job, *tables = _STREAMS[args.name]
+    stored = Warehouse(spark, args.star or args.warehouse).snapshot()
+    if PRODUCTS in tables and not stored.has(PRODUCTS):
+        raise SystemExit("this stream needs a product dimension; name its warehouse with --star")
     inputs = (
-        warehouse.read(table) if table is PRODUCTS else read_stream(spark, args.data, table)
+        stored.read(table) if table is PRODUCTS else read_stream(spark, args.data, table)
         for table in tables
     )
-    job(*inputs).start(warehouse, args.every).awaitTermination()
+    job(*inputs).start(Warehouse(spark, args.warehouse), args.every).awaitTermination()
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -130,6 +132,7 @@ def _parser() -> argparse.ArgumentParser:
         "--strict": {"action": "store_true", "help": "fail instead of quarantining a row"},
         "--at-a-time": {"type": int, "default": 12, "help": "deliveries to publish together"},
         "--top": {"type": int, "default": 2, "help": "how many labels"},
+        "--star": {"help": "warehouse that holds the product dimension, if it is another"},
         "--every": {"help": "keep running at this interval, e.g. '5 minutes'; else catch up"},
     }
     parser = argparse.ArgumentParser(prog="reviewmart", description=__doc__)
@@ -151,7 +154,7 @@ def _parser() -> argparse.ArgumentParser:
     add("report", _report, "--warehouse")
     add("trend", _trend, "--export", "--label", "--top", "--output")
     add("profile", _profile, "--files", "--output")
-    add("stream", _stream, *places, "--every").add_argument("name", choices=_STREAMS)
+    add("stream", _stream, *places, "--star", "--every").add_argument("name", choices=_STREAMS)
     query = add("query", _query, "--data", "--output")
     query.add_argument("name", choices=named_queries(), metavar="name")
     commands.add_parser("list", help="List the named queries.").set_defaults(run=None)

@@ -39,6 +39,12 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def drop_needless_quotes(field: Column) -> Column:
+    """A field as it was written, without its quotes if it can do without them."""
+    needless = field.startswith('"') & field.rlike(r'\A"[^,"\r\n]*+"\z')
+    return F.when(needless, F.btrim(field, F.lit('"'))).otherwise(field)
+
+
 def quote_if_needed(value: Column) -> Column:
     """A value as a field: in quotes only if it holds a comma, a quote or a line break."""
     quote = F.lit('"')

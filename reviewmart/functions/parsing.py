@@ -44,16 +44,20 @@ def _object_of(value: str) -> str:
     return _enclosed(r"\{", f"{_STRING}{_GAP}:{_GAP}{value}", r"\}")
 
 
-def _document(value: str) -> str:
-    return rf"\A{_GAP}{value}{_GAP}\z"
+def _document(*spellings: str) -> str:
+    return rf"\A{_GAP}(?:{'|'.join(spellings)}){_GAP}\z"
 
 
+# How nearly all lists are written. These match several times faster than the general forms.
+_USUAL_VOTES = r"\[(?:0|[1-9][0-9]?+), (?:0|[1-9][0-9]?+)\]"
+_USUAL_PATHS = r"\[\['[^'\\\x00-\x1f]*+(?:'(?:, |\], \[)'[^'\\\x00-\x1f]*+)*+'\]\]"
+
 _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
 _NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 _REVIEW_DATE = r"\A[0-9]{1,2} [0-9]{1,2}, (?!0000)[0-9]{4}\z"
 _YEAR_MONTH = r"\A(?!0000)[0-9]{4}-[0-9]{2}\z"
-_VOTE_LIST = _document(_array_of(_LONG))
-_CATEGORY_LIST = _document(_array_of(_array_of(_STRING)))
+_VOTE_LIST = _document(_USUAL_VOTES, _array_of(_LONG))
+_CATEGORY_LIST = _document(_USUAL_PATHS, _array_of(_array_of(_STRING)))
 _RANK_MAP = _document(_object_of(_LONG))
 _LINK_MAP = _document(_object_of(_array_of(_STRING)))
 _FIRST_QUOTE = rf"""\A{_GAP}\[{_GAP}\[{_GAP}(['"])"""
@@ -82,10 +86,16 @@ def parse_year_month(text: Column) -> Column:
     return F.when(text.rlike(_YEAR_MONTH), text.try_cast("date"))
 
 
+def is_int_array(text: Column) -> Column:
+    """Whether the text is a JSON array of 64-bit integers."""
+    return text.rlike(_VOTE_LIST)
+
+
 def parse_int_array(text: Column) -> Column:
     """A JSON array of 64-bit integers, such as the helpfulness votes ``[2, 3]``."""
-    items = F.regexp_extract_all(text, F.lit("-?[0-9]++"), 0)
-    return F.when(text.rlike(_VOTE_LIST), items.try_cast("array<bigint>"))
+    listed = F.btrim(text, F.lit("[] \t\n\r"))
+    items = F.when(listed == "", F.array()).otherwise(F.split(listed, ","))
+    return F.when(is_int_array(text), items.try_cast("array<bigint>"))
 
 
 def parse_category_paths(text: Column) -> Column:

@@ -15,7 +15,6 @@ from reviewmart.operators import quality
 from reviewmart.operators.frames import labelled, union_all
 from reviewmart.operators.products import screen_conflicts
 from reviewmart.operators.screening import accepted, rejected
-from reviewmart.sources.scratch import save
 from reviewmart.sources.table import Table
 from reviewmart.sources.warehouse import Load, Warehouse
 
@@ -52,7 +51,7 @@ def run_project(
         stage.stage_reviews(load, delivery(load.read(model.CLEAN_REVIEWS), "row_index"))
         stage.stage_products(load, delivery(load.read(model.CLEAN_PRODUCTS), "record_id"))
 
-        products = save(screen_conflicts(load.read(model.STAGED_PRODUCTS))).rows
+        products = load.save(screen_conflicts(load.read(model.STAGED_PRODUCTS))).rows
         load.replace(model.CONFLICTING_PRODUCTS, rejected(products))
         build_star(load, accepted(products), as_of)
 

@@ -56,15 +56,19 @@ def require_one_current_version(dimension: DataFrame) -> None:
         raise SeveralCurrentVersions(f"{repeated.key_value} has {repeated.row_count}")
 
 
-def save_with_months(rows: DataFrame) -> Saved:
-    """Save rows at the fact's grain; ``totals["months"]`` lists the months they fall in."""
-    return save(rows, months=F.collect_set(year_month(F.col("date_value"))))
+def quarantine_incomplete(load: Load, tallies: DataFrame) -> None:
+    """Set aside the tallies that cannot become facts."""
+    load.append(REJECTED_FACTS, rejected(facts.screen_tallies(tallies)))
 
 
-def tally(load: Load, staged: DataFrame) -> Saved:
-    """Aggregate staged reviews once for all later steps, and quarantine incomplete groups."""
-    tallies = save_with_months(facts.tally_reviews(staged))
-    load.replace(REJECTED_FACTS, rejected(facts.screen_tallies(tallies.rows)))
+def tally(load: Load, staged: DataFrame, *also_by: str) -> Saved:
+    """Aggregate staged reviews once for all later steps, and quarantine incomplete groups.
+
+    The result's ``totals["months"]`` lists the months that the reviews fall in.
+    """
+    months = F.collect_set(year_month(F.col("date_value")))
+    tallies = load.save(facts.tally_reviews(staged, *also_by), months=months)
+    quarantine_incomplete(load, tallies.rows)
     return tallies
 
 

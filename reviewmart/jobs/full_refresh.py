@@ -12,7 +12,6 @@ from reviewmart.jobs import curate, stage
 from reviewmart.operators import facts, staging
 from reviewmart.operators.metrics import with_year_month
 from reviewmart.operators.products import with_current_version
-from reviewmart.operators.screening import accepted
 from reviewmart.sources.warehouse import Load, Snapshot, Warehouse
 
 
@@ -41,9 +40,10 @@ def build_star(load: Load, staged_products: DataFrame, as_of: Column) -> None:
     """
     curate.load_initial_products(load, staged_products, as_of)
 
+    load.create(model.REJECTED_FACTS)
     tallies = curate.tally(load, load.read(model.STAGED_REVIEWS)).rows
-    complete = facts.describe_tallies(accepted(facts.screen_tallies(tallies)), as_of)
-    load.replace(model.FACTS, complete.withColumn("load_timestamp", as_of))
+    described = facts.describe_tallies(facts.complete(tallies), as_of)
+    load.replace(model.FACTS, described.withColumn("load_timestamp", as_of))
     load.replace(model.DATES, facts.date_dimension(tallies))
 
     curate.refresh_products(load, staged_products, as_of)

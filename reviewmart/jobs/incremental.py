@@ -20,7 +20,7 @@ from reviewmart.operators.frames import union_all
 from reviewmart.operators.products import VERSIONS, source_per_delivery
 from reviewmart.operators.screening import accepted, rejected
 from reviewmart.sources import inputs
-from reviewmart.sources.scratch import Saved, save
+from reviewmart.sources.scratch import Saved
 from reviewmart.sources.table import Table
 from reviewmart.sources.warehouse import Load, Warehouse
 
@@ -86,8 +86,7 @@ def _load(load: Load, reviews: DataFrame, products: DataFrame, due: Sequence[int
     load.append(model.REJECTED_REVIEWS, rejected(reviews))
     load.append(model.REJECTED_PRODUCTS, rejected(products))
 
-    tallies = curate.save_with_months(facts.tally_reviews(accepted(reviews), "delivered_at"))
-    load.append(model.REJECTED_FACTS, rejected(facts.screen_tallies(tallies.rows)))
+    tallies = curate.tally(load, accepted(reviews), "delivered_at")
     new_days = curate.merge_dates(load, _days_by_first_delivery(tallies.rows))
     dimension = _refresh_products(load, accepted(products), due)
 
@@ -112,15 +111,15 @@ def _days_by_first_delivery(tallies: DataFrame) -> DataFrame:
 def _refresh_products(load: Load, staged: DataFrame, due: Sequence[int]) -> DataFrame:
     """Store the refreshed dimension, and return it with its ``opened`` and ``closed`` marks."""
     dimension = load.read(model.PRODUCTS)
-    source = save(source_per_delivery(staged)).rows
+    source = load.save(source_per_delivery(staged)).rows
 
     # Deliveries that are not later than every stored version have to be applied one by one.
     newest_start = dimension.agg(F.unix_micros(F.max("start_date"))).first()[0]
     backdated = [time for time in due if newest_start is not None and time <= newest_start]
     for times in filter(None, [*([time] for time in backdated), due[len(backdated) :]]):
         loads = source.where(_among(times))
-        first_changes = save(VERSIONS.first_changes(dimension, loads)).rows
-        dimension = save(VERSIONS.catch_up(first_changes, loads)).rows
+        first_changes = load.save(VERSIONS.first_changes(dimension, loads)).rows
+        dimension = load.save(VERSIONS.catch_up(first_changes, loads)).rows
     load.replace(model.PRODUCTS, dimension)
     return dimension
 
@@ -148,14 +147,14 @@ def _upsert_facts(load: Load, tallies: Saved, version_counts: DataFrame) -> Data
     """
     last = F.max_by(F.struct("delivered_at", "rating_hundredths", "review_count"), "delivered_at")
     per_key = (
-        accepted(facts.screen_tallies(tallies.rows))
+        facts.complete(tallies.rows)
         .groupBy(*model.FACT_GRAIN)
         .agg(last.alias("last"), F.sort_array(F.collect_list("delivered_at")).alias("deliveries"))
         .selectExpr(*model.FACT_GRAIN, "last.*", "deliveries", "deliveries[0] AS load_timestamp")
     )
     as_of, months = F.col("delivered_at"), tallies.totals["months"]
     described = facts.describe_tallies(per_key, as_of)
-    arrived = save(facts.count_per_version(described, version_counts)).rows
+    arrived = load.save(facts.count_per_version(described, version_counts)).rows
 
     stored_keys = load.read_months(model.FACTS, months).groupBy(*model.FACT_GRAIN).count()
     load.rewrite_months(model.FACTS, months, lambda rows: facts.merge_facts(rows, arrived, as_of))

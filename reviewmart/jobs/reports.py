@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reviewmart.model import BIGINT, DATES, DOUBLE, FACTS, PRODUCTS
 from reviewmart.operators import metrics
 from reviewmart.sources.csv_files import read_csv
-from reviewmart.sources.scratch import checkpoint, save
+from reviewmart.sources.scratch import checkpoint
 from reviewmart.sources.table import Table, optional, required
 from reviewmart.sources.warehouse import Load
 
@@ -35,7 +35,7 @@ def publish_metrics(load: Load, rows: DataFrame, label: str) -> DataFrame:
 
 def publish_star_metrics(load: Load) -> dict[str, DataFrame]:
     """Publish the warehouse's metrics by category and by brand, from one pass over its facts."""
-    months = save(metrics.product_months(load.read(FACTS), load.read(DATES))).rows
+    months = load.save(metrics.product_months(load.read(FACTS), load.read(DATES))).rows
     dimension = load.read(PRODUCTS)
     return {
         label: publish_metrics(load, metrics.metrics_by_label(months, dimension, label), label)

@@ -49,6 +49,11 @@ def screen_tallies(tallies: DataFrame) -> DataFrame:
     return screen(tallies, reason)
 
 
+def complete(tallies: DataFrame) -> DataFrame:
+    """The tallies that can become facts."""
+    return accepted(screen_tallies(tallies))
+
+
 def average_rating() -> Column:
     """A tally's mean rating, to two places."""
     return mean_of_hundredths(F.col("rating_hundredths"), F.col("review_count"))
@@ -82,7 +87,7 @@ def count_per_version(facts: DataFrame, version_counts: DataFrame) -> DataFrame:
 
 def build_facts(tallies: DataFrame, dimension: DataFrame, as_of: Column) -> DataFrame:
     """The facts of one load against the product dimension. Reviews of unknown products stay."""
-    described = describe_tallies(accepted(screen_tallies(tallies)), as_of)
+    described = describe_tallies(complete(tallies), as_of)
     return count_per_version(described, current_labels(dimension))
 
 

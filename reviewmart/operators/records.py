@@ -91,12 +91,14 @@ def rewrite_complete_records(records: DataFrame) -> DataFrame:
     positions = [PRODUCT_FIELDS.index(name) for name in JSON_LIKE_FIELDS]
     complete = F.array_size(fields).eqNullSafe(len(PRODUCT_FIELDS))
 
-    def rewritten(value: Column, position: Column) -> Column:
-        return F.when(position.isin(positions) & complete, rewrite_json_like(value)).otherwise(value)
-
-    values = F.transform(csv_records.quoted_fields(text), csv_records.unquote)
-    written = F.transform(F.transform(fields, rewritten), csv_records.quote_if_needed)
-    return evaluated_once(records, fields=F.when(csv_records.is_record(text), values)).select(
+    def rewritten(field: Column, position: Column) -> Column:
+        changed = csv_records.quote_if_needed(rewrite_json_like(csv_records.unquote(field)))
+        unchanged = csv_records.drop_needless_quotes(field)
+        return F.when(position.isin(positions) & complete, changed).otherwise(unchanged)
+
+    split = F.when(csv_records.is_record(text), csv_records.quoted_fields(text))
+    written = F.transform(fields, rewritten)
+    return evaluated_once(records, fields=split).select(
         "record_id",
         "file_name",
         F.array_size(fields).alias("field_count"),

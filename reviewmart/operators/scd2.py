@@ -173,7 +173,10 @@ class Type2:
         return rows.where("opens")
 
     def _packed(self, source: DataFrame) -> DataFrame:
-        return source.select(self.key, F.struct(*self.tracked).alias(_INCOMING))
+        # Joins infer this filter for some readers of the source. Stated for all, it leaves their
+        # plans alike, and the source is computed once.
+        keyed = source.where(F.isnotnull(self.key))
+        return keyed.select(self.key, F.struct(*self.tracked).alias(_INCOMING))
 
 
 def open_interval(as_of: Column) -> list[Column]:

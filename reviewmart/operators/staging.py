@@ -38,7 +38,7 @@ def screen_reviews(feed: DataFrame) -> DataFrame:
         rating = parsing.parse_number(rating)
     typed = evaluated_once(
         feed,
-        votes=parsing.parse_int_array(F.col("helpful")),
+        votes_fit=parsing.is_int_array(F.col("helpful")),
         stars=whole_stars(rating),
         epoch=parsing.parse_integer(F.col("unixreviewtime")),
         reviewdate=parsing.parse_review_date(F.col("reviewtime")),
@@ -49,15 +49,15 @@ def screen_reviews(feed: DataFrame) -> DataFrame:
 
     reason = first_fault(
         null_key=any_null(REVIEW_KEYS),
-        bad_helpful=malformed("helpful", "votes"),
+        bad_helpful=~F.col("votes_fit"),
         bad_rating=malformed("overall", "stars"),
         bad_epoch=malformed("unixreviewtime", "epoch"),
         bad_date=malformed("reviewtime", "reviewdate"),
     )
     return (
         screen(typed, reason, record=as_json(feed))
-        .withColumn("helpful", F.coalesce("votes", F.array()))
-        .drop("votes", "overall", "unixreviewtime", "reviewtime")
+        .withColumn("helpful", F.coalesce(parsing.parse_int_array(F.col("helpful")), F.array()))
+        .drop("votes_fit", "overall", "unixreviewtime", "reviewtime")
         .withColumnsRenamed({"stars": "overall", "epoch": "unixreviewtime"})
     )
 

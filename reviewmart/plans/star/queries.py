@@ -16,6 +16,7 @@ from reviewmart.operators.products import with_text_times
 from reviewmart.operators.staging import staged_products, staged_reviews
 from reviewmart.plans import LOAD_TIME
 from reviewmart.sources.inputs import location, read, read_feed
+from reviewmart.sources.scratch import save
 from reviewmart.sources.warehouse import Warehouse
 
 
@@ -50,9 +51,11 @@ def scd2_apply(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_review_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review feed as facts: one per reviewer, product and moment, with mean and count."""
     as_of = instant(LOAD_TIME)
+    staged = staged_reviews(read(spark, data_dir, model.RAW_REVIEWS))
+    tallies = save(facts.tally_reviews(staged)).rows
     with Warehouse.in_scratch(spark).load() as load:
-        tallies = curate.tally(load, staged_reviews(read(spark, data_dir, model.RAW_REVIEWS)))
-        built = facts.build_facts(tallies.rows, read(spark, data_dir, model.STORED_PRODUCTS), as_of)
+        curate.quarantine_incomplete(load, tallies)
+    built = facts.build_facts(tallies, read(spark, data_dir, model.STORED_PRODUCTS), as_of)
     return model.FACTS.conform(built.withColumn("load_timestamp", as_of)).drop("load_timestamp")
 
 

@@ -17,18 +17,18 @@ import json
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from datetime import date
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewmart.functions.dates import year_month
 from reviewmart.sources.csv_files import read_csv, write_csv
 from reviewmart.sources.folder import Folder
-from reviewmart.sources.scratch import scratch_folder
+from reviewmart.sources.scratch import Saved, save, scratch_folder
 from reviewmart.sources.table import Table
 
 _VERSIONS = "_versions"
@@ -40,12 +40,12 @@ def _by_month(rows: DataFrame, table: Table) -> DataFrame:
     """Sort rows across tasks by month and clustering columns.
 
     Ranges are cut by size, so a busy month gets many files and a quiet one gets one. The last
-    sort key lets a single busy product continue in the next file.
+    two keys let a busy product, and even a mass of identical rows, continue in the next file.
     """
     order = [_MONTH, *table.cluster_by]
     return (
         rows.withColumn(_MONTH, year_month(F.col(table.monthly_by)))
-        .repartitionByRange(*order, F.xxhash64(*table.columns))
+        .repartitionByRange(*order, F.xxhash64(*table.columns), F.spark_partition_id())
         .sortWithinPartitions(*order, table.monthly_by)
     )
 
@@ -101,13 +101,14 @@ class Snapshot:
         return folder if ":" in folder else self._root.path(folder)
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
+        if not folders:
+            # Being known to be empty, it lets the optimizer drop the joins of a first load.
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in table.fields)
+            return self.spark.range(0).select(*nulls).limit(0)
         addresses = [self._address(folder) for folder in folders]
         if table.format == "csv":
-            rows = read_csv(self.spark, addresses, table.schema)
-        else:
-            rows = self.spark.read.schema(table.schema).parquet(*addresses)
-        # A table that is known to be empty lets the optimizer drop the joins of a first load.
-        return rows if addresses else rows.limit(0)
+            return read_csv(self.spark, addresses, table.schema)
+        return self.spark.read.schema(table.schema).parquet(*addresses)
 
 
 class Load(Snapshot):
@@ -116,9 +117,10 @@ class Load(Snapshot):
     Writes run side by side. Reading a table waits for the writes to it and includes them.
     """
 
-    def __init__(self, root: Folder, writers: ThreadPoolExecutor) -> None:
+    def __init__(self, root: Folder, writers: ThreadPoolExecutor, cleanup: ExitStack) -> None:
         super().__init__(root)
         self._writers = writers
+        self._cleanup = cleanup
         self._writes: dict[str, list[Future[list[str]]]] = defaultdict(list)
 
     def create(self, table: Table) -> None:
@@ -153,6 +155,12 @@ class Load(Snapshot):
         """Only the rows that this load has written to the table."""
         return self._scan(table, self._written(table.name))
 
+    def save(self, rows: DataFrame, **totals: Column) -> Saved:
+        """A scratch table for this load's later steps, which is discarded when the load ends."""
+        saved = save(rows, **totals)
+        self._cleanup.callback(saved.discard)
+        return saved
+
     def publish(self) -> None:
         """Wait for all writes, then make them visible at once."""
         listing = {
@@ -210,8 +218,8 @@ class Warehouse:
     @contextmanager
     def load(self) -> Iterator[Load]:
         """Publish the changes made in the block when it ends, or none of them if it raises."""
-        with ThreadPoolExecutor(_CONCURRENT_WRITES) as writers:
-            load = Load(self.root, writers)
+        with ExitStack() as cleanup, ThreadPoolExecutor(_CONCURRENT_WRITES) as writers:
+            load = Load(self.root, writers, cleanup)
             yield load
             load.publish()
 

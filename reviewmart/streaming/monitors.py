@@ -13,7 +13,6 @@ from reviewmart.operators import facts, ratings, staging
 from reviewmart.operators.frames import union_all
 from reviewmart.operators.merge import matched, unmatched
 from reviewmart.operators.products import current_labels
-from reviewmart.sources.scratch import save
 from reviewmart.sources.table import Table, optional, required
 from reviewmart.sources.warehouse import Load
 from reviewmart.streaming.runner import StreamJob, restate
@@ -151,7 +150,7 @@ def reviewer_sessions(feed: DataFrame, max_gap_days: int = 3) -> StreamJob:
         )
         sessions = restate(
             load.read(REVIEWER_SESSIONS),
-            save(days).rows,
+            load.save(days).rows,
             ["reviewerid"],
             lambda spans: _join_spans(spans, max_gap_days),
         )

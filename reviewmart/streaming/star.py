@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reviewmart import model
 from reviewmart.functions.keys import fingerprint, without_negative_zero
-from reviewmart.jobs.curate import save_with_months
+from reviewmart.jobs import curate
 from reviewmart.model import BINARY, DOUBLE, FACT_GRAIN, TIMESTAMP
 from reviewmart.operators import facts, products, staging
 from reviewmart.operators.merge import matched, unmatched
@@ -84,10 +84,8 @@ def upsert_facts(feed: DataFrame) -> StreamJob:
 
     def apply(load: Load, batch: DataFrame) -> None:
         load.append(model.REJECTED_REVIEWS, rejected(batch))
-        tallies = save_with_months(facts.tally_reviews(accepted(batch), "delivered_at"))
-        screened = facts.screen_tallies(tallies.rows)
-        load.append(model.REJECTED_FACTS, rejected(screened))
-        arrived = accepted(screened).withColumn("load_timestamp", F.col("delivered_at"))
+        tallies = curate.tally(load, accepted(batch), "delivered_at")
+        arrived = facts.complete(tallies.rows).withColumn("load_timestamp", F.col("delivered_at"))
         load.rewrite_months(
             LIVE_FACTS,
             tallies.totals["months"],
