@@ -108,7 +108,8 @@ def hot_keys(
 
 def _with_filter_address(pairs: DataFrame, word_count: int) -> DataFrame:
     """Add the ``word`` of the filter that a reviewer and product fall in, and their ``mask``."""
-    bits = (f"shiftleft(1L, int(shiftright(draws, {6 * n}) & 63))" for n in range(_BITS_SET_PER_KEY))
+    positions = (f"int(shiftright(draws, {6 * n}) & 63)" for n in range(_BITS_SET_PER_KEY))
+    bits = (f"shiftleft(1L, {position})" for position in positions)
     hashes = {
         "word": F.pmod(F.xxhash64(*REVIEW_KEYS), word_count),
         "draws": F.xxhash64(*REVIEW_KEYS, F.lit("mask")),

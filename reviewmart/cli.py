@@ -15,9 +15,10 @@ from reviewmart.jobs.full_refresh import full_refresh
 from reviewmart.jobs.incremental import adopt_stored, load_deliveries
 from reviewmart.model import PRODUCTS, RAW_PRODUCTS, RAW_REVIEWS
 from reviewmart.operators import quality
+from reviewmart.operators.splitting import split_records
 from reviewmart.plans.catalog import named_queries
 from reviewmart.session import build_session
-from reviewmart.sources.csv_files import infer_csv
+from reviewmart.sources.csv_files import infer_csv, read_lines
 from reviewmart.sources.inputs import read_feed, read_stream
 from reviewmart.sources.warehouse import Warehouse
 from reviewmart.streaming import monitors, star
@@ -43,6 +44,11 @@ def _csv_project(spark: SparkSession, args: argparse.Namespace) -> None:
     _print_exports(Warehouse(spark, args.warehouse))
 
 
+def _split(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Cut CSV files of any size into a table of records, for csv-project --records."""
+    _deliver(split_records(read_lines(spark, args.files)), args.output)
+
+
 def _full_refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the star from the feeds of a data folder."""
     built = full_refresh(*_feeds(spark, args.data), args.warehouse, args.load_time, args.strict)
@@ -148,6 +154,7 @@ def _parser() -> argparse.ArgumentParser:
     places = ("--data", "--warehouse")
     csv_places = ("--reviews", "--products", "--warehouse")
     add("csv-project", _csv_project, *csv_places, "--load-time", "--records")
+    add("split", _split, "--files", "--output")
     add("full-refresh", _full_refresh, *places, "--load-time", "--strict")
     add("adopt", _adopt, *places)
     add("load", _load, *places, "--at-a-time")

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"\r\n]*+)'
+_OPEN_FIELD = r'"(?:[^"]++|"")*+'
+_FIELD = rf'(?:{_OPEN_FIELD}"|[^,"\r\n]*+)'
 
 
 def is_record(text: Column, min_fields: int = 1, max_fields: int | None = None) -> Column:
@@ -18,6 +19,11 @@ def is_record(text: Column, min_fields: int = 1, max_fields: int | None = None)
     return text.rlike(rf"\A(?!\z){_FIELD}(?:,{_FIELD}){{{min_fields - 1},{most_commas}}}+\z")
 
 
+def ends_inside_quotes(text: Column) -> Column:
+    """Whether the text is the well-formed beginning of a record, up to inside a quoted field."""
+    return text.rlike(rf"\A(?:{_FIELD},)*+{_OPEN_FIELD}\z")
+
+
 def has_line_break(text: Column) -> Column:
     """Whether the text holds a CR or an LF."""
     return text.contains("\n") | text.contains("\r")

@@ -29,6 +29,7 @@ def from_files(spark: SparkSession, folder: str, table: Table) -> CsvFeed:
 
     The reader hands back the text of each record that has the wrong number of fields, and those
     are judged like received records. The result is saved so that the files are parsed only once.
+    A task parses a whole file; cut huge ones up first with :mod:`reviewmart.operators.splitting`.
     """
     unfit = spark.conf.get("spark.sql.columnNameOfCorruptRecord")
     parsed = read_csv(spark, [folder], table.schema.add(optional(unfit)), line_end=None)
@@ -80,7 +81,9 @@ def ingest_products(load: Load, feed: CsvFeed) -> None:
 
 
 def _land(well_formed: DataFrame, table: Table, multiline: bool) -> DataFrame:
-    spark = well_formed.sparkSession
+    spark, text = well_formed.sparkSession, F.col("record_text")
+    # The reader drops a byte order mark that opens a file, and skips empty lines.
+    shielded = F.when(text.startswith("\ufeff"), F.concat(F.lit("\n"), text)).otherwise(text)
     folder = scratch_folder(spark).uri
-    write_records(well_formed, folder)
+    write_records(well_formed.withColumn("record_text", shielded), folder)
     return read_csv(spark, [folder], table.schema, header=False, multiline=multiline)

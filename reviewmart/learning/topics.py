@@ -106,5 +106,6 @@ def _spectral_clusters(correlations: np.ndarray, k: int) -> np.ndarray:
 
 def _main_theme(groups: list[list[str]]) -> Column:
     """The number, from 1, of the first group that has the most of a row's terms; 0 for none."""
-    hits = F.array(F.lit(0), *(F.size(F.array_intersect("terms", F.lit(group))) for group in groups))
+    used = (F.size(F.array_intersect("terms", F.lit(group))) for group in groups)
+    hits = F.array(F.lit(0), *used)
     return F.array_position(hits, F.array_max(hits)).cast("int") - 1

@@ -41,7 +41,7 @@ def upsert(
     """
     updates = source.select(*keys, F.struct(*updated).alias("_update"))
     update = F.col("_update")
-    merged = {name: F.when(update.isNull(), F.col(name)).otherwise(update[name]) for name in updated}
+    merged = {name: F.nvl2(update, update[name], name) for name in updated}
     kept = lookup(target, updates, keys).withColumns(merged)
     inserted = unmatched(source, target, keys)
     return kept.select(*target.columns).unionByName(inserted.select(*target.columns))

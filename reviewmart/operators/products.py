@@ -94,5 +94,5 @@ def change_preview(dimension: DataFrame, source: DataFrame) -> DataFrame:
         .select("asin", F.inline(F.array(*map(change, ATTRIBUTES))))
         .where("NOT (old_text <=> new_text AND old_price <=> new_price)")
         .distinct()
-        .selectExpr("*", "coalesce(old_text <> new_text, old_price <> new_price, false) AS detected")
+        .selectExpr("*", "(old_text <> new_text OR old_price <> new_price) IS TRUE AS detected")
     )

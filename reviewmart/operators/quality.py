@@ -97,8 +97,8 @@ def _reconcile(
     ``parity`` and ``row_count`` name the differences in distinct keys and in rows. Each condition
     in ``counted`` is counted over both sides, which the column ``staged`` tells apart.
     """
-    both = union_all([raw.withColumn("staged", F.lit(False)), staged.withColumn("staged", F.lit(True))])
-    per_key = both.groupBy(key).agg(
+    sides = [raw.withColumn("staged", F.lit(False)), staged.withColumn("staged", F.lit(True))]
+    per_key = union_all(sides).groupBy(key).agg(
         F.expr("count_if(NOT staged) AS raw_rows"),
         F.expr("count_if(staged) AS staged_rows"),
         *(F.count_if(condition).alias(name) for name, condition in counted.items()),

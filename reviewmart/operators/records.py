@@ -50,7 +50,8 @@ def screen_single_line(records: DataFrame, table: Table) -> DataFrame:
     for name in numeric:
         value = csv_records.unquote(F.col(name))
         faults[f"bad_{name}"] = parse_number(value).isNull() & (value != "")
-    body = evaluated_once(_without_headers(records), shape=shape_fault(text, width, width), **numeric)
+    shape = shape_fault(text, width, width)
+    body = evaluated_once(_without_headers(records), shape=shape, **numeric)
     return screen(body, F.coalesce("shape", first_fault(**faults)), record=text)
 
 
@@ -61,10 +62,11 @@ def infer_field_types(records: DataFrame, width: int) -> DataFrame:
     whole folder, which hides the file that breaks it.
     """
     text, value = F.col("record_text"), F.col("value")
+    numbered = F.posexplode(csv_records.quoted_fields(text)).alias("field_pos", "value")
     fields = (
         _without_headers(records)
         .where(csv_records.is_record(text, width, width))
-        .select("file_name", F.posexplode(csv_records.quoted_fields(text)).alias("field_pos", "value"))
+        .select("file_name", numbered)
         .withColumn("value", csv_records.unquote(value))
         .withColumn("value", null_if_missing(value))
     )

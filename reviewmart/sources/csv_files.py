@@ -35,6 +35,16 @@ def read_csv(
     return reader.csv(list(folders), lineSep=line_end)
 
 
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``text`` of every line, which ``file_name``, ``block`` and ``line`` put in order."""
+    return spark.read.text(folder, lineSep="\n").selectExpr(
+        "_metadata.file_path AS file_name",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS line",
+        "value AS text",
+    )
+
+
 def infer_csv(spark: SparkSession, folder: str) -> DataFrame:
     """CSV files of unknown layout, for exploring: names from the header, types from the values."""
     return spark.read.csv(folder, header=True, inferSchema=True, multiLine=True, **_DIALECT)

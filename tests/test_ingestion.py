@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import json
+import random
 from collections import Counter
 from itertools import product
 from pathlib import Path
@@ -14,10 +15,12 @@ from reviewmart import model
 from reviewmart.jobs import ingest, stage
 from reviewmart.operators import staging
 from reviewmart.operators.screening import RejectedRows
-from reviewmart.sources.csv_files import infer_csv
+from reviewmart.operators.splitting import split_records
+from reviewmart.sources.csv_files import infer_csv, read_lines
 from reviewmart.sources.inputs import read, read_feed
 from reviewmart.sources.table import SchemaMismatch, Table, optional
 from tests.compare import assert_same_rows, tuples
+from tests.conftest import strain
 from tests.odd_tables import DELIVERIES, write_table
 
 PAIRS = Table("pairs", (optional("left"), optional("right")), "csv")
@@ -43,6 +46,13 @@ def test_every_short_text_of_special_characters_survives_a_round_trip(warehouse,
     assert_same_rows(read_by_python, rows)
 
 
+def test_special_characters_survive_across_the_readers_buffers(warehouse, frame):
+    chance = random.Random(0)
+    texts = ["".join(chance.choices('a"",\r\n\\ é', k=40_000)) for _ in range(200)]
+    rows = list(zip(texts[::2], texts[1::2]))
+    assert tuples(warehouse.store(PAIRS, frame(PAIRS, rows).coalesce(1))) == rows
+
+
 def test_fields_are_quoted_only_where_needed(warehouse, frame):
     warehouse.store(PAIRS, frame(PAIRS, [(" a\\ ", 'b"c'), ("", None), ("d,e", "'")]).coalesce(1))
     (file,) = files_of(warehouse, PAIRS)
@@ -60,6 +70,41 @@ def test_raw_files_are_parsed_and_unfit_records_set_aside(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_file_is_cut_into_its_records_by_many_tasks(spark, tmp_path, line_end):
+    chance = random.Random(line_end)
+
+    def field() -> str:
+        value = "".join(chance.choices('aé",\n\n\r', k=chance.choice([0, 1, 2, 3, 8])))
+        return chance.choice(["plain", '"' + value.replace('"', '""') + '"'])
+
+    records = [",".join(field() for _ in range(chance.randint(1, 3))) for _ in range(1500)]
+    records[700] = '"' + "a field that spans several blocks\n" * 100 + '"'
+    records[900:1200] = ["a run,without quotes"] * 300
+    (tmp_path / "large.csv").write_bytes(line_end.join([*records, ""]).encode())
+
+    session = strain(spark)
+    session.conf.set("spark.sql.files.maxPartitionBytes", "400")
+    lines = read_lines(session, str(tmp_path))
+    assert lines.select("block").distinct().count() > 50
+    ids, _, positions, texts = zip(*tuples(split_records(lines)))
+    assert sorted(zip(positions, texts)) == list(enumerate(records))
+    assert len(set(ids)) == len(records)
+
+
+def test_a_cut_off_record_does_not_swallow_the_next_quoted_one_or_the_next_file(spark, tmp_path):
+    files = {"a.csv": ["h", '1,"cut', '2,"whole"', '3,"cut too'], "b.csv": ["h", "4,plain"]}
+    for name, records in files.items():
+        (tmp_path / name).write_text("\n".join(records))
+    split = split_records(read_lines(spark, str(tmp_path))).orderBy("file_name", "record_pos")
+    assert [row[3] for row in tuples(split)] == files["a.csv"] + files["b.csv"]
+
+
+def test_a_byte_order_mark_at_the_start_of_a_received_record_is_data(frame):
+    received = frame(model.PRODUCT_RECORDS, [(1, "f", 1, "\ufeffa,b")])
+    assert tuples(ingest.from_records(received, PAIRS).rows) == [("\ufeffa", "b")]
+
+
 def test_inference_names_the_unnamed_index_so_that_it_can_be_dropped(spark, tmp_path):
     (tmp_path / "reviews.csv").write_text(',overall,summary\n0,4.5,"a\nb"\n')
     rows = ingest.drop_index(infer_csv(spark, str(tmp_path)))

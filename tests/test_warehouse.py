@@ -119,6 +119,21 @@ def test_clustered_facts_keep_products_together_and_a_day_reads_one_month(spark,
     assert day.count() == facts.where("date_value = '2022-01-05'").count() > 0
 
 
+def test_a_mass_of_identical_rows_is_written_by_several_tasks(spark, tmp_path):
+    session = strain(spark)
+    copies = session.range(3000, numPartitions=6).selectExpr("DATE '2024-01-05' AS day", "'a' AS key")
+    written = Warehouse(session, str(tmp_path)).store(MONTHLY, copies)
+    assert written.count() == 3000 and len(written.inputFiles()) == 3
+
+
+def test_a_load_discards_its_scratch_tables_after_its_writes(spark, warehouse, frame):
+    with warehouse.load() as load:
+        saved = load.save(frame(ONE, [("a", 1)]))
+        load.replace(ONE, saved.rows)
+    assert not Path(saved.folder.uri.removeprefix("file:")).exists()
+    assert tuples(warehouse.read(ONE)) == [("a", 1)]
+
+
 def test_a_destination_that_holds_the_input_is_refused(spark, tmp_path):
     data_dir = tmp_path / "my data"
     data_dir.mkdir()
