@@ -9,14 +9,14 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewmart.jobs import reports
+from reviewmart.jobs import curate, reports
 from reviewmart.jobs.csv_project import run_project
 from reviewmart.jobs.full_refresh import full_refresh
-from reviewmart.jobs.incremental import adopt_stored, load_deliveries
+from reviewmart.jobs.incremental import load_deliveries
 from reviewmart.model import PRODUCTS, RAW_PRODUCTS, RAW_REVIEWS
 from reviewmart.operators import quality
 from reviewmart.operators.splitting import split_records
-from reviewmart.plans.catalog import named_queries
+from reviewmart.plans.registry import named_queries
 from reviewmart.session import build_session
 from reviewmart.sources.csv_files import infer_csv, read_lines
 from reviewmart.sources.inputs import read_feed, read_stream
@@ -58,7 +58,7 @@ def _full_refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 def _adopt(spark: SparkSession, args: argparse.Namespace) -> None:
     """Start a warehouse from the stored star of a data folder, without copying it."""
     with Warehouse(spark, args.warehouse).load() as load:
-        adopt_stored(load, args.data)
+        curate.adopt_stored(load, args.data)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -51,7 +51,7 @@ def clipped(estimate: Column, low: float, high: float) -> Column:
 
 
 def clean_price(price: Column) -> Column:
-    """A numeric price without its sign; 0 for an absent one."""
+    """A numeric price without its sign; 0 for an absent one. Parsed prices are always finite."""
     return F.coalesce(F.abs(price), F.lit(0.0))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Sequence
 
@@ -33,9 +34,14 @@ WHITE_SPACE = (
 _SPECIAL_CHARACTERS = r"[^a-zA-Z0-9\p{IsWhite_Space}\x1c-\x1f]+"
 
 
+def text_array(values: Sequence[str]) -> Column:
+    """A constant array, handed to Spark in one piece: ``lit`` makes several calls per value."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
+
+
 def null_if_missing(text: Column, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
     """Null where the whole text is one of the missing-value tokens."""
-    return F.when(~text.isin(*tokens), text)
+    return F.when(~F.array_contains(text_array(tokens), text), text)
 
 
 def strip_whitespace(text: Column) -> Column:

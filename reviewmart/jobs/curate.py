@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewmart.functions.dates import year_month
-from reviewmart.model import DATES, FACTS, PRODUCTS, REJECTED_FACTS
+from reviewmart.model import DATES, FACTS, PRODUCTS, REJECTED_FACTS, WAREHOUSE_COUNTERPART
 from reviewmart.operators import facts, products, quality
 from reviewmart.operators.merge import unmatched
 from reviewmart.operators.screening import rejected
-from reviewmart.sources.scratch import Saved, save
+from reviewmart.sources.inputs import locations
+from reviewmart.sources.scratch import Saved
 from reviewmart.sources.table import Table
 from reviewmart.sources.warehouse import Load, Warehouse
 
@@ -21,6 +22,17 @@ class SeveralCurrentVersions(ValueError):
     """A product has more than one current version, which would multiply its reviews."""
 
 
+def adopt_stored(load: Load, data_dir: str) -> None:
+    """Start the star's tables from those stored in a data folder, whose files never change.
+
+    A table that the warehouse already has is left alone.
+    """
+    found = locations(load.spark, data_dir, *WAREHOUSE_COUNTERPART)
+    for table, paths in zip(WAREHOUSE_COUNTERPART.values(), found):
+        if not load.has(table):
+            load.adopt(table, *paths)
+
+
 def merge_dates(load: Load, days: DataFrame) -> DataFrame:
     """Add the date dimension rows that are not stored yet, and return them."""
     unseen = unmatched(days, load.read(DATES), ["date_id"])

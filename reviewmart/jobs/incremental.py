@@ -19,27 +19,9 @@ from reviewmart.operators import facts, staging
 from reviewmart.operators.frames import union_all
 from reviewmart.operators.products import VERSIONS, source_per_delivery
 from reviewmart.operators.screening import accepted, rejected
-from reviewmart.sources import inputs
 from reviewmart.sources.scratch import Saved
-from reviewmart.sources.table import Table
 from reviewmart.sources.warehouse import Load, Warehouse
 
-_STORED_AS = {
-    model.DATES: model.STORED_DATES,
-    model.PRODUCTS: model.STORED_PRODUCTS,
-    model.FACTS: model.STORED_FACTS,
-}
-
-
-def adopt_stored(load: Load, data_dir: str, *tables: Table) -> None:
-    """Start the star's tables, or only ``tables``, from those stored in a data folder.
-
-    The stored files are never changed. A table that the warehouse already has is left alone.
-    """
-    for table in tables or _STORED_AS:
-        if not load.has(table):
-            load.adopt(table, inputs.location(data_dir, _STORED_AS[table]))
-
 
 def load_deliveries(
     reviews: DataFrame, products: DataFrame, warehouse_folder: str, at_a_time: int = 12

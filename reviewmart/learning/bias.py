@@ -85,7 +85,7 @@ def _solve(
     further from its true value than the greatest residual divided by its row's sum.
     """
     state = system.selectExpr("*", "0D AS offset", "0D AS direction", "0D AS effect")
-    previous_fit = step = None
+    previous, step = None, 0.0
     for _ in range(max_steps):
         worst_error = state.agg(F.expr("max(abs(residual) / row_sum)")).first()[0]
         if (worst_error or 0) <= tolerance:
@@ -95,10 +95,12 @@ def _solve(
             fit=F.expr("sum(residual * probe)"),
             curvature=F.expr("sum(response * probe)"),
         )
-        fit, curvature = probed.totals["fit"], probed.totals["curvature"]
-        momentum = fit / previous_fit if step else 0.0
-        step = fit / (curvature - momentum * fit / step if step else curvature)
-        previous_fit = fit
+        fit, curvature, momentum = probed.totals["fit"], probed.totals["curvature"], 0.0
+        if previous:
+            momentum = fit / previous.totals["fit"]
+            curvature -= momentum * fit / step
+            previous.discard()
+        previous, step = probed, fit / curvature
 
         direction = F.col("probe") + F.col("direction") * momentum
         effect = F.col("response") + F.col("effect") * momentum

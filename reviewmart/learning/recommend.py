@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewmart.operators.frames import both_ways, union_all
+from reviewmart.operators.frames import both_ways, labelled, union_all
 from reviewmart.operators.skew import SplitWindow, lookup, top_per_group
 from reviewmart.sources.scratch import Saved, save
 
@@ -53,8 +53,9 @@ def recommend(facts: DataFrame, k: int = 10, reach: int = 8, neighbours: int = 1
 
 def _popularity_chart(pairs: DataFrame) -> Saved:
     """Products with their ``audience`` and a ``rank`` from 1, which is also a compact key."""
-    by_audience = SplitWindow([], [F.desc("audience"), "asin"])
-    products = by_audience.split(pairs.groupBy("asin").agg(F.count("*").alias("audience")))
+    by_audience = SplitWindow(["chart"], [F.desc("audience"), "asin"])
+    audiences = pairs.groupBy("asin").agg(F.count("*").alias("audience"))
+    products = by_audience.split(labelled(audiences, chart="overall"))
     ranked = by_audience.total_before(products, F.lit(1), "ahead")
     return save(ranked.selectExpr("asin", "audience", "ahead + 1 AS rank"), size=F.count("*"))
 

@@ -18,7 +18,7 @@ from reviewmart.analytics.reviews import without_copies
 from reviewmart.functions.dates import year_month
 from reviewmart.functions.numbers import LOW_RATING_BELOW, in_rating_range
 from reviewmart.functions.parsing import parse_review_date
-from reviewmart.functions.text import words_with_negation
+from reviewmart.functions.text import text_array, words_with_negation
 from reviewmart.operators.products import current_labels
 from reviewmart.sources.scratch import save
 
@@ -42,7 +42,7 @@ def complaint_topics(
     complaints = save(reviews.where("low")).rows
     groups = group_terms(complaints, complaint_terms(reviews), themes)
 
-    names = F.lit(["", *(", ".join(group[:shown_terms]) for group in groups)])
+    names = text_array(["", *(", ".join(group[:shown_terms]) for group in groups)])
     brand_month = Window.partitionBy("brand", "year_month")
     return (
         complaints.groupBy("asin", "year_month", _main_theme(groups).alias("topic"))
@@ -106,6 +106,6 @@ def _spectral_clusters(correlations: np.ndarray, k: int) -> np.ndarray:
 
 def _main_theme(groups: list[list[str]]) -> Column:
     """The number, from 1, of the first group that has the most of a row's terms; 0 for none."""
-    used = (F.size(F.array_intersect("terms", F.lit(group))) for group in groups)
+    used = (F.size(F.array_intersect("terms", text_array(group))) for group in groups)
     hits = F.array(F.lit(0), *used)
     return F.array_position(hits, F.array_max(hits)).cast("int") - 1

@@ -189,3 +189,4 @@ STORED_FACTS = Table("stored_facts", (*FACTS.fields, optional("categories_id", B
 STORED_CATEGORIES = Table(
     "stored_categories", (required("categories_id", BIGINT), optional("categories_name"))
 )
+WAREHOUSE_COUNTERPART = {STORED_DATES: DATES, STORED_PRODUCTS: PRODUCTS, STORED_FACTS: FACTS}

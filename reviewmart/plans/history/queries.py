@@ -8,7 +8,6 @@ from reviewmart import model
 from reviewmart.analytics import history
 from reviewmart.functions.dates import instant
 from reviewmart.jobs import curate
-from reviewmart.jobs.incremental import adopt_stored
 from reviewmart.model import RAW_PRODUCTS, STORED_DATES, STORED_FACTS, STORED_PRODUCTS
 from reviewmart.operators import products
 from reviewmart.operators.products import with_text_times
@@ -28,7 +27,7 @@ def scd2_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open, and return, the successors that a stopped refresh left missing."""
     staged = staged_products(read(spark, data_dir, RAW_PRODUCTS))
     with Warehouse.in_scratch(spark).load() as load:
-        adopt_stored(load, data_dir, model.PRODUCTS)
+        curate.adopt_stored(load, data_dir)
         curate.open_missing_successors(load, staged, instant(LOAD_TIME))
     return with_text_times(load.added(model.PRODUCTS))
 

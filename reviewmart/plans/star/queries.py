@@ -10,7 +10,7 @@ from reviewmart.functions.dates import instant
 from reviewmart.jobs import curate
 from reviewmart.jobs.csv_project import run_project
 from reviewmart.jobs.full_refresh import full_refresh, joined_star
-from reviewmart.jobs.incremental import adopt_stored, load_deliveries
+from reviewmart.jobs.incremental import load_deliveries
 from reviewmart.operators import facts
 from reviewmart.operators.products import with_text_times
 from reviewmart.operators.staging import staged_products, staged_reviews
@@ -24,7 +24,7 @@ def merge_date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored date dimension plus the feed's unseen days, which are marked ``inserted``."""
     staged = staged_reviews(read(spark, data_dir, model.RAW_REVIEWS))
     with Warehouse.in_scratch(spark).load() as load:
-        adopt_stored(load, data_dir, model.DATES)
+        curate.adopt_stored(load, data_dir)
         stored = load.read(model.DATES)
         curate.merge_dates(load, facts.date_dimension(staged, "reviewdate"))
     inserted = load.added(model.DATES).withColumn("inserted", F.lit(True))
@@ -43,7 +43,7 @@ def scd2_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored product dimension after one refresh from the product feed."""
     staged = staged_products(read(spark, data_dir, model.RAW_PRODUCTS))
     with Warehouse.in_scratch(spark).load() as load:
-        adopt_stored(load, data_dir, model.PRODUCTS)
+        curate.adopt_stored(load, data_dir)
         curate.refresh_products(load, staged, instant(LOAD_TIME))
     return with_text_times(load.read(model.PRODUCTS))
 
@@ -63,7 +63,7 @@ def upsert_review_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact table after the review feed was merged into it."""
     staged = staged_reviews(read(spark, data_dir, model.RAW_REVIEWS))
     with Warehouse.in_scratch(spark).load() as load:
-        adopt_stored(load, data_dir, model.PRODUCTS, model.FACTS)
+        curate.adopt_stored(load, data_dir)
         curate.upsert_facts(load, staged, instant(LOAD_TIME))
     return load.read(model.FACTS)
 
@@ -88,7 +88,7 @@ def incremental_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every waiting delivery into the stored star, and return the load log."""
     warehouse = Warehouse.in_scratch(spark)
     with warehouse.load() as load:
-        adopt_stored(load, data_dir)
+        curate.adopt_stored(load, data_dir)
     reviews = read_feed(spark, data_dir, model.RAW_REVIEWS)
     products = read_feed(spark, data_dir, model.RAW_PRODUCTS)
     return load_deliveries(reviews, products, warehouse.root.uri)

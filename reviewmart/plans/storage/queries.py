@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from reviewmart import model
 from reviewmart.functions.dates import instant
 from reviewmart.jobs import curate, ingest
-from reviewmart.jobs.incremental import adopt_stored
 from reviewmart.model import BIGINT, DATES, FACTS, PRODUCTS, STORED_FACTS, STORED_PRODUCTS
 from reviewmart.operators import facts, merge, products, ratings, staging
 from reviewmart.plans import LOAD_TIME
@@ -56,7 +55,7 @@ def materialize_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def materialize_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make the stored star available to SQL by name, and count its reviews per year that way."""
     with Warehouse.in_scratch(spark).load() as load:
-        adopt_stored(load, data_dir)
+        curate.adopt_stored(load, data_dir)
     load.create_views(DATES, PRODUCTS, FACTS)
     return spark.sql(
         f"""SELECT year_num, sum(review_count) AS total_reviews
@@ -75,7 +74,7 @@ def create_empty_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair the stored date dimension by appending the days that only the facts have."""
     with Warehouse.in_scratch(spark).load() as load:
-        adopt_stored(load, data_dir, DATES)
+        curate.adopt_stored(load, data_dir)
         curate.merge_dates(load, facts.date_dimension(read(spark, data_dir, STORED_FACTS)))
     return load.read(DATES)
 

@@ -1,10 +1,16 @@
-"""Parquet input. A data folder holds each table as ``<name>.parquet``, a file or a folder."""
+"""Parquet input. A data folder holds each table as ``<name>.parquet``, a file or a folder.
+
+A data folder may also be the root of a warehouse. The warehouse's newest star then takes the place
+of the ``stored_*`` tables, so every report can run on what the loads have built.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reviewmart.model import WAREHOUSE_COUNTERPART
 from reviewmart.sources.table import Table
+from reviewmart.sources.warehouse import Warehouse
 
 
 def location(data_dir: str, table: Table) -> str:
@@ -12,14 +18,25 @@ def location(data_dir: str, table: Table) -> str:
     return f"{str(data_dir).rstrip('/')}/{table.name}.parquet"
 
 
+def locations(spark: SparkSession, data_dir: str, *tables: Table) -> list[list[str]]:
+    """The paths of each table. Those of a star come from one version of its warehouse."""
+    counterparts = [WAREHOUSE_COUNTERPART.get(table) for table in tables]
+    built = Warehouse(spark, data_dir).snapshot() if any(counterparts) else None
+    return [
+        built.folders(own) if own and built.has(own) else [location(data_dir, table)]
+        for table, own in zip(tables, counterparts)
+    ]
+
+
 def read(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """A table of a data folder under its declared schema."""
-    return spark.read.schema(table.schema).parquet(location(data_dir, table))
+    return read_all(spark, data_dir, table)[0]
 
 
 def read_all(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
     """Several tables of a data folder, in the order given."""
-    return [read(spark, data_dir, table) for table in tables]
+    found = zip(tables, locations(spark, data_dir, *tables))
+    return [spark.read.schema(table.schema).parquet(*paths) for table, paths in found]
 
 
 def read_feed(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:

@@ -127,9 +127,9 @@ class Load(Snapshot):
         """Create the table empty, in place of any earlier one."""
         self._keep_only(table, [])
 
-    def adopt(self, table: Table, path: str) -> None:
+    def adopt(self, table: Table, *paths: str) -> None:
         """Start the table from existing Parquet files, which are neither copied nor changed."""
-        self._keep_only(table, [Folder(self.spark, path).uri])
+        self._keep_only(table, [Folder(self.spark, path).uri for path in paths])
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to the table."""

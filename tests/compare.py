@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from reviewmart import model
-from reviewmart.plans.catalog import expected_sql
+from reviewmart.plans.registry import expected_sql
 
 INPUT_TABLES = (
     model.RAW_REVIEWS,

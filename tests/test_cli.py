@@ -4,9 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from reviewmart import model
 from reviewmart.cli import main
-from reviewmart.plans.catalog import named_queries
+from reviewmart.plans.registry import named_queries
 from reviewmart.streaming.monitors import WAITING_PRODUCTS
 from tests.compare import assert_same_table, expected
 
@@ -35,9 +34,11 @@ def test_adopt_report_trend_and_stream(spark, run, warehouse, samples, tmp_path)
     assert_same_table(waiting.toArrow(), expected(data_dir, "stream_reviews_awaiting_product"))
 
 
-def test_loading_into_a_new_warehouse(run, warehouse, odd_dir):
+def test_a_new_warehouse_can_be_loaded_and_then_queried_by_name(spark, run, warehouse, odd_dir, tmp_path):
     assert "facts_inserted" in run("load", "--data", odd_dir, "--warehouse", warehouse.root.uri)
-    assert warehouse.read(model.FACTS).count() == expected(odd_dir, "build_review_fact").num_rows
+    run("query", "join_date_dimension", "--data", warehouse.root.uri, "--output", tmp_path / "dated")
+    dated = spark.read.parquet(str(tmp_path / "dated")).dropna()
+    assert dated.count() == expected(odd_dir, "build_review_fact").num_rows
 
 
 def test_queries_can_be_listed_and_previewed(run, odd_dir):

@@ -8,7 +8,7 @@ from reviewmart import model
 from reviewmart.jobs import curate
 from reviewmart.jobs.csv_project import run_project
 from reviewmart.jobs.full_refresh import full_refresh, joined_star
-from reviewmart.jobs.incremental import adopt_stored, load_deliveries
+from reviewmart.jobs.incremental import load_deliveries
 from reviewmart.plans import LOAD_TIME
 from reviewmart.plans.star.queries import incremental_star_load
 from reviewmart.sources.inputs import read, read_all
@@ -52,7 +52,7 @@ def test_the_load_log_is_that_of_one_load_per_delivery(spark, samples):
 def test_a_stopped_incremental_load_resumes_where_it_was(spark, warehouse, odd_dir):
     feeds = read_all(spark, odd_dir, *FEEDS)
     with warehouse.load() as load:
-        adopt_stored(load, odd_dir)
+        curate.adopt_stored(load, odd_dir)
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
         stop_before_publishing(patch, version=3)
         load_deliveries(*feeds, warehouse.root.uri, at_a_time=1)
@@ -78,7 +78,7 @@ def test_deliveries_older_than_stored_versions_and_of_one_feed_only(spark, wareh
         write_table(tmp_path, table, rows)
 
     with warehouse.load() as load:
-        adopt_stored(load, tmp_path)
+        curate.adopt_stored(load, tmp_path)
     load_deliveries(*read_all(spark, tmp_path, *FEEDS), warehouse.root.uri)
     assert_holds(warehouse, Star.after_all_deliveries(tmp_path))
 
@@ -86,7 +86,7 @@ def test_deliveries_older_than_stored_versions_and_of_one_feed_only(spark, wareh
 def test_a_full_refresh_replaces_the_star_whole_or_not_at_all(spark, warehouse, odd_dir):
     feeds = read_all(spark, odd_dir, *FEEDS)
     with warehouse.load() as load:
-        adopt_stored(load, odd_dir)
+        curate.adopt_stored(load, odd_dir)
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
         stop_before_publishing(patch, version=2)
         full_refresh(*feeds, warehouse.root.uri, LOAD_TIME)

@@ -11,7 +11,7 @@ import pytest
 from reviewmart import model
 from reviewmart.functions.dates import OPEN_END, instant
 from reviewmart.jobs import reports
-from reviewmart.jobs.incremental import adopt_stored
+from reviewmart.jobs.curate import adopt_stored
 from reviewmart.operators import facts, metrics, quality
 from reviewmart.plans.reports import queries
 from reviewmart.sources.scratch import checkpoint
