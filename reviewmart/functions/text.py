@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,7 +34,7 @@ WHITE_SPACE = (
 _SPECIAL_CHARACTERS = r"[^a-zA-Z0-9\p{IsWhite_Space}\x1c-\x1f]+"
 
 
-def text_array(values: Sequence[str]) -> Column:
+def text_array(values: Iterable[str]) -> Column:
     """A constant array, handed to Spark in one piece: ``lit`` makes several calls per value."""
     return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 
 from reviewmart import model
 from reviewmart.operators import staging
-from reviewmart.operators.screening import accepted, refuse, rejected
+from reviewmart.operators.screening import refuse
 from reviewmart.sources.table import Table
 from reviewmart.sources.warehouse import Load
 
@@ -35,7 +35,7 @@ def publish_standardized(staged: DataFrame, as_of: Column) -> DataFrame:
 
 
 def _replace(load: Load, screened: DataFrame, table: Table, rejects: Table, strict: bool) -> None:
+    load.create(table, rejects)
+    load.append_screened(table, rejects, screened)
     if strict:
-        refuse(rejected(screened))
-    load.replace(table, accepted(screened))
-    load.replace(rejects, rejected(screened))
+        refuse(load.read(rejects))

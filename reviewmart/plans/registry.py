@@ -5,6 +5,7 @@ from __future__ import annotations
 import inspect
 import re
 from collections.abc import Callable
+from functools import cache
 from importlib import import_module
 from pathlib import Path
 
@@ -32,26 +33,23 @@ def named_queries() -> dict[str, Query]:
     }
 
 
+@cache
 def sql_files() -> dict[str, Path]:
     """Every SQL file by name: those of queries, and the parts that several of them share."""
     return {path.stem: path for path in _HERE.glob("*/*.sql")}
 
 
+def sql_parts(name: str) -> dict[str, str]:
+    """The text of an SQL file, after that of all the files its ``-- uses:`` line leads to."""
+    text = sql_files()[name].read_text(encoding="utf-8")
+    parts: dict[str, str] = {}
+    for line in _USES.findall(text):
+        for used in line.split(", "):
+            parts |= sql_parts(used)
+    return parts | {name: text}
+
+
 def expected_sql(name: str) -> str:
-    """One DuckDB statement for a query's result, over views named like the data folder's tables.
-
-    A file lists the files that it reads from in a ``-- uses:`` line; they become its WITH clause.
-    """
-    files, parts = sql_files(), {}
-
-    def include(part: str) -> None:
-        if part not in parts:
-            text = files[part].read_text(encoding="utf-8")
-            for line in _USES.findall(text):
-                for used in line.split(", "):
-                    include(used)
-            parts[part] = text
-
-    include(name)
-    clauses = ",\n".join(f'"{part}" AS (\n{text})' for part, text in parts.items())
+    """One DuckDB statement for a query's result, over views named like a data folder's tables."""
+    clauses = ",\n".join(f'"{part}" AS (\n{text})' for part, text in sql_parts(name).items())
     return f'WITH {clauses}\nSELECT * FROM "{name}"'

@@ -69,15 +69,17 @@ class Table:
             raise SchemaMismatch(f"{self.name}: {'; '.join(faults)}")
 
     def conform(self, rows: DataFrame) -> DataFrame:
-        """The declared columns of ``rows``, failing the job on a null in a required one.
-
-        File formats ignore NOT NULL, so the constraint is an expression in the plan that is written.
-        """
+        """The declared columns of ``rows``, failing the job on a null in a required one."""
         self.check(rows.schema)
-        return rows.select(*(self._guarded(field) for field in self.fields))
+        return rows.select(*self.guarded_columns())
+
+    def guarded_columns(self, only_where: Column | None = None) -> list[Column | str]:
+        """The declared columns with NOT NULL as an expression, since file formats ignore it."""
+
+        def guarded(name: str) -> Column:
+            refusal = F.raise_error(f"{self.name}.{name} must not be null")
+            if only_where is not None:
+                refusal = F.when(only_where, refusal)
+            return F.coalesce(name, refusal).alias(name)
 
-    def _guarded(self, field: StructField) -> Column | str:
-        if field.nullable:
-            return field.name
-        refusal = F.raise_error(f"{self.name}.{field.name} must not be null")
-        return F.coalesce(field.name, refusal).alias(field.name)
+        return [field.name if field.nullable else guarded(field.name) for field in self.fields]

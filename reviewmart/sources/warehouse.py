@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewmart.functions.dates import year_month
+from reviewmart.functions.text import text_array
 from reviewmart.sources.csv_files import read_csv, write_csv
 from reviewmart.sources.folder import Folder
 from reviewmart.sources.scratch import Saved, save, scratch_folder
@@ -35,6 +36,9 @@ _VERSIONS = "_versions"
 _MONTH = "month"
 _CONCURRENT_WRITES = 8
 
+# The folders that one write made, by the name of the table they belong to.
+_NewFolders = dict[str, list[str]]
+
 
 def _by_month(rows: DataFrame, table: Table) -> DataFrame:
     """Sort rows across tasks by month and clustering columns.
@@ -83,7 +87,8 @@ class Snapshot:
     def read_months(self, table: Table, months: Collection[str]) -> DataFrame:
         """The rows of some ``yyyy-MM`` months. Other months' folders are not even listed."""
         folders = [folder for folder in self._folders(table.name) if _may_hold(folder, months)]
-        return self._scan(table, folders).where(year_month(F.col(table.monthly_by)).isin(*months))
+        month = year_month(F.col(table.monthly_by))
+        return self._scan(table, folders).where(F.array_contains(text_array(months), month))
 
     def read_day(self, table: Table, day: date) -> DataFrame:
         """The rows of one day, read from its month alone."""
@@ -94,6 +99,20 @@ class Snapshot:
         for table in tables:
             self.read(table).createOrReplaceTempView(table.name)
 
+    def superseded(self) -> list[str]:
+        """The folders written up to this version that none of its tables uses any part of.
+
+        They are left to the storage's retention rules, which know how long readers may run.
+        """
+        used = {"/".join(folder.split("/")[:2]) for own in self._tables.values() for folder in own}
+        finished = (
+            f"{table}/{write}"
+            for table in self._tables
+            for write in self._root.list(table)
+            if write < f"{self.version + 1:08d}"
+        )
+        return [self._root.path(folder) for folder in finished if folder not in used]
+
     def _folders(self, name: str) -> list[str]:
         return self._tables.get(name, [])
 
@@ -121,11 +140,12 @@ class Load(Snapshot):
         super().__init__(root)
         self._writers = writers
         self._cleanup = cleanup
-        self._writes: dict[str, list[Future[list[str]]]] = defaultdict(list)
+        self._writes: dict[str, list[Future[_NewFolders]]] = defaultdict(list)
 
-    def create(self, table: Table) -> None:
-        """Create the table empty, in place of any earlier one."""
-        self._keep_only(table, [])
+    def create(self, *tables: Table) -> None:
+        """Create the tables empty, in place of any earlier ones."""
+        for table in tables:
+            self._keep_only(table, [])
 
     def adopt(self, table: Table, *paths: str) -> None:
         """Start the table from existing Parquet files, which are neither copied nor changed."""
@@ -133,9 +153,11 @@ class Load(Snapshot):
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to the table."""
-        self._tables.setdefault(table.name, [])
-        write = inheritable_thread_target(self.spark)(self._write)
-        self._writes[table.name].append(self._writers.submit(write, table, rows))
+        self._start(self._write, rows, table)
+
+    def append_screened(self, table: Table, quarantine: Table, screened: DataFrame) -> None:
+        """Add rows that have a ``reason`` to the quarantine and the rest to the table, in one pass."""
+        self._start(self._write_screened, screened, table, quarantine)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
@@ -179,20 +201,43 @@ class Load(Snapshot):
         return super()._folders(name) + self._written(name)
 
     def _written(self, name: str) -> list[str]:
-        return [folder for write in self._writes[name] for folder in write.result()]
+        return [folder for write in self._writes[name] for folder in write.result()[name]]
 
-    def _write(self, table: Table, rows: DataFrame) -> list[str]:
-        folder = f"{table.name}/{self.version + 1:08d}-{uuid4().hex[:12]}"
+    def _start(self, write: Callable[..., _NewFolders], rows: DataFrame, *tables: Table) -> None:
+        folder = f"{tables[0].name}/{self.version + 1:08d}-{uuid4().hex[:12]}"
+        in_this_job = inheritable_thread_target(self.spark)(write)
+        started = self._writers.submit(in_this_job, rows, folder, *tables)
+        for table in tables:
+            self._tables.setdefault(table.name, [])
+            self._writes[table.name].append(started)
+
+    def _write(self, rows: DataFrame, folder: str, table: Table) -> _NewFolders:
         rows, address = table.conform(rows), self._root.path(folder)
         if table.monthly_by:
             _by_month(rows, table).write.partitionBy(_MONTH).parquet(address)
-            names = self._root.list(folder)
-            return [f"{folder}/{name}" for name in names if name.startswith(f"{_MONTH}=")]
+            return {table.name: self._subfolders(folder, f"{_MONTH}=")}
         if table.format == "csv":
             write_csv(rows, address)
         else:
             rows.write.parquet(address)
-        return [folder]
+        return {table.name: [folder]}
+
+    def _write_screened(
+        self, rows: DataFrame, folder: str, table: Table, quarantine: Table
+    ) -> _NewFolders:
+        table.check(rows.schema)
+        quarantine.check(rows.schema)
+        passed = F.isnull("reason")
+        explanation = (name for name in quarantine.columns if name not in table.columns)
+        both = rows.select(*table.guarded_columns(passed), *explanation, passed.alias("passed"))
+        both.write.partitionBy("passed").parquet(self._root.path(folder))
+        return {
+            table.name: self._subfolders(folder, "passed=true"),
+            quarantine.name: self._subfolders(folder, "passed=false"),
+        }
+
+    def _subfolders(self, folder: str, prefix: str) -> list[str]:
+        return [f"{folder}/{name}" for name in self._root.list(folder) if name.startswith(prefix)]
 
 
 class Warehouse:
@@ -233,17 +278,3 @@ class Warehouse:
         """Rewrite a table that many appends have spread over many folders."""
         with self.load() as load:
             load.replace(table, load.read(table))
-
-    def superseded(self, table: Table) -> list[str]:
-        """The table's finished writes that the newest version does not use any part of.
-
-        They are left for the storage's retention rules, which know how long readers may run.
-        """
-        snapshot = self.snapshot()
-        in_use = [f"{folder}/" for folder in snapshot.folders(table)]
-        finished = (
-            self.root.path(f"{table.name}/{name}")
-            for name in self.root.list(table.name)
-            if name < f"{snapshot.version + 1:08d}"
-        )
-        return [path for path in finished if not any(f.startswith(f"{path}/") for f in in_use)]

@@ -48,8 +48,7 @@ def stage_reviews(feed: DataFrame) -> StreamJob:
     """Append typed reviews to the staged table and the others to the quarantine."""
 
     def apply(load: Load, batch: DataFrame) -> None:
-        load.append(model.STAGED_REVIEWS, accepted(batch))
-        load.append(model.REJECTED_REVIEWS, rejected(batch))
+        load.append_screened(model.STAGED_REVIEWS, model.REJECTED_REVIEWS, batch)
 
     return StreamJob(model.STAGED_REVIEWS, staging.screen_reviews(feed), apply)
 
@@ -131,4 +130,5 @@ def product_versions(feed: DataFrame) -> StreamJob:
         load.replace(LIVE_PRODUCTS, untouched.unionByName(rebuilt))
 
     screened = staging.screen_products(staging.clean_products(feed))
-    return StreamJob(LIVE_PRODUCTS, screened.drop("description", *model.JSON_LIKE_FIELDS), apply)
+    rows = screened.drop("description", *model.JSON_LIKE_FIELDS)
+    return StreamJob(LIVE_PRODUCTS, rows, apply)

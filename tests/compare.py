@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -11,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from reviewmart import model
-from reviewmart.plans.registry import expected_sql
+from reviewmart.plans.registry import sql_parts
 
 INPUT_TABLES = (
     model.RAW_REVIEWS,
@@ -25,21 +26,26 @@ INPUT_TABLES = (
 )
 
 
-def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
-    """The result of a DuckDB statement over the tables of a data folder."""
-    with duckdb.connect() as database:
+def run_sql(data_dir: str | Path, sql: str, **results: pa.Table) -> pa.Table:
+    """The result of a DuckDB statement over the tables of a data folder and earlier results."""
+    with duckdb.connect(config={"threads": 2}) as database:
         database.execute("SET TimeZone = 'UTC'")
         for table in INPUT_TABLES:
-            path = Path(data_dir, f"{table.name}.parquet")
-            if path.exists():
+            if table.name in sql:
+                path = Path(data_dir, f"{table.name}.parquet")
                 files = path / "*.parquet" if path.is_dir() else path
                 database.execute(f"CREATE VIEW {table.name} AS FROM read_parquet('{files}')")
+        for name, result in results.items():
+            database.register(name, result)
         return database.sql(sql).to_arrow_table()
 
 
+@cache
 def expected(data_dir: str | Path, name: str) -> pa.Table:
-    """What the named SQL file returns for a data folder."""
-    return run_sql(data_dir, expected_sql(name))
+    """What the named SQL file returns for a data folder. Shared parts are computed once."""
+    parts = sql_parts(name)
+    used = {part: expected(data_dir, part) for part in parts if part != name}
+    return run_sql(data_dir, parts[name], **used)
 
 
 def tuples(result: DataFrame | pa.Table) -> list[tuple]:

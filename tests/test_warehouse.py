@@ -48,6 +48,21 @@ def test_a_null_in_a_required_column_fails_the_load_and_keeps_all_old_tables(war
     assert not warehouse.snapshot().has(TWO)
 
 
+def test_a_screened_write_applies_constraints_to_accepted_rows_only(warehouse, frame):
+    quarantine = Table("quarantine", (required("reason"), optional("value", BIGINT)))
+    shape, rows = "key string, value bigint, reason string", [("a", 1, None), (None, 2, "no key")]
+    with warehouse.load() as load:
+        load.append_screened(ONE, quarantine, frame(shape, rows))
+    with pytest.raises(SparkRuntimeException, match="one.key"), warehouse.load() as load:
+        load.append_screened(ONE, quarantine, frame(shape, [(None, 3, None)]).repartition(2))
+    assert tuples(warehouse.read(ONE)) == [("a", 1)]
+    assert tuples(warehouse.read(quarantine)) == [("no key", 2)]
+
+    warehouse.compact(ONE)
+    (shared,) = warehouse.snapshot().folders(quarantine)
+    assert not any(shared.startswith(folder) for folder in warehouse.snapshot().superseded())
+
+
 def test_rows_of_the_wrong_shape_are_refused(warehouse, frame):
     with pytest.raises(SchemaMismatch, match="key should be string but is absent; value should be"):
         warehouse.store(ONE, frame("value double", [(1.5,)]))
@@ -71,12 +86,12 @@ def test_compacting_keeps_the_rows_and_lists_the_old_folders(warehouse, frame):
         with warehouse.load() as load:
             load.append(ONE, frame(ONE, [(key, None)]))
     appended = warehouse.snapshot().folders(ONE)
-    assert warehouse.superseded(ONE) == []
+    assert warehouse.snapshot().superseded() == []
 
     warehouse.compact(ONE)
     assert_same_rows(tuples(warehouse.read(ONE)), [("a", None), ("b", None)])
     assert len(warehouse.snapshot().folders(ONE)) == 1
-    assert warehouse.superseded(ONE) == appended
+    assert warehouse.snapshot().superseded() == appended
 
 
 def test_rewriting_a_month_leaves_the_files_of_other_months_alone(warehouse, frame):
