@@ -18,7 +18,7 @@ _MICROS_PER_SECOND = 1_000_000
 def audit_intervals(dimension: DataFrame, tolerated_gap_seconds: int = 60) -> DataFrame:
     """Products without exactly one current version, or whose intervals overlap or leave gaps.
 
-    A version is judged against its *reach*: the latest end among the versions before it. Short
+    A version is measured against its *reach*: the latest end among the versions before it. Short
     gaps come from loads that read the clock twice, and are no fault.
     """
     timeline = SplitWindow(["asin"], ["start_date", "end_date"])

@@ -1,7 +1,7 @@
 """The grammar of one CSV record held as text.
 
 A CSV reader guesses its way through damage, and an unclosed quote makes it swallow the records
-that follow. These expressions judge each record on its own, before a reader sees it.
+that follow. These expressions check each record on its own, before a reader sees it.
 """
 
 from __future__ import annotations

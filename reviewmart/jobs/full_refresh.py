@@ -22,13 +22,18 @@ def full_refresh(
     load_time: datetime,
     strict: bool = False,
 ) -> Snapshot:
-    """Replace both staged tables, both dimensions and the fact, all at once or not at all."""
+    """Replace both staged tables, both dimensions and the fact, all at once or not at all.
+
+    The feeds' deliveries are recorded, so that an incremental load goes on after them.
+    """
     model.RAW_REVIEWS.check(reviews.schema)
     model.RAW_PRODUCTS.check(products.schema)
     warehouse = Warehouse(reviews.sparkSession, output_folder)
     with warehouse.load() as load:
         stage.stage_reviews(load, reviews, strict)
         stage.stage_products(load, staging.clean_products(products), strict)
+        load.create(model.LOAD_LOG)
+        load.replace(model.REFRESHED_DELIVERIES, staging.deliveries(reviews, products))
         build_star(load, load.read(model.STAGED_PRODUCTS), instant(load_time))
     return warehouse.snapshot()
 

@@ -20,14 +20,15 @@ from reviewmart.operators.frames import union_all
 from reviewmart.operators.products import VERSIONS, source_per_delivery
 from reviewmart.operators.screening import accepted, rejected
 from reviewmart.sources.scratch import Saved
-from reviewmart.sources.warehouse import Load, Warehouse
+from reviewmart.sources.warehouse import Load, Snapshot, Warehouse
 
 
 def load_deliveries(
     reviews: DataFrame, products: DataFrame, warehouse_folder: str, at_a_time: int = 12
 ) -> DataFrame:
-    """Load every delivery of the feeds that is not in the load log yet, and return the log.
+    """Load every delivery of the feeds that the warehouse has not had yet, and return the log.
 
+    A delivery is loaded once, so it must be complete when it appears in a feed.
     A stop loses the work on at most ``at_a_time`` deliveries.
     """
     if at_a_time < 1:
@@ -35,11 +36,11 @@ def load_deliveries(
     model.RAW_REVIEWS.check(reviews.schema)
     model.RAW_PRODUCTS.check(products.schema)
     warehouse = Warehouse(reviews.sparkSession, warehouse_folder)
-    delivered = reviews.select("delivered_at").union(products.select("delivered_at")).distinct()
+    delivered = staging.deliveries(reviews, products)
 
     more = True
     while more:
-        waiting = _oldest_waiting(delivered, warehouse.read(model.LOAD_LOG), at_a_time + 1)
+        waiting = _oldest_waiting(delivered, warehouse.snapshot(), at_a_time + 1)
         due, more = waiting[:at_a_time], len(waiting) > at_a_time
         if due:
             with warehouse.load() as load:
@@ -47,9 +48,10 @@ def load_deliveries(
     return warehouse.read(model.LOAD_LOG)
 
 
-def _oldest_waiting(delivered: DataFrame, log: DataFrame, count: int) -> list[int]:
+def _oldest_waiting(delivered: DataFrame, stored: Snapshot, count: int) -> list[int]:
     """The times, in microseconds since 1970, of the next ``count`` deliveries to load."""
-    waiting = delivered.join(log, "delivered_at", "left_anti").orderBy("delivered_at").limit(count)
+    done = staging.deliveries(stored.read(model.LOAD_LOG), stored.read(model.REFRESHED_DELIVERIES))
+    waiting = delivered.join(done, "delivered_at", "left_anti").orderBy("delivered_at").limit(count)
     return [row[0] for row in waiting.select(F.unix_micros("delivered_at")).collect()]
 
 

@@ -11,6 +11,7 @@ from reviewmart import model
 from reviewmart.operators import records, staging
 from reviewmart.operators.screening import accepted, refuse, rejected, screen
 from reviewmart.sources.csv_files import read_csv, write_records
+from reviewmart.sources.folder import OwnFolder
 from reviewmart.sources.scratch import save, scratch_folder
 from reviewmart.sources.table import Table, optional
 from reviewmart.sources.warehouse import Load
@@ -18,25 +19,26 @@ from reviewmart.sources.warehouse import Load
 
 @dataclass(frozen=True)
 class CsvFeed:
-    """A feed split into fields, and the records that could not be."""
+    """A feed split into fields, the records that could not be, and the scratch space behind them."""
 
     rows: DataFrame
     rejects: DataFrame
+    scratch: OwnFolder
 
 
 def from_files(spark: SparkSession, folder: str, table: Table) -> CsvFeed:
     """Parse a folder of CSV files with headers. Short records are padded with nulls.
 
     The reader hands back the text of each record that has the wrong number of fields, and those
-    are judged like received records. The result is saved so that the files are parsed only once.
+    are checked like received records. The result is saved so that the files are parsed only once.
     A task parses a whole file; cut huge ones up first with :mod:`reviewmart.operators.splitting`.
     """
     unfit = spark.conf.get("spark.sql.columnNameOfCorruptRecord")
     parsed = read_csv(spark, [folder], table.schema.add(optional(unfit)), line_end=None)
     text = F.btrim(unfit, F.lit("\r\n"))
     fault = F.when(text.isNotNull(), records.shape_fault(text, 1, len(table.fields)))
-    screened = save(screen(parsed, fault, record=text).drop(unfit)).rows
-    return CsvFeed(accepted(screened), rejected(screened))
+    screened = save(screen(parsed, fault, record=text).drop(unfit))
+    return CsvFeed(accepted(screened.rows), rejected(screened.rows), screened.folder)
 
 
 def from_records(received: DataFrame, table: Table, pad_short: bool = True) -> CsvFeed:
@@ -44,8 +46,7 @@ def from_records(received: DataFrame, table: Table, pad_short: bool = True) -> C
 
     Only well-formed records are landed, so an unclosed quote cannot swallow its neighbours.
     """
-    screened = records.screen_shape(received, table, pad_short)
-    return CsvFeed(_land(accepted(screened), table, multiline=True), rejected(screened))
+    return _land(records.screen_shape(received, table, pad_short), table, multiline=True)
 
 
 def external_table(received: DataFrame, table: Table, strict: bool = False) -> DataFrame:
@@ -57,8 +58,7 @@ def external_table(received: DataFrame, table: Table, strict: bool = False) -> D
     screened = records.screen_single_line(received, table)
     if strict:
         refuse(rejected(screened))
-    rows = drop_index(_land(accepted(screened), table, multiline=False))
-    rows.createOrReplaceTempView(table.name)
+    drop_index(_land(screened, table, multiline=False).rows).createOrReplaceTempView(table.name)
     return received.sparkSession.table(table.name)
 
 
@@ -72,18 +72,21 @@ def ingest_reviews(load: Load, feed: CsvFeed) -> None:
     clean = staging.blank_out_missing(drop_index(feed.rows), model.REVIEW_FIELDS)
     load.replace(model.CLEAN_REVIEWS, clean)
     load.replace(model.REJECTED_REVIEW_RECORDS, feed.rejects)
+    load.discard_afterwards(feed.scratch)
 
 
 def ingest_products(load: Load, feed: CsvFeed) -> None:
     """Write the clean product files."""
     load.replace(model.CLEAN_PRODUCTS, staging.clean_products(feed.rows))
     load.replace(model.REJECTED_PRODUCT_RECORDS, feed.rejects)
+    load.discard_afterwards(feed.scratch)
 
 
-def _land(well_formed: DataFrame, table: Table, multiline: bool) -> DataFrame:
-    spark, text = well_formed.sparkSession, F.col("record_text")
+def _land(screened: DataFrame, table: Table, multiline: bool) -> CsvFeed:
+    spark, text = screened.sparkSession, F.col("record_text")
     # The reader drops a byte order mark that opens a file, and skips empty lines.
     shielded = F.when(text.startswith("\ufeff"), F.concat(F.lit("\n"), text)).otherwise(text)
-    folder = scratch_folder(spark).uri
-    write_records(well_formed.withColumn("record_text", shielded), folder)
-    return read_csv(spark, [folder], table.schema, header=False, multiline=multiline)
+    landing = scratch_folder(spark)
+    write_records(accepted(screened).withColumn("record_text", shielded), landing.uri)
+    rows = read_csv(spark, [landing.uri], table.schema, header=False, multiline=multiline)
+    return CsvFeed(rows, rejected(screened), landing)

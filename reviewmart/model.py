@@ -175,6 +175,7 @@ LOAD_COUNTS = (
     "versions_opened", "facts_inserted", "facts_updated",
 )
 LOAD_LOG = Table("load_log", (_DELIVERED_AT, *(required(name, BIGINT) for name in LOAD_COUNTS)))
+REFRESHED_DELIVERIES = Table("refreshed_deliveries", (_DELIVERED_AT,))
 QUALITY_REPORT = Table(
     "quality_report",
     (required("check_name"), required("amount", BIGINT), required("passed", BOOLEAN)),

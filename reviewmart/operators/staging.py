@@ -1,6 +1,6 @@
 """Cleaning, typing and validating the two feeds.
 
-Every step works row by row, without a shuffle, on a batch or on a stream.
+Cleaning and screening work row by row, without a shuffle, on a batch or on a stream.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from reviewmart.functions import parsing, text
 from reviewmart.functions.keys import row_hash, without_negative_zero
 from reviewmart.functions.numbers import clean_price, whole_stars
 from reviewmart.model import JSON_LIKE_FIELDS, PRODUCT_FIELDS, PRODUCT_KEYS, REVIEW_KEYS
-from reviewmart.operators.frames import any_null, evaluated_once
+from reviewmart.operators.frames import any_null, evaluated_once, union_all
 from reviewmart.operators.screening import accepted, as_json, first_fault, screen
 
 _SCRUBBED_FIELDS = ("title", "description")
@@ -27,6 +27,11 @@ def blank_out_missing(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.withColumns({name: text.null_if_missing(F.col(name)) for name in columns})
 
 
+def deliveries(*feeds: DataFrame) -> DataFrame:
+    """The distinct ``delivered_at`` values of the feeds."""
+    return union_all(feed.select("delivered_at") for feed in feeds).distinct()
+
+
 def screen_reviews(feed: DataFrame) -> DataFrame:
     """Type the review feed, rejecting rows without a key or with a value that fails its type.
 

@@ -1,4 +1,4 @@
-"""Queries that estimate or predict. Models leave the newest data out, to be judged on it."""
+"""Queries that estimate or predict. Models leave the newest data out, to be measured on it."""
 
 from __future__ import annotations
 

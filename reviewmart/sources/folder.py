@@ -21,14 +21,19 @@ class Folder:
         """The full address of ``name`` inside this folder."""
         return f"{self.uri}/{name}"
 
-    def list(self, name: str) -> list[str]:
+    def has(self, name: str) -> bool:
+        """Whether the file or subfolder exists."""
+        return self._files.exists(self._hadoop_path(self.path(name)))
+
+    def names_in(self, subfolder: str) -> list[str]:
         """The sorted names in a subfolder; none if it does not exist."""
-        subfolder = self._hadoop_path(self.path(name))
-        if not self._files.exists(subfolder):
+        if not self.has(subfolder):
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(subfolder))
+        entries = self._files.listStatus(self._hadoop_path(self.path(subfolder)))
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
         stream = self._files.open(self._hadoop_path(self.path(name)))
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -44,7 +49,7 @@ class Folder:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
+        if self.has(name) or not self._files.rename(draft, target):
             raise FileExistsError(self.path(name))
 
     def holds_input_of(self, rows: DataFrame) -> bool:

@@ -14,6 +14,7 @@ second one that started from the same version fails when it tries to publish.
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -28,11 +29,10 @@ from pyspark.sql import functions as F
 from reviewmart.functions.dates import year_month
 from reviewmart.functions.text import text_array
 from reviewmart.sources.csv_files import read_csv, write_csv
-from reviewmart.sources.folder import Folder
+from reviewmart.sources.folder import Folder, OwnFolder
 from reviewmart.sources.scratch import Saved, save, scratch_folder
 from reviewmart.sources.table import Table
 
-_VERSIONS = "_versions"
 _MONTH = "month"
 _CONCURRENT_WRITES = 8
 
@@ -40,6 +40,22 @@ _CONCURRENT_WRITES = 8
 _NewFolders = dict[str, list[str]]
 
 
+def _listing_file(version: int) -> str:
+    return f"_versions/{version:08d}.json"
+
+
+def _newest_version(root: Folder) -> int:
+    """Versions count from 1 without gaps, so a few probes find the last among very many."""
+
+    def is_unused(version: int) -> bool:
+        return not root.has(_listing_file(version))
+
+    beyond = 1
+    while not is_unused(beyond):
+        beyond *= 2
+    return bisect_left(range(1, beyond), True, key=is_unused)
+
+
 def _by_month(rows: DataFrame, table: Table) -> DataFrame:
     """Sort rows across tasks by month and clustering columns.
 
@@ -66,9 +82,8 @@ class Snapshot:
     def __init__(self, root: Folder) -> None:
         self.spark = root.spark
         self._root = root
-        published = [name for name in root.list(_VERSIONS) if name.endswith(".json")]
-        listing = json.loads(root.read_text(f"{_VERSIONS}/{published[-1]}")) if published else {}
-        self.version: int = listing.get("version", 0)
+        self.version = _newest_version(root)
+        listing = json.loads(root.read_text(_listing_file(self.version))) if self.version else {}
         self.stream_batches: dict[str, int] = listing.get("stream_batches", {})
         self._tables: dict[str, list[str]] = listing.get("tables", {})
 
@@ -108,7 +123,7 @@ class Snapshot:
         finished = (
             f"{table}/{write}"
             for table in self._tables
-            for write in self._root.list(table)
+            for write in self._root.names_in(table)
             if write < f"{self.version + 1:08d}"
         )
         return [self._root.path(folder) for folder in finished if folder not in used]
@@ -180,17 +195,20 @@ class Load(Snapshot):
     def save(self, rows: DataFrame, **totals: Column) -> Saved:
         """A scratch table for this load's later steps, which is discarded when the load ends."""
         saved = save(rows, **totals)
-        self._cleanup.callback(saved.discard)
+        self.discard_afterwards(saved.folder)
         return saved
 
+    def discard_afterwards(self, scratch: OwnFolder) -> None:
+        """Remove a scratch folder once all writes of this load have ended."""
+        self._cleanup.callback(scratch.remove)
+
     def publish(self) -> None:
         """Wait for all writes, then make them visible at once."""
         listing = {
-            "version": self.version + 1,
             "tables": {name: self._folders(name) for name in self._tables},
             "stream_batches": self.stream_batches,
         }
-        self._root.publish_text(f"{_VERSIONS}/{self.version + 1:08d}.json", json.dumps(listing))
+        self._root.publish_text(_listing_file(self.version + 1), json.dumps(listing))
 
     def _keep_only(self, table: Table, folders: list[str]) -> None:
         for superseded in self._writes.pop(table.name, []):
@@ -237,7 +255,7 @@ class Load(Snapshot):
         }
 
     def _subfolders(self, folder: str, prefix: str) -> list[str]:
-        return [f"{folder}/{name}" for name in self._root.list(folder) if name.startswith(prefix)]
+        return [f"{folder}/{name}" for name in self._root.names_in(folder) if name.startswith(prefix)]
 
 
 class Warehouse:

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from reviewmart.functions.dates import year_month
 from reviewmart.functions.numbers import LOW_RATING_BELOW, in_rating_range
 from reviewmart.functions.parsing import parse_review_date
-from reviewmart.model import BIGINT, DATE, DOUBLE, FACT_GRAIN, FACTS, PRODUCT_KEYS, TIMESTAMP
+from reviewmart.model import BIGINT, DATE, DOUBLE, FACT_GRAIN, FACTS, PRODUCT_KEYS, PRODUCTS, TIMESTAMP
 from reviewmart.operators import facts, ratings, staging
 from reviewmart.operators.frames import union_all
 from reviewmart.operators.merge import matched, unmatched
 from reviewmart.operators.products import current_labels
 from reviewmart.sources.table import Table, optional, required
 from reviewmart.sources.warehouse import Load
-from reviewmart.streaming.runner import StreamJob, restate
+from reviewmart.streaming.runner import StreamJob, remember, restate
 
 _RATING_COUNTS = (required("low_count", BIGINT), required("rated_count", BIGINT))
 
@@ -27,6 +27,7 @@ FACT_TALLIES = Table(
         required("review_count", BIGINT),
     ),
 )
+PINNED_CATEGORIES = Table("pinned_categories", PRODUCTS.only("asin", "category", "is_current"))
 LIVE_CATEGORY_METRICS = Table(
     "live_category_metrics",
     (
@@ -51,6 +52,15 @@ REVIEWER_SESSIONS = Table(
         required("review_count", BIGINT),
     ),
 )
+UNKNOWN_ARRIVALS = Table(
+    "unknown_product_arrivals",
+    (
+        required("asin"),
+        required("delivered_at", TIMESTAMP),
+        required("reviews", BIGINT),
+        required("records", BIGINT),
+    ),
+)
 WAITING_PRODUCTS = Table(
     "waiting_products",
     (
@@ -63,31 +73,25 @@ WAITING_PRODUCTS = Table(
 
 
 def category_metrics(feed: DataFrame, dimension: DataFrame) -> StreamJob:
-    """Keep the monthly category metrics current, under a fixed product dimension.
+    """Keep the monthly category metrics current.
 
     The metric is a mean of rounded means, so a further review changes what its fact contributes.
-    A batch takes back the old contribution of the facts it touches and adds the new one. It
-    writes its own tallies and the small metrics table, never the tallies of earlier batches.
+    A batch takes back the old contribution of the facts it touches and adds the new one. That needs
+    the labels to stay put, so the stream keeps those that the dimension had at its first batch.
     """
 
-    def contribution(tallies: DataFrame) -> DataFrame:
-        per_fact = tallies.groupBy(*FACT_GRAIN).agg(*facts.summed_tallies())
-        rated = per_fact.withColumn("average_rating", facts.average_rating())
-        counted = facts.count_per_version(rated, current_labels(dimension))
-        month = year_month(F.col("date_value")).alias("year_month")
-        return ratings.rating_totals(counted, "asin", month)
-
     def apply(load: Load, batch: DataFrame) -> None:
-        earlier = load.read(FACT_TALLIES)
-        load.append(FACT_TALLIES, facts.tally_reviews(batch))
-        arrived = load.added(FACT_TALLIES)
+        if not load.has(PINNED_CATEGORIES):
+            load.replace(PINNED_CATEGORIES, dimension.where("is_current"))
+        earlier, arrived = remember(load, FACT_TALLIES, facts.tally_reviews(batch))
+        pinned = load.read(PINNED_CATEGORIES)
 
         before = matched(earlier, arrived, FACT_GRAIN)
         negated = {name: -F.col(name) for name in ratings.TOTALS}
-        taken_back = contribution(before).withColumns(negated)
-        change = contribution(before.union(arrived)).union(taken_back)
+        taken_back = _contribution(before, pinned).withColumns(negated)
+        change = _contribution(before.union(arrived), pinned).union(taken_back)
 
-        labelled = ratings.with_current_labels(change, dimension, "category")
+        labelled = ratings.with_current_labels(change, pinned, "category")
         combined = union_all([labelled, load.read(LIVE_CATEGORY_METRICS)])
         totals = ratings.roll_up(combined, "year_month", "category")
         load.replace(
@@ -99,6 +103,15 @@ def category_metrics(feed: DataFrame, dimension: DataFrame) -> StreamJob:
     return StreamJob(LIVE_CATEGORY_METRICS, rows, apply)
 
 
+def _contribution(tallies: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Rating totals per product and month, of the facts that the tallies add up to."""
+    per_fact = tallies.groupBy(*FACT_GRAIN).agg(*facts.summed_tallies())
+    rated = per_fact.withColumn("average_rating", facts.average_rating())
+    counted = facts.count_per_version(rated, current_labels(dimension))
+    month = year_month(F.col("date_value")).alias("year_month")
+    return ratings.rating_totals(counted, "asin", month)
+
+
 def low_rating_alerts(feed: DataFrame, days: int = 7, min_low: int = 5) -> StreamJob:
     """List the periods in which a product has ``min_low`` low ratings, and half or more are low.
 
@@ -107,9 +120,8 @@ def low_rating_alerts(feed: DataFrame, days: int = 7, min_low: int = 5) -> Strea
 
     def apply(load: Load, batch: DataFrame) -> None:
         counts = [F.count_if("low").alias("low_count"), F.count("*").alias("rated_count")]
-        earlier = load.read(DAILY_RATINGS)
-        load.append(DAILY_RATINGS, batch.dropna().groupBy("asin", "day").agg(*counts))
-        arrived = load.added(DAILY_RATINGS)
+        daily = batch.dropna().groupBy("asin", "day").agg(*counts)
+        earlier, arrived = remember(load, DAILY_RATINGS, daily)
 
         alerts = _alerts(matched(earlier, arrived, ["asin"]).union(arrived), days, min_low)
         untouched = unmatched(load.read(LOW_RATING_ALERTS), arrived, ["asin"])
@@ -182,29 +194,32 @@ def reviews_awaiting_product(
     """Track the reviews that were delivered before their product was known.
 
     A stream-to-stream join without a time limit would hold every review forever. Counting both
-    streams together holds one row per product and delivery, which suits Spark's state store.
+    streams together needs only a row per delivery, and only for products the dimension lacks.
     """
-    records = staging.blank_out_missing(products, PRODUCT_KEYS).dropna(subset=PRODUCT_KEYS)
-    arrivals = (
-        reviews.where("asin IS NOT NULL")
-        .selectExpr("asin", "delivered_at", "true AS is_review")
-        .union(records.selectExpr("asin", "delivered_at", "false AS is_review"))
-        .groupBy("asin", "delivered_at", "is_review")
-        .count()
-    )
 
-    def apply(load: Load, counts: DataFrame) -> None:
-        first_record = F.expr("min(if(is_review, NULL, delivered_at)) OVER (PARTITION BY asin)")
+    def counted(arrivals: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("reviews", "records"))
+        return arrivals.groupBy("asin", "delivered_at").agg(*sums)
+
+    def apply(load: Load, batch: DataFrame) -> None:
+        unknown = unmatched(counted(batch), dimension, ["asin"])
+        first_record = F.expr("min(if(records > 0, delivered_at, NULL)) OVER (PARTITION BY asin)")
         waiting = (
-            counts.join(dimension.select("asin").distinct(), "asin", "left_anti")
+            counted(union_all(remember(load, UNKNOWN_ARRIVALS, unknown)))
             .withColumn("product_arrived_at", first_record)
-            .where("is_review AND coalesce(delivered_at < product_arrived_at, true)")
+            .where("product_arrived_at IS NULL OR delivered_at < product_arrived_at")
             .groupBy("asin", "product_arrived_at")
             .agg(
                 F.min("delivered_at").alias("waiting_since"),
-                F.sum("count").alias("waiting_reviews"),
+                F.sum("reviews").alias("waiting_reviews"),
             )
         )
         load.replace(WAITING_PRODUCTS, waiting)
 
-    return StreamJob(WAITING_PRODUCTS, arrivals, apply, output_mode="complete")
+    records = staging.blank_out_missing(products, PRODUCT_KEYS).dropna(subset=PRODUCT_KEYS)
+    rows = (
+        reviews.where("asin IS NOT NULL")
+        .selectExpr("asin", "delivered_at", "1 AS reviews", "0 AS records")
+        .union(records.selectExpr("asin", "delivered_at", "0 AS reviews", "1 AS records"))
+    )
+    return StreamJob(WAITING_PRODUCTS, rows, apply)

@@ -12,6 +12,9 @@ from reviewmart.operators.merge import matched, unmatched
 from reviewmart.sources.table import Table
 from reviewmart.sources.warehouse import Load, Warehouse
 
+# A state table gains a folder per batch, and is compacted when it has more than this.
+MAX_STATE_FOLDERS = 100
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -20,7 +23,6 @@ class StreamJob:
     table: Table
     rows: DataFrame
     apply: Callable[[Load, DataFrame], None]
-    output_mode: str = "append"
 
     def start(self, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or with ``every="5 minutes"`` keep running.
@@ -32,8 +34,6 @@ class StreamJob:
 
         def load_batch(batch: DataFrame, number: int) -> None:
             if number <= warehouse.snapshot().stream_batches.get(name, -1):
-                # A stateful stream rebuilds its state only by being read.
-                batch.write.format("noop").mode("append").save()
                 return
             with warehouse.load() as load:
                 self.apply(load, batch)
@@ -42,7 +42,6 @@ class StreamJob:
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.rows.writeStream.foreachBatch(load_batch)
-            .outputMode(self.output_mode)
             .option("checkpointLocation", warehouse.root.path(f"_streams/{name}"))
             .trigger(**trigger)
             .start()
@@ -54,6 +53,16 @@ class StreamJob:
         return warehouse.read(self.table)
 
 
+def remember(load: Load, state: Table, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Add rows to a table that every batch reads; return its earlier rows and the added ones."""
+    earlier = load.read(state)
+    load.append(state, rows)
+    added = load.added(state)
+    if len(load.folders(state)) > MAX_STATE_FOLDERS:
+        load.replace(state, load.read(state))
+    return earlier, added
+
+
 def restate(
     stored: DataFrame,
     arrived: DataFrame,

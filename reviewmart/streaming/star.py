@@ -17,7 +17,7 @@ from reviewmart.operators.screening import accepted, rejected
 from reviewmart.operators.skew import newest_per_key
 from reviewmart.sources.table import Table, required
 from reviewmart.sources.warehouse import Load, Snapshot
-from reviewmart.streaming.runner import StreamJob, restate
+from reviewmart.streaming.runner import StreamJob, remember, restate
 
 DISTINCT_REVIEWS = Table(
     "distinct_reviews",
@@ -120,9 +120,8 @@ def product_versions(feed: DataFrame) -> StreamJob:
 
     def apply(load: Load, batch: DataFrame) -> None:
         load.append(model.REJECTED_PRODUCTS, rejected(batch))
-        earlier = load.read(PRODUCT_SIGHTINGS)
-        load.append(PRODUCT_SIGHTINGS, products.source_per_delivery(accepted(batch)))
-        arrived = load.added(PRODUCT_SIGHTINGS)
+        records = products.source_per_delivery(accepted(batch))
+        earlier, arrived = remember(load, PRODUCT_SIGHTINGS, records)
 
         sightings = matched(earlier, arrived, ["asin"]).union(arrived)
         rebuilt = rules.replay(newest_per_key(sightings, ["asin", "delivered_at"], ["record_id"]))

@@ -99,6 +99,8 @@ def test_a_full_refresh_replaces_the_star_whole_or_not_at_all(spark, warehouse,
     reasons = set(tuples(star.read(model.REJECTED_FACTS).select("reason")))
     assert reasons == {("no_date",), ("no_epoch",), ("no_rating",)}
 
+    assert load_deliveries(*feeds, warehouse.root.uri).isEmpty(), "nothing is left to load"
+
 
 def test_several_current_versions_are_refused(spark, odd_dir):
     with pytest.raises(curate.SeveralCurrentVersions):

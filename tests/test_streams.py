@@ -10,7 +10,7 @@ import pytest
 from reviewmart import model
 from reviewmart.operators.products import with_text_times
 from reviewmart.sources.inputs import read, read_stream
-from reviewmart.streaming import monitors, star
+from reviewmart.streaming import monitors, runner, star
 from tests.compare import assert_same_table, expected, tuples
 from tests.odd_tables import DELIVERIES, OddRows, write_table
 
@@ -36,7 +36,10 @@ def forget_last_batch(warehouse, job) -> None:
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_shuffled_files_restarts_and_a_repeated_batch(spark, warehouse, odd_dir, tmp_path, name):
+def test_shuffled_files_a_restart_and_a_repeated_batch(
+    spark, warehouse, odd_dir, tmp_path, monkeypatch, name
+):
+    monkeypatch.setattr(runner, "MAX_STATE_FOLDERS", 1)
     build, *inputs = JOBS[name]
     tables = OddRows(seed=1).tables()
     for feed in (REVIEWS, PRODUCTS):
@@ -88,6 +91,15 @@ def test_later_good_ratings_withdraw_an_alert(after):
     assert [start.day for _, start, _, _ in remaining] == [4, 5]
 
 
+def test_live_metrics_keep_their_labels_when_restarted_on_a_newer_dimension(after, frame):
+    def under(category):
+        dimension = frame(monitors.PINNED_CATEGORIES, [("P", category, True)])
+        return lambda feed: monitors.category_metrics(feed, dimension)
+
+    after(under("Shoes"), [(1, 5.0)])
+    assert [row[:4] for row in after(under("Bags"), [(1, 2.0)])] == [("2022-01", "Shoes", 3.5, 2)]
+
+
 def test_a_late_review_joins_two_sessions(after):
     assert len(after(monitors.reviewer_sessions, [(1, 5.0), (7, 5.0)])) == 2
     ((_, first, last, count),) = after(monitors.reviewer_sessions, [(4, 5.0)])

@@ -38,6 +38,13 @@ def test_changes_appear_together_when_the_load_ends(warehouse, frame):
     assert tuples(warehouse.read(ONE)) == tuples(warehouse.read(TWO)) == [("a", 1)]
 
 
+def test_the_newest_of_many_versions_is_found(warehouse):
+    for version in range(10):
+        assert warehouse.snapshot().version == version
+        with warehouse.load() as load:
+            load.create(ONE)
+
+
 def test_a_null_in_a_required_column_fails_the_load_and_keeps_all_old_tables(warehouse, frame):
     warehouse.store(ONE, frame(ONE, [("old", 1)]))
     with pytest.raises(SparkRuntimeException, match="two.key must not be null"):
