@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # The default, INT96, allows no filter pushdown, and other tools read it without its time zone.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.ui.enabled": "false",
     # Joins on a hot key are split at run time; see reviewmart.operators.skew.
     "spark.sql.adaptive.enabled": "true",
