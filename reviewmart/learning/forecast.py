@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewmart.functions.dates import year_month
@@ -18,6 +18,8 @@ _DECAY = 0.7
 _PRIOR_REVIEWS = 2000.0
 # A launch or a collapse is not expected to repeat.
 _GROWTH_RANGE = (0.5, 2.0)
+# Nor is a flood: a month counts as at most this many times the median month of its year.
+_FLOOD_RATIO = 6
 
 
 def forecast_volume(facts: DataFrame, dimension: DataFrame, year: int) -> DataFrame:
@@ -63,10 +65,11 @@ def _evidence(monthly: DataFrame, year: int) -> DataFrame:
     Growth is ``later / earlier``, which sum over the pairs of months that lie one year apart.
     A month has such a partner if the history as a whole reaches back that far.
     """
-    aged = monthly.selectExpr(
+    typical = F.median("total_reviews").over(Window.partitionBy("category", "year"))
+    aged = monthly.withColumn("flood_level", (typical + 1) * _FLOOD_RATIO).selectExpr(
         "*",
         f"{year} - 1 - year AS age",
-        "if(age >= 0, greatest(total_reviews, 0), NULL) AS volume",
+        "if(age >= 0, greatest(least(total_reviews, flood_level), 0), NULL) AS volume",
         f"volume * pow({_DECAY}, age) AS decayed",
     )
     month_number = F.expr("year * 12 + month")

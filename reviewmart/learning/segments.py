@@ -41,7 +41,9 @@ def segment_reviewers(facts: DataFrame, k: int = 5, seed: int = 1) -> DataFrame:
     else:
         point = array_to_vector(F.array(*map(scaled, _TRAITS)))
         points = reviewers.rows.withColumn("features", point)
-        assigned = KMeans(k=k, seed=seed, tol=0.01, maxIter=50).fit(points).transform(points)
+        # The block solver fails when there are fewer distinct points than segments.
+        learner = KMeans(k=k, seed=seed, tol=0.01, maxIter=50, solver="row")
+        assigned = learner.fit(points).transform(points)
     return assigned.select(
         "reviewerid",
         "fact_rows",

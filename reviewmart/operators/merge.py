@@ -43,5 +43,5 @@ def upsert(
     update = F.col("_update")
     merged = {name: F.nvl2(update, update[name], name) for name in updated}
     kept = lookup(target, updates, keys).withColumns(merged)
-    inserted = unmatched(source, target, keys)
+    inserted = source.join(target.select(*keys).distinct(), list(keys), "left_anti")
     return kept.select(*target.columns).unionByName(inserted.select(*target.columns))

@@ -16,7 +16,7 @@ from reviewmart.model import (
 )
 from reviewmart.operators import quality, staging
 from reviewmart.operators.frames import labelled, union_all
-from reviewmart.sources.inputs import read
+from reviewmart.sources.inputs import read, read_feed
 
 # Without any of these a review cannot become a fact.
 _NEEDED_FOR_A_FACT = (*REVIEW_KEYS, "overall", "unixreviewtime", "reviewtime")
@@ -30,11 +30,10 @@ def _both_feeds(of_reviews: DataFrame, of_products: DataFrame) -> DataFrame:
 
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight checks of a load: reconciliations, null keys, integrity and rating range."""
-    raw_reviews = read(spark, data_dir, RAW_REVIEWS)
     raw_products = read(spark, data_dir, RAW_PRODUCTS)
     return quality.load_report(
-        raw_reviews=raw_reviews,
-        staged_reviews=staging.staged_reviews(raw_reviews),
+        raw_reviews=read(spark, data_dir, RAW_REVIEWS),
+        staged_reviews=staging.staged_reviews(read_feed(spark, data_dir, RAW_REVIEWS)),
         raw_products=staging.blank_out_missing(raw_products, PRODUCT_KEYS),
         staged_products=staging.staged_products(raw_products),
         facts=read(spark, data_dir, STORED_FACTS),
@@ -58,7 +57,7 @@ def check_referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame
 
 def check_value_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged reviews whose rounded rating lies outside one to five stars."""
-    staged = staging.staged_reviews(read(spark, data_dir, RAW_REVIEWS))
+    staged = staging.staged_reviews(read_feed(spark, data_dir, RAW_REVIEWS))
     return quality.outside_range(staged, "overall").select(*REVIEW_KEYS, "overall")
 
 
@@ -115,16 +114,17 @@ def check_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keys_lost_in_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviewers, products and catalogue ids of which staging rejected every row."""
-    cleaned = staging.clean_products(read(spark, data_dir, RAW_PRODUCTS))
+    feed = read_feed(spark, data_dir, RAW_REVIEWS)
+    cleaned = staging.clean_products(read_feed(spark, data_dir, RAW_PRODUCTS))
     return _both_feeds(
-        quality.lost_keys(staging.screen_reviews(read(spark, data_dir, RAW_REVIEWS)), REVIEW_KEYS),
+        quality.lost_keys(staging.screen_reviews(feed), REVIEW_KEYS),
         quality.lost_keys(staging.screen_products(cleaned), PRODUCT_KEYS),
     )
 
 
 def repeated_review_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews that the feed holds more than once, and whether their ratings conflict."""
-    return reviews.repeated_keys(staging.staged_reviews(read(spark, data_dir, RAW_REVIEWS)))
+    return reviews.repeated_keys(staging.staged_reviews(read_feed(spark, data_dir, RAW_REVIEWS)))
 
 
 def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:

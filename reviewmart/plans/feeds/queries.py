@@ -37,7 +37,7 @@ def ingest_metadata_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preprocess_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product feed with its missing values, categories, texts and JSON-like fields cleaned."""
-    return staging.clean_products(read(spark, data_dir, model.RAW_PRODUCTS))
+    return staging.clean_products(read_feed(spark, data_dir, model.RAW_PRODUCTS))
 
 
 def stage_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,13 +57,13 @@ def stage_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardize_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the view of staged products in the form that the dimension takes."""
-    staged = staging.staged_products(read(spark, data_dir, model.RAW_PRODUCTS))
+    staged = staging.staged_products(read_feed(spark, data_dir, model.RAW_PRODUCTS))
     return stage.publish_standardized(staged, instant(LOAD_TIME))
 
 
 def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of each field in each review file, to find the files that break the schema."""
-    received = read(spark, data_dir, model.REVIEW_RECORDS)
+    received = read_feed(spark, data_dir, model.REVIEW_RECORDS)
     return records.infer_field_types(received, len(model.REVIEW_FILES.fields))
 
 
@@ -84,7 +84,7 @@ def row_arity_guard(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Broken records go to files of their own, where their open quotes can harm no other record.
     """
-    received = read(spark, data_dir, model.PRODUCT_RECORDS)
+    received = read_feed(spark, data_dir, model.PRODUCT_RECORDS)
     result = save(records.rewrite_complete_records(received)).rows
     marked = result.withColumn("broken", F.isnull("field_count"))
     write_records(marked, scratch_folder(spark).uri, apart_by=["broken"])

@@ -13,19 +13,19 @@ from reviewmart.operators import products
 from reviewmart.operators.products import with_text_times
 from reviewmart.operators.staging import staged_products
 from reviewmart.plans import LOAD_TIME
-from reviewmart.sources.inputs import read, read_all
+from reviewmart.sources.inputs import read, read_all, read_feed
 from reviewmart.sources.warehouse import Warehouse
 
 
 def product_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which attributes a refresh would change, and which changes nulls would hide from it."""
-    source = products.latest_source(staged_products(read(spark, data_dir, RAW_PRODUCTS)))
+    source = products.latest_source(staged_products(read_feed(spark, data_dir, RAW_PRODUCTS)))
     return products.change_preview(read(spark, data_dir, STORED_PRODUCTS), source)
 
 
 def scd2_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open, and return, the successors that a stopped refresh left missing."""
-    staged = staged_products(read(spark, data_dir, RAW_PRODUCTS))
+    staged = staged_products(read_feed(spark, data_dir, RAW_PRODUCTS))
     with Warehouse.in_scratch(spark).load() as load:
         curate.adopt_stored(load, data_dir)
         curate.open_missing_successors(load, staged, instant(LOAD_TIME))
@@ -34,7 +34,7 @@ def scd2_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scd2_replay_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the product history as if the dimension had been refreshed after each delivery."""
-    source = products.source_per_delivery(staged_products(read(spark, data_dir, RAW_PRODUCTS)))
+    source = products.source_per_delivery(staged_products(read_feed(spark, data_dir, RAW_PRODUCTS)))
     versions = products.VERSIONS.replay(source)
     return with_text_times(Warehouse.in_scratch(spark).store(model.NUMBERED_PRODUCTS, versions))
 

@@ -21,15 +21,15 @@ from reviewmart.operators import facts, frames, merge, metrics, products, qualit
 from reviewmart.operators.products import ATTRIBUTES, VERSIONS, with_text_times
 from reviewmart.operators.skew import lookup
 from reviewmart.plans import LOAD_TIME
-from reviewmart.sources.inputs import read, read_all
+from reviewmart.sources.inputs import read, read_all, read_feed
 
 
 def _staged_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    return staging.staged_reviews(read(spark, data_dir, RAW_REVIEWS))
+    return staging.staged_reviews(read_feed(spark, data_dir, RAW_REVIEWS))
 
 
 def _dimension_and_source(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    staged = staging.staged_products(read(spark, data_dir, RAW_PRODUCTS))
+    staged = staging.staged_products(read_feed(spark, data_dir, RAW_PRODUCTS))
     return read(spark, data_dir, STORED_PRODUCTS), products.latest_source(staged)
 
 
@@ -43,7 +43,7 @@ def _metrics(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
 
 def project_rename(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged attributes of every product record, under the dimension's column names."""
-    staged = staging.staged_products(read(spark, data_dir, RAW_PRODUCTS))
+    staged = staging.staged_products(read_feed(spark, data_dir, RAW_PRODUCTS))
     return staging.with_dimension_names(staged).select("record_id", "asin", *ATTRIBUTES)
 
 
@@ -143,7 +143,7 @@ def group_max(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many reviews the feed holds, and how many of them staging accepts."""
-    return staging.screen_reviews(read(spark, data_dir, RAW_REVIEWS)).agg(
+    return staging.screen_reviews(read_feed(spark, data_dir, RAW_REVIEWS)).agg(
         F.count("*").alias("feed_rows"), F.count_if(F.isnull("reason")).alias("accepted_rows")
     )
 

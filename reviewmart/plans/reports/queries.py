@@ -11,7 +11,7 @@ from reviewmart.jobs import reports
 from reviewmart.model import STORED_DATES, STORED_FACTS, STORED_PRODUCTS
 from reviewmart.operators import metrics
 from reviewmart.plans import LOAD_TIME
-from reviewmart.sources.inputs import read_all
+from reviewmart.sources.inputs import read_all, read_feed
 from reviewmart.sources.scratch import checkpoint
 from reviewmart.sources.warehouse import Warehouse
 
@@ -59,8 +59,9 @@ def top_category_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metrics_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly category metrics that loading both feeds would restate."""
-    tables = read_all(spark, data_dir, model.RAW_REVIEWS, model.RAW_PRODUCTS, *_STAR)
-    return restatement.restated_metrics(*tables, instant(LOAD_TIME))
+    feeds = [read_feed(spark, data_dir, feed) for feed in (model.RAW_REVIEWS, model.RAW_PRODUCTS)]
+    star = read_all(spark, data_dir, *_STAR)
+    return restatement.restated_metrics(*feeds, *star, instant(LOAD_TIME))
 
 
 def brand_share_by_category(spark: SparkSession, data_dir: str) -> DataFrame:

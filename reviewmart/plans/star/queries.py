@@ -22,7 +22,7 @@ from reviewmart.sources.warehouse import Warehouse
 
 def merge_date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored date dimension plus the feed's unseen days, which are marked ``inserted``."""
-    staged = staged_reviews(read(spark, data_dir, model.RAW_REVIEWS))
+    staged = staged_reviews(read_feed(spark, data_dir, model.RAW_REVIEWS))
     with Warehouse.in_scratch(spark).load() as load:
         curate.adopt_stored(load, data_dir)
         stored = load.read(model.DATES)
@@ -33,7 +33,7 @@ def merge_date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scd2_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the product dimension, with one open version for every staged product."""
-    staged = staged_products(read(spark, data_dir, model.RAW_PRODUCTS))
+    staged = staged_products(read_feed(spark, data_dir, model.RAW_PRODUCTS))
     with Warehouse.in_scratch(spark).load() as load:
         curate.load_initial_products(load, staged, instant(LOAD_TIME))
     return with_text_times(load.read(model.PRODUCTS))
@@ -41,7 +41,7 @@ def scd2_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scd2_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored product dimension after one refresh from the product feed."""
-    staged = staged_products(read(spark, data_dir, model.RAW_PRODUCTS))
+    staged = staged_products(read_feed(spark, data_dir, model.RAW_PRODUCTS))
     with Warehouse.in_scratch(spark).load() as load:
         curate.adopt_stored(load, data_dir)
         curate.refresh_products(load, staged, instant(LOAD_TIME))
@@ -51,7 +51,7 @@ def scd2_apply(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_review_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review feed as facts: one per reviewer, product and moment, with mean and count."""
     as_of = instant(LOAD_TIME)
-    staged = staged_reviews(read(spark, data_dir, model.RAW_REVIEWS))
+    staged = staged_reviews(read_feed(spark, data_dir, model.RAW_REVIEWS))
     tallies = save(facts.tally_reviews(staged)).rows
     with Warehouse.in_scratch(spark).load() as load:
         curate.quarantine_incomplete(load, tallies)
@@ -61,7 +61,7 @@ def build_review_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_review_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact table after the review feed was merged into it."""
-    staged = staged_reviews(read(spark, data_dir, model.RAW_REVIEWS))
+    staged = staged_reviews(read_feed(spark, data_dir, model.RAW_REVIEWS))
     with Warehouse.in_scratch(spark).load() as load:
         curate.adopt_stored(load, data_dir)
         curate.upsert_facts(load, staged, instant(LOAD_TIME))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,24 +35,28 @@ class Folder:
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
-        stream = self._files.open(self._hadoop_path(self.path(name)))
-        try:
+        with closing(self._files.open(self._hadoop_path(self.path(name)))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all. Raises if it exists already."""
         target = self._hadoop_path(self.path(name))
         draft = self._hadoop_path(self.path(f"{name}.{uuid4().hex}.draft"))
-        stream = self._files.create(draft, False)
-        try:
+        with closing(self._files.create(draft, False)) as stream:
             stream.write(bytearray(text.encode()))
-        finally:
-            stream.close()
         if self.has(name) or not self._files.rename(draft, target):
             raise FileExistsError(self.path(name))
 
+    def parquet_shape(self, name: str) -> tuple[int, int] | None:
+        """The numbers of rows and of row groups in a Parquet file; None if ``name`` is no file."""
+        path = self._hadoop_path(self.path(name))
+        if not self._files.isFile(path):
+            return None
+        parquet = self.spark._jvm.org.apache.parquet.hadoop
+        file = parquet.util.HadoopInputFile.fromPath(path, self._files.getConf())
+        with closing(parquet.ParquetFileReader.open(file)) as reader:
+            return reader.getRecordCount(), len(reader.getRowGroups())
+
     def holds_input_of(self, rows: DataFrame) -> bool:
         """Whether any file that ``rows`` reads lies in this folder."""
         own = self._hadoop_path(self.uri).toUri().toString().replace(":///", ":/")
@@ -66,4 +71,5 @@ class OwnFolder(Folder):
         super().__init__(spark, f"{parent}/{uuid4().hex}")
 
     def remove(self) -> None:
+        """Delete the folder with all that was written to it."""
         self._files.delete(self._hadoop_path(self.uri), True)

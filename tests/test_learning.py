@@ -182,16 +182,19 @@ def test_the_forecast_reports_actuals_and_beats_repeating_last_year(spark, data_
     assert data_dir == odd_dir or error < last_year_error
 
 
-def test_steady_growth_and_a_fixed_season_are_forecast_exactly(frame):
+@pytest.mark.parametrize(("flood", "tolerance"), [(0, 1e-6), (1_000_000, 0.15)])
+def test_steady_growth_and_season_are_continued_even_after_a_flood(frame, flood, tolerance):
     rows = [
         ("P", date(2018 + age, month, 1), 3.0, round(8 * month * 1.5**age))
         for age in range(4)
         for month in range(1, 13)
     ]
+    rows.append(("P", date(2018, 12, 2), 3.0, flood))
     facts = frame("asin string, date_value date, average_rating double, review_count bigint", rows)
     dimension = frame("asin string, category string, is_current boolean", [("P", "Shoes", True)])
     predicted = [row[2] for row in sorted(tuples(forecast.forecast_volume(facts, dimension, 2022)))]
-    assert predicted == pytest.approx([8 * month * 1.5**4 for month in range(1, 13)])
+    true = np.array([8 * month * 1.5**4 for month in range(1, 13)])
+    assert np.abs(predicted - true).sum() <= tolerance * true.sum()
 
 
 def test_segments_are_five_tight_and_stable_clusters(spark, samples):
@@ -213,10 +216,12 @@ def test_segments_report_each_reviewers_figures(spark, data_dir):
     assert_same_rows(result, tuples(run_sql(data_dir, figures)))
 
 
-def test_identical_reviewers_share_one_segment(frame):
-    rows = [(person, 4.33, date(2022, 1, 1)) for person in "abc"]
+@pytest.mark.parametrize("ratings", [[4.0], [4.0, 2.0], [4.33] * 7, [1.0, 5.0, 1.0, 5.0]])
+def test_with_few_distinct_points_each_is_a_segment(frame, ratings):
+    rows = [(f"U{n}", rating, date(2022, 1, 1)) for n, rating in enumerate(ratings)]
     facts = frame("reviewerid string, average_rating double, date_value date", rows)
-    assert {row[3:] for row in tuples(segments.segment_reviewers(facts))} == {(0, 1)}
+    found = set(tuples(segments.segment_reviewers(facts).select("segment", "avg_rating")))
+    assert sorted(segment for segment, _ in found) == list(range(1, len(set(ratings)) + 1))
 
 
 def test_planted_complaint_themes_are_found_with_their_brands(frame):

@@ -4,15 +4,20 @@ from __future__ import annotations
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from reviewmart.model import RAW_REVIEWS, STAGED_REVIEWS
 from reviewmart.operators import merge, skew
 from reviewmart.plans.checks.queries import check_value_range
 from reviewmart.plans.relations.queries import sort_metrics
+from reviewmart.sources.inputs import location, read_feed, read_stream
+from reviewmart.streaming import star
 from tests.compare import assert_same_rows, physical_plan, tuples
 from tests.conftest import strain
+from tests.odd_tables import DELIVERIES, arrow_table
 
 ROWS = 60_000
 
@@ -70,6 +75,23 @@ def test_a_tiled_join_equals_a_plain_one_and_spreads_the_hot_key(skewed):
     assert per_task.agg(F.max("count") / F.sum("count")).first()[0] < 0.25
 
 
+@pytest.mark.parametrize(("row_group_size", "is_dealt_out"), [(50_000, True), (5_000, False)])
+def test_only_a_feed_with_too_few_row_groups_is_shuffled(
+    spark, warehouse, tmp_path, row_group_size, is_dealt_out
+):
+    review = ("U", "P", *[None] * 7, DELIVERIES[0])
+    rows = arrow_table(RAW_REVIEWS.schema, [(index, *review) for index in range(50_000)])
+    pq.write_table(rows, location(tmp_path, RAW_REVIEWS), row_group_size=row_group_size)
+    feed = read_feed(spark, tmp_path, RAW_REVIEWS).select("row_index")
+    has_spare_cores = spark.sparkContext.defaultParallelism > 3
+    assert ("Exchange" in final_plan(feed)) == (is_dealt_out and has_spare_cores)
+    assert scanned_columns(final_plan(feed)) == {frozenset({"row_index"})}
+    assert feed.distinct().count() == feed.count() == 50_000
+
+    star.stage_reviews(read_stream(spark, tmp_path, RAW_REVIEWS)).catch_up(warehouse)
+    assert warehouse.read(STAGED_REVIEWS).count() == 50_000
+
+
 def scanned_columns(plan: str) -> set[frozenset[str]]:
     scans = re.findall(r"FileScan parquet \[(.*?)\]", plan)
     return {frozenset(re.findall(r"(\w+)#", columns)) for columns in scans}
