@@ -13,13 +13,13 @@ from reviewmart.jobs import curate, reports
 from reviewmart.jobs.csv_project import run_project
 from reviewmart.jobs.full_refresh import full_refresh
 from reviewmart.jobs.incremental import load_deliveries
-from reviewmart.model import PRODUCTS, RAW_PRODUCTS, RAW_REVIEWS
+from reviewmart.model import FACTS, PRODUCTS, QUALITY_REPORT, RAW_PRODUCTS, RAW_REVIEWS
 from reviewmart.operators import quality
 from reviewmart.operators.splitting import split_records
 from reviewmart.plans.registry import named_queries
 from reviewmart.session import build_session
 from reviewmart.sources.csv_files import infer_csv, read_lines
-from reviewmart.sources.inputs import read_feed, read_stream
+from reviewmart.sources.inputs import read_both_feeds, read_stream
 from reviewmart.sources.warehouse import Warehouse
 from reviewmart.streaming import monitors, star
 
@@ -51,7 +51,8 @@ def _split(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _full_refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the star from the feeds of a data folder."""
-    built = full_refresh(*_feeds(spark, args.data), args.warehouse, args.load_time, args.strict)
+    feeds = read_both_feeds(spark, args.data)
+    built = full_refresh(*feeds, args.warehouse, args.load_time, args.strict)
     print(f"published version {built.version}")
 
 
@@ -63,10 +64,18 @@ def _adopt(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the deliveries that are waiting in a data folder, and show the newest of the log."""
-    log = load_deliveries(*_feeds(spark, args.data), args.warehouse, args.at_a_time)
+    log = load_deliveries(*read_both_feeds(spark, args.data), args.warehouse, args.at_a_time)
     log.orderBy("delivered_at", ascending=False).show()
 
 
+def _check(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Check the feeds and the warehouse's star, and store and show the report."""
+    warehouse = Warehouse(spark, args.warehouse)
+    stored, feeds = warehouse.snapshot(), read_both_feeds(spark, args.data)
+    report = quality.check_feeds(*feeds, stored.read(FACTS), stored.read(PRODUCTS))
+    warehouse.store(QUALITY_REPORT, report).show(truncate=False)
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export a warehouse's monthly metrics by category and by brand as CSV."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -103,10 +112,6 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(named_queries()[args.name](spark, args.data), args.output)
 
 
-def _feeds(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return [read_feed(spark, data_dir, table) for table in (RAW_REVIEWS, RAW_PRODUCTS)]
-
-
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)
@@ -158,6 +163,7 @@ def _parser() -> argparse.ArgumentParser:
     add("full-refresh", _full_refresh, *places, "--load-time", "--strict")
     add("adopt", _adopt, *places)
     add("load", _load, *places, "--at-a-time")
+    add("check", _check, *places)
     add("report", _report, "--warehouse")
     add("trend", _trend, "--export", "--label", "--top", "--output")
     add("profile", _profile, "--files", "--output")

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewmart.functions.numbers import HIGHEST_RATING, LOWEST_RATING, in_rating_range
-from reviewmart.model import REVIEW_KEYS
+from reviewmart.model import PRODUCT_KEYS, REVIEW_KEYS
+from reviewmart.operators import staging
 from reviewmart.operators.frames import any_null, union_all
 from reviewmart.operators.merge import unmatched
 from reviewmart.operators.metrics import value_counts
@@ -148,3 +149,17 @@ def load_report(
     )
     checks = union_all([review_checks, product_checks, integrity]).fillna(0, "amount")
     return checks.withColumn("passed", F.col("amount") == 0)
+
+
+def check_feeds(
+    reviews: DataFrame, products: DataFrame, facts: DataFrame, dimension: DataFrame
+) -> DataFrame:
+    """:func:`load_report` for two raw feeds, staged on the fly, and a star."""
+    return load_report(
+        raw_reviews=reviews,
+        staged_reviews=staging.staged_reviews(reviews),
+        raw_products=staging.blank_out_missing(products, PRODUCT_KEYS),
+        staged_products=staging.staged_products(products),
+        facts=facts,
+        dimension=dimension,
+    )

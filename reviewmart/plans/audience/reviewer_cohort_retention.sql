@@ -1,6 +1,9 @@
 WITH cohorts AS (
     SELECT *, count(*) OVER (PARTITION BY first_month) AS cohort_size
-    FROM (SELECT reviewerid, date_trunc('month', min(date_value))::DATE AS first_month FROM stored_facts GROUP BY ALL)
+    FROM (
+        SELECT reviewerid, date_trunc('month', min(date_value))::DATE AS first_month
+        FROM stored_facts GROUP BY reviewerid
+    )
 )
 SELECT strftime(first_month, '%Y-%m') AS cohort_month,
     date_diff('month', first_month, date_value)::INT AS months_since,

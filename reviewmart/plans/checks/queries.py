@@ -16,13 +16,13 @@ from reviewmart.model import (
 )
 from reviewmart.operators import quality, staging
 from reviewmart.operators.frames import labelled, union_all
-from reviewmart.sources.inputs import read, read_feed
+from reviewmart.sources.inputs import read, read_all, read_both_feeds, read_feed
 
 # Without any of these a review cannot become a fact.
 _NEEDED_FOR_A_FACT = (*REVIEW_KEYS, "overall", "unixreviewtime", "reviewtime")
 
 
-def _both_feeds(of_reviews: DataFrame, of_products: DataFrame) -> DataFrame:
+def _per_feed(of_reviews: DataFrame, of_products: DataFrame) -> DataFrame:
     return labelled(of_reviews, table_name=RAW_REVIEWS.name).union(
         labelled(of_products, table_name=RAW_PRODUCTS.name)
     )
@@ -30,20 +30,13 @@ def _both_feeds(of_reviews: DataFrame, of_products: DataFrame) -> DataFrame:
 
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight checks of a load: reconciliations, null keys, integrity and rating range."""
-    raw_products = read(spark, data_dir, RAW_PRODUCTS)
-    return quality.load_report(
-        raw_reviews=read(spark, data_dir, RAW_REVIEWS),
-        staged_reviews=staging.staged_reviews(read_feed(spark, data_dir, RAW_REVIEWS)),
-        raw_products=staging.blank_out_missing(raw_products, PRODUCT_KEYS),
-        staged_products=staging.staged_products(raw_products),
-        facts=read(spark, data_dir, STORED_FACTS),
-        dimension=read(spark, data_dir, STORED_PRODUCTS),
-    )
+    star = read_all(spark, data_dir, STORED_FACTS, STORED_PRODUCTS)
+    return quality.check_feeds(*read_both_feeds(spark, data_dir), *star)
 
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type, row count and filled values of every column of both feeds, before any cleaning."""
-    return _both_feeds(
+    return _per_feed(
         quality.profile(read(spark, data_dir, RAW_REVIEWS)),
         quality.profile(read(spark, data_dir, RAW_PRODUCTS)),
     )
@@ -77,7 +70,7 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feed value that is absent in a column that the warehouse requires."""
     products = staging.blank_out_missing(read(spark, data_dir, RAW_PRODUCTS), PRODUCT_KEYS)
-    return _both_feeds(
+    return _per_feed(
         quality.absent_values(read(spark, data_dir, RAW_REVIEWS), "row_index", _NEEDED_FOR_A_FACT),
         quality.absent_values(products, "record_id", PRODUCT_KEYS),
     )
@@ -87,7 +80,7 @@ def check_distinct_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     """A feed's number of distinct reviewers or catalogue ids, if staging changed that number."""
     raw_reviews = read(spark, data_dir, RAW_REVIEWS)
     raw_products = staging.blank_out_missing(read(spark, data_dir, RAW_PRODUCTS), PRODUCT_KEYS)
-    return _both_feeds(
+    return _per_feed(
         quality.distinct_parity(raw_reviews, staging.staged_reviews(raw_reviews), "reviewerid"),
         quality.distinct_parity(raw_products, staging.staged_products(raw_products), "metadataid"),
     )
@@ -97,7 +90,7 @@ def check_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many more rows each feed has than its staged table."""
     raw_reviews = read(spark, data_dir, RAW_REVIEWS)
     raw_products = read(spark, data_dir, RAW_PRODUCTS)
-    return _both_feeds(
+    return _per_feed(
         quality.row_count_difference(raw_reviews, staging.staged_reviews(raw_reviews)),
         quality.row_count_difference(raw_products, staging.staged_products(raw_products)),
     )
@@ -116,7 +109,7 @@ def keys_lost_in_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviewers, products and catalogue ids of which staging rejected every row."""
     feed = read_feed(spark, data_dir, RAW_REVIEWS)
     cleaned = staging.clean_products(read_feed(spark, data_dir, RAW_PRODUCTS))
-    return _both_feeds(
+    return _per_feed(
         quality.lost_keys(staging.screen_reviews(feed), REVIEW_KEYS),
         quality.lost_keys(staging.screen_products(cleaned), PRODUCT_KEYS),
     )

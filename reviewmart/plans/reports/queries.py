@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewmart import model
 from reviewmart.analytics import brands, restatement
 from reviewmart.functions.dates import instant
 from reviewmart.jobs import reports
-from reviewmart.model import STORED_DATES, STORED_FACTS, STORED_PRODUCTS
+from reviewmart.model import STORED_CATEGORIES, STORED_DATES, STORED_FACTS, STORED_PRODUCTS
 from reviewmart.operators import metrics
 from reviewmart.plans import LOAD_TIME
-from reviewmart.sources.inputs import read_all, read_feed
+from reviewmart.sources.inputs import read_all, read_both_feeds
 from reviewmart.sources.scratch import checkpoint
 from reviewmart.sources.warehouse import Warehouse
 
@@ -41,7 +40,7 @@ def metrics_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metrics_by_category_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The older monthly report, by category id and counting facts, stored as a table."""
-    tables = read_all(spark, data_dir, STORED_FACTS, model.STORED_CATEGORIES, STORED_DATES)
+    tables = read_all(spark, data_dir, STORED_FACTS, STORED_CATEGORIES, STORED_DATES)
     table = reports.metrics_table("categories_name", as_csv=False)
     stored = Warehouse.in_scratch(spark).store(table, metrics.metrics_by_category_key(*tables))
     return metrics.sort_metrics(stored, "categories_name")
@@ -59,8 +58,7 @@ def top_category_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metrics_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly category metrics that loading both feeds would restate."""
-    feeds = [read_feed(spark, data_dir, feed) for feed in (model.RAW_REVIEWS, model.RAW_PRODUCTS)]
-    star = read_all(spark, data_dir, *_STAR)
+    feeds, star = read_both_feeds(spark, data_dir), read_all(spark, data_dir, *_STAR)
     return restatement.restated_metrics(*feeds, *star, instant(LOAD_TIME))
 
 

@@ -15,7 +15,7 @@ from reviewmart.operators import facts
 from reviewmart.operators.products import with_text_times
 from reviewmart.operators.staging import staged_products, staged_reviews
 from reviewmart.plans import LOAD_TIME
-from reviewmart.sources.inputs import location, read, read_feed
+from reviewmart.sources.inputs import location, read, read_both_feeds, read_feed
 from reviewmart.sources.scratch import save
 from reviewmart.sources.warehouse import Warehouse
 
@@ -78,8 +78,7 @@ def clustered_fact_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the star from the two feeds, and return its facts with their month and product."""
-    reviews = read_feed(spark, data_dir, model.RAW_REVIEWS)
-    products = read_feed(spark, data_dir, model.RAW_PRODUCTS)
+    reviews, products = read_both_feeds(spark, data_dir)
     output = Warehouse.in_scratch(spark).root.uri
     return joined_star(full_refresh(reviews, products, output, LOAD_TIME))
 
@@ -89,8 +88,7 @@ def incremental_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.in_scratch(spark)
     with warehouse.load() as load:
         curate.adopt_stored(load, data_dir)
-    reviews = read_feed(spark, data_dir, model.RAW_REVIEWS)
-    products = read_feed(spark, data_dir, model.RAW_PRODUCTS)
+    reviews, products = read_both_feeds(spark, data_dir)
     return load_deliveries(reviews, products, warehouse.root.uri)
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewmart.model import WAREHOUSE_COUNTERPART
+from reviewmart.model import RAW_PRODUCTS, RAW_REVIEWS, WAREHOUSE_COUNTERPART
 from reviewmart.sources.folder import Folder
 from reviewmart.sources.table import Table
 from reviewmart.sources.warehouse import Warehouse
@@ -48,6 +48,11 @@ def read_feed(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return _spread_single_file(read(spark, data_dir, table), data_dir, table)
 
 
+def read_both_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The review feed and the product feed, as :func:`read_feed` gives them."""
+    return read_feed(spark, data_dir, RAW_REVIEWS), read_feed(spark, data_dir, RAW_PRODUCTS)
+
+
 def read_stream(
     spark: SparkSession, data_dir: str, table: Table, files_per_batch: int = 10_000
 ) -> DataFrame:

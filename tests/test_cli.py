@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 
+from reviewmart import model
 from reviewmart.cli import main
+from reviewmart.jobs.reports import metrics_table
+from reviewmart.operators.screening import RejectedRows
 from reviewmart.plans.registry import named_queries
 from reviewmart.streaming.monitors import WAITING_PRODUCTS
-from tests.compare import assert_same_table, expected
+from tests.compare import assert_same_table, expected, tuples
 
 
 @pytest.fixture
@@ -19,12 +24,15 @@ def run(spark, capsys):
     return command
 
 
-def test_adopt_report_trend_and_stream(spark, run, warehouse, samples, tmp_path):
+def test_adopt_check_report_trend_and_stream(spark, run, warehouse, samples, tmp_path):
     data_dir = samples / "sf0.001"
     places = ("--data", data_dir, "--warehouse", warehouse.root.uri)
     run("adopt", *places)
-    exports = dict(line.split(" ", 1) for line in run("report", *places[2:]).splitlines())
+    run("check", *places)
+    report = warehouse.read(model.QUALITY_REPORT)
+    assert_same_table(report.toArrow(), expected(data_dir, "data_quality_report"))
 
+    exports = dict(line.split(" ", 1) for line in run("report", *places[2:]).splitlines())
     run("trend", "--export", exports["brand"], "--label", "brand", "--output", tmp_path / "trend")
     trend = spark.read.parquet(str(tmp_path / "trend"))
     assert_same_table(trend.toArrow(), expected(data_dir, "top_brand_trend"))
@@ -41,6 +49,26 @@ def test_a_new_warehouse_can_be_loaded_and_then_queried_by_name(spark, run, ware
     assert dated.count() == expected(odd_dir, "build_review_fact").num_rows
 
 
+def test_csv_files_can_be_split_and_run_through_the_whole_project(run, warehouse, tmp_path):
+    files = {
+        "reviews": 'header\n0,U,P,,"[1, 1]","two\nlines",4.5,,7,"02 3, 2014"\n',
+        "products": "header\n1,P,,,[['Shoes']],Boot,,5,,Acme\n",
+    }
+    for name, text in files.items():
+        (tmp_path / f"{name}.csv").write_text(text)
+        run("split", "--files", tmp_path / f"{name}.csv", "--output", tmp_path / name)
+    inputs = ("--reviews", tmp_path / "reviews", "--products", tmp_path / "products", "--records")
+    run("csv-project", *inputs, "--warehouse", warehouse.root.uri, "--load-time", "2024-05-06")
+    assert tuples(warehouse.read(metrics_table("brand"))) == [("2014-02", "Acme", 5.0, 1)]
+    assert warehouse.read(model.FACTS).first().start_date == date(2024, 5, 6)
+
+
+def test_a_strict_full_refresh_of_faulty_feeds_publishes_nothing(run, warehouse, odd_dir):
+    with pytest.raises(RejectedRows):
+        run("full-refresh", "--data", odd_dir, "--warehouse", warehouse.root.uri, "--strict")
+    assert warehouse.snapshot().version == 0
+
+
 def test_queries_can_be_listed_and_previewed(run, odd_dir):
     assert len(run("list").splitlines()) == len(named_queries())
     assert "referential_integrity" in run("query", "data_quality_report", "--data", odd_dir)
