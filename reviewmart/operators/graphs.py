@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewmart.operators.frames import both_ways
+from reviewmart.operators.merge import unmatched
 from reviewmart.operators.skew import lookup, most_voted
 from reviewmart.sources.scratch import read_together, save
 
@@ -97,7 +98,9 @@ def spread_labels(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     Wave by wave, a node takes the label that most of its labelled neighbours have. The neighbours
     of one wave lie in it, in the wave before or in the next, so a pass reads only the last two.
     """
-    neighbours = save(both_ways(edges, "src", "dst").distinct()).rows
+    # Most edges join two seeds and can carry nothing.
+    to_unlabelled = unmatched(both_ways(edges, "src", "dst"), seeds.selectExpr("node AS dst"), ["dst"])
+    neighbours = save(to_unlabelled.distinct()).rows
     waves = [save(seeds.withColumn("distance", F.lit(0)), size=F.count("*"))]
     while waves[-1].totals["size"]:
         reached = (

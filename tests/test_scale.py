@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from reviewmart.model import RAW_REVIEWS, STAGED_REVIEWS
 from reviewmart.operators import merge, skew
 from reviewmart.plans.checks.queries import check_value_range
+from reviewmart.plans.registry import named_queries
 from reviewmart.plans.relations.queries import sort_metrics
 from reviewmart.sources.inputs import location, read_feed, read_stream
 from reviewmart.streaming import star
-from tests.compare import assert_same_rows, physical_plan, tuples
+from tests.compare import assert_same_rows, assert_same_table, expected, physical_plan, tuples
 from tests.conftest import strain
 from tests.odd_tables import DELIVERIES, arrow_table
 
@@ -92,6 +93,19 @@ def test_only_a_feed_with_too_few_row_groups_is_shuffled(
     assert warehouse.read(STAGED_REVIEWS).count() == 50_000
 
 
+@pytest.mark.parametrize("name", ["metrics_by_brand", "scd2_interval_audit", "product_families"])
+def test_a_result_outlives_everything_that_an_executor_holds(spark, odd_dir, name):
+    result = named_queries()[name](strain(spark), odd_dir)
+    result.toArrow()
+
+    # Drop what a lost executor takes with it: its shuffle outputs and its cached blocks.
+    runtime = spark._jvm.org.apache.spark.SparkEnv.get()
+    runtime.mapOutputTracker().removeOutputsOnExecutor(runtime.executorId())
+    for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert_same_table(result.toArrow(), expected(odd_dir, name))
+
+
 def scanned_columns(plan: str) -> set[frozenset[str]]:
     scans = re.findall(r"FileScan parquet \[(.*?)\]", plan)
     return {frozenset(re.findall(r"(\w+)#", columns)) for columns in scans}
