@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
-    """Listing, and small text files, through the session's Hadoop configuration."""
+    """Listing, and small files, through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
@@ -22,6 +22,10 @@ class Folder:
         """The full address of ``name`` inside this folder."""
         return f"{self.uri}/{name}"
 
+    def url(self, name: str) -> str:
+        """As :meth:`path`, but escaped, for the few Spark calls that take a URL."""
+        return self._hadoop_path(self.path(name)).toUri().toString()
+
     def has(self, name: str) -> bool:
         """Whether the file or subfolder exists."""
         return self._files.exists(self._hadoop_path(self.path(name)))
@@ -38,12 +42,12 @@ class Folder:
         with closing(self._files.open(self._hadoop_path(self.path(name)))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def publish_text(self, name: str, text: str) -> None:
+    def publish(self, name: str, content: bytes) -> None:
         """Create a file that appears whole or not at all. Raises if it exists already."""
         target = self._hadoop_path(self.path(name))
         draft = self._hadoop_path(self.path(f"{name}.{uuid4().hex}.draft"))
         with closing(self._files.create(draft, False)) as stream:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         if self.has(name) or not self._files.rename(draft, target):
             raise FileExistsError(self.path(name))
 

@@ -9,10 +9,13 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from reviewmart.session import setting
 from reviewmart.sources.folder import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -55,11 +58,13 @@ def save(rows: DataFrame, **totals: Column) -> Saved:
     """Write ``rows`` to a scratch table, computing the named aggregates in the same pass.
 
     Unlike a checkpoint, a table tells the planner its true size and lets readers prune columns.
-    That suits large intermediates and the steps of an iteration.
+    That suits large intermediates and the steps of an iteration. The table replaces the shuffle
+    files behind it, so Spark frees them at once.
     """
     spark, folder, observation = rows.sparkSession, scratch_folder(rows.sparkSession), Observation()
     named = [total.alias(name) for name, total in totals.items()]
-    (rows.observe(observation, *named) if named else rows).write.parquet(folder.uri)
+    with setting(spark, _FREE_SHUFFLES, "true"):
+        (rows.observe(observation, *named) if named else rows).write.parquet(folder.uri)
     written = spark.read.schema(rows.schema).parquet(folder.uri)
     return Saved(written, observation.get if named else {}, folder)
 

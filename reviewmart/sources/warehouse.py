@@ -208,7 +208,7 @@ class Load(Snapshot):
             "tables": {name: self._folders(name) for name in self._tables},
             "stream_batches": self.stream_batches,
         }
-        self._root.publish_text(_listing_file(self.version + 1), json.dumps(listing))
+        self._root.publish(_listing_file(self.version + 1), json.dumps(listing).encode())
 
     def _keep_only(self, table: Table, folders: list[str]) -> None:
         for superseded in self._writes.pop(table.name, []):
