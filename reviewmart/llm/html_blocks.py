@@ -21,6 +21,8 @@ _VOID = frozenset("area base col embed hr img input link meta param source track
 # Elements that hold running text or are its lists and tables, as opposed to regions of the page.
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PROSE = _HEADINGS | set("p pre blockquote ul ol li dl dt dd table thead tbody tr th td caption".split())
+# The name under which an anchor with an address stands among the open elements.
+_LINK = "a href"
 # The open elements that a start tag ends by implication.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
@@ -99,9 +101,15 @@ def text_blocks(html: str) -> list[Block]:
 
 
 class _Element(NamedTuple):
+    """An open element. Its own text lies in ``container``, and its paragraphs in ``inner_container``.
+
+    The two differ for a table cell: bare text is data, but paragraphs make it a region of the page.
+    """
+
     tag: str
     region: Region
     container: int
+    inner_container: int
     ends_block: bool
     block_tag: str
 
@@ -111,7 +119,7 @@ class _Page:
 
     def __init__(self) -> None:
         self.blocks: list[Block] = []
-        self._stack = [_Element("", Region.UNMARKED, 0, True, "")]
+        self._stack = [_Element("", Region.UNMARKED, 0, 0, True, "")]
         self._open: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._linked = self._containers = 0
@@ -119,7 +127,7 @@ class _Page:
     def add_text(self, raw: str) -> None:
         text = unescape(_OVERLONG_REFERENCE.sub("�", raw)) if "&" in raw else raw
         self._pieces.append(text)
-        if self._open["link"]:
+        if self._open[_LINK]:
             self._linked += len(text.split())
 
     def open(self, tag: str, attributes: str) -> None:
@@ -132,22 +140,25 @@ class _Page:
             if tag == "hr":
                 self.end_block()
             return
-        ends_block, container = tag not in _INLINE or region is not outer.region, outer.container
-        if ends_block:
-            self.end_block()
-            if tag not in _PROSE:
-                container = self._containers = self._containers + 1
         if tag == "a":
             self.close("a")
-            tag = "link" if "href" in attributes.lower() else tag
-        self._open[tag] += 1
-        self._stack.append(_Element(tag, region, container, ends_block, tag if ends_block else outer.block_tag))
+        if tag in _INLINE and region is outer.region:
+            element = outer._replace(tag=tag, ends_block=False)
+        else:
+            self.end_block()
+            self._containers += 1
+            container = outer.inner_container if tag in _PROSE else self._containers
+            element = _Element(tag, region, container, self._containers if tag == "td" else container, True, tag)
+        if tag == "a" and "href" in attributes.lower():
+            element = element._replace(tag=_LINK)
+        self._open[element.tag] += 1
+        self._stack.append(element)
 
     def close(self, tag: str) -> None:
-        if tag == "a" and self._open["link"]:
-            tag = "link"
-        if tag not in _INLINE and tag != "link":
+        if tag not in _INLINE:
             self.end_block()
+        elif tag == "a" and self._open[_LINK]:
+            tag = _LINK
         while self._open[tag]:
             if self._stack[-1].ends_block:
                 self.end_block()
@@ -160,7 +171,7 @@ class _Page:
         if not self._pieces:
             return
         if words := "".join(self._pieces).split():
-            _, region, container, _, tag = self._stack[-1]
+            _, region, container, _, _, tag = self._stack[-1]
             density = min(self._linked / len(words), 1.0)
             block = Block(" ".join(words), len(words), density, region, container, tag in _HEADINGS, tag in _PROSE)
             self.blocks.append(block)

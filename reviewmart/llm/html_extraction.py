@@ -20,7 +20,6 @@ from reviewmart.llm.html_blocks import Block, Region, text_blocks
 from reviewmart.llm.tasks import text_function
 
 _NO_BLOCK = Block("", 0, 0.0, Region.UNMARKED, -1, False, False)
-_FURNITURE = (Region.FRAME, Region.ASIDE)
 
 
 class Fragment(NamedTuple):
@@ -32,13 +31,14 @@ class Fragment(NamedTuple):
 
 
 class BlockFeatures(NamedTuple):
-    """What the tree knows about a block. ``container_weight`` compares the unlinked words of its
-    container with those of the page's fullest one.
+    """What the tree knows about a block.
+
+    ``standing`` is what the markup says: 1 in an article, -1 in furniture or beside an article, and
+    0 if it says nothing. ``container_weight`` compares the unlinked words of the block's container,
+    or of the whole article, with those of the page's fullest one.
     """
 
-    in_furniture: bool
-    in_article: bool
-    beside_article: bool
+    standing: int
     link_density: float
     words: int
     previous_link_density: float
@@ -46,7 +46,6 @@ class BlockFeatures(NamedTuple):
     next_link_density: float
     next_words: int
     container_weight: float
-    next_container_weight: float
     is_heading: bool
     is_prose: bool
 
@@ -91,25 +90,23 @@ def train_block_tree(fragments: Iterable[Fragment]) -> Tree:
 
 def block_features(blocks: Sequence[Block]) -> list[BlockFeatures]:
     """The features of each block of one page."""
+    has_article = any(block.region is Region.ARTICLE and block.link_density < 1 for block in blocks)
+    eligible = Region.ARTICLE if has_article else Region.UNMARKED
     weights: Counter[int] = Counter()
     for block in blocks:
-        if block.region not in _FURNITURE:
+        if block.region is eligible:
             weights[block.container] += block.words * (1 - block.link_density)
     heaviest = max(weights.values(), default=0) or 1
-    has_article = any(block.region is Region.ARTICLE and block.link_density < 1 for block in blocks)
     return [
         BlockFeatures(
-            block.region in _FURNITURE,
-            block.region is Region.ARTICLE,
-            block.region is not Region.ARTICLE and has_article,
+            int(has_article) if block.region is eligible else -1,
             block.link_density,
             block.words,
             previous.link_density,
             previous.words,
             following.link_density,
             following.words,
-            weights[block.container] / heaviest,
-            weights[following.container] / heaviest,
+            1.0 if block.region is Region.ARTICLE else weights[block.container] / heaviest,
             block.is_heading,
             block.is_prose,
         )
