@@ -31,23 +31,29 @@ _SEED = 42
 _SHINGLES_AT_ONCE = 2**16
 
 
-def near_duplicate_groups(
-    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, cell_size: int = 5_000
-) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """``(doc_id, fingerprint, component_id)`` for every row.
 
     Fingerprints that differ in at most ``max_distance`` bits are linked, and ``component_id`` is
     the least id that links lead to. A text without words, null included, has fingerprint 0 and is
-    linked like any other. ``cell_size`` bounds a task's work and never changes the result.
+    linked like any other.
     """
-    if not 0 <= max_distance < 16:
-        raise ValueError("max_distance must be from 0 to 15")
 
     def fingerprint_batch(batch: pa.RecordBatch) -> Iterator[Columns]:
         texts = batch["text"].cast(pa.large_binary()).to_pylist()
         yield {"doc_id": batch["doc_id"], "fingerprint": [fingerprint(text, shingle_words) for text in texts]}
 
-    printed = save(map_batches(corpus(docs), fingerprint_batch, "doc_id long, fingerprint long")).rows
+    printed = save(map_batches(corpus(docs), fingerprint_batch, "doc_id long, fingerprint long"))
+    return group_fingerprints(printed.rows, max_distance)
+
+
+def group_fingerprints(printed: DataFrame, max_distance: int, cell_size: int = 5_000) -> DataFrame:
+    """:func:`near_duplicate_groups` from a table of ``(doc_id, fingerprint)`` without nulls.
+
+    ``cell_size`` bounds the work of a task and never changes the result.
+    """
+    if not 0 <= max_distance < 16:
+        raise ValueError("max_distance must be from 0 to 15")
     nodes = printed.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
     links = list(_links(nodes, max_distance, cell_size))
     parents = least_connected(read_together(links), sum(part.totals["count"] for part in links))
