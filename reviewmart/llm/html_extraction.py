@@ -97,6 +97,12 @@ def block_features(blocks: Sequence[Block]) -> list[BlockFeatures]:
         if block.region is eligible:
             weights[block.container] += block.words * (1 - block.link_density)
     heaviest = max(weights.values(), default=0) or 1
+
+    def weight(block: Block) -> float:
+        if block.region is not eligible:
+            return 0.0
+        return 1.0 if has_article else weights[block.container] / heaviest
+
     return [
         BlockFeatures(
             int(has_article) if block.region is eligible else -1,
@@ -106,7 +112,7 @@ def block_features(blocks: Sequence[Block]) -> list[BlockFeatures]:
             previous.words,
             following.link_density,
             following.words,
-            1.0 if block.region is Region.ARTICLE else weights[block.container] / heaviest,
+            weight(block),
             block.is_heading,
             block.is_prose,
         )
