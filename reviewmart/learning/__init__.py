@@ -1 +1,5 @@
 """Models fitted to the reviews and the catalogue. All of them train on the cluster."""
+
+
+class NotConverged(RuntimeError):
+    """A fit used all its steps without reaching its tolerance."""

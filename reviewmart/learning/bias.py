@@ -12,14 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewmart.learning import NotConverged
 from reviewmart.operators.skew import lookup
 from reviewmart.sources.scratch import save
 
 
-class NotConverged(RuntimeError):
-    """The solver did not reach the requested tolerance."""
-
-
 def adjusted_ratings(
     facts: DataFrame, shrinkage: float = 5.0, tolerance: float = 1e-3, max_steps: int = 200
 ) -> DataFrame:

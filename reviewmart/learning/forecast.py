@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewmart.functions.dates import year_month
-from reviewmart.functions.numbers import clipped
 from reviewmart.operators import ratings
 from reviewmart.sources.scratch import checkpoint
 
@@ -16,10 +15,8 @@ _DECAY = 0.7
 # A category's own growth and season count for half once they rest on this many reviews; the
 # rest is taken from all categories together, which steadies the small ones.
 _PRIOR_REVIEWS = 2000.0
-# A launch or a collapse is not expected to repeat.
-_GROWTH_RANGE = (0.5, 2.0)
-# Nor is a flood: a month counts as at most this many times the median month of its year.
-_FLOOD_RATIO = 6
+# A month that is this many times larger, for its year, than in most other years was a one-off.
+_ONE_OFF_RATIO = 6
 
 
 def forecast_volume(facts: DataFrame, dimension: DataFrame, year: int) -> DataFrame:
@@ -42,10 +39,10 @@ def forecast_volume(facts: DataFrame, dimension: DataFrame, year: int) -> DataFr
     def steadied(part: Column, whole: str, common: Column | float) -> Column:
         return (part + _PRIOR_REVIEWS * common) / (F.col(whole) + _PRIOR_REVIEWS)
 
-    growth = clipped(steadied(F.col("later"), "earlier", common_growth), *_GROWTH_RANGE)
+    growth = steadied(F.col("later"), "earlier", common_growth)
     # The last two years, each grown to the last one, tell its level better than it does alone.
     level = F.when(F.col("year_before") == 0, F.col("last_year")).otherwise(
-        (F.col("last_year") + _DECAY * F.col("year_before")) / (1 + _DECAY / growth)
+        (F.col("last_year") + _DECAY * F.col("year_before")) * growth / (growth + _DECAY)
     )
     month = F.col("month")
     season = steadied(
@@ -59,17 +56,29 @@ def forecast_volume(facts: DataFrame, dimension: DataFrame, year: int) -> DataFr
     )
 
 
+def _without_one_offs(monthly: DataFrame, year: int) -> DataFrame:
+    """Add the ``volume`` to learn from, for the months before ``year``.
+
+    A peak that recurs is a season, however high. One that the same month does not show in other
+    years is a flood, and gives way to what those years lead one to expect.
+    """
+    count = F.when(F.col("year") < year, F.greatest("total_reviews", F.lit(0)))
+    level = F.median(count).over(Window.partitionBy("category", "year")) + 1
+    usual = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY count / level) OVER (PARTITION BY category, month)")
+    compared = monthly.withColumns({"count": count, "level": level}).withColumn("expected", usual * F.col("level"))
+    is_one_off = F.col("count") > _ONE_OFF_RATIO * F.greatest("expected", "level")
+    return compared.withColumn("volume", F.when(is_one_off, F.col("expected")).otherwise(F.col("count")))
+
+
 def _evidence(monthly: DataFrame, year: int) -> DataFrame:
     """Per category with a history, the sums that the forecast needs, and the year's actuals.
 
     Growth is ``later / earlier``, which sum over the pairs of months that lie one year apart.
     A month has such a partner if the history as a whole reaches back that far.
     """
-    typical = F.median("total_reviews").over(Window.partitionBy("category", "year"))
-    aged = monthly.withColumn("flood_level", (typical + 1) * _FLOOD_RATIO).selectExpr(
+    aged = _without_one_offs(monthly, year).selectExpr(
         "*",
         f"{year} - 1 - year AS age",
-        "if(age >= 0, greatest(least(total_reviews, flood_level), 0), NULL) AS volume",
         f"volume * pow({_DECAY}, age) AS decayed",
     )
     month_number = F.expr("year * 12 + month")

@@ -35,10 +35,12 @@ def _tags(**values: Column) -> Column:
     return F.array(*(F.concat_ws("=", F.lit(name), value) for name, value in values.items()))
 
 
-def _examples(rows: DataFrame, key: str, terms: Column, label: Column, usable: Column) -> DataFrame:
+def _examples(
+    rows: DataFrame, key: str, terms: Column, label: Column, usable: Column, *also: Column
+) -> DataFrame:
     training = usable & F.isnotnull("label")
     return rows.withColumn("label", label).select(
-        key, terms.alias("terms"), "label", training.alias("training")
+        key, terms.alias("terms"), "label", training.alias("training"), *also
     )
 
 
@@ -55,14 +57,16 @@ def predict_rating(feed: DataFrame, train_before: Column) -> DataFrame:
 
 
 def predict_helpfulness(feed: DataFrame, train_before: Column) -> DataFrame:
-    """The share of helpful votes to expect from a review's length and stars."""
+    """The share of helpful votes to expect from a review's words, length and stars."""
     traits = _tags(
         stars=whole_stars(F.col("overall")), length=F.floor(F.log2(F.length("reviewtext") + 1) * 2)
     )
     share = F.try_divide("helpful_votes", "total_votes")
     early = F.col("delivered_at") < train_before
-    examples = _examples(with_votes(feed), "row_index", traits, share, early).distinct()
-    return regress(examples, width=2**12, penalty=5.0).select(
+    reviews = with_votes(without_copies(feed, "summary", "reviewtext", "overall", "helpful", "delivered_at"))
+    terms = words_with_negation(F.col("summary"), F.col("reviewtext"))
+    examples = _examples(reviews, "row_index", terms, share, early, traits.alias("traits"))
+    return regress(examples, width=2**15, penalty=10.0).select(
         "row_index", "held_out", clipped(F.col("prediction"), 0, 1).alias("predicted_share")
     )
 

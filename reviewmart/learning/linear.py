@@ -8,13 +8,16 @@ Hashing fixes the model's size, so no vocabulary is collected.
 from __future__ import annotations
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, Normalizer, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, Normalizer, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewmart.learning import NotConverged
 from reviewmart.sources.scratch import Saved, save
 
+_TRAIT_WIDTH = 2**12
+
 
 def _hashed(examples: DataFrame, width: int) -> Saved:
     """Turn the terms into vectors that say which are ``present``, once for all later passes."""
@@ -26,24 +29,32 @@ def _to_predict(examples: DataFrame) -> DataFrame:
     return examples.where("NOT training").withColumn("held_out", F.isnotnull("label")).drop("label")
 
 
-def regress(examples: DataFrame, *, width: int, penalty: float) -> DataFrame:
+def regress(examples: DataFrame, *, width: int, penalty: float, max_steps: int = 1000) -> DataFrame:
     """Ridge regression. ``prediction`` is null if there is nothing to train on.
 
     Vectors are scaled to length 1 so that long texts do not dominate. ``penalty`` weighs against
-    the summed error, so it matters less as the data grows.
+    the summed error, so it matters less as the data grows. Examples may also have ``traits``: a few
+    terms that keep their full weight in a text of any length. Raises if the fit does not converge.
     """
     table = _hashed(examples, width)
     rows = Normalizer(inputCol="present", outputCol="features").transform(table.rows)
+    if "traits" in examples.columns:
+        flagged = HashingTF(inputCol="traits", outputCol="flags", numFeatures=_TRAIT_WIDTH).transform(rows)
+        both = VectorAssembler(inputCols=["scaled", "flags"], outputCol="features")
+        rows = both.transform(flagged.withColumnRenamed("features", "scaled"))
     if not table.totals["size"]:
         return _to_predict(rows).withColumn("prediction", F.lit(None).cast("double"))
     learner = LinearRegression(
         regParam=penalty / table.totals["size"],
         standardization=False,
         solver="l-bfgs",
-        maxIter=30,
+        maxIter=max_steps,
         tol=1e-3,
     )
-    return learner.fit(rows.where("training")).transform(_to_predict(rows))
+    model = learner.fit(rows.where("training"))
+    if model.summary.totalIterations >= max_steps:
+        raise NotConverged(f"the regression has not settled after {max_steps} steps")
+    return model.transform(_to_predict(rows))
 
 
 def classify(examples: DataFrame, *, width: int, smoothing: float) -> DataFrame:

@@ -1,75 +1,95 @@
-"""Item-to-item recommendations: people who reviewed this went on to review that.
+"""Recommendations from a factor model of who reviewed what (Hu, Koren and Volinsky, 2008).
 
-Matrix factorisation would score every product for every reviewer. Here each step handles a fixed
-number of rows per review, so the cost grows with the history and with nothing else.
+Every pair of the history goes into the fit, and no products are paired with each other. The factors
+cannot be negative, so each is a *taste* that reviewers and products have more or less of. Reviewers
+meet products by a join on their strongest tastes, not by scoring the whole catalogue.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewmart.operators.frames import both_ways, labelled, union_all
+from reviewmart.learning.vectors import dot
+from reviewmart.operators.frames import union_all
 from reviewmart.operators.skew import SplitWindow, lookup, top_per_group
 from reviewmart.sources.scratch import Saved, save
 
-# A pair that was seen once is mostly chance, so this much is taken off every count.
-_DISCOUNT = 0.75
-# A product's audience counts as this much larger, to damp those with few reviewers.
-_AUDIENCE_PRIOR = 5
-# A longer list of one reviewer's products is dealt into several strands of about this length.
-_STRAND_LENGTH = 10_000
+# How much surer a review is as a sign of interest than its absence is as a sign of none.
+_CONFIDENCE = 10.0
+_PENALTY = 2.0
+# What everyone buys belongs to no taste, so a product's share of all reviewers adds this much.
+_POPULARITY_WEIGHT = 3.0
 
 
-def recommend(facts: DataFrame, k: int = 10, reach: int = 8, neighbours: int = 10) -> DataFrame:
+def recommend(
+    facts: DataFrame, k: int = 10, tastes: int = 48, probes: int = 3, shelf: int = 30, sweeps: int = 6
+) -> DataFrame:
     """``k`` products for each reviewer that they have not reviewed, or all such if fewer.
 
-    Products go together when a reviewer came to them at most ``reach`` products apart. Each keeps
-    its best ``neighbours``, and a candidate scores the sum over the reviewer's products. The most
-    popular products fill the places that remain, with scores of 0 or less.
+    The model makes ``sweeps`` passes over the history. A reviewer's candidates are the ``shelf``
+    leading products of each of their ``probes`` strongest tastes, and the most popular products that
+    they have not seen. A candidate scores by all factors and by its popularity.
     """
-    pairs = save(facts.groupBy("reviewerid", "asin").agg(F.min("date_value").alias("day"))).rows
-    chart = _popularity_chart(pairs)
-    activity = pairs.groupBy("reviewerid").agg(F.count("*").alias("activity"))
-    numbered = lookup(lookup(pairs, chart.rows, "asin"), activity, "reviewerid")
-    history = save(numbered.select("reviewerid", "rank", "day", "activity")).rows
+    pairs = save(facts.select("reviewerid", "asin").distinct()).rows
+    chart, reviewers = _chart(pairs, "asin"), _chart(pairs, "reviewerid")
+    people = reviewers.rows.toDF("reviewerid", "activity", "person")
+    numbered = lookup(lookup(pairs, chart.rows, "asin"), people, "reviewerid")
+    history = save(numbered.select("person", "rank", "activity")).rows
 
-    related = lookup(history, _related(history, chart.rows, reach, neighbours), "rank", "inner")
     evidence = [
-        history.selectExpr("reviewerid", "rank", "true AS seen"),
-        related.selectExpr("reviewerid", "other AS rank", "affinity"),
+        history.selectExpr("person", "rank", "true AS seen", "double(NULL) AS affinity"),
         _popular_fill(history, k).where(F.col("rank") <= chart.totals["size"]),
     ]
-    score = F.expr("coalesce(sum(affinity), 1 / rank - 1)")
-    scored = (
+    if chart.totals["size"]:
+        evidence.append(_candidates(*_factors(history, tastes, sweeps), probes, shelf))
+    unseen = (
         union_all(evidence)
-        .groupBy("reviewerid", "rank")
-        .agg(score.alias("score"), F.count("seen").alias("seen"))
+        .groupBy("person", "rank")
+        .agg(F.zeroifnull(F.max("affinity")).alias("affinity"), F.count("seen").alias("seen"))
         .where("seen = 0")
     )
-    best = top_per_group(scored, ["reviewerid"], [F.desc("score"), "rank"], k)
-    return lookup(best, chart.rows, "rank").select("reviewerid", "place", "asin", "score")
-
-
-def _popularity_chart(pairs: DataFrame) -> Saved:
-    """Products with their ``audience`` and a ``rank`` from 1, which is also a compact key."""
-    by_audience = SplitWindow(["chart"], [F.desc("audience"), "asin"])
-    audiences = pairs.groupBy("asin").agg(F.count("*").alias("audience"))
-    products = by_audience.split(labelled(audiences, chart="overall"))
-    ranked = by_audience.total_before(products, F.lit(1), "ahead")
-    return save(ranked.selectExpr("asin", "audience", "ahead + 1 AS rank"), size=F.count("*"))
-
-
-def _related(history: DataFrame, chart: DataFrame, reach: int, neighbours: int) -> DataFrame:
-    """``(rank, other, affinity)``: roughly the chance of coming to ``other`` near ``rank``."""
-    strand = F.pmod(F.xxhash64("rank"), F.ceil(F.col("activity") / _STRAND_LENGTH))
-    in_order = Window.partitionBy("reviewerid", strand).orderBy("day", "rank")
-    following = F.collect_list("rank").over(in_order.rowsBetween(1, reach))
-    steps = history.withColumn("next", following).select("rank", F.explode("next").alias("other"))
-    together = both_ways(steps, "rank", "other").groupBy("rank", "other").count()
-    closest = top_per_group(together, ["rank"], [F.desc("count"), "other"], neighbours)
-    affinity = (F.col("count") - _DISCOUNT) / (F.col("audience") + _AUDIENCE_PRIOR)
-    return closest.join(chart, "rank").select("rank", "other", affinity.alias("affinity"))
+    score = F.col("affinity") + _POPULARITY_WEIGHT * F.col("count") / reviewers.totals["size"]
+    scored = lookup(unseen, chart.rows, "rank").withColumn("score", score)
+    best = top_per_group(scored, ["person"], [F.desc("score"), "rank"], k)
+    return best.join(people, "person").select("reviewerid", "place", "asin", "score")
+
+
+def _chart(pairs: DataFrame, key: str) -> Saved:
+    """Each key with its ``count`` of pairs and a ``rank`` by that from 1, which is also a compact id."""
+    by_count = SplitWindow([], [F.desc("count"), key])
+    ranked = by_count.total_before(by_count.split(pairs.groupBy(key).count()), F.lit(1), "ahead")
+    return save(ranked.selectExpr(key, "count", "ahead + 1 AS rank"), size=F.count("*"))
+
+
+def _factors(history: DataFrame, tastes: int, sweeps: int) -> tuple[DataFrame, DataFrame]:
+    """``(person, likes)`` and ``(rank, offers)``, by alternating least squares."""
+    blocks = history.sparkSession.sparkContext.defaultParallelism
+    model = ALS(
+        userCol="person",
+        itemCol="rank",
+        rank=tastes,
+        maxIter=sweeps,
+        implicitPrefs=True,
+        nonnegative=True,
+        alpha=_CONFIDENCE,
+        regParam=_PENALTY,
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
+        seed=0,
+    ).fit(history.withColumn("rating", F.lit(1.0)))
+    return save(model.userFactors.toDF("person", "likes")).rows, save(model.itemFactors.toDF("rank", "offers")).rows
+
+
+def _candidates(people: DataFrame, products: DataFrame, probes: int, shelf: int) -> DataFrame:
+    loadings = products.select("rank", F.posexplode("offers").alias("taste", "strength")).where("strength > 0")
+    shelves = top_per_group(loadings, ["taste"], [F.desc("strength"), "rank"], shelf).join(products, "rank")
+    strengths = F.transform("likes", lambda strength, taste: F.struct(strength, taste.alias("taste")))
+    strongest = F.slice(F.sort_array(strengths, asc=False), 1, probes)["taste"]
+    # The shelves hold a fixed number of products for each taste, however large the catalogue is.
+    met = people.withColumn("taste", F.explode(strongest)).join(F.broadcast(shelves), "taste")
+    return met.select("person", "rank", dot("likes", "offers").alias("affinity"))
 
 
 def _popular_fill(history: DataFrame, k: int) -> DataFrame:
@@ -78,10 +98,10 @@ def _popular_fill(history: DataFrame, k: int) -> DataFrame:
     Each of those lies among the first ``k``, or at most ``k`` after a seen rank, and none lies
     beyond the reviewer's activity plus ``k``. So each history row adds at most ``k`` candidates.
     """
-    top = history.select("reviewerid", "activity").distinct().withColumn("rank", F.lit(0))
+    top = history.select("person", "activity").distinct().withColumn("rank", F.lit(0))
     last = F.least("rank", "activity") + k
     return (
-        top.unionByName(history.drop("day"))
+        top.unionByName(history)
         .where(F.col("rank") < last)
-        .select("reviewerid", F.explode(F.sequence(F.col("rank") + 1, last)).alias("rank"))
+        .select("person", F.explode(F.sequence(F.col("rank") + 1, last)).alias("rank"))
     )

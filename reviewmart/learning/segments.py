@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewmart.learning import NotConverged
 from reviewmart.sources.scratch import save
 
 _TRAITS = {
@@ -18,7 +19,7 @@ _TRAITS = {
 _NO_SPREAD = 1e-9
 
 
-def segment_reviewers(facts: DataFrame, k: int = 5, seed: int = 1) -> DataFrame:
+def segment_reviewers(facts: DataFrame, k: int = 5, seed: int = 1, max_steps: int = 1000) -> DataFrame:
     """Each reviewer's figures and ``segment`` from 1 to ``k``, by k-means on scaled traits."""
     reviewers = save(
         facts.groupBy("reviewerid").agg(
@@ -42,8 +43,11 @@ def segment_reviewers(facts: DataFrame, k: int = 5, seed: int = 1) -> DataFrame:
         point = array_to_vector(F.array(*map(scaled, _TRAITS)))
         points = reviewers.rows.withColumn("features", point)
         # The block solver fails when there are fewer distinct points than segments.
-        learner = KMeans(k=k, seed=seed, tol=0.01, maxIter=50, solver="row")
-        assigned = learner.fit(points).transform(points)
+        learner = KMeans(k=k, seed=seed, tol=0.01, maxIter=max_steps, solver="row")
+        model = learner.fit(points)
+        if model.summary.numIter >= max_steps:
+            raise NotConverged(f"the segments have not settled after {max_steps} steps")
+        assigned = model.transform(points)
     return assigned.select(
         "reviewerid",
         "fact_rows",

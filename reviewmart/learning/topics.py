@@ -1,16 +1,14 @@
 """What low-rated reviews complain about, and how that shifts by brand and month.
 
-A theme is a group of complaint terms that tend to occur in the same reviews. Spark measures how the
-terms correlate in one pass; the grouping then works on that matrix, whose size is fixed. So the
-cost does not multiply by a number of iterations, as it does for latent Dirichlet allocation, and
-the same reviews always give the same themes.
+A theme is a group of complaint terms that tend to occur in the same reviews. The terms are placed by
+the leading eigenvectors of the graph that links them to their complaints (Dhillon, 2001), and
+grouped around those that point in the most different directions (Damle and others, 2019). Terms
+stay in tables throughout, however many there are, and the same reviews always give the same themes.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,9 +16,17 @@ from reviewmart.analytics.reviews import without_copies
 from reviewmart.functions.dates import year_month
 from reviewmart.functions.numbers import LOW_RATING_BELOW, in_rating_range
 from reviewmart.functions.parsing import parse_review_date
-from reviewmart.functions.text import text_array, words_with_negation
+from reviewmart.functions.text import words_with_negation
+from reviewmart.learning.vectors import dot, times, vector_sum
 from reviewmart.operators.products import current_labels
-from reviewmart.sources.scratch import save
+from reviewmart.operators.skew import lookup, most_voted, top_per_group
+from reviewmart.sources.scratch import Saved, save
+
+# A term weighs a half once complaints use it this many standard deviations more than expected.
+_HALF_WEIGHT_SCORE = 4.0
+# A term counts as used in this many more complaints, so that a few rare ones cannot form a theme.
+_PRIOR_USES = 5.0
+_NEGLIGIBLE = 1e-9
 
 
 def complaint_topics(
@@ -28,39 +34,49 @@ def complaint_topics(
 ) -> DataFrame:
     """Each theme's number and share of the complaints about a brand in a month.
 
-    A complaint counts for the theme it uses most terms of, or for ``topic`` 0 if it uses none.
-    Unknown products have a null brand, and undated reviews a null month.
+    A complaint counts for the theme that its summary and text lean to most, or for ``topic`` 0 if
+    they use no term of any. Unknown products have a null brand, and undated reviews a null month.
     """
     low = (F.col("overall") < LOW_RATING_BELOW).alias("low")
     rated = feed.where(in_rating_range(F.col("overall")))
-    reviews = without_copies(rated, "asin", "reviewtime", "reviewtext", low).select(
+    reviews = without_copies(rated, "asin", "reviewtime", "summary", "reviewtext", low).select(
+        "row_index",
         "asin",
         "low",
         year_month(parse_review_date(F.col("reviewtime"))).alias("year_month"),
-        F.array_distinct(words_with_negation(F.col("reviewtext"))).alias("terms"),
+        F.array_distinct(words_with_negation(F.col("summary"), F.col("reviewtext"))).alias("terms"),
     )
     complaints = save(reviews.where("low")).rows
-    groups = group_terms(complaints, complaint_terms(reviews), themes)
+    used = complaints.select("row_index", F.explode("terms").alias("term"))
+    uses = save(lookup(used, complaint_terms(reviews), "term", "inner")).rows
+    grouped = _group_terms(_place_terms(uses, themes), themes)
 
-    names = text_array(["", *(", ".join(group[:shown_terms]) for group in groups)])
-    brand_month = Window.partitionBy("brand", "year_month")
+    leanings = lookup(uses.drop("weight"), grouped, "term", "inner").groupBy("row_index", "topic").agg(
+        F.sum("lean").alias("lean")
+    )
+    main_topics = leanings.groupBy("row_index").agg(most_voted("topic", "lean").alias("topic"))
+    shown = F.array_join(F.sort_array(F.collect_list(F.struct("place", "term")))["term"], ", ")
+    leading = top_per_group(grouped, ["topic"], [F.desc("lean"), "term"], shown_terms)
+    names = leading.groupBy("topic").agg(shown.alias("topic_terms"))
     return (
-        complaints.groupBy("asin", "year_month", _main_theme(groups).alias("topic"))
+        complaints.join(main_topics, "row_index", "left")
+        .groupBy("asin", "year_month", F.zeroifnull("topic").alias("topic"))
         .count()
         .join(current_labels(dimension, "brand"), "asin", "left")
-        .groupBy("brand", "year_month", "topic")
-        .agg(F.get(names, "topic").alias("topic_terms"), F.sum("count").alias("complaints"))
-        .withColumn("complaint_share", F.col("complaints") / F.sum("complaints").over(brand_month))
+        .join(F.broadcast(names), "topic", "left")
+        .groupBy("brand", "year_month", "topic", F.ifnull("topic_terms", F.lit("")).alias("topic_terms"))
+        .agg(F.sum("count").alias("complaints"))
+        .withColumn(
+            "complaint_share",
+            F.col("complaints") / F.sum("complaints").over(Window.partitionBy("brand", "year_month")),
+        )
     )
 
 
-def complaint_terms(
-    reviews: DataFrame, size: int = 1000, min_lift: float = 1.5, min_score: float = 4.0
-) -> list[str]:
-    """At most ``size`` terms that set complaints apart from other reviews, most telling first.
+def complaint_terms(reviews: DataFrame, min_lift: float = 1.5) -> DataFrame:
+    """Every term that is ``min_lift`` times as common in complaints as overall, with a ``weight``.
 
-    A term must be ``min_lift`` times as common in complaints as overall, and that by ``min_score``
-    standard deviations. This drops filler words and rare names without a list of them.
+    The weight grows from 0 to 1 with the evidence, so filler words and rare names need no list.
     """
     # Every review also gets the empty term, whose counts give the share of complaints overall.
     counts = save(
@@ -70,42 +86,60 @@ def complaint_terms(
         share=F.expr("max(if(term = '', complaints / uses, 0))"),
     )
     expected = F.col("uses") * F.lit(counts.totals["share"])
-    score = F.try_divide(F.col("complaints") - expected, F.sqrt("complaints"))
-    telling = counts.rows.where((F.col("complaints") >= expected * min_lift) & (score >= min_score))
-    return [row.term for row in telling.orderBy(score.desc(), "term").limit(size).collect()]
-
+    evidence = F.try_divide((F.col("complaints") - expected) ** 2, F.col("complaints"))
+    telling = counts.rows.where((F.col("complaints") >= expected * min_lift) & (evidence > 0))
+    return telling.select("term", (evidence / (evidence + _HALF_WEIGHT_SCORE**2)).alias("weight"))
 
-def group_terms(complaints: DataFrame, terms: list[str], themes: int) -> list[list[str]]:
-    """Split the terms into at most ``themes`` groups, keeping their order within and between."""
-    if len(terms) <= themes:
-        return [[term] for term in terms]
-    vectors = CountVectorizerModel.from_vocabulary(terms, "terms", "used").transform(complaints)
-    correlations = Correlation.corr(vectors, "used").first()[0].toArray()
-    groups: dict[int, list[str]] = {}
-    for term, cluster in zip(terms, _spectral_clusters(correlations, themes)):
-        groups.setdefault(cluster, []).append(term)
-    return list(groups.values())
 
+def _place_terms(uses: DataFrame, themes: int, tolerance: float = 0.02) -> DataFrame:
+    """Each term's ``point`` in the leading eigenvectors, by subspace iteration.
 
-def _spectral_clusters(correlations: np.ndarray, k: int) -> np.ndarray:
-    """A cluster number per row, by pivoting in the leading eigenvectors (Damle and others, 2019).
-
-    The ``k`` rows that point in the most different directions become the clusters' anchors.
+    A pass moves every term to the mean of its complaints, each of which lies at the mean of its
+    terms. That can only raise the eigenvalues found, and passes end when it hardly does.
     """
-    affinity = np.nan_to_num(correlations).clip(min=0)
-    np.fill_diagonal(affinity, 0)
-    points = np.linalg.eigh(affinity).eigenvectors[:, -k:]
-    unexplained, anchors = points.copy(), []
-    for _ in range(k):
-        anchor = np.linalg.norm(unexplained, axis=1).argmax()
-        direction = unexplained[anchor] / np.linalg.norm(unexplained[anchor])
-        unexplained -= np.outer(unexplained @ direction, direction)
-        anchors.append(points[anchor] / np.linalg.norm(points[anchor]))
-    return (points @ np.transpose(anchors)).argmax(axis=1)
-
-
-def _main_theme(groups: list[list[str]]) -> Column:
-    """The number, from 1, of the first group that has the most of a row's terms; 0 for none."""
-    used = (F.size(F.array_intersect("terms", text_array(group))) for group in groups)
-    hits = F.array(F.lit(0), *used)
-    return F.array_position(hits, F.array_max(hits)).cast("int") - 1
+    width = 2 * themes
+    drawn = F.array(*(F.xxhash64("term", F.lit(axis)) / 2.0**63 for axis in range(width)))
+    placed, previous, found = uses.withColumn("point", drawn), None, [0.0]
+    while True:
+        moved = _move_terms(placed, width)
+        squares, axes = np.linalg.eigh(np.array(moved.totals["products"], float).reshape(width, width))
+        kept = np.flatnonzero(squares > _NEGLIGIBLE * squares.max())[::-1]
+        squares, axes, width = squares[kept], axes[:, kept], len(kept)
+        if previous:
+            previous.discard()
+            found.append(squares[:themes].sum())
+        if not width or (previous and found[-1] <= found[-2] * (1 + tolerance)):
+            point = times(F.col("point"), axes[:, :themes])
+            return moved.rows.select("term", F.transform(point, lambda x: x * F.sqrt("mass")).alias("point"))
+        points = moved.rows.select("term", times(F.col("point"), axes / np.sqrt(squares)).alias("point"))
+        placed, previous = lookup(uses, points, "term"), moved
+
+
+def _move_terms(placed: DataFrame, width: int) -> Saved:
+    weight = F.col("weight")
+    complaints = placed.groupBy("row_index").agg(
+        vector_sum("point", width, weight, F.sum(weight)).alias("point"),
+        F.collect_list(F.struct("term", "weight")).alias("terms"),
+    )
+    count = F.count("*") + _PRIOR_USES
+    terms = complaints.select("point", F.inline("terms")).groupBy("term", "weight")
+    moved = terms.agg(vector_sum("point", width, F.lit(1), count).alias("point"), (weight * count).alias("mass"))
+    products = (f"nvl(sum(mass * point[{one}] * point[{other}]), 0)" for one in range(width) for other in range(width))
+    return save(moved, products=F.expr(f"array({', '.join(products)})"))
+
+
+def _group_terms(terms: DataFrame, themes: int) -> DataFrame:
+    """Each term's ``topic`` from 1, and how far it ``lean``s to that topic's anchor term."""
+    anchors: list[np.ndarray] = []
+    point, unexplained = F.col("point"), F.col("point")
+    while len(anchors) < themes:
+        length = dot(unexplained, unexplained)
+        anchor = terms.where(length > _NEGLIGIBLE * dot(point, point)).orderBy(length.desc(), "term").first()
+        if anchor is None:
+            break
+        anchors.append(anchor.point / np.linalg.norm(anchor.point))
+        unexplained = times(point, np.eye(len(anchor.point)) - np.linalg.pinv(anchors) @ anchors)
+    leans = terms.withColumn("leans", times(point, np.transpose(anchors)))
+    return leans.selectExpr(
+        "term", "int(array_position(leans, array_max(leans))) AS topic", "array_max(leans) AS lean"
+    ).where("lean > 0")

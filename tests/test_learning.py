@@ -7,6 +7,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from datetime import date
+from itertools import product
 
 import numpy as np
 import pytest
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reviewmart import model
 from reviewmart.functions.dates import OPEN_END, instant
-from reviewmart.learning import bias, forecast, imputation, segments, topics
+from reviewmart.learning import NotConverged, bias, forecast, imputation, linear, segments, topics
 from reviewmart.plans.estimates import queries
 from reviewmart.sources.inputs import read
 from tests import brute_force
@@ -197,6 +198,38 @@ def test_steady_growth_and_season_are_continued_even_after_a_flood(frame, flood,
     assert np.abs(predicted - true).sum() <= tolerance * true.sum()
 
 
+def test_a_sharp_season_that_recurs_is_forecast_in_full(frame):
+    def volume(year, month):
+        return round((2000 if month == 10 else 100) * 1.1 ** (year - 2018))
+
+    rows = [("P", date(year, month, 1), 3.0, volume(year, month)) for year in range(2018, 2022) for month in range(1, 13)]
+    facts = frame("asin string, date_value date, average_rating double, review_count bigint", rows)
+    dimension = frame("asin string, category string, is_current boolean", [("P", "Shoes", True)])
+    predicted = [row[2] for row in sorted(tuples(forecast.forecast_volume(facts, dimension, 2022)))]
+    assert predicted == pytest.approx([volume(2022, month) for month in range(1, 13)], rel=0.01)
+
+
+def test_a_fit_that_runs_out_of_steps_raises(spark, samples):
+    facts = read(spark, samples / "sf0.01", model.STORED_FACTS)
+    examples = facts.selectExpr("array(asin, reviewerid) AS terms", "average_rating AS label", "true AS training")
+    with pytest.raises(NotConverged):
+        linear.regress(examples, width=2**10, penalty=1.0, max_steps=2)
+    with pytest.raises(NotConverged):
+        segments.segment_reviewers(facts, max_steps=2)
+
+
+def test_a_word_in_the_summary_alone_moves_the_predicted_helpfulness(frame):
+    rows = [
+        (index, "U", "P", None, votes, "same text", 4.0, summary, None, None, DELIVERIES[0])
+        for index, (summary, votes) in enumerate(
+            [("thorough", None), ("careless", None)] + [("thorough", "[9, 10]"), ("careless", "[1, 10]")] * 1000
+        )
+    ]
+    predicted = imputation.predict_helpfulness(frame(model.RAW_REVIEWS, rows), instant(CUTOFF))
+    (_, _, thorough), (_, _, careless) = sorted(tuples(predicted))
+    assert thorough > 0.8 and careless < 0.2
+
+
 def test_segments_are_five_tight_and_stable_clusters(spark, samples):
     result = tuples(queries.reviewer_segments(spark, samples / "sf0.01"))
     points = np.array([(math.log(rows), rating, idle) for _, rows, rating, idle, _ in result])
@@ -244,6 +277,26 @@ def test_planted_complaint_themes_are_found_with_their_brands(frame):
     assert sum(row.complaints for row in result) == 300
 
 
+def test_a_rare_theme_in_summaries_is_found_behind_a_thousand_commoner_terms(frame):
+    # Invented reviews: long complaints from a large vocabulary, and a few with words of their own.
+    chance, rare = random.Random(0), ["rusty", "leaky", "wobbly"]
+    common = ["".join(letters) for letters in product("abcdefghijk", repeat=3)][:1200]
+    texts = [(1.0, " ".join(chance.sample(common, 150)), None) for _ in range(400)]
+    texts += [(1.0, None, " ".join(chance.sample(rare, 2))) for _ in range(24)] + [(5.0, "fine", None)] * 1000
+    rows = [
+        (index, "U", "P", None, None, text, stars, summary, None, None, CUTOFF)
+        for index, (stars, text, summary) in enumerate(texts)
+    ]
+    found = topics.complaint_topics(frame(model.RAW_REVIEWS, rows), frame(model.PRODUCTS, []), themes=2)
+    assert {row.complaints: set(row.topic_terms.split(", ")) for row in found.collect()}[24] == set(rare)
+
+
+def test_even_the_smallest_sample_has_themes(spark, samples):
+    rows = queries.complaint_topics(spark, samples / "sf0.001").collect()
+    assert len({row.topic for row in rows} - {0}) > 2
+    assert sum(row.complaints for row in rows if row.topic) > 0.8 * sum(row.complaints for row in rows)
+
+
 def test_complaint_shares_add_up_for_every_brand_and_month(spark, data_dir):
     shares = Counter()
     for row in queries.complaint_topics(spark, data_dir).collect():
