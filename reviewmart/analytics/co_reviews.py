@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewmart.operators.frames import both_ways
+from reviewmart.operators.frames import both_ways, union_all
 from reviewmart.operators.metrics import most_frequent
 from reviewmart.operators.skew import join_in_tiles, lookup, top_per_group
 from reviewmart.sources.scratch import save
@@ -35,7 +35,7 @@ def top_co_reviewed(facts: DataFrame, k: int = 5, busy_above: int = 500) -> Data
     shared = _count_pairs(reviewed.where(~F.col("reviewerid").isin(busy)), busy_above)
     if busy:
         shared = _add_busy_reviewers(shared, reviewed, busy, k, busy_above)
-    closest = top_per_group(shared, ["asin"], [F.desc("shared_reviewers"), "other_asin"], k)
+    closest = _closest(shared, k)
 
     audience = reviewed.groupBy("asin").agg(F.count("*").alias("reviewers"))
     return _with_both(closest, audience).selectExpr(
@@ -47,6 +47,10 @@ def top_co_reviewed(facts: DataFrame, k: int = 5, busy_above: int = 500) -> Data
     )
 
 
+def _closest(shared: DataFrame, k: int) -> DataFrame:
+    return top_per_group(shared, ["asin"], [F.desc("shared_reviewers"), "other_asin"], k)
+
+
 def _with_both(pairs: DataFrame, per_product: DataFrame) -> DataFrame:
     """Look a product's columns up for both ends of each pair."""
     other = per_product.toDF(*(f"other_{name}" for name in per_product.columns))
@@ -67,29 +71,57 @@ def _add_busy_reviewers(
     Such a pair is sought under the least busy reviewer that it shares. Among that reviewer's
     products, those with the same busier reviewers form a *circle* and are interchangeable, so only
     a circle's ``k + 1`` first products can place. The busiest reviewer has a single circle.
+
+    Each product is first tried against the few that most busy reviewers have. Its ``k``-th best
+    count so far is a ``floor``, and circles with fewer reviewers than that are never compared.
+    A product that would meet the same others under many reviewers meets all masks once instead.
     """
     bit = F.array_position(F.lit(list(busy)), F.col("reviewerid")).cast("int") - 1
     by_busy = reviewed.select("asin", bit.alias("bit")).where("bit >= 0")
     masks = save(by_busy.groupBy("asin").agg(F.expr("bit_or(shiftleft(1L, bit)) AS mask"))).rows
-    members = by_busy.join(masks, "asin").selectExpr(
-        "asin", "bit", "mask & (shiftleft(2L, bit) - 1) AS circle"
-    )
+    members = by_busy.join(masks, "asin").withColumn("circle", F.expr("mask & (shiftleft(2L, bit) - 1)"))
+
+    def counted(*pairs: DataFrame) -> DataFrame:
+        ordinary = union_all(pairs).where("asin <> other_asin").groupBy(*_PAIR).agg(
+            F.zeroifnull(F.sum("shared_reviewers")).alias("ordinary")
+        )
+        return _with_both(ordinary, masks).selectExpr(
+            *_PAIR, "ordinary", "ordinary + coalesce(bit_count(mask & other_mask), 0) AS shared_reviewers"
+        )
+
+    favourites = top_per_group(members, ["bit"], [F.bit_count("mask").desc(), "asin"], k + 1)
+    tried = lookup(by_busy, favourites.selectExpr("bit", "asin AS other_asin"), "bit")
+    leading = save(_closest(counted(shared, tried), k)).rows
+    floors = leading.where(F.col("place") == k).selectExpr("asin", "shared_reviewers AS floor")
+    everyone = masks.selectExpr("*", f"{_MASK_BITS} AS bit", f"mask | shiftleft(1L, {_MASK_BITS}) AS circle")
+    members = members.unionByName(everyone)
     delegates = save(top_per_group(members, ["circle"], ["asin"], k + 1)).rows
-    contenders = join_in_tiles(
-        delegates.where("place = 1").select("bit", "circle"),
-        delegates.selectExpr("bit", "circle AS other_circle", "asin AS other_asin"),
-        "bit",
-        tile_rows,
-    )
-    closeness = [F.expr("bit_count(circle & other_circle)").desc(), "other_asin"]
-    best = top_per_group(contenders, ["circle"], closeness, k + 1).select("circle", "other_asin")
-    candidates = lookup(members, best, "circle", "inner").where("asin <> other_asin")
+    reaching = members.join(floors, "asin", "left").fillna(1, "floor").where("bit_count(circle) >= floor")
+    hopeful = save(_cheaper_route(reaching, delegates)).rows
 
-    pairs = (
-        shared.unionByName(candidates.selectExpr(*_PAIR, "0L AS shared_reviewers"))
-        .groupBy(*_PAIR)
-        .agg(F.sum("shared_reviewers").alias("ordinary"))
+    closeness = [F.expr("bit_count(circle & other_circle)").desc(), "other_asin"]
+    best = top_per_group(contenders(hopeful, delegates, tile_rows), ["circle"], closeness, k + 1)
+    candidates = lookup(hopeful, best.select("circle", "other_asin"), "circle", "inner")
+    return counted(leading.selectExpr(*_PAIR, "ordinary AS shared_reviewers"), candidates).where(
+        "shared_reviewers > 0"
     )
-    return _with_both(pairs, masks).selectExpr(
-        *_PAIR, "ordinary + coalesce(bit_count(mask & other_mask), 0) AS shared_reviewers"
+
+
+def _cheaper_route(members: DataFrame, delegates: DataFrame) -> DataFrame:
+    """Each product's circles under its reviewers, or its one under the bit that all products get."""
+    is_direct = F.col("bit") == _MASK_BITS
+    saving = F.sum(F.when(is_direct, -F.col("count")).otherwise(F.col("count"))).over(Window.partitionBy("asin"))
+    costed = lookup(members, delegates.groupBy("bit").count(), "bit").withColumn("saving", saving)
+    return costed.where(is_direct == (F.col("saving") > 0)).drop("count", "saving")
+
+
+def contenders(hopeful: DataFrame, delegates: DataFrame, tile_rows: int) -> DataFrame:
+    """Each circle with the delegates, under the same reviewer, of circles that could reach its floor."""
+    circles = hopeful.groupBy("bit", "circle").agg(F.min("floor").alias("floor"))
+    sizes = circles.selectExpr("*", "explode(sequence(floor, bit + 1L)) AS size")
+    return join_in_tiles(
+        save(sizes.selectExpr("bit * 64L + size AS shelf", "circle")).rows,
+        delegates.selectExpr("bit * 64L + bit_count(circle) AS shelf", "circle AS other_circle", "asin AS other_asin"),
+        "shelf",
+        tile_rows,
     )

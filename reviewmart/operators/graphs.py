@@ -16,17 +16,33 @@ from reviewmart.sources.scratch import read_together, save
 
 
 def dense_core(pairs: DataFrame, left: str, right: str, k: int) -> DataFrame:
-    """The largest subset of distinct pairs in which every value on either side has ``k`` pairs."""
-    core = save(pairs, size=F.count("*"))
-    while True:
-        remaining = core.rows
-        for side in (left, right):
-            sparse = remaining.groupBy(side).count().where(F.col("count") < k)
-            remaining = lookup(remaining, sparse, side, "left_anti")
-        previous, core = core, save(remaining.select(*pairs.columns), size=F.count("*"))
-        previous.discard()
-        if core.totals["size"] in (0, previous.totals["size"]):
-            return core.rows
+    """The largest subset of distinct pairs in which every value on either side has ``k`` pairs.
+
+    Pairs and degrees are written once. A pass then follows only the pairs of the values that have
+    just fallen below ``k``, and writes only the degrees that this lowers.
+    """
+    pairs = save(pairs).rows
+    nodes = {side: F.concat(F.lit(f"{place}"), side) for place, side in enumerate((left, right))}
+    edges = both_ways(pairs.select(nodes[left].alias("node"), nodes[right].alias("other")), "node", "other")
+    degrees = edges.groupBy("node").agg(F.count("*").alias("degree")).withColumn("falls", F.col("degree") < k)
+    ledger = [save(degrees, fallen=F.count_if("falls"))]
+    while ledger[-1].totals["fallen"]:
+        cut = lookup(edges, ledger[-1].rows.where("falls"), "node", "left_semi")
+        losses = cut.groupBy(F.col("other").alias("node")).agg(F.count("*").alias("lost"))
+        lowered = (
+            read_together(ledger)
+            .join(losses, "node")
+            .groupBy("node", "lost")
+            .agg(F.min("degree").alias("before"))
+            .where(F.col("before") >= k)
+            .selectExpr("node", "before - lost AS degree", f"before - lost < {k} AS falls")
+        )
+        ledger.append(save(lowered, fallen=F.count_if("falls")))
+
+    fallen, core = read_together(ledger).where("falls"), pairs
+    for node in nodes.values():
+        core = lookup(core.withColumn("node", node), fallen, "node", "left_anti")
+    return core.select(*pairs.columns)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -9,11 +9,13 @@ from datetime import date
 import pytest
 
 from reviewmart import model
+from reviewmart.analytics import co_reviews
 from reviewmart.analytics.co_reviews import top_co_reviewed
 from reviewmart.operators import graphs
 from reviewmart.plans.audience.queries import review_five_core
 from reviewmart.plans.catalogue.queries import category_from_related, related_product_rank
 from reviewmart.sources.inputs import read
+from reviewmart.sources.scratch import save
 from tests import brute_force
 from tests.compare import assert_same_rows, assert_same_table, expected, run_sql, tuples
 from tests.odd_tables import write_table
@@ -42,6 +44,20 @@ def test_a_chain_of_losses_is_followed_to_its_end(frame):
     assert_same_rows(tuples(core), square)
 
 
+def test_late_passes_of_the_core_write_only_the_degrees_that_change(frame, monkeypatch):
+    written = []
+
+    def recorded(rows, **totals):
+        written.append(save(rows, **totals))
+        return written[-1]
+
+    monkeypatch.setattr(graphs, "save", recorded)
+    dense = [(f"A{person}", f"P{-asin}") for person in range(30) for asin in range(30)]
+    chain = [(f"U{n}", f"P{n + step}") for n in range(3) for step in (0, 1)]
+    assert graphs.dense_core(frame(EDGES, dense + chain), "src", "dst", 2).count() == 900
+    assert [table.rows.count() for table in written[2:]] == [1] * 6
+
+
 def test_long_chains_and_stars_are_one_component_each(frame):
     chain = [(f"chain{n}", f"chain{n + 1}") for n in range(600)]
     star = [("star", f"star{n}") for n in range(300)]
@@ -94,3 +110,23 @@ def test_busy_reviewers_count_exactly_without_being_paired(spark, tmp_path, busy
     write_table(tmp_path, model.STORED_FACTS, rows)
     result = top_co_reviewed(read(spark, tmp_path, model.STORED_FACTS), busy_above=busy_above)
     assert_same_table(result.toArrow(), expected(tmp_path, "co_reviewed_products"))
+
+
+def test_overlapping_busy_reviewers_need_far_fewer_candidates_than_pairs(spark, tmp_path, monkeypatch):
+    chance, day, compared = random.Random(0), date(2022, 1, 1), []
+    rows = [
+        ("key", f"U{person}", f"P{asin}", "20220101", day, 0, 5.0, 1, day, None, None)
+        for person in range(62)
+        for asin in chance.sample(range(600), 200)
+    ]
+    write_table(tmp_path, model.STORED_FACTS, rows)
+    contenders = co_reviews.contenders
+
+    def recorded(*tables):
+        compared.append(contenders(*tables))
+        return compared[-1]
+
+    monkeypatch.setattr(co_reviews, "contenders", recorded)
+    result = top_co_reviewed(read(spark, tmp_path, model.STORED_FACTS), busy_above=100)
+    assert_same_table(result.toArrow(), expected(tmp_path, "co_reviewed_products"))
+    assert compared[0].count() < 0.6 * 62 * 200 * 199 / 2
