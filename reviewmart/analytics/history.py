@@ -80,6 +80,24 @@ def _with_valid_days(dimension: DataFrame) -> DataFrame:
     return dimension.withColumns(days).where("first_day <= last_day")
 
 
+def with_valid_interval(facts: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Facts with the ``version_start`` and ``version_end`` of the version valid as their day began.
+
+    A product's versions must not overlap. Its days and versions are sorted into one timeline, in
+    which each day takes the last version before it, so no day is compared with every version.
+    """
+    interval = F.struct("first_day", "last_day", "start_date", "end_date").alias("interval")
+    versions = _with_valid_days(dimension).select("asin", F.col("first_day").alias("date_value"), interval)
+    timeline = SplitWindow(["asin"], ["date_value", F.desc_nulls_last("interval")])
+    events = timeline.split(union_all([versions, facts.select("asin", "date_value").distinct()]))
+    valid = (
+        timeline.highest_before(events, F.col("interval"), "latest")
+        .where("interval IS NULL AND date_value <= latest.last_day")
+        .selectExpr("asin", "date_value", "latest.start_date AS version_start", "latest.end_date AS version_end")
+    )
+    return lookup(facts, valid, ["asin", "date_value"])
+
+
 def catalogue_by_month(dimension: DataFrame, calendar: DataFrame) -> DataFrame:
     """Products, brands and mean price per category at the start of each month of the calendar.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reviewmart.functions import dates
 from reviewmart.functions.numbers import HIGHEST_RATING, LOWEST_RATING, whole_stars
-from reviewmart.functions.parsing import parse_int_array, parse_review_date
+from reviewmart.functions.parsing import parse_int_array, parse_number, parse_review_date
 from reviewmart.operators import ratings
 from reviewmart.operators.frames import evaluated_once
 from reviewmart.operators.products import current_labels
@@ -37,6 +37,16 @@ def with_votes(feed: DataFrame) -> DataFrame:
     )
 
 
+def with_review_figures(reviews: DataFrame, products: DataFrame) -> DataFrame:
+    """Each row of ``products`` with the number and mean rating of its reviews, given as text."""
+    rating = parse_number(F.col("overall"))
+    figures = reviews.groupBy("asin").agg(
+        F.count("*").alias("review_rows"), F.count(rating).alias("rated_rows"), F.avg(rating).alias("avg_rating")
+    )
+    joined = lookup(products, figures, "asin").select(*products.columns, *figures.columns[1:])
+    return joined.fillna(0, ["review_rows", "rated_rows"])
+
+
 def delivery_lateness(feed: DataFrame) -> DataFrame:
     """Per delivery and band of delay: reviews, review days touched and the longest delay."""
     delay = F.datediff(dates.utc_day(F.col("delivered_at")), parse_review_date(F.col("reviewtime")))

@@ -9,15 +9,17 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewmart.jobs import curate, reports
+from reviewmart.functions.dates import instant
+from reviewmart.jobs import curate, ingest, repair, reports, views
 from reviewmart.jobs.csv_project import run_project
 from reviewmart.jobs.full_refresh import full_refresh
 from reviewmart.jobs.incremental import load_deliveries
-from reviewmart.model import FACTS, PRODUCTS, QUALITY_REPORT, RAW_PRODUCTS, RAW_REVIEWS
+from reviewmart.model import FACTS, PRODUCTS, QUALITY_REPORT, RAW_PRODUCTS, RAW_REVIEWS, STORED_REJECTS
 from reviewmart.operators import quality
 from reviewmart.operators.splitting import split_records
 from reviewmart.plans.registry import named_queries
 from reviewmart.session import build_session
+from reviewmart.sources.catalog import create_database, declare_csv_table
 from reviewmart.sources.csv_files import infer_csv, read_lines
 from reviewmart.sources.inputs import read_both_feeds, read_stream
 from reviewmart.sources.warehouse import Warehouse
@@ -25,6 +27,7 @@ from reviewmart.streaming import monitors, star
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
+_FEEDS = {"reviews": ingest.REVIEWS, "products": ingest.PRODUCTS}
 # Each stream job and what it takes: feeds are streamed, and the dimension is read once.
 _STREAMS = {
     "stage": (star.stage_reviews, RAW_REVIEWS),
@@ -45,10 +48,53 @@ def _csv_project(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _split(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Cut CSV files of any size into a table of records, for csv-project --records."""
+    """Cut CSV files of any size into a table of numbered records."""
     _deliver(split_records(read_lines(spark, args.files)), args.output)
 
 
+def _assemble(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Put a Parquet table of uploaded chunks together as files."""
+    ingest.assemble_uploads(spark.read.parquet(args.chunks), args.to)
+
+
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Clean one feed's CSV files, and show what became of each file and where the clean ones are."""
+    kind = _FEEDS[args.feed]
+    written = ingest.ingest_folder(spark, kind, args.files, args.warehouse)
+    written.read(kind.log).show(truncate=40)
+    print(*written.folders(kind.output))
+
+
+def _rewrite(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite only the JSON-like fields of product CSV files."""
+    ingest.rewrite_records(split_records(read_lines(spark, args.files)), args.to)
+
+
+def _declare(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Declare a catalog table over a folder of one feed's clean CSV files."""
+    create_database(spark, args.database)
+    print(declare_csv_table(spark, args.database, _FEEDS[args.feed].output, args.files))
+
+
+def _views(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the star and its reports as catalog views that follow every later load."""
+    views.publish_views(Warehouse(spark, args.warehouse), args.database)
+
+
+def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Remove repeated facts and rival versions, close gaps in histories, and add absent days."""
+    with Warehouse(spark, args.warehouse).load() as load:
+        repair.repair_star(load)
+
+
+def _reload(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Mend the rejected reviews of a data folder, merge them in, and count the outcomes."""
+    with Warehouse(spark, args.warehouse).load() as load:
+        load.require(FACTS)
+        merged = repair.reload_rejects(load, read_feed(spark, args.data, STORED_REJECTS), instant(args.load_time))
+    merged.groupBy("outcome").count().show()
+
+
 def _full_refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the star from the feeds of a data folder."""
     feeds = read_both_feeds(spark, args.data)
@@ -72,6 +118,7 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> None:
     """Check the feeds and the warehouse's star, and store and show the report."""
     warehouse = Warehouse(spark, args.warehouse)
     stored, feeds = warehouse.snapshot(), read_both_feeds(spark, args.data)
+    stored.require(FACTS, PRODUCTS)
     report = quality.check_feeds(*feeds, stored.read(FACTS), stored.read(PRODUCTS))
     warehouse.store(QUALITY_REPORT, report).show(truncate=False)
 
@@ -131,6 +178,10 @@ def _parser() -> argparse.ArgumentParser:
         "--reviews": {"required": True, "help": "folder of review CSV files"},
         "--products": {"required": True, "help": "folder of product CSV files"},
         "--files": {"required": True, "help": "folder of CSV files"},
+        "--feed": {"required": True, "choices": _FEEDS},
+        "--chunks": {"required": True, "help": "Parquet table of uploaded chunks"},
+        "--to": {"required": True, "help": "new folder for the files"},
+        "--database": {"required": True, "help": "database in the session's catalog"},
         "--export": {"required": True, "help": "folder of exported metrics"},
         "--label": {"required": True, "choices": reports.LABELS},
         "--output": {"help": "new folder for the whole result as Parquet; else show a preview"},
@@ -160,10 +211,17 @@ def _parser() -> argparse.ArgumentParser:
     csv_places = ("--reviews", "--products", "--warehouse")
     add("csv-project", _csv_project, *csv_places, "--load-time", "--records")
     add("split", _split, "--files", "--output")
+    add("assemble", _assemble, "--chunks", "--to")
+    add("ingest", _ingest, "--feed", "--files", "--warehouse")
+    add("rewrite", _rewrite, "--files", "--to")
+    add("declare", _declare, "--feed", "--files", "--database")
     add("full-refresh", _full_refresh, *places, "--load-time", "--strict")
     add("adopt", _adopt, *places)
     add("load", _load, *places, "--at-a-time")
     add("check", _check, *places)
+    add("repair", _repair, "--warehouse")
+    add("reload", _reload, *places, "--load-time")
+    add("views", _views, "--warehouse", "--database")
     add("report", _report, "--warehouse")
     add("trend", _trend, "--export", "--label", "--top", "--output")
     add("profile", _profile, "--files", "--output")

@@ -12,7 +12,6 @@ from reviewmart.functions.dates import instant
 from reviewmart.jobs import ingest, reports, stage
 from reviewmart.jobs.full_refresh import build_star
 from reviewmart.operators import quality
-from reviewmart.operators.frames import labelled, union_all
 from reviewmart.operators.products import screen_conflicts
 from reviewmart.operators.screening import accepted, rejected
 from reviewmart.sources.table import Table
@@ -34,19 +33,17 @@ def run_project(
     """
     as_of = instant(load_time)
 
-    def feed(folder: str, files: Table, records: Table) -> ingest.CsvFeed:
+    def feed(folder: str, kind: ingest.FeedKind, records: Table) -> ingest.CsvFeed:
         if as_records:
-            return ingest.from_records(spark.read.schema(records.schema).parquet(folder), files)
-        return ingest.from_files(spark, folder, files)
+            return ingest.from_records(spark.read.schema(records.schema).parquet(folder), kind.files)
+        return ingest.from_files(spark, folder, kind.files)
 
     def delivery(clean: DataFrame, row_id: str) -> DataFrame:
         return clean.withColumns({row_id: F.lit(None).cast("bigint"), "delivered_at": as_of})
 
     with Warehouse(spark, output_folder).load() as load:
-        review_feed = feed(review_folder, model.REVIEW_FILES, model.REVIEW_RECORDS)
-        ingest.ingest_reviews(load, review_feed)
-        product_feed = feed(product_folder, model.PRODUCT_FILES, model.PRODUCT_RECORDS)
-        ingest.ingest_products(load, product_feed)
+        ingest.write_clean(load, ingest.REVIEWS, feed(review_folder, ingest.REVIEWS, model.REVIEW_RECORDS))
+        ingest.write_clean(load, ingest.PRODUCTS, feed(product_folder, ingest.PRODUCTS, model.PRODUCT_RECORDS))
 
         stage.stage_reviews(load, delivery(load.read(model.CLEAN_REVIEWS), "row_index"))
         stage.stage_products(load, delivery(load.read(model.CLEAN_PRODUCTS), "record_id"))
@@ -57,19 +54,15 @@ def run_project(
 
         _write_quality_report(load)
         published = reports.publish_star_metrics(load)
-    return union_all(
-        labelled(rows.withColumnRenamed(label, "label"), dimension=label)
-        for label, rows in published.items()
-    )
+    return reports.as_one_report(published)
 
 
 def _write_quality_report(load: Load) -> None:
-    report = quality.load_report(
-        raw_reviews=load.read(model.CLEAN_REVIEWS),
-        staged_reviews=load.read(model.STAGED_REVIEWS),
-        raw_products=load.read(model.CLEAN_PRODUCTS),
-        staged_products=load.read(model.STAGED_PRODUCTS),
-        facts=load.read(model.FACTS),
-        dimension=load.read(model.PRODUCTS),
+    reviews = quality.layers_of(
+        load.read(model.CLEAN_REVIEWS).select(*model.REVIEW_KEYS), load.read(model.STAGED_REVIEWS)
+    )
+    products = quality.layers_of(
+        load.read(model.CLEAN_PRODUCTS).select(*model.PRODUCT_KEYS), load.read(model.STAGED_PRODUCTS)
     )
+    report = quality.load_report(reviews, products, load.read(model.FACTS), load.read(model.PRODUCTS))
     load.replace(model.QUALITY_REPORT, report)

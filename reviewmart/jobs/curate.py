@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewmart.functions.dates import year_month
-from reviewmart.model import DATES, FACTS, PRODUCTS, REJECTED_FACTS, WAREHOUSE_COUNTERPART
+from reviewmart.jobs.rewriting import find_matches
+from reviewmart.model import DATES, FACT_GRAIN, FACTS, PRODUCTS, REJECTED_FACTS, WAREHOUSE_COUNTERPART
 from reviewmart.operators import facts, products, quality
-from reviewmart.operators.merge import unmatched
+from reviewmart.operators.merge import matched, unmatched, update, with_defaults
 from reviewmart.operators.screening import rejected
 from reviewmart.sources.inputs import locations
 from reviewmart.sources.scratch import Saved
@@ -85,12 +87,25 @@ def tally(load: Load, staged: DataFrame, *also_by: str) -> Saved:
 
 
 def upsert_facts(load: Load, staged: DataFrame, as_of: Column) -> None:
-    """Merge staged reviews into the fact table, rewriting only the months they fall in."""
+    """Merge staged reviews into the fact table."""
     tallies = tally(load, staged)
-    arrived = facts.build_facts(tallies.rows, load.read(PRODUCTS), as_of)
-    load.rewrite_months(
-        FACTS, tallies.totals["months"], lambda stored: facts.merge_facts(stored, arrived, as_of)
+    built = facts.build_facts(tallies.rows, load.read(PRODUCTS), as_of)
+    arrived = load.save(with_defaults(built, {"load_timestamp": as_of}).select(*FACTS.columns)).rows
+    merge_facts(load, arrived, tallies.totals["months"])
+
+
+def merge_facts(load: Load, arrived: DataFrame, months: Collection[str]) -> DataFrame:
+    """Update and insert facts of the given months, rewriting only the files that hold a match.
+
+    Returns the keys that were stored already, each with its ``count`` of rows.
+    """
+    known = find_matches(load, FACTS, arrived, FACT_GRAIN, months)
+    inserted = unmatched(arrived, known.keys, FACT_GRAIN).select(*FACTS.columns)
+    updates = matched(arrived, known.keys, FACT_GRAIN)
+    load.rewrite_files(
+        FACTS, known.files, lambda rows: update(rows, updates, FACT_GRAIN, facts.UPDATED_BY_MERGE).union(inserted)
     )
+    return known.keys
 
 
 def store_clustered(warehouse: Warehouse, table: Table, rows: DataFrame) -> Table:

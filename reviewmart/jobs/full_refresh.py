@@ -5,13 +5,14 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from reviewmart import model
 from reviewmart.functions.dates import instant
 from reviewmart.jobs import curate, stage
 from reviewmart.operators import facts, staging
 from reviewmart.operators.metrics import with_year_month
-from reviewmart.operators.products import with_current_version
+from reviewmart.operators.products import initial_versions, with_current_version
 from reviewmart.sources.warehouse import Load, Snapshot, Warehouse
 
 
@@ -33,7 +34,7 @@ def full_refresh(
         stage.stage_reviews(load, reviews, strict)
         stage.stage_products(load, staging.clean_products(products), strict)
         load.create(model.LOAD_LOG)
-        load.replace(model.REFRESHED_DELIVERIES, staging.deliveries(reviews, products))
+        load.replace(model.LOADED_DELIVERIES, staging.deliveries(reviews, products))
         build_star(load, load.read(model.STAGED_PRODUCTS), instant(load_time))
     return warehouse.snapshot()
 
@@ -41,9 +42,11 @@ def full_refresh(
 def build_star(load: Load, staged_products: DataFrame, as_of: Column) -> None:
     """Replace the three tables of the star, from these products and the load's staged reviews.
 
-    The facts need no join with the products: each has one current version, which is checked.
+    Each product gets a single version, whose price has lost its sign as it would in a refresh. The
+    facts need no join with the products, then, which is checked.
     """
-    curate.load_initial_products(load, staged_products, as_of)
+    versions = initial_versions(staged_products, as_of)
+    load.replace(model.PRODUCTS, versions.withColumn("price", F.abs("price")))
 
     load.create(model.REJECTED_FACTS)
     tallies = curate.tally(load, load.read(model.STAGED_REVIEWS)).rows
@@ -51,7 +54,6 @@ def build_star(load: Load, staged_products: DataFrame, as_of: Column) -> None:
     load.replace(model.FACTS, described.withColumn("load_timestamp", as_of))
     load.replace(model.DATES, facts.date_dimension(tallies))
 
-    curate.refresh_products(load, staged_products, as_of)
     curate.require_one_current_version(load.read(model.PRODUCTS))
 
 

@@ -2,7 +2,7 @@
 
 The outcome is that of loading each delivery on its own, oldest first, with its ``delivered_at`` as
 the load time. But late reviews make nearly every delivery touch nearly every month, so a backlog
-is worked off several deliveries at a time and the fact table is rewritten once for all of them.
+is worked off several deliveries at a time and the fact table is searched once for all of them.
 Their changes and their log rows are published together, so a restart finds whole deliveries.
 """
 
@@ -14,21 +14,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewmart import model
+from reviewmart.functions.dates import utc_text
 from reviewmart.jobs import curate
 from reviewmart.operators import facts, staging
 from reviewmart.operators.frames import union_all
 from reviewmart.operators.products import VERSIONS, source_per_delivery
 from reviewmart.operators.screening import accepted, rejected
-from reviewmart.sources.scratch import Saved
+from reviewmart.sources.scratch import Saved, checkpoint
 from reviewmart.sources.warehouse import Load, Snapshot, Warehouse
 
 
+class LateRows(ValueError):
+    """A delivery has grown since it was loaded."""
+
+
 def load_deliveries(
     reviews: DataFrame, products: DataFrame, warehouse_folder: str, at_a_time: int = 12
 ) -> DataFrame:
     """Load every delivery of the feeds that the warehouse has not had yet, and return the log.
 
-    A delivery is loaded once, so it must be complete when it appears in a feed.
+    A delivery is loaded once, so it must be complete when it appears in a feed. If one has grown
+    since, :class:`LateRows` is raised after the waiting ones are loaded.
     A stop loses the work on at most ``at_a_time`` deliveries.
     """
     if at_a_time < 1:
@@ -36,7 +42,7 @@ def load_deliveries(
     model.RAW_REVIEWS.check(reviews.schema)
     model.RAW_PRODUCTS.check(products.schema)
     warehouse = Warehouse(reviews.sparkSession, warehouse_folder)
-    delivered = staging.deliveries(reviews, products)
+    delivered = checkpoint(staging.deliveries(reviews, products))
 
     more = True
     while more:
@@ -45,12 +51,25 @@ def load_deliveries(
         if due:
             with warehouse.load() as load:
                 _load(load, reviews.where(_among(due)), products.where(_among(due)), due)
+                load.append(model.LOADED_DELIVERIES, delivered.where(_among(due)))
+    _refuse_late_rows(delivered, warehouse.read(model.LOADED_DELIVERIES))
     return warehouse.read(model.LOAD_LOG)
 
 
+def _refuse_late_rows(delivered: DataFrame, loaded: DataFrame) -> None:
+    compared = delivered.join(loaded.toDF("delivered_at", "reviews_then", "products_then"), "delivered_at")
+    late = F.expr("greatest(review_rows - reviews_then, 0) + greatest(product_rows - products_then, 0)")
+    grown = compared.select(utc_text(F.col("delivered_at")).alias("time"), late.alias("rows")).where("rows > 0")
+    if example := grown.orderBy("time").first():
+        raise LateRows(
+            f"{example.rows} rows joined the delivery of {example.time} UTC after it was loaded; "
+            "give them a later delivered_at, or run a full refresh"
+        )
+
+
 def _oldest_waiting(delivered: DataFrame, stored: Snapshot, count: int) -> list[int]:
     """The times, in microseconds since 1970, of the next ``count`` deliveries to load."""
-    done = staging.deliveries(stored.read(model.LOAD_LOG), stored.read(model.REFRESHED_DELIVERIES))
+    done = union_all(stored.read(table) for table in (model.LOAD_LOG, model.LOADED_DELIVERIES))
     waiting = delivered.join(done, "delivered_at", "left_anti").orderBy("delivered_at").limit(count)
     return [row[0] for row in waiting.select(F.unix_micros("delivered_at")).collect()]
 
@@ -136,12 +155,10 @@ def _upsert_facts(load: Load, tallies: Saved, version_counts: DataFrame) -> Data
         .agg(last.alias("last"), F.sort_array(F.collect_list("delivered_at")).alias("deliveries"))
         .selectExpr(*model.FACT_GRAIN, "last.*", "deliveries", "deliveries[0] AS load_timestamp")
     )
-    as_of, months = F.col("delivered_at"), tallies.totals["months"]
-    described = facts.describe_tallies(per_key, as_of)
+    described = facts.describe_tallies(per_key, F.col("delivered_at"))
     arrived = load.save(facts.count_per_version(described, version_counts)).rows
 
-    stored_keys = load.read_months(model.FACTS, months).groupBy(*model.FACT_GRAIN).count()
-    load.rewrite_months(model.FACTS, months, lambda rows: facts.merge_facts(rows, arrived, as_of))
+    stored_keys = curate.merge_facts(load, arrived, tallies.totals["months"])
     return (
         arrived.join(stored_keys, list(model.FACT_GRAIN), "left")
         .select("count", F.posexplode("deliveries").alias("turn", "delivered_at"))

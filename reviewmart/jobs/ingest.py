@@ -2,19 +2,35 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewmart import model
 from reviewmart.operators import records, staging
-from reviewmart.operators.screening import accepted, refuse, rejected, screen
-from reviewmart.sources.csv_files import read_csv, write_records
+from reviewmart.operators.frames import union_all
+from reviewmart.operators.screening import accepted, refuse, rejected
+from reviewmart.operators.splitting import lines_of_chunks, split_records, with_line_ends
+from reviewmart.sources.csv_files import list_files, read_csv, read_lines, write_files, write_records
 from reviewmart.sources.folder import OwnFolder
 from reviewmart.sources.scratch import save, scratch_folder
-from reviewmart.sources.table import Table, optional
-from reviewmart.sources.warehouse import Load
+from reviewmart.sources.table import Table
+from reviewmart.sources.warehouse import Load, Snapshot, Warehouse
+
+_ORIGIN = ("file_name", "record_pos")
+
+
+@dataclass(frozen=True)
+class FeedKind:
+    """The layout of a feed's files, how its rows are cleaned, and the tables that ingestion writes."""
+
+    files: Table
+    clean: Callable[[DataFrame], DataFrame]
+    output: Table
+    quarantine: Table
+    log: Table
 
 
 @dataclass(frozen=True)
@@ -26,19 +42,61 @@ class CsvFeed:
     scratch: OwnFolder
 
 
+def drop_index(rows: DataFrame) -> DataFrame:
+    """Remove the exporter's running index, under any of the names that readers give it."""
+    return rows.drop(model.INDEX_COLUMN, "_c0", "Unnamed: 0")
+
+
+def _clean_reviews(rows: DataFrame) -> DataFrame:
+    return staging.blank_out_missing(drop_index(rows), model.REVIEW_FIELDS)
+
+
+REVIEWS = FeedKind(
+    model.REVIEW_FILES,
+    _clean_reviews,
+    model.CLEAN_REVIEWS,
+    model.REJECTED_REVIEW_RECORDS,
+    model.REVIEW_INGESTION_LOG,
+)
+PRODUCTS = FeedKind(
+    model.PRODUCT_FILES,
+    staging.clean_products,
+    model.CLEAN_PRODUCTS,
+    model.REJECTED_PRODUCT_RECORDS,
+    model.PRODUCT_INGESTION_LOG,
+)
+
+
+def assemble_uploads(chunks: DataFrame, folder: str) -> None:
+    """Put uploaded chunks together in a new folder, as one UTF-8 file for each ``file_name``."""
+    write_files(with_line_ends(lines_of_chunks(chunks)), folder)
+
+
+def write_record_table(lines: DataFrame, folder: str) -> DataFrame:
+    """Cut lines, of files or of chunks, into records; write those to a new folder and read them."""
+    found = split_records(lines)
+    found.write.parquet(folder)
+    return lines.sparkSession.read.schema(found.schema).parquet(folder)
+
+
+def rewrite_records(received: DataFrame, folder: str) -> DataFrame:
+    """Rewrite the JSON-like fields of complete product records, and write all to a new folder.
+
+    Broken records go to files of their own, where their open quotes can harm no other record.
+    """
+    result = save(records.rewrite_complete_records(received)).rows
+    write_records(result.withColumn("broken", F.isnull("field_count")), folder, apart_by=["broken"])
+    return result
+
+
 def from_files(spark: SparkSession, folder: str, table: Table) -> CsvFeed:
-    """Parse a folder of CSV files with headers. Short records are padded with nulls.
+    """Parse a folder of CSV files with headers, each file by as many tasks as its size calls for.
 
-    The reader hands back the text of each record that has the wrong number of fields, and those
-    are checked like received records. The result is saved so that the files are parsed only once.
-    A task parses a whole file; cut huge ones up first with :mod:`reviewmart.operators.splitting`.
+    Short records are padded with nulls. The rows also say their ``file_name`` and ``field_count``.
     """
-    unfit = spark.conf.get("spark.sql.columnNameOfCorruptRecord")
-    parsed = read_csv(spark, [folder], table.schema.add(optional(unfit)), line_end=None)
-    text = F.btrim(unfit, F.lit("\r\n"))
-    fault = F.when(text.isNotNull(), records.shape_fault(text, 1, len(table.fields)))
-    screened = save(screen(parsed, fault, record=text).drop(unfit))
-    return CsvFeed(accepted(screened.rows), rejected(screened.rows), screened.folder)
+    screened = records.screen_shape(split_records(read_lines(spark, folder)), table)
+    parsed = save(records.with_fields(screened, table).drop("record_id", "record_text", "broken"))
+    return CsvFeed(accepted(parsed.rows), rejected(parsed.rows, *_ORIGIN), parsed.folder)
 
 
 def from_records(received: DataFrame, table: Table, pad_short: bool = True) -> CsvFeed:
@@ -62,24 +120,44 @@ def external_table(received: DataFrame, table: Table, strict: bool = False) -> D
     return received.sparkSession.table(table.name)
 
 
-def drop_index(rows: DataFrame) -> DataFrame:
-    """Remove the exporter's running index, under any of the names that readers give it."""
-    return rows.drop(model.INDEX_COLUMN, "_c0", "Unnamed: 0")
-
-
-def ingest_reviews(load: Load, feed: CsvFeed) -> None:
-    """Write the clean review files: no index, and nothing in place of missing values."""
-    clean = staging.blank_out_missing(drop_index(feed.rows), model.REVIEW_FIELDS)
-    load.replace(model.CLEAN_REVIEWS, clean)
-    load.replace(model.REJECTED_REVIEW_RECORDS, feed.rejects)
+def write_clean(load: Load, kind: FeedKind, feed: CsvFeed) -> None:
+    """Replace the feed's clean files and its quarantine."""
+    load.replace(kind.output, kind.clean(feed.rows))
+    load.replace(kind.quarantine, feed.rejects)
     load.discard_afterwards(feed.scratch)
 
 
-def ingest_products(load: Load, feed: CsvFeed) -> None:
-    """Write the clean product files."""
-    load.replace(model.CLEAN_PRODUCTS, staging.clean_products(feed.rows))
-    load.replace(model.REJECTED_PRODUCT_RECORDS, feed.rejects)
-    load.discard_afterwards(feed.scratch)
+def ingest_folder(spark: SparkSession, kind: FeedKind, input_folder: str, output_folder: str) -> Snapshot:
+    """Ingest one feed on its own, and log what became of the records of each of its files."""
+    feed = from_files(spark, input_folder, kind.files)
+    with Warehouse(spark, output_folder).load() as load:
+        write_clean(load, kind, feed)
+        load.replace(kind.log, _ingestion_log(list_files(spark, input_folder), kind, feed))
+    return load
+
+
+def _ingestion_log(files: DataFrame, kind: FeedKind, feed: CsvFeed) -> DataFrame:
+    def total(value: Column | str) -> Column:
+        return F.zeroifnull(F.sum(value))
+
+    lengths = [F.zeroifnull(F.length(name)).cast("long") for name in kind.output.columns]
+    written = kind.clean(feed.rows).select(
+        "file_name",
+        "field_count",
+        sum((length == 0).cast("long") for length in lengths).alias("nulls"),
+        sum(lengths).alias("chars"),
+    )
+    counts = {
+        "record_count": F.count("reason") + F.count("field_count"),
+        "broken_count": F.count_if(F.col("reason") == "broken_record"),
+        "overlong_count": F.count_if(F.col("reason") == "too_many_fields"),
+        "written_count": F.count("field_count"),
+        "padded_count": F.count_if(F.col("field_count") < len(kind.files.fields)),
+        "null_values": total("nulls"),
+        "written_chars": total("chars"),
+    }
+    outcomes = union_all([files, written, feed.rejects.select("file_name", "reason")])
+    return outcomes.groupBy("file_name").agg(*(count.alias(name) for name, count in counts.items()))
 
 
 def _land(screened: DataFrame, table: Table, multiline: bool) -> CsvFeed:
@@ -89,4 +167,4 @@ def _land(screened: DataFrame, table: Table, multiline: bool) -> CsvFeed:
     landing = scratch_folder(spark)
     write_records(accepted(screened).withColumn("record_text", shielded), landing.uri)
     rows = read_csv(spark, [landing.uri], table.schema, header=False, multiline=multiline)
-    return CsvFeed(rows, rejected(screened), landing)
+    return CsvFeed(rows, rejected(screened, *_ORIGIN), landing)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewmart.model import BIGINT, DATES, DOUBLE, FACTS, PRODUCTS
 from reviewmart.operators import metrics
+from reviewmart.operators.frames import labelled, union_all
 from reviewmart.sources.csv_files import read_csv
 from reviewmart.sources.scratch import checkpoint
 from reviewmart.sources.table import Table, optional, required
@@ -35,6 +38,7 @@ def publish_metrics(load: Load, rows: DataFrame, label: str) -> DataFrame:
 
 def publish_star_metrics(load: Load) -> dict[str, DataFrame]:
     """Publish the warehouse's metrics by category and by brand, from one pass over its facts."""
+    load.require(FACTS, PRODUCTS, DATES)
     months = load.save(metrics.product_months(load.read(FACTS), load.read(DATES))).rows
     dimension = load.read(PRODUCTS)
     return {
@@ -43,6 +47,13 @@ def publish_star_metrics(load: Load) -> dict[str, DataFrame]:
     }
 
 
+def as_one_report(by_label: Mapping[str, DataFrame]) -> DataFrame:
+    """Several monthly reports under one another, each row with its ``dimension`` and ``label``."""
+    return union_all(
+        labelled(rows.withColumnRenamed(label, "label"), dimension=label) for label, rows in by_label.items()
+    )
+
+
 def trend_from_export(spark: SparkSession, folder: str, label: str, k: int = 2) -> DataFrame:
     """The series of the ``k`` leading labels, read from exported metrics instead of the star."""
     exported = read_csv(spark, [folder], metrics_table(label).schema, line_end=None)

@@ -48,8 +48,8 @@ _DELIVERED_AT = required("delivered_at", TIMESTAMP)
 # Feeds as CSV. Review files begin with the exporter's unnamed running index.
 
 INDEX_COLUMN = "unnamed_index"
-REVIEW_FILES = Table("review_files", (optional(INDEX_COLUMN), *_REVIEW_TEXT), "csv")
-PRODUCT_FILES = Table("product_files", _PRODUCT_TEXT, "csv")
+REVIEW_FILES = Table("raw_review_files", (optional(INDEX_COLUMN), *_REVIEW_TEXT), "csv")
+PRODUCT_FILES = Table("raw_product_files", _PRODUCT_TEXT, "csv")
 EXTERNAL_REVIEWS = Table("external_reviews", (optional(INDEX_COLUMN), *_REVIEW_TYPED), "csv")
 CLEAN_REVIEWS = Table("clean_reviews", _REVIEW_TEXT, "csv")
 CLEAN_PRODUCTS = Table("clean_products", _PRODUCT_TEXT, "csv")
@@ -65,6 +65,17 @@ _RECORD = (
 REVIEW_RECORDS = Table("review_csv", _RECORD)
 PRODUCT_RECORDS = Table("metadata_csv", _RECORD)
 
+# Whole files as they were uploaded, in chunks that may be cut anywhere.
+
+_CHUNK = (
+    required("chunk_id", BIGINT),
+    required("file_name"),
+    required("chunk_pos", BIGINT),
+    required("chunk_text"),
+)
+REVIEW_CHUNKS = Table("review_files", _CHUNK)
+PRODUCT_CHUNKS = Table("metadata_files", _CHUNK)
+
 # Feeds that are already split into fields, each row stamped with its delivery.
 
 RAW_REVIEWS = Table("raw_reviews", (required("row_index", BIGINT), *_REVIEW_TYPED, _DELIVERED_AT))
@@ -109,12 +120,16 @@ STAGED_PRODUCTS = Table(
 # Quarantine: each step keeps what it rejects, with the reason.
 
 _REJECT = (required("reason"), optional("delivered_at", TIMESTAMP), required("record"))
-REJECTED_REVIEW_RECORDS = Table("rejected_review_records", _REJECT)
-REJECTED_PRODUCT_RECORDS = Table("rejected_product_records", _REJECT)
+_REJECTED_RECORD = (*_REJECT, optional("file_name"), optional("record_pos", BIGINT))
+REJECTED_REVIEW_RECORDS = Table("rejected_review_records", _REJECTED_RECORD)
+REJECTED_PRODUCT_RECORDS = Table("rejected_product_records", _REJECTED_RECORD)
 REJECTED_REVIEWS = Table("rejected_reviews", _REJECT)
 REJECTED_PRODUCTS = Table("rejected_products", _REJECT)
 REJECTED_FACTS = Table("rejected_facts", _REJECT)
 CONFLICTING_PRODUCTS = Table("conflicting_products", _REJECT)
+REMOVED_FACTS = Table("removed_facts", _REJECT)
+REMOVED_VERSIONS = Table("removed_versions", _REJECT)
+UNUSABLE_REVIEWS = Table("unusable_reviews", (*RAW_REVIEWS.fields, required("reason")))
 
 # The star.
 
@@ -175,7 +190,16 @@ LOAD_COUNTS = (
     "versions_opened", "facts_inserted", "facts_updated",
 )
 LOAD_LOG = Table("load_log", (_DELIVERED_AT, *(required(name, BIGINT) for name in LOAD_COUNTS)))
-REFRESHED_DELIVERIES = Table("refreshed_deliveries", (_DELIVERED_AT,))
+LOADED_DELIVERIES = Table(
+    "refreshed_deliveries", (_DELIVERED_AT, optional("review_rows", BIGINT), optional("product_rows", BIGINT))
+)
+_FILE_COUNTS = (
+    "record_count", "broken_count", "overlong_count", "written_count", "padded_count", "null_values",
+    "written_chars",
+)
+_INGESTED_FILE = (required("file_name"), *(required(name, BIGINT) for name in _FILE_COUNTS))
+REVIEW_INGESTION_LOG = Table("review_ingestion_log", _INGESTED_FILE)
+PRODUCT_INGESTION_LOG = Table("product_ingestion_log", _INGESTED_FILE)
 QUALITY_REPORT = Table(
     "quality_report",
     (required("check_name"), required("amount", BIGINT), required("passed", BOOLEAN)),
@@ -190,4 +214,5 @@ STORED_FACTS = Table("stored_facts", (*FACTS.fields, optional("categories_id", B
 STORED_CATEGORIES = Table(
     "stored_categories", (required("categories_id", BIGINT), optional("categories_name"))
 )
+STORED_REJECTS = Table("stored_rejects", RAW_REVIEWS.fields)
 WAREHOUSE_COUNTERPART = {STORED_DATES: DATES, STORED_PRODUCTS: PRODUCTS, STORED_FACTS: FACTS}

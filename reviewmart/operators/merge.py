@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from reviewmart.operators.skew import lookup
 
+_UPDATE = "_update"
+
 
 def unmatched(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key is not among ``others``. A key may be hot on either side."""
@@ -31,17 +33,38 @@ def insert_missing(target: DataFrame, source: DataFrame, keys: Sequence[str]) ->
     return target.unionByName(unmatched(source, target, keys))
 
 
-def upsert(
-    target: DataFrame, source: DataFrame, keys: Sequence[str], updated: Sequence[str]
+def update(target: DataFrame, source: DataFrame, keys: Sequence[str], updated: Sequence[str]) -> DataFrame:
+    """The target after matching rows took the source's ``updated`` columns.
+
+    Source keys must be unique. Target keys may repeat: each row is updated and kept.
+    """
+    new = F.col(_UPDATE)
+    merged = {name: F.nvl2(new, new[name], name) for name in updated}
+    return _with_updates(target, source, keys, updated).withColumns(merged).select(*target.columns)
+
+
+def update_older(
+    target: DataFrame, source: DataFrame, keys: Sequence[str], updated: Sequence[str], age: str
 ) -> DataFrame:
-    """The target after matching rows took the source's ``updated`` columns and new keys came in.
+    """As :func:`update`, where the source is greater in the updated column ``age``.
 
-    Source keys must be unique. Target keys may repeat: each row is updated and kept. This is a
-    left join and an anti join because Spark cannot split a hot key in a full outer join.
+    Each row's ``outcome`` says whether it was ``updated``, ``protected`` or had no match, ``untouched``.
+    """
+    new = F.col(_UPDATE)
+    is_older = F.col(age) < new[age]
+    merged = {name: F.when(is_older, new[name]).otherwise(F.col(name)) for name in updated}
+    merged["outcome"] = F.when(is_older, "updated").when(new.isNull(), "untouched").otherwise("protected")
+    return _with_updates(target, source, keys, updated).withColumns(merged).select(*target.columns, "outcome")
+
+
+def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], updated: Sequence[str]) -> DataFrame:
+    """:func:`update`, with the source rows of new keys added.
+
+    This is a left join and an anti join because Spark cannot split a hot key in a full outer join.
     """
-    updates = source.select(*keys, F.struct(*updated).alias("_update"))
-    update = F.col("_update")
-    merged = {name: F.nvl2(update, update[name], name) for name in updated}
-    kept = lookup(target, updates, keys).withColumns(merged)
     inserted = source.join(target.select(*keys).distinct(), list(keys), "left_anti")
-    return kept.select(*target.columns).unionByName(inserted.select(*target.columns))
+    return update(target, source, keys, updated).unionByName(inserted.select(*target.columns))
+
+
+def _with_updates(target: DataFrame, source: DataFrame, keys: Sequence[str], updated: Sequence[str]) -> DataFrame:
+    return lookup(target, source.select(*keys, F.struct(*updated).alias(_UPDATE)), keys)

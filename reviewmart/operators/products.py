@@ -31,9 +31,14 @@ def initial_versions(staged: DataFrame, as_of: Column) -> DataFrame:
     return VERSIONS.initial_load(_newest(with_dimension_names(staged), "asin"), as_of)
 
 
+def newest_records(standardized: DataFrame) -> DataFrame:
+    """The source of one refresh: each product's newest standardized record."""
+    return _newest(standardized, "asin")
+
+
 def latest_source(staged: DataFrame) -> DataFrame:
-    """The source of one refresh: each product's newest record, standardized."""
-    return _newest(_standardized(staged), "asin")
+    """:func:`newest_records` straight from staged products."""
+    return newest_records(_standardized(staged))
 
 
 def source_per_delivery(staged: DataFrame) -> DataFrame:

@@ -8,17 +8,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewmart.functions.numbers import HIGHEST_RATING, LOWEST_RATING, in_rating_range
-from reviewmart.model import PRODUCT_KEYS, REVIEW_KEYS
+from reviewmart.model import REVIEW_KEYS
 from reviewmart.operators import staging
 from reviewmart.operators.frames import any_null, union_all
 from reviewmart.operators.merge import unmatched
 from reviewmart.operators.metrics import value_counts
 
+_LAYERS = ("raw", "staged")
 
-def distinct_parity(source: DataFrame, staged: DataFrame, column: str) -> DataFrame:
-    """Nothing if both sides have as many distinct values; else the source's ``distinct_count``."""
-    distinct_count = F.count_distinct(column).alias("distinct_count")
-    return source.agg(distinct_count).subtract(staged.agg(distinct_count))
+
+def distinct_parity(rows: DataFrame, column: str) -> DataFrame:
+    """Nothing if both :func:`layers` have as many distinct values; else the raw ``distinct_count``."""
+    values = rows.dropna(subset=column).groupBy(column).agg(*(F.bool_or(side).alias(side) for side in _LAYERS))
+    counts = values.agg(*(F.count_if(side).alias(side) for side in _LAYERS))
+    return counts.where("raw <> staged").select(F.col("raw").alias("distinct_count"))
+
+
+def rows_lost(rows: DataFrame) -> DataFrame:
+    """One row: by how many rows the raw one of the :func:`layers` exceeds the staged one."""
+    return rows.agg((F.count_if("raw") - F.count_if("staged")).alias("record_count_difference"))
 
 
 def row_count_difference(source: DataFrame, staged: DataFrame) -> DataFrame:
@@ -29,9 +37,10 @@ def row_count_difference(source: DataFrame, staged: DataFrame) -> DataFrame:
     )
 
 
-def null_key_count(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row: the ``null_count`` of rows in which any key is null."""
-    return rows.agg(F.count_if(any_null(keys)).alias("null_count"))
+def null_key_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each of the :func:`layers`, the ``null_count`` of rows in which any key is null."""
+    counts = rows.where(any_null(keys)).agg(F.count_if("raw").alias("external"), F.count_if("staged").alias("staged"))
+    return counts.unpivot([], None, "layer", "null_count")
 
 
 def orphans(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
@@ -90,17 +99,25 @@ def profile(rows: DataFrame) -> DataFrame:
     return positional.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
 
-def _reconcile(
-    raw: DataFrame, staged: DataFrame, key: str, parity: str, row_count: str, **counted: Column
-) -> DataFrame:
-    """``(check_name, amount)`` rows that compare a feed with its staged table in one shuffle.
+def layers(screened: DataFrame) -> DataFrame:
+    """A screened feed as *layers*: rows that say if they are in the ``raw`` feed and the ``staged`` table."""
+    return screened.withColumns({"raw": F.lit(True), "staged": F.isnull("reason")})
+
+
+def layers_of(raw: DataFrame, staged: DataFrame) -> DataFrame:
+    """A feed and a staged table that was written from it, as :func:`layers`."""
+    sides = [raw.withColumn("staged", F.lit(False)), staged.withColumn("staged", F.lit(True))]
+    return union_all(sides).withColumn("raw", ~F.col("staged"))
+
+
+def _reconcile(rows: DataFrame, key: str, parity: str, row_count: str, **counted: Column) -> DataFrame:
+    """``(check_name, amount)`` rows that compare the layers of a feed in one shuffle.
 
     ``parity`` and ``row_count`` name the differences in distinct keys and in rows. Each condition
-    in ``counted`` is counted over both sides, which the column ``staged`` tells apart.
+    in ``counted`` is counted over all rows.
     """
-    sides = [raw.withColumn("staged", F.lit(False)), staged.withColumn("staged", F.lit(True))]
-    per_key = union_all(sides).groupBy(key).agg(
-        F.expr("count_if(NOT staged) AS raw_rows"),
+    per_key = rows.groupBy(key).agg(
+        F.expr("count_if(raw) AS raw_rows"),
         F.expr("count_if(staged) AS staged_rows"),
         *(F.count_if(condition).alias(name) for name, condition in counted.items()),
     )
@@ -113,33 +130,23 @@ def _reconcile(
     return totals.unpivot([], list(amounts), "check_name", "amount")
 
 
-def load_report(
-    *,
-    raw_reviews: DataFrame,
-    staged_reviews: DataFrame,
-    raw_products: DataFrame,
-    staged_products: DataFrame,
-    facts: DataFrame,
-    dimension: DataFrame,
-) -> DataFrame:
+def load_report(reviews: DataFrame, products: DataFrame, facts: DataFrame, dimension: DataFrame) -> DataFrame:
     """The eight checks of a load, each with the ``amount`` by which it is off.
 
-    Missing values in ``raw_products`` must already be null.
+    The feeds are given as :func:`layers`, with missing product keys already null.
     """
     staged, null_key = F.col("staged"), any_null(REVIEW_KEYS)
     review_checks = _reconcile(
-        raw_reviews.select(*REVIEW_KEYS),
-        staged_reviews.select(*REVIEW_KEYS, "overall"),
+        reviews,
         key="reviewerid",
         parity="reviewer_parity",
         row_count="review_row_count",
-        null_keys_external=~staged & null_key,
+        null_keys_external=F.col("raw") & null_key,
         null_keys_staged=staged & null_key,
-        rating_range=~in_rating_range(F.col("overall")),
+        rating_range=staged & ~in_rating_range(F.col("overall")),
     )
     product_checks = _reconcile(
-        raw_products.select("metadataid"),
-        staged_products.select("metadataid"),
+        products,
         key="metadataid",
         parity="metadataid_parity",
         row_count="metadata_row_count",
@@ -154,12 +161,10 @@ def load_report(
 def check_feeds(
     reviews: DataFrame, products: DataFrame, facts: DataFrame, dimension: DataFrame
 ) -> DataFrame:
-    """:func:`load_report` for two raw feeds, staged on the fly, and a star."""
-    return load_report(
-        raw_reviews=reviews,
-        staged_reviews=staging.staged_reviews(reviews),
-        raw_products=staging.blank_out_missing(products, PRODUCT_KEYS),
-        staged_products=staging.staged_products(products),
-        facts=facts,
-        dimension=dimension,
-    )
+    """:func:`load_report` for two raw feeds, each read once and staged on the fly, and a star."""
+    return load_report(*feed_layers(reviews, products), facts, dimension)
+
+
+def feed_layers(reviews: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The :func:`layers` of the two raw feeds."""
+    return layers(staging.screen_reviews(reviews)), layers(staging.screen_products(staging.clean_products(products)))

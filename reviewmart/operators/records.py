@@ -38,6 +38,17 @@ def screen_shape(records: DataFrame, table: Table, pad_short: bool = True) -> Da
     return screen(_without_headers(records), fault, record=text)
 
 
+def with_fields(screened: DataFrame, table: Table) -> DataFrame:
+    """Add the accepted records' ``field_count`` and their fields, null where empty or absent."""
+    split = F.when(F.isnull("reason"), csv_records.quoted_fields(F.col("record_text")))
+    fields = {
+        name: F.nullif(csv_records.unquote(F.get("fields", position)), F.lit(""))
+        for position, name in enumerate(table.columns)
+    }
+    counted = evaluated_once(screened, fields=split).withColumn("field_count", F.array_size("fields"))
+    return counted.withColumns(fields).drop("fields")
+
+
 def screen_single_line(records: DataFrame, table: Table) -> DataFrame:
     """Accept only records that are one line, have every field, and hold numbers where declared."""
     text, width = F.col("record_text"), len(table.fields)
@@ -99,11 +110,13 @@ def rewrite_complete_records(records: DataFrame) -> DataFrame:
         return F.when(position.isin(positions) & complete, changed).otherwise(unchanged)
 
     split = F.when(csv_records.is_record(text), csv_records.quoted_fields(text))
-    written = F.transform(fields, rewritten)
+    joined = F.array_join(F.transform(fields, rewritten), ",")
+    # Empty text is no record, so a lone empty field keeps its quotes.
+    written = F.nullif(joined, F.lit(""))
     return evaluated_once(records, fields=split).select(
         "record_id",
         "file_name",
         F.array_size(fields).alias("field_count"),
         complete.alias("rewritten"),
-        F.coalesce(F.array_join(written, ","), text).alias("record_text"),
+        F.coalesce(written, text).alias("record_text"),
     )

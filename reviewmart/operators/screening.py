@@ -37,12 +37,12 @@ def accepted(screened: DataFrame) -> DataFrame:
     return screened.where("reason IS NULL").drop("reason", "record")
 
 
-def rejected(screened: DataFrame) -> DataFrame:
-    """The other rows, in the columns of a quarantine table."""
+def rejected(screened: DataFrame, *also: str) -> DataFrame:
+    """The other rows, in the columns of a quarantine table and any named further ones."""
     has_delivery = "delivered_at" in screened.columns
     delivery = F.col("delivered_at") if has_delivery else F.lit(None).cast("timestamp")
     return screened.where("reason IS NOT NULL").select(
-        "reason", delivery.alias("delivered_at"), "record"
+        "reason", delivery.alias("delivered_at"), "record", *also
     )
 
 

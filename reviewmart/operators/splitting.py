@@ -1,12 +1,16 @@
 """Cutting CSV files into records in parallel, however large a single file is.
 
 A quoted field may hold line breaks, so whether a line starts a record depends on every line before
-it, and Spark's CSV reader gives each such file to one task. But all that a line needs to know is
-one bit: whether a quoted field is open. Each line keeps, flips or sets that bit, and so does each
-block of lines. One pass sums the blocks up, and a second lets every block work on its own.
+it, and Spark's CSV reader gives each such file to one task. But a line needs only two bits: whether
+a quoted field is open before it, and whether that field will be closed properly. Each line keeps,
+flips or sets the first bit, and so does each block of lines. One pass sums the blocks up, and a
+second lets every block work on its own.
 
-A line that cannot continue an open field starts a new record. So a record that was cut off takes
-with it only the lines that read as its rest.
+A field that is never closed properly spoils only the line that opened it. The lines after that one
+are read as records of their own.
+
+*Lines* have a ``text``, an order given by ``file_name``, ``block`` and ``line``, and the size of
+their file in ``file_bytes``. Where that is null, a file's last line is one without a line end.
 """
 
 from __future__ import annotations
@@ -16,15 +20,17 @@ from pyspark.sql import functions as F
 
 from reviewmart.functions.csv_records import ends_inside_quotes, is_record
 from reviewmart.operators.frames import evaluated_once
+from reviewmart.operators.skew import SplitWindow
 from reviewmart.sources.scratch import save
 
 _BLOCK = ["file_name", "block"]
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def split_records(lines: DataFrame) -> DataFrame:
-    """A table of received records, from :func:`~reviewmart.sources.csv_files.read_lines`."""
+    """A table of received records, each also marked ``broken`` or not. Empty lines give none."""
     lines = _with_effects(lines)
-    pieces = save(_pieces(lines.join(_open_at_block_starts(lines), _BLOCK))).rows
+    pieces = save(_pieces(lines.join(_block_context(lines), _BLOCK))).rows
 
     # Piece 0 continues an earlier block's last record, and so comes to share its position.
     blocks = pieces.groupBy(*_BLOCK).agg(F.max("piece").alias("last_piece"))
@@ -33,7 +39,7 @@ def split_records(lines: DataFrame) -> DataFrame:
         "record_pos", F.expr("begun + piece - 1")
     )
     at_edge = F.expr("piece = 0 OR piece = last_piece")
-    mended = numbered.where(at_edge).groupBy("file_name", "record_pos").agg(_joined("block"))
+    mended = numbered.where(at_edge).groupBy("file_name", "record_pos").agg(_joined("\n", "block"))
     return (
         numbered.where(~at_edge)
         .select(*mended.columns)
@@ -44,51 +50,115 @@ def split_records(lines: DataFrame) -> DataFrame:
             "record_pos",
             _without_final_cr(F.col("text")).alias("record_text"),
         )
+        .withColumn("broken", ~is_record(F.col("record_text")))
+    )
+
+
+def lines_of_chunks(chunks: DataFrame, lines_per_block: int = 100_000) -> DataFrame:
+    """The lines of files that were uploaded in chunks, which may be cut anywhere."""
+    order = ["chunk_pos", "chunk_id"]
+    in_file = SplitWindow(["file_name"], order)
+    parts = in_file.split(chunks).withColumn("parts", F.split("chunk_text", "\n")).drop("chunk_text")
+    counted = in_file.total_before(parts, F.size("parts") - 1, "ended")
+    lines = (
+        counted.select("file_name", *order, "ended", F.posexplode("parts").alias("step", "text"))
+        .groupBy("file_name", F.expr("ended + step AS line"))
+        .agg(_joined("", *order))
+    )
+    text = F.col("text")
+    marked = (F.col("line") == 0) & text.startswith(_BYTE_ORDER_MARK)
+    return save(
+        lines.select(
+            "file_name",
+            F.expr(f"line div {lines_per_block} AS block"),
+            "line",
+            F.when(marked, F.substr(text, F.lit(2))).otherwise(text).alias("text"),
+            F.lit(None).cast("long").alias("file_bytes"),
+        )
+    ).rows
+
+
+def with_line_ends(lines: DataFrame) -> DataFrame:
+    """:func:`lines_of_chunks` as they must be written, each with a line feed, to read the same."""
+    text = F.col("text")
+    last = lines.groupBy("file_name").agg(F.max("line").alias("line"), F.lit(True).alias("unended"))
+    unended = F.isnotnull("unended")
+    still_marked = (F.col("line") == 0) & text.startswith(_BYTE_ORDER_MARK)
+    return (
+        lines.join(last, ["file_name", "line"], "left")
+        .where(~unended | (text != "") | (F.col("line") == 0))
+        .withColumn("text", F.concat_ws("", F.when(still_marked, _BYTE_ORDER_MARK), _as_ended(text, unended)))
     )
 
 
 def _with_effects(lines: DataFrame) -> DataFrame:
-    """Add whether each line ``can_continue`` a field, and if it ``flips`` or ``sets`` the bit."""
+    """Add whether each line ``flips`` or ``sets`` the first bit, and if it ``closes`` an open field.
+
+    ``closes`` is null for a line that would leave the field open.
+    """
     text = F.col("text")
     continued = F.concat(F.lit('"'), text)
     read_both_ways = evaluated_once(
         lines,
         opens=ends_inside_quotes(text),
         stays_open=ends_inside_quotes(continued),
-        closes=is_record(_without_final_cr(continued)),
+        completes=is_record(_without_final_cr(continued)),
     )
     return read_both_ways.selectExpr(
         *lines.columns,
-        "stays_open OR closes AS can_continue",
-        "opens AND closes AS flips",
-        "if(if(opens, closes, stays_open), NULL, opens) AS sets",
+        "opens AND completes AS flips",
+        "if(if(opens, completes, stays_open), NULL, opens) AS sets",
+        "if(stays_open, NULL, completes) AS closes",
     )
 
 
-def _open_at_block_starts(lines: DataFrame) -> DataFrame:
-    """Per block, whether a field is ``open_at_start``."""
+def _block_context(lines: DataFrame) -> DataFrame:
+    """Per block: whether a field is ``open_at_start``, whether the later blocks would close one
+    that is open at its end, and its ``unended_line`` if the file stops there without a line end.
+    """
     flips_since = "filter(flip_lines, line -> line > coalesce(set_line, -1))"
+    # The bytes that the lines do not account for are those of a byte order mark, if there is one.
+    unaccounted = F.expr("file_bytes - sum(ended_bytes) OVER (PARTITION BY file_name)")
+    stops_short = ~F.coalesce(unaccounted.isin(0, len(_BYTE_ORDER_MARK.encode())), F.lit(False))
+    is_last = F.expr("block = max(block) OVER (PARTITION BY file_name)")
     effects = (
-        lines.groupBy(*_BLOCK)
+        lines.groupBy(*_BLOCK, "file_bytes")
         .agg(
             F.expr("max_by(sets, line) FILTER (WHERE sets IS NOT NULL) AS sets"),
             F.expr("max(line) FILTER (WHERE sets IS NOT NULL) AS set_line"),
             F.expr("collect_list(line) FILTER (WHERE flips) AS flip_lines"),
+            F.expr("min_by(closes, line) FILTER (WHERE closes IS NOT NULL) AS closes"),
+            F.expr("min(line) FILTER (WHERE closes IS NOT NULL) AS closing_line"),
+            F.expr("max(line) AS last_line"),
+            F.expr(r"max_by(endswith(text, '\r'), line) AS last_has_cr"),
+            F.expr("sum(octet_length(text) + 1L) AS ended_bytes"),
         )
         .withColumn("flips", F.expr(f"array_size({flips_since}) % 2 = 1"))
+        .withColumn("unended_line", F.when(is_last & stops_short, F.col("last_line")))
+        .withColumn("closes", F.expr("closes AND NOT (last_has_cr AND (closing_line = unended_line) IS TRUE)"))
+    )
+    later = _earlier(["file_name"], F.desc("block"))
+    return _with_open_before(effects, _earlier(["file_name"], "block"), at_first=F.lit(False)).select(
+        *_BLOCK,
+        F.col("open_before").alias("open_at_start"),
+        F.last("closes", ignorenulls=True).over(later).alias("closed_later"),
+        "unended_line",
     )
-    followed = _with_open_before(effects, _earlier(["file_name"], "block"), at_first=F.lit(False))
-    return followed.select(*_BLOCK, F.col("open_before").alias("open_at_start"))
 
 
 def _pieces(lines: DataFrame) -> DataFrame:
     """Each block's lines joined into numbered pieces, of which all but piece 0 begin a record."""
-    begins = ~(F.col("open_before") & F.col("can_continue"))
+    text, unended = F.col("text"), F.col("line").eqNullSafe(F.col("unended_line"))
+    closes = F.when(unended & text.endswith("\r"), False).otherwise(F.col("closes"))
+    closed_here = F.last(closes, ignorenulls=True).over(Window.partitionBy(*_BLOCK).orderBy(F.desc("line")))
+    ahead = lines.withColumn("will_close", F.coalesce(closed_here, "closed_later", F.lit(False)))
     return (
-        _with_open_before(lines, _earlier(_BLOCK, "line"), at_first=F.col("open_at_start"))
-        .withColumn("piece", F.count_if(begins).over(Window.partitionBy(*_BLOCK).orderBy("line")))
+        _with_open_before(ahead, _earlier(_BLOCK, "line"), at_first=F.col("open_at_start"))
+        .withColumns({"begins": F.expr("NOT (open_before AND will_close)"), "text": _as_ended(text, unended)})
+        .where(~(F.col("begins") & text.isin("", "\r")))
+        .withColumn("piece", F.count_if("begins").over(Window.partitionBy(*_BLOCK).orderBy("line")))
         .groupBy(*_BLOCK, "piece")
-        .agg(_joined("line"))
+        .agg(_joined("\n", "line"))
     )
 
 
@@ -101,13 +171,18 @@ def _with_open_before(rows: DataFrame, earlier: WindowSpec, at_first: Column) ->
     )
 
 
-def _earlier(within: list[str], order: str) -> WindowSpec:
+def _earlier(within: list[str], order: Column | str) -> WindowSpec:
     return Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _joined(order: str) -> Column:
-    in_order = F.sort_array(F.collect_list(F.struct(order, "text")))
-    return F.array_join(in_order["text"], "\n").alias("text")
+def _joined(separator: str, *order: str) -> Column:
+    in_order = F.sort_array(F.collect_list(F.struct(*order, "text")))
+    return F.array_join(in_order["text"], separator).alias("text")
+
+
+def _as_ended(text: Column, unended: Column) -> Column:
+    """A CR that ends a file is data. A second one keeps it from being taken for part of a line end."""
+    return F.when(unended & text.endswith("\r"), F.concat(text, F.lit("\r"))).otherwise(text)
 
 
 def _without_final_cr(text: Column) -> Column:

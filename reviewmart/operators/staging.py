@@ -27,9 +27,11 @@ def blank_out_missing(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.withColumns({name: text.null_if_missing(F.col(name)) for name in columns})
 
 
-def deliveries(*feeds: DataFrame) -> DataFrame:
-    """The distinct ``delivered_at`` values of the feeds."""
-    return union_all(feed.select("delivered_at") for feed in feeds).distinct()
+def deliveries(reviews: DataFrame, products: DataFrame) -> DataFrame:
+    """Each ``delivered_at`` of either feed, with its ``review_rows`` and ``product_rows``."""
+    feeds = {"review_rows": reviews, "product_rows": products}
+    rows = union_all(feed.select("delivered_at", F.lit(1).alias(name)) for name, feed in feeds.items())
+    return rows.groupBy("delivered_at").agg(*(F.count(name).alias(name) for name in feeds))
 
 
 def screen_reviews(feed: DataFrame) -> DataFrame:

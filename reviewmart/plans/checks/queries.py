@@ -78,31 +78,21 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_distinct_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     """A feed's number of distinct reviewers or catalogue ids, if staging changed that number."""
-    raw_reviews = read(spark, data_dir, RAW_REVIEWS)
-    raw_products = staging.blank_out_missing(read(spark, data_dir, RAW_PRODUCTS), PRODUCT_KEYS)
+    of_reviews, of_products = quality.feed_layers(*read_both_feeds(spark, data_dir))
     return _per_feed(
-        quality.distinct_parity(raw_reviews, staging.staged_reviews(raw_reviews), "reviewerid"),
-        quality.distinct_parity(raw_products, staging.staged_products(raw_products), "metadataid"),
+        quality.distinct_parity(of_reviews, "reviewerid"), quality.distinct_parity(of_products, "metadataid")
     )
 
 
 def check_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many more rows each feed has than its staged table."""
-    raw_reviews = read(spark, data_dir, RAW_REVIEWS)
-    raw_products = read(spark, data_dir, RAW_PRODUCTS)
-    return _per_feed(
-        quality.row_count_difference(raw_reviews, staging.staged_reviews(raw_reviews)),
-        quality.row_count_difference(raw_products, staging.staged_products(raw_products)),
-    )
+    return _per_feed(*map(quality.rows_lost, quality.feed_layers(*read_both_feeds(spark, data_dir))))
 
 
 def check_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many reviews lack their reviewer or product, before and after staging."""
-    raw = read(spark, data_dir, RAW_REVIEWS)
-    return union_all(
-        labelled(quality.null_key_count(rows, REVIEW_KEYS), layer=layer)
-        for layer, rows in {"external": raw, "staged": staging.staged_reviews(raw)}.items()
-    )
+    screened = staging.screen_reviews(read_feed(spark, data_dir, RAW_REVIEWS))
+    return quality.null_key_counts(quality.layers(screened), REVIEW_KEYS)
 
 
 def keys_lost_in_staging(spark: SparkSession, data_dir: str) -> DataFrame:

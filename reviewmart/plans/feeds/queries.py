@@ -3,27 +3,33 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reviewmart import model
+from reviewmart.analytics.reviews import with_review_figures
 from reviewmart.functions.dates import instant
 from reviewmart.jobs import ingest, stage
 from reviewmart.operators import records, staging
+from reviewmart.operators.frames import labelled, union_all
+from reviewmart.operators.splitting import lines_of_chunks
 from reviewmart.plans import LOAD_TIME
-from reviewmart.sources.csv_files import write_records
+from reviewmart.sources.catalog import declare_csv_table, scratch_database
 from reviewmart.sources.inputs import read, read_feed
-from reviewmart.sources.scratch import save, scratch_folder
+from reviewmart.sources.scratch import scratch_folder
 from reviewmart.sources.table import Table
-from reviewmart.sources.warehouse import Warehouse
+from reviewmart.sources.warehouse import Snapshot, Warehouse
 
 _PRODUCT_EXPORT = Table("product_export", model.RAW_PRODUCTS.without("delivered_at"), "csv")
+_UPLOADS = {
+    "reviews": (model.REVIEW_CHUNKS, ingest.REVIEWS),
+    "metadata": (model.PRODUCT_CHUNKS, ingest.PRODUCTS),
+}
 
 
 def ingest_reviews_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the raw review CSV records into clean CSV files without the index, and read those."""
     feed = ingest.from_records(read(spark, data_dir, model.REVIEW_RECORDS), model.REVIEW_FILES)
     with Warehouse.in_scratch(spark).load() as load:
-        ingest.ingest_reviews(load, feed)
+        ingest.write_clean(load, ingest.REVIEWS, feed)
     return load.read(model.CLEAN_REVIEWS)
 
 
@@ -31,7 +37,7 @@ def ingest_metadata_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the raw product CSV records into cleaned CSV files, and read those."""
     feed = ingest.from_records(read(spark, data_dir, model.PRODUCT_RECORDS), model.PRODUCT_FILES)
     with Warehouse.in_scratch(spark).load() as load:
-        ingest.ingest_products(load, feed)
+        ingest.write_clean(load, ingest.PRODUCTS, feed)
     return load.read(model.CLEAN_PRODUCTS)
 
 
@@ -80,12 +86,41 @@ def csv_multiline_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def row_arity_guard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the JSON-like fields of complete product records, and write all records out.
-
-    Broken records go to files of their own, where their open quotes can harm no other record.
-    """
+    """Rewrite the JSON-like fields of complete product records, and write all records out."""
     received = read_feed(spark, data_dir, model.PRODUCT_RECORDS)
-    result = save(records.rewrite_complete_records(received)).rows
-    marked = result.withColumn("broken", F.isnull("field_count"))
-    write_records(marked, scratch_folder(spark).uri, apart_by=["broken"])
-    return result
+    return ingest.rewrite_records(received, scratch_folder(spark).uri)
+
+
+def split_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numbered records of all uploaded files. A damaged record costs only its own first line."""
+
+    def split(chunks: Table) -> DataFrame:
+        lines = lines_of_chunks(read(spark, data_dir, chunks))
+        return ingest.write_record_table(lines, scratch_folder(spark).uri).drop("record_id")
+
+    return union_all(labelled(split(chunks), feed=feed) for feed, (chunks, _) in _UPLOADS.items())
+
+
+def ingest_csv_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the uploaded files of both feeds, and account for the records of every file."""
+    return union_all(
+        labelled(_ingested(spark, data_dir, chunks, kind).read(kind.log), feed=feed)
+        for feed, (chunks, kind) in _UPLOADS.items()
+    )
+
+
+def external_feed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every clean product record with its review figures, read in place through two catalog tables."""
+    database, reader, tables = scratch_database(spark), spark.newSession(), []
+    for chunks, kind in _UPLOADS.values():
+        (folder,) = _ingested(spark, data_dir, chunks, kind).folders(kind.output)
+        tables.append(reader.table(declare_csv_table(spark, database, kind.output, folder)))
+    return with_review_figures(*tables)
+
+
+def _ingested(spark: SparkSession, data_dir: str, chunks: Table, kind: ingest.FeedKind) -> Snapshot:
+    files = scratch_folder(spark)
+    ingest.assemble_uploads(read(spark, data_dir, chunks), files.uri)
+    written = ingest.ingest_folder(spark, kind, files.uri, scratch_folder(spark).uri)
+    files.remove()
+    return written

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewmart.analytics import brands, restatement
 from reviewmart.functions.dates import instant
-from reviewmart.jobs import reports
+from reviewmart.jobs import curate, reports, views
 from reviewmart.model import STORED_CATEGORIES, STORED_DATES, STORED_FACTS, STORED_PRODUCTS
 from reviewmart.operators import metrics
 from reviewmart.plans import LOAD_TIME
+from reviewmart.sources.catalog import quoted, scratch_database
 from reviewmart.sources.inputs import read_all, read_both_feeds
 from reviewmart.sources.scratch import checkpoint
 from reviewmart.sources.warehouse import Warehouse
@@ -46,6 +47,18 @@ def metrics_by_category_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.sort_metrics(stored, "categories_name")
 
 
+def live_report_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the reports as lasting views, load both feeds, and read the views from a new session."""
+    warehouse, database = Warehouse.in_scratch(spark), scratch_database(spark)
+    with warehouse.load() as load:
+        curate.adopt_stored(load, data_dir)
+    views.publish_views(warehouse, database)
+    views.load_through_views(*read_both_feeds(spark, data_dir), warehouse, database, LOAD_TIME)
+    reader = spark.newSession()
+    names = {label: quoted(database, reports.metrics_table(label).name) for label in reports.LABELS}
+    return reports.as_one_report({label: reader.table(name) for label, name in names.items()})
+
+
 def top_brand_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly ratings of the two real brands that appear in the most months."""
     return _trend(spark, data_dir, "brand")

@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewmart import model
-from reviewmart.functions.dates import instant
-from reviewmart.jobs import curate
+from reviewmart.analytics.history import with_valid_interval
+from reviewmart.functions.dates import date_key, instant, utc_text
+from reviewmart.jobs import curate, repair
 from reviewmart.jobs.csv_project import run_project
 from reviewmart.jobs.full_refresh import full_refresh, joined_star
 from reviewmart.jobs.incremental import load_deliveries
 from reviewmart.operators import facts
-from reviewmart.operators.products import with_text_times
+from reviewmart.operators.metrics import with_year_month
+from reviewmart.operators.products import with_current_version, with_text_times
 from reviewmart.operators.staging import staged_products, staged_reviews
 from reviewmart.plans import LOAD_TIME
 from reviewmart.sources.inputs import location, read, read_both_feeds, read_feed
@@ -92,6 +94,33 @@ def incremental_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_deliveries(reviews, products, warehouse.root.uri)
 
 
+def reload_quarantined_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored facts after the quarantined reviews that can be mended were merged into them."""
+    rejects = read_feed(spark, data_dir, model.STORED_REJECTS)
+    with Warehouse.in_scratch(spark).load() as load:
+        curate.adopt_stored(load, data_dir)
+        return repair.reload_rejects(load, rejects, instant(LOAD_TIME))
+
+
+def repair_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend the stored star, and return its facts with their month, labels and product version."""
+    with Warehouse.in_scratch(spark).load() as load:
+        curate.adopt_stored(load, data_dir)
+        repair.repair_star(load)
+    dimension = load.read(model.PRODUCTS)
+    keyed = with_valid_interval(load.read(model.FACTS), dimension).withColumn("date_id", date_key(F.col("date_value")))
+    dated = with_year_month(keyed, load.read(model.DATES))
+    return with_current_version(dated, dimension, "brand", "category").select(
+        *model.FACT_GRAIN,
+        "average_rating",
+        "review_count",
+        "year_month",
+        "brand",
+        "category",
+        *(utc_text(F.col(bound)).alias(bound) for bound in ("version_start", "version_end")),
+    )
+
+
 def csv_to_monthly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole project on the raw CSV records, and return both monthly reports."""
     return run_project(

@@ -1,3 +1,2 @@
-SELECT reviewer_rating_pk, date_value::VARCHAR AS date_text,
-    10000 * year(date_value) + 100 * month(date_value) + day(date_value) AS date_number
+SELECT reviewer_rating_pk, date_value::VARCHAR AS date_text, date_id::BIGINT AS date_number
 FROM stored_facts

@@ -54,8 +54,7 @@ def first_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cast_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fact's day as text, and its key as an integer; a key that is none fails the query."""
-    day = F.col("date_value")
-    key = dates.date_key(day)
+    day, key = F.col("date_value"), F.col("date_id")
     return read(spark, data_dir, STORED_FACTS).select(
         "reviewer_rating_pk",
         day.cast("string").alias("date_text"),

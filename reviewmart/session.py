@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -22,6 +23,9 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+_settings_lock = Lock()
+_changed_settings: dict[tuple[SparkSession, str], tuple[int, str | None]] = {}
+
 
 def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Master, memory, shuffle width and ``spark.checkpoint.dir`` are left to ``spark-submit``."""
@@ -31,13 +35,23 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
 
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Give a setting of the session another value for the actions inside the block."""
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, value)
+    """Give a setting of the session another value for the actions inside the block.
+
+    Blocks for one setting may overlap in several threads. The last to end restores it.
+    """
+    key = (spark, name)
+    with _settings_lock:
+        users, before = _changed_settings.get(key) or (0, spark.conf.get(name, None))
+        _changed_settings[key] = (users + 1, before)
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, before)
+        with _settings_lock:
+            users, _ = _changed_settings.pop(key)
+            if users > 1:
+                _changed_settings[key] = (users - 1, before)
+            elif before is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, before)

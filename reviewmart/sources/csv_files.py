@@ -6,12 +6,21 @@ Spark's defaults differ: they escape with a backslash and trim values on writing
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reviewmart.functions.text import text_array
+from reviewmart.sources.folder import Folder
+
 _DIALECT = {"sep": ",", "quote": '"', "escape": '"', "encoding": "UTF-8"}
 _TO_THE_MICROSECOND = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+_UPLOAD = "upload"
+
+# How a catalog table reads the files that write_csv makes.
+TABLE_OPTIONS = {"header": "true", "multiLine": "true", "lineSep": "\n", **_DIALECT}
 
 # A file whose fields may hold line breaks is read by one task, so files are kept this small.
 RECORDS_PER_FILE = 250_000
@@ -36,15 +45,46 @@ def read_csv(
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``text`` of every line, which ``file_name``, ``block`` and ``line`` put in order."""
-    return spark.read.text(folder, lineSep="\n").selectExpr(
-        "_metadata.file_path AS file_name",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS line",
-        "value AS text",
+    """The lines of all files under a folder, as :mod:`reviewmart.operators.splitting` takes them."""
+    return _scan_text(spark, folder).select(
+        _file_name(spark, folder, F.col("_metadata.file_path")),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+        F.col("value").alias("text"),
+        F.col("_metadata.file_size").alias("file_bytes"),
     )
 
 
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name`` of every file that :func:`read_lines` reads, empty ones included."""
+    urls = spark.range(1).select(F.explode(text_array(_scan_text(spark, folder).inputFiles())).alias("url"))
+    return urls.select(_file_name(spark, folder, F.col("url")))
+
+
+def write_files(lines: DataFrame, folder: str) -> None:
+    """Write lines to a new folder, as one file per ``file_name``, which one task must write whole.
+
+    Spark chooses the names of files, so each lies in a subfolder that spells its ``file_name``.
+    """
+    escaped = F.translate(F.replace(F.url_encode("file_name"), F.lit("*"), F.lit("%2A")), "%", "~")
+    named = lines.select(F.concat(escaped, F.lit(".d")).alias(_UPLOAD), "line", "text")
+    ordered = named.repartition(_UPLOAD).sortWithinPartitions(_UPLOAD, "line").drop("line")
+    ordered.write.partitionBy(_UPLOAD).option("maxRecordsPerFile", 0).text(folder, lineSep="\n")
+
+
+def _scan_text(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+
+
+def _file_name(spark: SparkSession, folder: str, url: Column) -> Column:
+    """A file's path inside the folder, or the name under which :func:`write_files` wrote it."""
+    folder_path = urlsplit(Folder(spark, folder).url("")).path
+    inside = F.regexp_replace(url, rf"\A.*?\Q{folder_path}/\E", "")
+    spelled = F.nullif(F.regexp_extract(inside, rf"\A{_UPLOAD}=([^/]*\.d)/part-[^/]*\z", 1), F.lit(""))
+    escaped = F.translate(F.left(spelled, F.length(spelled) - 2), "~", "%")
+    return F.url_decode(F.coalesce(escaped, F.replace(inside, F.lit("+"), F.lit("%2B")))).alias("file_name")
+
+
 def infer_csv(spark: SparkSession, folder: str) -> DataFrame:
     """CSV files of unknown layout, for exploring: names from the header, types from the values."""
     return spark.read.csv(folder, header=True, inferSchema=True, multiLine=True, **_DIALECT)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from contextlib import closing
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,15 +52,18 @@ class Folder:
         if self.has(name) or not self._files.rename(draft, target):
             raise FileExistsError(self.path(name))
 
-    def parquet_shape(self, name: str) -> tuple[int, int] | None:
-        """The numbers of rows and of row groups in a Parquet file; None if ``name`` is no file."""
-        path = self._hadoop_path(self.path(name))
-        if not self._files.isFile(path):
-            return None
-        parquet = self.spark._jvm.org.apache.parquet.hadoop
-        file = parquet.util.HadoopInputFile.fromPath(path, self._files.getConf())
-        with closing(parquet.ParquetFileReader.open(file)) as reader:
-            return reader.getRecordCount(), len(reader.getRowGroups())
+    def size_of(self, name: str) -> int:
+        """The bytes in a file, or in all files under a subfolder."""
+        return self._files.getContentSummary(self._hadoop_path(self.path(name))).getLength()
+
+    def data_files(self) -> list[str]:
+        """The addresses of the files that Spark reads here; just this one if it is a file."""
+        paths = (entry.getPath() for entry in self._files.listStatus(self._hadoop_path(self.uri)))
+        return [path.toString() for path in paths if not path.getName().startswith(("_", "."))]
+
+    def address_of(self, url: str) -> str:
+        """A file's URL, as Spark reports it, in the form of :attr:`uri`."""
+        return self._hadoop_path(unquote(url)).toString()
 
     def holds_input_of(self, rows: DataFrame) -> bool:
         """Whether any file that ``rows`` reads lies in this folder."""

@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewmart.model import RAW_PRODUCTS, RAW_REVIEWS, WAREHOUSE_COUNTERPART
-from reviewmart.sources.folder import Folder
 from reviewmart.sources.table import Table
 from reviewmart.sources.warehouse import Warehouse
 
-_ROWS_WORTH_A_TASK = 10_000
+# If set, feeds are shuffled into this many tasks before they are parsed. That pays for a feed with
+# fewer row groups than there are cores, since one task reads a whole row group.
+FEED_TASKS_SETTING = "spark.reviewmart.feedTasks"
 
 
 def location(data_dir: str, table: Table) -> str:
@@ -45,7 +46,7 @@ def read_all(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFra
 def read_feed(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """A feed that is about to be parsed. An absent column raises instead of loading as nulls."""
     table.check(spark.read.parquet(location(data_dir, table)).schema)
-    return _spread_single_file(read(spark, data_dir, table), data_dir, table)
+    return _dealt_out(read(spark, data_dir, table))
 
 
 def read_both_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -60,19 +61,9 @@ def read_stream(
     # The file source refuses a single file, but takes a pattern that matches a file or a folder.
     parent, _, name = location(data_dir, table).rpartition("/")
     reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
-    return _spread_single_file(reader.parquet(f"{parent}/{{{name}}}"), data_dir, table)
-
-
-def _spread_single_file(feed: DataFrame, data_dir: str, table: Table) -> DataFrame:
-    """Deal out a feed that is one file with far too few row groups to occupy the cores.
-
-    One task reads a row group, exporters put a million rows in one, and parsing a row costs
-    several times more than shuffling it. A folder of files is never shuffled here.
-    """
-    spark = feed.sparkSession
-    shape = Folder(spark, data_dir).parquet_shape(f"{table.name}.parquet")
-    if shape is None:
-        return feed
-    rows, row_groups = shape
-    tasks = min(spark.sparkContext.defaultParallelism, rows // _ROWS_WORTH_A_TASK)
-    return feed.repartition(tasks) if tasks > 3 * row_groups else feed
+    return _dealt_out(reader.parquet(f"{parent}/{{{name}}}"))
+
+
+def _dealt_out(feed: DataFrame) -> DataFrame:
+    tasks = feed.sparkSession.conf.get(FEED_TASKS_SETTING, None)
+    return feed.repartition(int(tasks)) if tasks else feed

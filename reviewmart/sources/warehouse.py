@@ -7,6 +7,7 @@ by publishing one small file that lists the folders of each table::
     <root>/<table>/<write>/[month=2024-01/]part-*.parquet
     <root>/_versions/00000007.json
 
+Once some files of a folder have been replaced, the list names the remaining ones instead.
 Readers follow the newest list. Nothing is overwritten or deleted. One job writes at a time; a
 second one that started from the same version fails when it tries to publish.
 """
@@ -25,21 +26,34 @@ from uuid import uuid4
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reviewmart.functions.dates import year_month
 from reviewmart.functions.text import text_array
+from reviewmart.session import setting
+from reviewmart.sources.catalog import parquet_query, quoted, replace_view
 from reviewmart.sources.csv_files import read_csv, write_csv
 from reviewmart.sources.folder import Folder, OwnFolder
 from reviewmart.sources.scratch import Saved, save, scratch_folder
 from reviewmart.sources.table import Table
 
+# The column in which a row's file is given.
+FILE = "stored_in"
+# A table that is made of more writes than this has its smallest ones merged by the next change.
+MAX_WRITES = 16
+
 _MONTH = "month"
 _CONCURRENT_WRITES = 8
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
 # The folders that one write made, by the name of the table they belong to.
 _NewFolders = dict[str, list[str]]
 
 
+class MissingTable(LookupError):
+    """A job needs a table that the warehouse does not have."""
+
+
 def _listing_file(version: int) -> str:
     return f"_versions/{version:08d}.json"
 
@@ -71,9 +85,17 @@ def _by_month(rows: DataFrame, table: Table) -> DataFrame:
 
 
 def _may_hold(folder: str, months: Collection[str]) -> bool:
-    """A month's folder holds only that month; any other folder may hold them all."""
-    column, _, month = folder.rpartition("/")[2].partition("=")
-    return column != _MONTH or month in months
+    """A month's folder and its files hold only that month; any other may hold them all."""
+    _, in_month, month = folder.rpartition(f"/{_MONTH}=")
+    return not in_month or month.partition("/")[0] in months
+
+
+def _is_adopted(folder: str) -> bool:
+    return ":" in folder
+
+
+def _write_of(folder: str) -> str:
+    return "/".join(folder.split("/")[:2])
 
 
 class Snapshot:
@@ -86,11 +108,19 @@ class Snapshot:
         listing = json.loads(root.read_text(_listing_file(self.version))) if self.version else {}
         self.stream_batches: dict[str, int] = listing.get("stream_batches", {})
         self._tables: dict[str, list[str]] = listing.get("tables", {})
+        # For each database with views of this warehouse, the schemas of the tables that it shows.
+        self._shown: dict[str, dict[str, dict]] = listing.get("shown", {})
 
     def has(self, table: Table) -> bool:
         """Whether the table has been created."""
         return table.name in self._tables
 
+    def require(self, *tables: Table) -> None:
+        """Raise :class:`MissingTable` unless all the tables have been created."""
+        missing = [table.name for table in tables if not self.has(table)]
+        if missing:
+            raise MissingTable(f"{self._root.uri} has no {', '.join(missing)}")
+
     def folders(self, table: Table) -> list[str]:
         """The addresses of the folders that make up the table."""
         return [self._address(folder) for folder in self._folders(table.name)]
@@ -105,6 +135,11 @@ class Snapshot:
         month = year_month(F.col(table.monthly_by))
         return self._scan(table, folders).where(F.array_contains(text_array(months), month))
 
+    def read_located(self, table: Table, months: Collection[str] | None = None) -> DataFrame:
+        """The rows, each with its :data:`FILE`, of all files or of those that may hold ``months``."""
+        folders = [one for one in self._folders(table.name) if months is None or _may_hold(one, months)]
+        return self._scan(table, folders).withColumn(FILE, F.col("_metadata.file_path") if folders else F.lit(""))
+
     def read_day(self, table: Table, day: date) -> DataFrame:
         """The rows of one day, read from its month alone."""
         return self.read_months(table, [day.isoformat()[:7]]).where(F.col(table.monthly_by) == day)
@@ -119,7 +154,7 @@ class Snapshot:
 
         They are left to the storage's retention rules, which know how long readers may run.
         """
-        used = {"/".join(folder.split("/")[:2]) for own in self._tables.values() for folder in own}
+        used = {_write_of(folder) for own in self._tables.values() for folder in own}
         finished = (
             f"{table}/{write}"
             for table in self._tables
@@ -132,7 +167,7 @@ class Snapshot:
         return self._tables.get(name, [])
 
     def _address(self, folder: str) -> str:
-        return folder if ":" in folder else self._root.path(folder)
+        return folder if _is_adopted(folder) else self._root.path(folder)
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
@@ -156,6 +191,7 @@ class Load(Snapshot):
         self._writers = writers
         self._cleanup = cleanup
         self._writes: dict[str, list[Future[_NewFolders]]] = defaultdict(list)
+        self._changed: dict[str, Table] = {}
 
     def create(self, *tables: Table) -> None:
         """Create the tables empty, in place of any earlier ones."""
@@ -179,14 +215,21 @@ class Load(Snapshot):
         self.create(table)
         self.append(table, rows)
 
-    def rewrite_months(
-        self, table: Table, months: Collection[str], change: Callable[[DataFrame], DataFrame]
+    def rewrite_files(
+        self, table: Table, files: Collection[str], change: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Replace the folders that may hold ``months`` by ``change`` of their rows."""
-        folders = self._folders(table.name)
-        touched = [folder for folder in folders if _may_hold(folder, months)]
-        self._keep_only(table, [folder for folder in folders if not _may_hold(folder, months)])
-        self.append(table, change(self._scan(table, touched)))
+        """Replace some files, named as :meth:`read_located` does, by ``change`` of their rows."""
+        touched = {self._root.address_of(file) for file in files}
+        holders, kept = {file.rpartition("/")[0] for file in touched}, []
+        for address in self.folders(table):
+            parts = Folder(self.spark, address).data_files() if address in holders else [address]
+            kept += (part.removeprefix(self._root.path("")) for part in parts if part not in touched)
+        self._keep_only(table, kept)
+        self.append(table, change(self._scan(table, sorted(touched))))
+
+    def show_in(self, database: str, *tables: Table) -> None:
+        """From this load on, keep a view of each table's newest version in a catalog database."""
+        self._shown[database] = {table.name: table.schema.jsonValue() for table in tables}
 
     def added(self, table: Table) -> DataFrame:
         """Only the rows that this load has written to the table."""
@@ -204,11 +247,44 @@ class Load(Snapshot):
 
     def publish(self) -> None:
         """Wait for all writes, then make them visible at once."""
+        for table in list(self._changed.values()):
+            self._merge_small_writes(table)
         listing = {
             "tables": {name: self._folders(name) for name in self._tables},
             "stream_batches": self.stream_batches,
+            "shown": self._shown,
         }
         self._root.publish(_listing_file(self.version + 1), json.dumps(listing).encode())
+        for database in self._shown:
+            if self.spark.catalog.databaseExists(quoted(database)):
+                self._point_views(database)
+
+    def _point_views(self, database: str) -> None:
+        for name, schema in self._shown[database].items():
+            own = [folder for folder in self._folders(name) if not _is_adopted(folder)]
+            adopted = [folder for folder in self._folders(name) if _is_adopted(folder)]
+            query = parquet_query(StructType.fromJson(schema), self._root.uri, own, adopted)
+            replace_view(self.spark, database, name, query)
+
+    def _merge_small_writes(self, table: Table) -> None:
+        """Merge the smallest earlier writes, up to one that outweighs those before it by far.
+
+        So a large write is left alone until a comparable amount has been added after it.
+        """
+        writes = defaultdict(list)
+        for folder in self._tables[table.name]:
+            if not _is_adopted(folder):
+                writes[_write_of(folder)].append(folder)
+        if len(writes) <= MAX_WRITES:
+            return
+        merged, total = set(), 0
+        by_size = sorted((sum(map(self._root.size_of, own)), own) for own in writes.values())
+        for place, (size, folders) in enumerate(by_size):
+            if place > 2 and size > 2 * total:
+                break
+            merged, total = merged.union(folders), total + size
+        self._tables[table.name] = [folder for folder in self._tables[table.name] if folder not in merged]
+        self.append(table, self._scan(table, sorted(merged)).hint("rebalance"))
 
     def _keep_only(self, table: Table, folders: list[str]) -> None:
         for superseded in self._writes.pop(table.name, []):
@@ -228,6 +304,7 @@ class Load(Snapshot):
         for table in tables:
             self._tables.setdefault(table.name, [])
             self._writes[table.name].append(started)
+            self._changed[table.name] = table
 
     def _write(self, rows: DataFrame, folder: str, table: Table) -> _NewFolders:
         rows, address = table.conform(rows), self._root.path(folder)
@@ -248,7 +325,9 @@ class Load(Snapshot):
         passed = F.isnull("reason")
         explanation = (name for name in quarantine.columns if name not in table.columns)
         both = rows.select(*table.guarded_columns(passed), *explanation, passed.alias("passed"))
-        both.write.partitionBy("passed").parquet(self._root.path(folder))
+        # With room for both files to be open at once, a task need not sort its rows first.
+        with setting(rows.sparkSession, _OPEN_FILES_SETTING, "3"):
+            both.write.partitionBy("passed").parquet(self._root.path(folder))
         return {
             table.name: self._subfolders(folder, "passed=true"),
             quarantine.name: self._subfolders(folder, "passed=false"),

@@ -2,6 +2,8 @@
 
 Reviews come up to ten years late and none may be dropped, so there are no watermarks and state can
 never expire. State that grows with the reviews therefore lives in warehouse tables, where it is
-compressed and can be queried, and not in executor memory. Every result is the same however the
-files are ordered or cut into batches.
+compressed and can be queried, and not in executor memory. A batch searches the state's key columns
+for its own keys, and then appends to it or rewrites only the files that hold one of them.
+
+Every result is the same however the files are ordered or cut into batches.
 """

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reviewmart.functions.dates import year_month
 from reviewmart.functions.numbers import LOW_RATING_BELOW, in_rating_range
 from reviewmart.functions.parsing import parse_review_date
+from reviewmart.jobs.rewriting import restate
 from reviewmart.model import BIGINT, DATE, DOUBLE, FACT_GRAIN, FACTS, PRODUCT_KEYS, PRODUCTS, TIMESTAMP
 from reviewmart.operators import facts, ratings, staging
 from reviewmart.operators.frames import union_all
@@ -15,7 +16,7 @@ from reviewmart.operators.merge import matched, unmatched
 from reviewmart.operators.products import current_labels
 from reviewmart.sources.table import Table, optional, required
 from reviewmart.sources.warehouse import Load
-from reviewmart.streaming.runner import StreamJob, remember, restate
+from reviewmart.streaming.runner import StreamJob, remember
 
 _RATING_COUNTS = (required("low_count", BIGINT), required("rated_count", BIGINT))
 
@@ -84,9 +85,9 @@ def category_metrics(feed: DataFrame, dimension: DataFrame) -> StreamJob:
         if not load.has(PINNED_CATEGORIES):
             load.replace(PINNED_CATEGORIES, dimension.where("is_current"))
         earlier, arrived = remember(load, FACT_TALLIES, facts.tally_reviews(batch))
-        pinned = load.read(PINNED_CATEGORIES)
+        pinned = matched(load.read(PINNED_CATEGORIES), arrived, ["asin"])
 
-        before = matched(earlier, arrived, FACT_GRAIN)
+        before = load.save(matched(earlier, arrived, FACT_GRAIN)).rows
         negated = {name: -F.col(name) for name in ratings.TOTALS}
         taken_back = _contribution(before, pinned).withColumns(negated)
         change = _contribution(before.union(arrived), pinned).union(taken_back)
@@ -124,8 +125,7 @@ def low_rating_alerts(feed: DataFrame, days: int = 7, min_low: int = 5) -> Strea
         earlier, arrived = remember(load, DAILY_RATINGS, daily)
 
         alerts = _alerts(matched(earlier, arrived, ["asin"]).union(arrived), days, min_low)
-        untouched = unmatched(load.read(LOW_RATING_ALERTS), arrived, ["asin"])
-        load.replace(LOW_RATING_ALERTS, untouched.unionByName(alerts))
+        restate(load, LOW_RATING_ALERTS, arrived, ["asin"], lambda _: alerts)
 
     rows = feed.where(in_rating_range(F.col("overall"))).select(
         "asin",
@@ -160,13 +160,12 @@ def reviewer_sessions(feed: DataFrame, max_gap_days: int = 3) -> StreamJob:
             .groupBy("reviewerid", "first_day")
             .agg(F.col("first_day").alias("last_day"), F.count("*").alias("review_count"))
         )
-        sessions = restate(
-            load.read(REVIEWER_SESSIONS),
-            load.save(days).rows,
-            ["reviewerid"],
-            lambda spans: _join_spans(spans, max_gap_days),
-        )
-        load.replace(REVIEWER_SESSIONS, sessions)
+        arrived = load.save(days).rows
+
+        def renewed(stored: DataFrame) -> DataFrame:
+            return _join_spans(stored.unionByName(arrived), max_gap_days)
+
+        restate(load, REVIEWER_SESSIONS, arrived, ["reviewerid"], renewed)
 
     rows = feed.select("reviewerid", parse_review_date(F.col("reviewtime")).alias("first_day"))
     return StreamJob(REVIEWER_SESSIONS, rows, apply)
@@ -202,10 +201,12 @@ def reviews_awaiting_product(
         return arrivals.groupBy("asin", "delivered_at").agg(*sums)
 
     def apply(load: Load, batch: DataFrame) -> None:
-        unknown = unmatched(counted(batch), dimension, ["asin"])
+        arrivals = load.save(counted(batch)).rows
+        unknown = unmatched(arrivals, matched(dimension, arrivals, ["asin"]), ["asin"])
+        earlier, arrived = remember(load, UNKNOWN_ARRIVALS, unknown)
         first_record = F.expr("min(if(records > 0, delivered_at, NULL)) OVER (PARTITION BY asin)")
         waiting = (
-            counted(union_all(remember(load, UNKNOWN_ARRIVALS, unknown)))
+            counted(matched(earlier, arrived, ["asin"]).union(arrived))
             .withColumn("product_arrived_at", first_record)
             .where("product_arrived_at IS NULL OR delivered_at < product_arrived_at")
             .groupBy("asin", "product_arrived_at")
@@ -214,7 +215,7 @@ def reviews_awaiting_product(
                 F.sum("reviews").alias("waiting_reviews"),
             )
         )
-        load.replace(WAITING_PRODUCTS, waiting)
+        restate(load, WAITING_PRODUCTS, arrived, ["asin"], lambda _: waiting)
 
     records = staging.blank_out_missing(products, PRODUCT_KEYS).dropna(subset=PRODUCT_KEYS)
     rows = (

@@ -2,19 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from reviewmart.operators.merge import matched, unmatched
 from reviewmart.sources.table import Table
 from reviewmart.sources.warehouse import Load, Warehouse
 
-# A state table gains a folder per batch, and is compacted when it has more than this.
-MAX_STATE_FOLDERS = 100
-
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -54,21 +50,7 @@ class StreamJob:
 
 
 def remember(load: Load, state: Table, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Add rows to a table that every batch reads; return its earlier rows and the added ones."""
+    """Add rows to a table that only ever grows; return its earlier rows and the added ones."""
     earlier = load.read(state)
     load.append(state, rows)
-    added = load.added(state)
-    if len(load.folders(state)) > MAX_STATE_FOLDERS:
-        load.replace(state, load.read(state))
-    return earlier, added
-
-
-def restate(
-    stored: DataFrame,
-    arrived: DataFrame,
-    keys: Sequence[str],
-    combine: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    """The stored rows, with those of the keys that ``arrived`` recombined with the new rows."""
-    affected = matched(stored, arrived, keys).select(*arrived.columns).union(arrived)
-    return unmatched(stored, arrived, keys).union(combine(affected).select(*stored.columns))
+    return earlier, load.added(state)

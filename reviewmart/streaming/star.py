@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reviewmart import model
 from reviewmart.functions.keys import fingerprint, without_negative_zero
 from reviewmart.jobs import curate
+from reviewmart.jobs.rewriting import restate
 from reviewmart.model import BINARY, DOUBLE, FACT_GRAIN, TIMESTAMP
 from reviewmart.operators import facts, products, staging
 from reviewmart.operators.merge import matched, unmatched
@@ -17,7 +18,7 @@ from reviewmart.operators.screening import accepted, rejected
 from reviewmart.operators.skew import newest_per_key
 from reviewmart.sources.table import Table, required
 from reviewmart.sources.warehouse import Load, Snapshot
-from reviewmart.streaming.runner import StreamJob, remember, restate
+from reviewmart.streaming.runner import StreamJob, remember
 
 DISTINCT_REVIEWS = Table(
     "distinct_reviews",
@@ -70,9 +71,9 @@ def distinct_reviews(feed: DataFrame) -> StreamJob:
     values.append(without_negative_zero(F.col("overall")))
 
     def apply(load: Load, batch: DataFrame) -> None:
-        seen = load.read(DISTINCT_REVIEWS).select("fingerprint")
-        unseen = batch.dropDuplicates(["fingerprint"]).join(seen, "fingerprint", "left_anti")
-        load.append(DISTINCT_REVIEWS, unseen)
+        arrived = load.save(batch.dropDuplicates(["fingerprint"])).rows
+        seen = matched(load.read(DISTINCT_REVIEWS).select("fingerprint"), arrived, ["fingerprint"])
+        load.append(DISTINCT_REVIEWS, unmatched(arrived, seen, ["fingerprint"]))
 
     rows = feed.select(fingerprint(values).alias("fingerprint"), *model.REVIEW_FIELDS)
     return StreamJob(DISTINCT_REVIEWS, rows, apply)
@@ -85,11 +86,11 @@ def upsert_facts(feed: DataFrame) -> StreamJob:
         load.append(model.REJECTED_REVIEWS, rejected(batch))
         tallies = curate.tally(load, accepted(batch), "delivered_at")
         arrived = facts.complete(tallies.rows).withColumn("load_timestamp", F.col("delivered_at"))
-        load.rewrite_months(
-            LIVE_FACTS,
-            tallies.totals["months"],
-            lambda stored: restate(stored, arrived, FACT_GRAIN, _latest_delivery),
-        )
+
+        def renewed(stored: DataFrame) -> DataFrame:
+            return _latest_delivery(stored.select(*arrived.columns).union(arrived))
+
+        restate(load, LIVE_FACTS, arrived, FACT_GRAIN, renewed, tallies.totals["months"])
 
     rows = staging.screen_reviews(feed).drop("reviewername", "helpful", "reviewtext", "summary")
     return StreamJob(LIVE_FACTS, rows, apply)
@@ -125,8 +126,7 @@ def product_versions(feed: DataFrame) -> StreamJob:
 
         sightings = matched(earlier, arrived, ["asin"]).union(arrived)
         rebuilt = rules.replay(newest_per_key(sightings, ["asin", "delivered_at"], ["record_id"]))
-        untouched = unmatched(load.read(LIVE_PRODUCTS), arrived, ["asin"])
-        load.replace(LIVE_PRODUCTS, untouched.unionByName(rebuilt))
+        restate(load, LIVE_PRODUCTS, arrived, ["asin"], lambda _: rebuilt)
 
     screened = staging.screen_products(staging.clean_products(feed))
     rows = screened.drop("description", *model.JSON_LIKE_FIELDS)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 from datetime import datetime
@@ -149,3 +150,19 @@ def adjusted_ratings(ratings: list[tuple], shrinkage: float = 5.0) -> dict[str,
         surplus[both] += rating - mean
     offsets = np.linalg.solve(system, surplus)
     return {key: mean + offsets[place] for (side, key), place in index.items() if side == 1}
+
+
+_FIELD = r'(?:"(?:[^"]|"")*+"|[^,"\r\n]*+)'
+_RECORD = re.compile(rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\Z)")
+_LINE = re.compile(r"([^\n]*?)(?:\r?\n|\Z)")
+
+
+def csv_records(text: str) -> list[tuple[str, bool]]:
+    """A file's records, read from its start, each with whether it is broken."""
+    text, position, records = text.removeprefix("\ufeff"), 0, []
+    while position < len(text):
+        found = _RECORD.match(text, position) or _LINE.match(text, position)
+        if found[1]:
+            records.append((found[1], found.re is _LINE))
+        position = found.end()
+    return records

@@ -23,6 +23,9 @@ INPUT_TABLES = (
     model.STORED_FACTS,
     model.STORED_DATES,
     model.STORED_CATEGORIES,
+    model.STORED_REJECTS,
+    model.REVIEW_CHUNKS,
+    model.PRODUCT_CHUNKS,
 )
 
 

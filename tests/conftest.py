@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
 
 import pytest
+from hypothesis import settings
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -15,6 +16,14 @@ from reviewmart.sources.table import Table
 from reviewmart.sources.warehouse import Warehouse
 from tests.odd_tables import OddRows, arrow_table
 
+# Examples share the machine with a JVM, so their timing says nothing.
+settings.register_profile("untimed", deadline=None)
+settings.load_profile("untimed")
+
+
+def pytest_addoption(parser: pytest.Parser) -> None:
+    parser.addoption("--test-data-dir", help="folder with sf0.001, sf0.01 and sf0.1; overrides TEST_DATA_DIR")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -52,9 +61,12 @@ def strain(spark: SparkSession) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def samples() -> Path:
+def samples(pytestconfig: pytest.Config) -> Path:
     """The folder that holds the sample data folders sf0.001, sf0.01 and sf0.1."""
-    return Path(os.environ["TEST_DATA_DIR"])
+    folder = pytestconfig.getoption("--test-data-dir", None) or os.environ.get("TEST_DATA_DIR")
+    if not folder:
+        pytest.fail("name the sample data with TEST_DATA_DIR or --test-data-dir", pytrace=False)
+    return Path(folder)
 
 
 @pytest.fixture(scope="session")

@@ -8,6 +8,7 @@ from __future__ import annotations
 import random
 from collections.abc import Iterable, Sequence
 from datetime import UTC, date, datetime, timedelta
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
@@ -114,6 +115,9 @@ class OddRows:
                 for day in (*DAYS[:3], *DAYS[4:], date(2020, 6, 15))
             ],
             model.STORED_CATEGORIES: [(1, "Shoes"), (2, "Shoes"), (3, None), (4, ""), (5, "Unused")],
+            model.STORED_REJECTS: self._with_copies(self._reject(n) for n in range(500)),
+            model.REVIEW_CHUNKS: self._uploads(self._records([n, *self._review_text()] for n in range(400))),
+            model.PRODUCT_CHUNKS: self._uploads(self._records(self._product() for _ in range(120))),
         }
 
     def write(self, folder: Path) -> Path:
@@ -146,6 +150,26 @@ class OddRows:
         fields[5] = self._mostly(["1.0", "4", "4.5"], NUMBERS, 0.3)
         return fields
 
+    def _reject(self, index: int) -> tuple:
+        fields, day = self._review(), self._pick(DAYS)
+        fields[7] = self._mostly(["1641000000.0", "1641000000.000", fields[7]], ["1.50", "1.", ".0", "1.0 "])
+        fields[8] = self._mostly([f"{day}", f"{day:%m} {day.day} {day.year}", fields[8]], ["2021-02-30", "2022-1-1"])
+        return index, *fields, datetime(2022, 12, 1, tzinfo=UTC) + timedelta(hours=self._pick([-1, 0, 23, 24, 900]))
+
+    def _uploads(self, records: list[tuple]) -> list[tuple]:
+        """The records as files of awkward names, line ends and endings, in chunks that are cut anywhere."""
+        names = ["a.csv", "A.csv", "_b c+d%20*é/=:.csv", "", ".hidden"]
+        files = {"empty.csv": "", "header.csv": "a,b\r\n", "marks.csv": "\ufeff\ufeff\nx"}
+        for number, (name, ending) in enumerate(zip(names, ["", "\n", "\r", "\r\n", "\n\n"])):
+            body = self._pick(["\n", "\r\n"]).join(record[3] for record in records[number :: len(names)])
+            files[name] = self._pick(["", "\ufeff"]) + body + ending
+        chunks = []
+        for name, text in files.items():
+            cuts = [0, *sorted(self._random.choices(range(len(text) + 1), k=300)), len(text)]
+            chunks += [(name, place // 2, text[start:end]) for place, (start, end) in enumerate(pairwise(cuts))]
+        rows = [(chunk_id, *chunk) for chunk_id, chunk in enumerate(chunks)]
+        return self._random.sample(rows, len(rows))
+
     def _product(self) -> list:
         many = [f"Q{n}" for n in range(60)]
         links = {

@@ -11,6 +11,7 @@ from reviewmart.cli import main
 from reviewmart.jobs.reports import metrics_table
 from reviewmart.operators.screening import RejectedRows
 from reviewmart.plans.registry import named_queries
+from reviewmart.sources.warehouse import MissingTable
 from reviewmart.streaming.monitors import WAITING_PRODUCTS
 from tests.compare import assert_same_table, expected, tuples
 
@@ -69,6 +70,25 @@ def test_a_strict_full_refresh_of_faulty_feeds_publishes_nothing(run, warehouse,
     assert warehouse.snapshot().version == 0
 
 
+def test_a_warehouse_without_a_star_is_neither_reported_on_nor_checked(run, warehouse, odd_dir):
+    for command in (["report"], ["check", "--data", odd_dir], ["repair"], ["reload", "--data", odd_dir]):
+        with pytest.raises(MissingTable, match="review_facts"):
+            run(*command, "--warehouse", warehouse.root.uri)
+    assert warehouse.snapshot().version == 0
+
+
+def test_single_ingestion_steps_write_where_they_are_told(spark, run, warehouse, frame, tmp_path):
+    chunks, files = str(tmp_path / "chunks"), tmp_path / "files"
+    frame(model.PRODUCT_CHUNKS, [(1, "p.csv", 0, "header\n1,P,{'a': 1},,,Bo"), (2, "p.csv", 1, "ot!,,5,,Acme")]).write.parquet(chunks)
+    run("assemble", "--chunks", chunks, "--to", files)
+    run("rewrite", "--files", files, "--to", tmp_path / "rewritten")
+    assert '1,P,"{""a"": 1}",,,Boot!,,5,,Acme' in dict(tuples(spark.read.text(str(tmp_path / "rewritten"))))
+
+    clean = run("ingest", "--feed", "products", "--files", files, "--warehouse", warehouse.root.uri).splitlines()[-1]
+    run("declare", "--feed", "products", "--files", clean, "--database", "shop")
+    assert tuples(spark.sql("SELECT title, brand FROM shop.clean_products")) == [("Boot", "Acme")]
+
+
 def test_queries_can_be_listed_and_previewed(run, odd_dir):
     assert len(run("list").splitlines()) == len(named_queries())
     assert "referential_integrity" in run("query", "data_quality_report", "--data", odd_dir)

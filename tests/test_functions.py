@@ -20,6 +20,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from reviewmart.functions import csv_records, dates, keys, numbers, parsing, text
+from reviewmart.plans.values.queries import cast_strict
 from tests.compare import tuples
 from tests.conftest import strain
 
@@ -220,3 +221,8 @@ def test_fingerprints_tell_apart_what_joined_text_would_not(frame):
     rows = frame("a string, b string", [(a, b) for a in values for b in values])
     prints = tuples(rows.select(keys.fingerprint([F.col("a"), F.col("b")])))
     assert len(set(prints)) == len(values) ** 2
+
+
+def test_the_strict_cast_fails_on_a_stored_key_that_is_no_integer(spark, odd_dir):
+    with pytest.raises(SparkRuntimeException, match="not an integer: none"):
+        cast_strict(spark, odd_dir).collect()

@@ -63,7 +63,7 @@ def test_raw_files_are_parsed_and_unfit_records_set_aside(spark, tmp_path):
     (tmp_path / "unix.csv").write_bytes(b'l,r\n1,"a\nb"\nshort\n1,2,3\n2,"q""q"\n"cut, off')
     (tmp_path / "windows.csv").write_bytes("l,r\r\n3, é \r\n1,2,\r\n".encode())
     feed = ingest.from_files(spark, str(tmp_path), PAIRS)
-    assert_same_rows(tuples(feed.rows), [("1", "a\nb"), ("short", None), ("2", 'q"q'), ("3", " é ")])
+    assert_same_rows(tuples(feed.rows.select(PAIRS.columns)), [("1", "a\nb"), ("short", None), ("2", 'q"q'), ("3", " é ")])
     assert_same_rows(
         tuples(feed.rejects.select("reason", "record")),
         [("too_many_fields", "1,2,3"), ("too_many_fields", "1,2,"), ("broken_record", '"cut, off')],
@@ -87,7 +87,7 @@ def test_a_file_is_cut_into_its_records_by_many_tasks(spark, tmp_path, line_end)
     session.conf.set("spark.sql.files.maxPartitionBytes", "400")
     lines = read_lines(session, str(tmp_path))
     assert lines.select("block").distinct().count() > 50
-    ids, _, positions, texts = zip(*tuples(split_records(lines)))
+    ids, _, positions, texts, _ = zip(*tuples(split_records(lines)))
     assert sorted(zip(positions, texts)) == list(enumerate(records))
     assert len(set(ids)) == len(records)
 
@@ -112,22 +112,16 @@ def test_inference_names_the_unnamed_index_so_that_it_can_be_dropped(spark, tmp_
 
 
 @pytest.mark.parametrize(
-    ("job", "records", "files", "clean", "rejects"),
-    [
-        (ingest.ingest_reviews, model.REVIEW_RECORDS, model.REVIEW_FILES, model.CLEAN_REVIEWS,
-         model.REJECTED_REVIEW_RECORDS),
-        (ingest.ingest_products, model.PRODUCT_RECORDS, model.PRODUCT_FILES, model.CLEAN_PRODUCTS,
-         model.REJECTED_PRODUCT_RECORDS),
-    ],
+    ("kind", "records"), [(ingest.REVIEWS, model.REVIEW_RECORDS), (ingest.PRODUCTS, model.PRODUCT_RECORDS)]
 )
-def test_ingestion_loses_no_record(spark, warehouse, odd_dir, job, records, files, clean, rejects):
+def test_ingestion_loses_no_record(spark, warehouse, odd_dir, kind, records):
     received = read(spark, odd_dir, records)
     with warehouse.load() as load:
-        job(load, ingest.from_records(received, files))
+        ingest.write_clean(load, kind, ingest.from_records(received, kind.files))
     sent = Counter(tuples(received.where("record_pos <> 0").select("record_text")))
-    set_aside = Counter(tuples(warehouse.read(rejects).select("record")))
+    set_aside = Counter(tuples(warehouse.read(kind.quarantine).select("record")))
     assert set_aside and set_aside <= sent
-    assert warehouse.read(clean).count() + set_aside.total() == sent.total()
+    assert warehouse.read(kind.output).count() + set_aside.total() == sent.total()
 
 
 def test_the_external_table_is_named_and_can_be_strict(spark, frame):

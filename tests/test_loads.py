@@ -8,7 +8,8 @@ from reviewmart import model
 from reviewmart.jobs import curate
 from reviewmart.jobs.csv_project import run_project
 from reviewmart.jobs.full_refresh import full_refresh, joined_star
-from reviewmart.jobs.incremental import load_deliveries
+from reviewmart.jobs.incremental import LateRows, load_deliveries
+from reviewmart.operators.metrics import monthly_metrics
 from reviewmart.plans import LOAD_TIME
 from reviewmart.plans.star.queries import incremental_star_load
 from reviewmart.sources.inputs import read, read_all
@@ -102,6 +103,27 @@ def test_a_full_refresh_replaces_the_star_whole_or_not_at_all(spark, warehouse,
     assert load_deliveries(*feeds, warehouse.root.uri).isEmpty(), "nothing is left to load"
 
 
+def one_product_feeds(frame, *times):
+    reviews = [(n, f"U{n}", "P", *[None] * 3, 5.0, None, "7", "1 2, 2022", at) for n, at in enumerate(times)]
+    products = [(n, "1", "P", *[None] * 5, "-5", None, "Acme", at) for n, at in enumerate(times)]
+    return frame(model.RAW_REVIEWS, reviews), frame(model.RAW_PRODUCTS, products)
+
+
+def test_a_load_after_a_full_refresh_keeps_one_current_version(warehouse, frame):
+    full_refresh(*one_product_feeds(frame, DELIVERIES[0]), warehouse.root.uri, DELIVERIES[1])
+    load_deliveries(*one_product_feeds(frame, DELIVERIES[0], DELIVERIES[2]), warehouse.root.uri)
+    star = [warehouse.read(table) for table in (model.FACTS, model.PRODUCTS, model.DATES)]
+    assert tuples(star[1].select("price", "is_current")) == [(5.0, True)]
+    assert tuples(monthly_metrics(*star, "brand")) == [("2022-01", "Acme", 5.0, 2)]
+
+
+def test_rows_that_join_a_loaded_delivery_are_reported_and_hold_up_no_other(warehouse, frame):
+    load_deliveries(*one_product_feeds(frame, DELIVERIES[0]), warehouse.root.uri)
+    with pytest.raises(LateRows, match="2 rows joined the delivery of 2023-01-02 06:00:00"):
+        load_deliveries(*one_product_feeds(frame, DELIVERIES[0], *DELIVERIES[:2]), warehouse.root.uri)
+    assert warehouse.read(model.LOAD_LOG).count() == 2
+
+
 def test_several_current_versions_are_refused(spark, odd_dir):
     with pytest.raises(curate.SeveralCurrentVersions):
         curate.require_one_current_version(read(spark, odd_dir, model.STORED_PRODUCTS))

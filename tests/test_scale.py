@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -14,11 +13,11 @@ from reviewmart.operators import merge, skew
 from reviewmart.plans.checks.queries import check_value_range
 from reviewmart.plans.registry import named_queries
 from reviewmart.plans.relations.queries import sort_metrics
-from reviewmart.sources.inputs import location, read_feed, read_stream
+from reviewmart.sources.inputs import FEED_TASKS_SETTING, read_feed, read_stream
 from reviewmart.streaming import star
 from tests.compare import assert_same_rows, assert_same_table, expected, physical_plan, tuples
 from tests.conftest import strain
-from tests.odd_tables import DELIVERIES, arrow_table
+from tests.odd_tables import DELIVERIES, write_table
 
 ROWS = 60_000
 
@@ -76,16 +75,15 @@ def test_a_tiled_join_equals_a_plain_one_and_spreads_the_hot_key(skewed):
     assert per_task.agg(F.max("count") / F.sum("count")).first()[0] < 0.25
 
 
-@pytest.mark.parametrize(("row_group_size", "is_dealt_out"), [(50_000, True), (5_000, False)])
-def test_only_a_feed_with_too_few_row_groups_is_shuffled(
-    spark, warehouse, tmp_path, row_group_size, is_dealt_out
-):
+@pytest.mark.parametrize("is_dealt_out", [True, False])
+def test_a_feed_is_shuffled_only_on_request(spark, warehouse, tmp_path, is_dealt_out):
+    spark = spark.newSession()
+    if is_dealt_out:
+        spark.conf.set(FEED_TASKS_SETTING, "4")
     review = ("U", "P", *[None] * 7, DELIVERIES[0])
-    rows = arrow_table(RAW_REVIEWS.schema, [(index, *review) for index in range(50_000)])
-    pq.write_table(rows, location(tmp_path, RAW_REVIEWS), row_group_size=row_group_size)
+    write_table(tmp_path, RAW_REVIEWS, [(index, *review) for index in range(50_000)])
     feed = read_feed(spark, tmp_path, RAW_REVIEWS).select("row_index")
-    has_spare_cores = spark.sparkContext.defaultParallelism > 3
-    assert ("Exchange" in final_plan(feed)) == (is_dealt_out and has_spare_cores)
+    assert ("Exchange" in final_plan(feed)) == is_dealt_out
     assert scanned_columns(final_plan(feed)) == {frozenset({"row_index"})}
     assert feed.distinct().count() == feed.count() == 50_000
 
@@ -126,3 +124,10 @@ def test_staging_parses_each_value_once_without_a_shuffle_or_unused_text(spark,
     (columns,) = scanned_columns(plan)
     assert "reviewtext" not in columns and "Exchange" not in plan
     assert plan.count("RLIKE(helpful") == 1
+
+
+@pytest.mark.parametrize("name", ["data_quality_report", "check_distinct_parity", "check_row_count", "check_null_keys"])
+def test_a_check_scans_each_feed_once(spark, odd_dir, name):
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", physical_plan(named_queries()[name](spark, odd_dir)))
+    assert sum("reviewerid" in columns for columns in scans) == 1
+    assert sum("metadataid" in columns for columns in scans) == (name != "check_null_keys")

@@ -10,7 +10,7 @@ import pytest
 from reviewmart import model
 from reviewmart.operators.products import with_text_times
 from reviewmart.sources.inputs import read, read_stream
-from reviewmart.streaming import monitors, runner, star
+from reviewmart.streaming import monitors, star
 from tests.compare import assert_same_table, expected, tuples
 from tests.odd_tables import DELIVERIES, OddRows, write_table
 
@@ -39,7 +39,7 @@ def forget_last_batch(warehouse, job) -> None:
 def test_shuffled_files_a_restart_and_a_repeated_batch(
     spark, warehouse, odd_dir, tmp_path, monkeypatch, name
 ):
-    monkeypatch.setattr(runner, "MAX_STATE_FOLDERS", 1)
+    monkeypatch.setattr("reviewmart.sources.warehouse.MAX_WRITES", 1)
     build, *inputs = JOBS[name]
     tables = OddRows(seed=1).tables()
     for feed in (REVIEWS, PRODUCTS):

@@ -18,7 +18,7 @@ from reviewmart.model import BIGINT, DATE
 from reviewmart.sources import scratch
 from reviewmart.sources.inputs import location, read
 from reviewmart.sources.table import SchemaMismatch, Table, optional, required
-from reviewmart.sources.warehouse import Warehouse
+from reviewmart.sources.warehouse import FILE, Warehouse
 from tests.compare import assert_same_rows, tuples
 from tests.conftest import strain
 from tests.odd_tables import write_table
@@ -101,11 +101,26 @@ def test_compacting_keeps_the_rows_and_lists_the_old_folders(warehouse, frame):
     assert warehouse.snapshot().superseded() == appended
 
 
+def test_small_writes_are_merged_and_a_large_one_is_left_alone(spark, warehouse, frame, monkeypatch):
+    monkeypatch.setattr("reviewmart.sources.warehouse.MAX_WRITES", 3)
+    warehouse.store(ONE, spark.range(20_000).selectExpr("md5(string(id)) AS key", "id AS value"))
+    (large,) = warehouse.snapshot().folders(ONE)
+    for number in range(9):
+        with warehouse.load() as load:
+            load.append(ONE, frame(ONE, [("small", number)]))
+        assert large in load.folders(ONE) and len(load.folders(ONE)) <= 4
+    assert warehouse.read(ONE).distinct().count() == warehouse.read(ONE).count() == 20_009
+
+
+def files_of_february(load) -> list[str]:
+    return [row[FILE] for row in load.read_located(MONTHLY, ["2024-02"]).collect()]
+
+
 def test_rewriting_a_month_leaves_the_files_of_other_months_alone(warehouse, frame):
     warehouse.store(MONTHLY, frame(MONTHLY, [(JANUARY, "a"), (FEBRUARY, "b")]))
     january, february = warehouse.snapshot().folders(MONTHLY)
     with warehouse.load() as load:
-        load.rewrite_months(MONTHLY, ["2024-02"], lambda rows: rows.withColumn("key", F.lit("c")))
+        load.rewrite_files(MONTHLY, files_of_february(load), lambda rows: rows.withColumn("key", F.lit("c")))
     folders = warehouse.snapshot().folders(MONTHLY)
     assert january in folders and february not in folders
     assert_same_rows(tuples(warehouse.read(MONTHLY)), [(JANUARY, "a"), (FEBRUARY, "c")])
@@ -118,7 +133,7 @@ def test_adopted_files_are_laid_out_by_the_first_change_and_never_touched(wareho
     with warehouse.load() as load:
         load.adopt(MONTHLY, str(original))
         assert tuples(load.read_months(MONTHLY, ["2024-02"])) == [(FEBRUARY, "b")]
-        load.rewrite_months(MONTHLY, ["2024-02"], lambda rows: rows)
+        load.rewrite_files(MONTHLY, files_of_february(load), lambda rows: rows)
     assert len(warehouse.snapshot().folders(MONTHLY)) == 2
     assert_same_rows(tuples(warehouse.read(MONTHLY)), [(JANUARY, "a"), (FEBRUARY, "b")])
     assert original.read_bytes() == content
