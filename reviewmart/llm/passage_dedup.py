@@ -82,27 +82,24 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
     """
     texts = corpus(docs)
     windows = map_batches(texts, partial(_windows, rule=rule), _WINDOW)
-    sources = (
-        windows.where("leads")
-        .groupBy("min_hash")
-        .agg(
-            F.min("doc_id").alias("source"),
-            F.min_by("centre", "doc_id").alias("source_centre"),
-            F.max("doc_id").alias("latest"),
-        )
-        .where("source < latest")
-    )
-    hit = F.struct("first", "last", "source", F.expr("source_centre - centre AS shift"))
-    colliding = save(lookup(windows, sources, "min_hash", "inner").select("doc_id", hit.alias("hit")))
+    first_seen = [F.min("doc_id").alias("source"), F.max("doc_id").alias("latest")]
+    holders = windows.where("leads").groupBy("min_hash").agg(*first_seen, F.min_by("centre", "doc_id").alias("there"))
+    sources = save(holders.where("source < latest"))
+
+    hit = F.struct("first", "last", "source", F.expr("there - centre AS shift")).alias("hit")
+    colliding = save(windows.join(sources.rows, "min_hash").select("doc_id", hit))
+    sources.discard()
 
     hits = colliding.rows.groupBy("doc_id").agg(F.collect_list("hit").alias("hits"))
-    requests = map_batches(texts.join(hits, "doc_id"), partial(_suspects, rule=rule), _REQUEST)
-    answered = requests.join(texts.withColumnRenamed("doc_id", "source"), "source")
-    verdicts = save(map_batches(answered, partial(_verify, rule=rule), _VERDICT))
+    requests = save(map_batches(texts.join(hits, "doc_id"), partial(_suspects, rule=rule), _REQUEST))
     colliding.discard()
 
+    answered = requests.rows.join(texts.withColumnRenamed("doc_id", "source"), "source")
+    verdicts = save(map_batches(answered, partial(_verify, rule=rule), _VERDICT))
+    requests.discard()
+
     unmatched = verdicts.rows.where("content IS NOT NULL")
-    holders = unmatched.groupBy("content").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("latest"))
+    holders = unmatched.groupBy("content").agg(*first_seen)
     equal = lookup(unmatched, holders.where("source < latest"), "content", "inner").where("doc_id > source")
     spans = unite_spans(verdicts.rows.where("content IS NULL").unionByName(equal.select(verdicts.rows.columns)))
     verdicts.discard()
