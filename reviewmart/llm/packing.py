@@ -9,7 +9,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from reviewmart.llm.arrays import offsets_of, owners, ranges
 from reviewmart.llm.bin_completion import pack_sizes
@@ -47,32 +46,34 @@ def cut_into_pieces(docs: DataFrame, encoder: Encoder, capacity: int = 1024) ->
 def pack_pieces(pieces: DataFrame, capacity: int = 1024, pool_size: int = 50_000) -> DataFrame:
     """Give each piece a ``sequence_id`` and its ``offset`` there, gapless from 0.
 
-    Pieces need ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``; other columns travel
-    along. They are dealt by hash into pools of about ``pool_size``, so that every pool has the
-    corpus's mix of lengths, and each pool is packed by bin completion. Larger pools waste less.
+    Pieces need ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``; other columns are kept.
+    Their lengths are dealt by hash into pools of about ``pool_size``, so that every pool has the
+    corpus's mix of them, and each pool is packed by bin completion. Larger pools waste less.
     """
     supply_workers(pieces.sparkSession)
     fits = F.coalesce(F.col("length").between(1, capacity), F.lit(False))
-    saved = save(pieces.drop("sequence_id", "offset"), all=F.count("*"), unfit=F.count_if(~fits))
+    # Until a piece is placed, it is a sequence of its own.
+    alone = pieces.drop("sequence_id", "offset").withColumn("sequence_id", F.monotonically_increasing_id())
+    saved = save(alone, all=F.count("*"), unfit=F.count_if(~fits))
     if saved.totals["unfit"]:
         raise ValueError(f"{saved.totals['unfit']} pieces have no length from 1 to {capacity}")
     pools = saved.totals["all"] // pool_size + 1
 
     def pack_pool(pool: pa.Table) -> pa.Table:
-        pool = pool.sort_by([(name, "ascending") for name in ("length", "doc_id", "piece")])
+        pool = pool.sort_by([(name, "ascending") for name in ("length", "draw", "sequence_id")])
         bins = pack_sizes(pool["length"].to_numpy(), capacity)
         counts, sizes = np.array([len(items) for items in bins]), np.fromiter(chain(*bins), np.int64)
         numbers, before = owners(counts), offsets_of(sizes)[:-1]
         offsets = before - before[offsets_of(counts)[numbers]]
         slots = np.argsort(sizes, kind="stable")
-        sequence_ids = pool["sequence_id"].to_numpy() + numbers[slots] * pools
-        placed = pool.drop_columns("sequence_id").append_column("sequence_id", [sequence_ids])
-        return placed.append_column("offset", [offsets[slots]])
-
-    # A pool is known by the id of its first sequence.
-    pooled = saved.rows.withColumn("sequence_id", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(pools)))
-    schema = StructType(list(pooled.schema)).add("offset", "long")
-    return pooled.repartitionByRange(pools, "sequence_id").groupBy("sequence_id").applyInArrow(pack_pool, schema)
+        packed_in = numbers[slots] * pools + pool["pool"].to_numpy()
+        return pa.table({"sequence_id": pool["sequence_id"], "packed_in": packed_in, "offset": offsets[slots]})
+
+    lengths = saved.rows.select("sequence_id", "length", F.xxhash64("doc_id", "piece").alias("draw"))
+    pooled = lengths.withColumn("pool", F.pmod("draw", F.lit(pools)).cast("int")).repartitionById(pools, "pool")
+    places = pooled.groupBy("pool").applyInArrow(pack_pool, "sequence_id long, packed_in long, offset long")
+    own = (saved.rows[f"`{name}`"] for name in alone.columns[:-1])
+    return saved.rows.join(places, "sequence_id").select(*own, places["packed_in"].alias("sequence_id"), "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -29,7 +29,8 @@ def brute_force(vectors: dict[int, np.ndarray], query_ids, k=5):
         query = np.array(vectors[query_id], np.float64)
         scores = (values * query).sum(axis=1) / (np.linalg.norm(values, axis=1) * np.linalg.norm(query))
         best = [row for row in np.lexsort([ids, -scores]) if ids[row] != query_id][:k]
-        yield from ((query_id, rank, ids[row], pytest.approx(scores[row], abs=1e-14)) for rank, row in enumerate(best, 1))
+        for rank, row in enumerate(best, 1):
+            yield query_id, rank, ids[row], pytest.approx(scores[row], abs=1e-14)
 
 
 def recall(found, expected) -> float:

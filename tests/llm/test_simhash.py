@@ -63,7 +63,8 @@ def test_a_chain_and_a_hub_spread_over_several_tasks(frame, session):
 
 def test_awkward_rows(documents):
     text = prose(3000, "base")
-    rows = awkward_rows() + [(1, text), (2, f"{text} more"), (3, "Two\x0bWORDS"), (4, "two words"), (5, "É"), (6, "é")]
+    rows = awkward_rows() + [(1, text), (2, f"{text} more"), (3, "Two\x0bWORDS"), (4, "two words")]
+    rows += [(5, "É"), (6, "é")]
     found = sorted(tuples(near_duplicate_groups(documents(rows))))
     assert [(doc_id, value % 2**64, least) for doc_id, value, least in found] == brute_force(rows)
     assert [least for _, _, least in found[1:10]] == [1, 1, 3, 3, 5, 6, 1001, 1001, 1001]
