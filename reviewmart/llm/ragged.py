@@ -70,7 +70,7 @@ class Ragged:
 def unnest(column: pa.ListArray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
     """For lists of numeric structs, each struct's row, and its fields. A null is an empty list."""
     structs = column.flatten()
-    fields = {field.name: values.to_numpy() for field, values in zip(structs.type, structs.flatten())}
+    fields = {field.name: np.asarray(values) for field, values in zip(structs.type, structs.flatten())}
     return owners(column.value_lengths().fill_null(0).to_numpy()), fields
 
 

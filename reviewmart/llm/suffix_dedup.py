@@ -6,6 +6,8 @@
    neighbouring strings mostly share one. Only the stretches whose anchor occurs twice go on.
 3. Those stretches are dealt into buckets by anchor. A bucket is suffix-sorted shard by shard, and
    the shards' sorted strings are merged by binary search.
+4. An anchor that would crowd its bucket is split. Spark reduces its identical stretches to one, and
+   the others get new anchors from longer substrings, in the end from the whole strings.
 
 Hashes only decide which strings meet. Whether two are equal is always decided on their bytes.
 """
@@ -21,15 +23,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewmart.llm.arrays import consecutive, gram_hashes, merge_spans, owners, ranges, sliding_min
+from reviewmart.llm.arrays import consecutive, gram_hashes, merge_spans, ranges, sliding_min
 from reviewmart.llm.ragged import Ragged, unnest
 from reviewmart.llm.spans import attach_spans, cut_out, unite_spans
 from reviewmart.llm.suffix_array import SortedStrings, distinct_strings, later_occurrences, merge_strings
 from reviewmart.llm.tasks import Columns, bounded_slices, corpus, map_batches, shuffle_width, text_function
 from reviewmart.operators.skew import lookup
-from reviewmart.sources.scratch import save
+from reviewmart.sources.scratch import Saved, read_together, save
 
 _SPAN = "doc_id long, start long, end long"
+_STRETCH = "doc_id long, start long, anchor long, content binary"
+# No anchor may fill more than one part in so many of a bucket.
+_ANCHORS_PER_BUCKET = 16
 
 
 def remove_repeated_bytes(
@@ -49,11 +54,13 @@ def remove_repeated_bytes(
     texts = corpus(docs)
     scan = partial(_scan_shards, length=length, shard_bytes=shard_bytes)
     scanned = save(map_batches(texts, scan, f"{_SPAN}, anchor long", shard_bytes))
-    within = scanned.rows.where("anchor IS NULL").drop("anchor")
-    remaining = scanned.rows.where("anchor IS NOT NULL")
-    across = _repeats_across_shards(texts, remaining, length, shard_bytes, bucket_stretches)
-    joined, spans = attach_spans(texts, unite_spans(within.unionByName(across)))
+    crowd = bucket_stretches // _ANCHORS_PER_BUCKET + 1
+    within = save(scanned.rows.where("anchor IS NULL").drop("anchor"))
+    shared = save(_with_shared_anchor(scanned.rows.where("anchor IS NOT NULL"), crowd))
     scanned.discard()
+    across = _repeats_across_shards(_with_content(texts, shared.rows), length, shard_bytes, crowd)
+    joined, spans = attach_spans(texts, unite_spans(read_together([within, *across])))
+    shared.discard()
     kept = text_function(docs.sparkSession, _without_spans, "binary")("text", spans)
     n_bytes = F.octet_length("text").cast("long")
     return joined.select("doc_id", n_bytes.alias("n_bytes"), spans.alias("spans"), kept.alias("kept"))
@@ -70,6 +77,10 @@ class _Stretches:
     doc_ids: np.ndarray
     starts: np.ndarray
 
+    @classmethod
+    def from_arrow(cls, rows: pa.Table | pa.RecordBatch) -> _Stretches:
+        return cls(Ragged.from_arrow(rows["content"]), rows["doc_id"].to_numpy(), rows["start"].to_numpy())
+
     @cached_property
     def _documents(self) -> tuple[np.ndarray, np.ndarray]:
         return np.unique(self.doc_ids, return_inverse=True)
@@ -84,6 +95,18 @@ class _Stretches:
         documents, starts, ends = merge_spans(places >> 32, starts, starts + lengths)
         return {"doc_id": self._documents[0][documents], "start": starts, "end": ends}
 
+    def by_anchor(self, strings: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+        """Join the strings that start at these positions of the content into stretches of one anchor.
+
+        Gives each stretch's position in the content, and its span and anchor.
+        """
+        anchors = sliding_min(gram_hashes(self.content.values, gram), length - gram + 1)[strings]
+        heads, counts = consecutive(strings, anchors)
+        rows = self.content.rows_at(strings[heads])
+        starts = self.starts[rows] + strings[heads] - self.content.offsets[rows]
+        spans = {"doc_id": self.doc_ids[rows], "start": starts, "end": starts + counts + length - 1}
+        return strings[heads], spans | {"anchor": anchors[heads].view(np.int64)}
+
 
 def _string_places(content: Ragged, first_places: np.ndarray, length: int) -> np.ndarray:
     """The place of each byte, or -1 where fewer than ``length`` bytes of its row are left."""
@@ -106,7 +129,6 @@ def _shards(batch: pa.RecordBatch, length: int, shard_bytes: int) -> Iterator[_S
 
 def _scan_shards(batch: pa.RecordBatch, length: int, shard_bytes: int) -> Iterator[Columns]:
     """The spans that repeat inside a shard, without anchor; and all other strings, by anchor."""
-    gram = length // 3
     for shard in _shards(batch, length, shard_bytes):
         data = shard.content.values
         places = _string_places(shard.content, shard.first_places, length)
@@ -115,68 +137,67 @@ def _scan_shards(batch: pa.RecordBatch, length: int, shard_bytes: int) -> Iterat
         yield spans | {"anchor": pa.nulls(len(spans["start"]), pa.int64())}
 
         places[repeated] = -1
-        left = np.flatnonzero(places >= 0)
-        anchors = sliding_min(gram_hashes(data, gram), length - gram + 1)[left]
-        heads, counts = consecutive(left, anchors)
-        starts = places[left[heads]] & 0xFFFFFFFF
-        yield {
-            "doc_id": shard.doc_ids[shard.content.rows_at(left[heads])],
-            "start": starts,
-            "end": starts + counts + length - 1,
-            "anchor": anchors[heads].view(np.int64),
-        }
-
-
-def _repeats_across_shards(
-    texts: DataFrame, anchored: DataFrame, length: int, shard_bytes: int, bucket_stretches: int
-) -> DataFrame:
-    crowded = F.col("count") > bucket_stretches
-    shared = anchored.groupBy("anchor").count().where("count > 1").select("anchor", crowded.alias("crowded"))
-    candidates = save(
-        lookup(anchored, shared, "anchor", "inner"), all=F.count("*"), crowded=F.count_if("crowded")
-    )
-    width = shuffle_width(texts.sparkSession)
-    buckets = max(candidates.totals["all"] // bucket_stretches + 1, 8 * width)
+        yield shard.by_anchor(np.flatnonzero(places >= 0), length, length // 3)[1]
 
-    def merge_bucket(bucket: pa.Table) -> pa.Table:
-        return pa.table(_repeats_in_bucket(bucket, length, shard_bytes))
 
-    repeats = (
-        _with_content(texts, candidates.rows.where("NOT crowded"))
-        .select("doc_id", "start", "content", F.pmod("anchor", F.lit(buckets)).alias("bucket"))
-        .repartition(width, "bucket")
-        .groupBy("bucket")
-        .applyInArrow(merge_bucket, _SPAN)
-    )
-    if not candidates.totals["crowded"]:
-        return repeats
-    crowds = save(_with_content(texts, candidates.rows.where("crowded"))).rows
-    return repeats.unionByName(_repeats_in_crowds(crowds, length))
+def _with_shared_anchor(stretches: DataFrame, crowd: int) -> DataFrame:
+    """The stretches whose anchor occurs again, marked ``crowded`` if over ``crowd`` times."""
+    shared = stretches.groupBy("anchor").count().where("count > 1")
+    return lookup(stretches, shared.select("anchor", (F.col("count") > crowd).alias("crowded")), "anchor", "inner")
 
 
 def _with_content(texts: DataFrame, stretches: DataFrame) -> DataFrame:
-    """``(doc_id, start, anchor, content)``: the bytes of each stretch, cut from its text."""
+    """The stretches with their bytes, cut from their texts."""
 
     def cut(batch: pa.RecordBatch) -> Iterator[Columns]:
         documents, (rows, wanted) = Ragged.from_arrow(batch["text"]), unnest(batch["wanted"])
-        starts, ends = documents.clip(rows, wanted["start"]), documents.clip(rows, wanted["end"])
-        yield {
-            "doc_id": batch["doc_id"].take(rows),
-            "start": wanted["start"],
-            "anchor": wanted["anchor"],
-            "content": documents.excerpts(starts, ends - starts).to_arrow(),
-        }
-
-    wanted = F.collect_list(F.struct("start", "end", "anchor")).alias("wanted")
+        starts, ends = documents.clip(rows, wanted["start"]), documents.clip(rows, wanted.pop("end"))
+        content = documents.excerpts(starts, ends - starts).to_arrow()
+        yield wanted | {"doc_id": batch["doc_id"].take(rows), "content": content}
+
+    wanted = F.collect_list(F.struct("start", "end", "anchor", "crowded")).alias("wanted")
     joined = texts.join(stretches.groupBy("doc_id").agg(wanted), "doc_id")
-    return map_batches(joined, cut, "doc_id long, start long, anchor long, content binary", 2**17)
+    return map_batches(joined, cut, f"{_STRETCH}, crowded boolean", text_bytes=2**17)
+
+
+def _repeats_across_shards(stretches: DataFrame, length: int, shard_bytes: int, crowd: int) -> Iterator[Saved]:
+    """Tables of the spans that repeat among stretches with shared anchors."""
+    width = shuffle_width(stretches.sparkSession)
+
+    def merge_bucket(bucket: pa.Table) -> pa.Table:
+        return pa.table(_repeats_in_bucket(bucket, length, shard_bytes))
+
+    for longer_gram in (length - length // 8, length, None):
+        level = save(stretches, all=F.count("*"), crowded=F.count_if("crowded"))
+        buckets = max(level.totals["all"] // (crowd * _ANCHORS_PER_BUCKET) + 1, 4 * width)
+        dealt = level.rows.where("NOT crowded").select(
+            "doc_id", "start", "content", F.pmod("anchor", F.lit(buckets)).alias("bucket")
+        )
+        yield save(dealt.groupBy("bucket").applyInArrow(merge_bucket, _SPAN))
+        if not level.totals["crowded"]:
+            level.discard()
+            return
+        crowds = level.rows.where("crowded").select("content", F.struct("doc_id", "start").alias("place"))
+        distinct = save(crowds.groupBy("content").agg(F.min("place").alias("first"), F.count("*").alias("copies")))
+        later = lookup(crowds, distinct.rows.where("copies > 1"), "content", "inner").where("place > first")
+        yield save(later.selectExpr("place.*", "place.start + length(content) AS end"))
+        level.discard()
+        split = partial(_split_stretches, length=length, gram=longer_gram)
+        stretches = _with_shared_anchor(map_batches(distinct.rows.select("first.*", "content"), split, _STRETCH), crowd)
+
+
+def _split_stretches(batch: pa.RecordBatch, length: int, gram: int) -> Iterator[Columns]:
+    stretches = _Stretches.from_arrow(batch)
+    strings = np.flatnonzero(_string_places(stretches.content, stretches.first_places, length) >= 0)
+    positions, split = stretches.by_anchor(strings, length, gram)
+    lengths = split.pop("end") - split["start"]
+    yield split | {"content": stretches.content.excerpts(positions, lengths).to_arrow()}
 
 
 def _repeats_in_bucket(bucket: pa.Table, length: int, shard_bytes: int) -> dict[str, np.ndarray]:
     """The repeated spans among a bucket's stretches. Identical stretches are sorted only once."""
-    content = bucket["content"].combine_chunks()
-    stretches = _Stretches(Ragged.from_arrow(content), *(bucket[n].to_numpy() for n in ("doc_id", "start")))
-    encoded = content.dictionary_encode()
+    stretches = _Stretches.from_arrow(bucket)
+    encoded = bucket["content"].combine_chunks().dictionary_encode()
     kinds, distinct = encoded.indices.to_numpy(), Ragged.from_arrow(encoded.dictionary)
     first_places = np.full(len(distinct), np.iinfo(np.int64).max)
     np.minimum.at(first_places, kinds, stretches.first_places)
@@ -196,18 +217,6 @@ def _repeats_in_bucket(bucket: pa.Table, length: int, shard_bytes: int) -> dict[
     return stretches.spans(np.concatenate([stretches.first_places[copies], repeated]), lengths)
 
 
-def _repeats_in_crowds(stretches: DataFrame, length: int) -> DataFrame:
-    """An anchor that overflows a bucket is split into its single strings, which Spark aggregates."""
-    shift = F.explode(F.sequence(F.lit(0), F.greatest(F.length("content") - length, F.lit(0))))
-    strings = stretches.withColumn("shift", shift).select(
-        F.substring("content", F.col("shift") + 1, length).alias("string"),
-        F.struct("doc_id", (F.col("start") + F.col("shift")).alias("start")).alias("place"),
-    )
-    earliest = strings.groupBy("string").agg(F.min("place").alias("first"), F.max("place").alias("last"))
-    later = lookup(strings, earliest.where("first < last"), "string", "inner").where("place > first")
-    return later.select("place.*", (F.col("place.start") + length).alias("end"))
-
-
 def _without_spans(text: pa.Array, spans: pa.ListArray) -> pa.Array:
     texts, (rows, span) = Ragged.from_arrow(text), unnest(spans)
     return cut_out(texts, texts.clip(rows, span["start"]), texts.clip(rows, span["end"])).to_arrow()
