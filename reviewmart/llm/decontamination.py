@@ -37,14 +37,15 @@ _MATCH = (
 
 
 def benchmark_matches(
-    docs: DataFrame, benchmark: DataFrame, min_match: int = 4, threshold: float = 0.5
+    docs: DataFrame, benchmark: DataFrame, min_match: int = 4, threshold: float = 0.5, common: int = 10_000
 ) -> DataFrame:
     """``(doc_id, item_id, coverage, tiles)`` wherever tiles cover ``threshold`` of an item's words.
 
     ``benchmark`` has ``item_id`` and ``text``. Tiles are matches of at least ``min_match`` words
     that overlap on neither side, in any order; their positions count words from 0. Case and
     punctuation are ignored. Items or documents with fewer words, null ones included, match nothing.
-    Repeated rows on either side give one match.
+    Repeated rows on either side give one match. A seed that would pair over ``common`` documents and
+    items is left out of the join where that cannot change the result.
     """
     if min_match < 1 or not 0 < threshold <= 1:
         raise ValueError("min_match must be positive, and threshold above 0 and at most 1")
@@ -64,18 +65,39 @@ def benchmark_matches(
     ).rows
 
     doc_seeds = excerpts.select("doc_id", F.explode(F.array_distinct("seeds.seed")).alias("seed"))
+    probes = _probes(item_seeds, doc_seeds, min_match, threshold, common)
     seeded = F.transform(F.collect_set("place"), lambda place: F.sequence(place, place + min_match - 1))
     candidates = (
-        doc_seeds.join(item_seeds, "seed")
-        .groupBy("doc_id", "item", "words")
+        doc_seeds.join(probes, "seed")
+        .groupBy("doc_id", "item", "words", "unprobed")
         .agg(F.size(F.array_distinct(F.flatten(seeded))).alias("seeded"))
-        .where(F.col("seeded") / F.col("words") >= threshold)
+        .where(F.expr("(seeded + unprobed) / words") >= threshold)
     )
     pairs = lookup(candidates.join(excerpts.drop("seeds"), "doc_id"), items.drop("seeds"), "item", "inner")
     tiled = map_batches(pairs, partial(_tile, min_match=min_match), _MATCH)
     return tiled.where(F.col("coverage") >= threshold).distinct()
 
 
+def _probes(item_seeds: DataFrame, doc_seeds: DataFrame, min_match: int, threshold: float, common: int) -> DataFrame:
+    """The seeds to join on, each with how many of its item's words lie in ``unprobed`` seeds.
+
+    A template that many items and documents share would pair them all. So an item's commonest seeds
+    are left out while they cover too little of it: a match must then share one of the others.
+    """
+    holders = doc_seeds.groupBy("seed").agg(F.count("*").alias("docs"))
+    pairs = item_seeds.groupBy("seed").count().join(holders, "seed").selectExpr("seed", "count * docs AS pairs")
+    found = save(lookup(item_seeds, pairs, "seed", "inner")).rows
+
+    covered = found.withColumn("word", F.explode(F.sequence("place", F.col("place") + min_match - 1)))
+    per_word = covered.groupBy("item", "words", "word").agg(F.max("pairs").alias("pairs"))
+    ranked = F.sort_array(F.collect_list("pairs"), asc=False)
+    enough = F.greatest(F.floor(F.col("words") * threshold), F.lit(1)).cast("int")
+    limit = F.greatest(F.try_element_at(ranked, enough), F.lit(common))
+    unprobed = F.size(F.filter(ranked, lambda count: count > limit))
+    limits = per_word.groupBy("item", "words").agg(limit.alias("most_pairs"), unprobed.alias("unprobed"))
+    return save(found.join(limits, ["item", "words"]).where("pairs <= most_pairs")).rows
+
+
 def _words(text: pa.Array) -> Ragged:
     plain = pc.replace_substring_regex(pc.utf8_lower(text), _OTHER_PUNCTUATION, " ")
     return split_words(Ragged.from_arrow(plain), PUNCTUATION_DROPPED).hashes

@@ -7,10 +7,11 @@ import re
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from reviewmart.llm import queries
+from reviewmart.llm import decontamination, queries
 from reviewmart.llm.decontamination import benchmark_matches
 from reviewmart.llm.tiling import greedy_tiles
 from tests.compare import tuples
@@ -40,7 +41,8 @@ def test_tiles(pattern, text, min_match):
     assert found == plain_tiles(pattern, text, min_match)
 
 
-def test_all_pairs_over_a_small_vocabulary(documents, frame, session):
+@pytest.mark.parametrize("common", [0, 10_000])
+def test_all_pairs_over_a_small_vocabulary(documents, frame, session, common):
     draw = random.Random(0)
     texts = [draw.choices("abcdef", k=draw.randrange(60)) for _ in range(40)]
     items = [draw.choices("abcdef", k=draw.randrange(1, 14)) for _ in range(12)]
@@ -51,7 +53,7 @@ def test_all_pairs_over_a_small_vocabulary(documents, frame, session):
     )
     expected = [pair for pair in tiled if 2 * sum(tile[2] for tile in pair[2]) >= len(items[pair[1]])]
     docs, benchmark = documents(enumerate(map(" ".join, texts))), frame(ITEMS, enumerate(map(" ".join, items)), session)
-    found = benchmark_matches(docs, benchmark, min_match=3).collect()
+    found = benchmark_matches(docs, benchmark, min_match=3, common=common).collect()
     assert sorted((row.doc_id, row.item_id, list(map(tuple, row.tiles))) for row in found) == expected != []
 
 
@@ -69,6 +71,17 @@ def test_reordered_and_restyled_passages_among_awkward_rows(documents, frame, se
     assert sorted(tuples(found.drop("tiles"))) == [(1, 7, 1.0), (2, 7, 1.0), (1007, 11, 1.0), (1009, None, 1.0)]
 
 
+def test_a_shared_template_pairs_no_documents_with_items(documents, frame, session, monkeypatch):
+    template, probes, choose = "which of the following is true", [], decontamination._probes
+    monkeypatch.setattr(decontamination, "_probes", lambda *given: probes.append(choose(*given)) or probes[0])
+    items = [(item_id, f"{template} {prose(14, item_id)}") for item_id in range(30)]
+    rows = [(doc_id, f"{template} {prose(20, -doc_id)}") for doc_id in range(1, 30)]
+    rows.append((0, f"{template} {prose(4, 7)}"))
+    found = benchmark_matches(documents(rows), frame(ITEMS, items, session), common=100)
+    assert tuples(found.drop("tiles")) == [(0, 7, 0.5)]
+    assert min(row.place for row in probes[0].collect()) == 3, "the first three seeds are the template's"
+
+
 def test_empty_tables(documents, frame, session):
     rows = [(1, prose(20, 1))]
     assert benchmark_matches(documents([]), frame(ITEMS, rows, session)).collect() == []
