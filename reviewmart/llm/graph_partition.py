@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 _SMOOTHING_STEPS = 40
-_SWAP_ROUNDS = 20
+_SWAP_PASSES = 20
 
 
 def neighbour_graph(units: np.ndarray, degree: int) -> np.ndarray:
@@ -51,8 +51,8 @@ def _halve(size: int, edges: np.ndarray, first_size: int, random: np.random.Gene
     side = np.ones(size)
     side[np.argsort(position, kind="stable")[:first_size]] = -1
 
-    for _ in range(_SWAP_ROUNDS):
-        # Only half the nodes may move in a round, or neighbours would trade places for ever.
+    for _ in range(_SWAP_PASSES):
+        # Only half the nodes may move in a pass, or neighbours would trade places for ever.
         gain, free = -side * neighbour_sums(side), random.random(size) < 0.5
         eager = np.argsort(-gain, kind="stable")
         first, second = (eager[(free & (side == which))[eager]] for which in (-1, 1))

@@ -125,7 +125,7 @@ class _Page:
         self._linked = self._containers = 0
 
     def add_text(self, raw: str) -> None:
-        text = unescape(_OVERLONG_REFERENCE.sub("�", raw)) if "&" in raw else raw
+        text = unescape(_OVERLONG_REFERENCE.sub("\ufffd", raw)) if "&" in raw else raw
         self._pieces.append(text)
         if self._open[_LINK]:
             self._linked += len(text.split())

@@ -41,7 +41,7 @@ LAYOUTS = [
         ("<a title='a > b' href=x>link</a> 1 < 2 <3", ["link 1 < 2 <3"]),
         ("<!DOCTYPE html><title>no</title></div>loose<hr>end<p class='cut", ["loose", "end"]),
         ("kept<script>never closed <p>text", ["kept"]),
-        (f"&#{'9' * 5000};", ["�"]),
+        (f"&#{'9' * 5000};", ["\ufffd"]),
     ],
     ids=["inline", "references", "raw text", "brackets", "stray tags", "open script", "huge reference"],
 )

@@ -19,7 +19,7 @@ from tests.compare import tuples
 from tests.llm.texts import awkward_rows, identified, prose
 
 # Whatever could make a token reach across a cut between words.
-PIECES = [" ", "  ", "\n", "\n\n", "\t", "\r\n", " ", " ", "\x85", "'s", "'", "t", "The", "é", "1", ".", ",", "!"]
+PIECES = [*" \n\t\u00a0\u2003\x85'té1.,!", "  ", "\n\n", "\r\n", "'s", "The"]
 TEXTS = st.none() | st.text(max_size=10) | st.lists(st.sampled_from(PIECES), max_size=25).map("".join)
 
 

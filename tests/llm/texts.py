@@ -28,7 +28,7 @@ def awkward_rows() -> list[Row]:
         (1003, " \t\r\n"),
         (1004, "x"),
         (1005, "\x00" * 300),
-        (1006, "🙂 é  漢字 " * 40),
+        (1006, "🙂 é\u00a0\u2003漢字 " * 40),
         (1007, "again " * 400),
         (1008, prose(150_000, "long")),
         (1009, twice),
