@@ -66,7 +66,7 @@ def predict_helpfulness(feed: DataFrame, train_before: Column) -> DataFrame:
     reviews = with_votes(without_copies(feed, "summary", "reviewtext", "overall", "helpful", "delivered_at"))
     terms = words_with_negation(F.col("summary"), F.col("reviewtext"))
     examples = _examples(reviews, "row_index", terms, share, early, traits.alias("traits"))
-    return regress(examples, width=2**15, penalty=10.0).select(
+    return regress(examples, width=2**12, penalty=2.0).select(
         "row_index", "held_out", clipped(F.col("prediction"), 0, 1).alias("predicted_share")
     )
 

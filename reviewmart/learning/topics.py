@@ -44,16 +44,15 @@ def complaint_topics(
         "asin",
         "low",
         year_month(parse_review_date(F.col("reviewtime"))).alias("year_month"),
-        F.array_distinct(words_with_negation(F.col("summary"), F.col("reviewtext"))).alias("terms"),
+        *(F.array_distinct(words_with_negation(F.col(name))).alias(name) for name in ("summary", "reviewtext")),
     )
     complaints = save(reviews.where("low")).rows
-    used = complaints.select("row_index", F.explode("terms").alias("term"))
-    uses = save(lookup(used, complaint_terms(reviews), "term", "inner")).rows
+    telling = complaint_terms(reviews.select("low", F.array_union("summary", "reviewtext").alias("terms")))
+    uses = save(lookup(_term_uses(complaints), telling, "term", "inner")).rows
     grouped = _group_terms(_place_terms(uses, themes), themes)
 
-    leanings = lookup(uses.drop("weight"), grouped, "term", "inner").groupBy("row_index", "topic").agg(
-        F.sum("lean").alias("lean")
-    )
+    lean = F.sum(F.col("share") * F.col("lean")).alias("lean")
+    leanings = lookup(uses, grouped, "term", "inner").groupBy("row_index", "topic").agg(lean)
     main_topics = leanings.groupBy("row_index").agg(most_voted("topic", "lean").alias("topic"))
     shown = F.array_join(F.sort_array(F.collect_list(F.struct("place", "term")))["term"], ", ")
     leading = top_per_group(grouped, ["topic"], [F.desc("lean"), "term"], shown_terms)
@@ -91,6 +90,20 @@ def complaint_terms(reviews: DataFrame, min_lift: float = 1.5) -> DataFrame:
     return telling.select("term", (evidence / (evidence + _HALF_WEIGHT_SCORE**2)).alias("weight"))
 
 
+def _term_uses(complaints: DataFrame) -> DataFrame:
+    """Each complaint's terms, and the ``share`` of a use that each counts for.
+
+    A summary is mostly a set phrase, so its words share one use. Else every phrase would be a theme.
+    """
+
+    def uses(terms: Column, share: Column) -> Column:
+        return F.transform(terms, lambda term: F.struct(term.alias("term"), share.alias("share")))
+
+    in_text = uses(F.col("reviewtext"), F.lit(1.0))
+    in_summary = uses(F.array_except("summary", "reviewtext"), F.try_divide(F.lit(1.0), F.size("summary")))
+    return complaints.select("row_index", F.inline(F.concat(in_text, in_summary)))
+
+
 def _place_terms(uses: DataFrame, themes: int, tolerance: float = 0.02) -> DataFrame:
     """Each term's ``point`` in the leading eigenvectors, by subspace iteration.
 
@@ -116,14 +129,16 @@ def _place_terms(uses: DataFrame, themes: int, tolerance: float = 0.02) -> DataF
 
 
 def _move_terms(placed: DataFrame, width: int) -> Saved:
-    weight = F.col("weight")
+    strength, count = F.col("weight") * F.col("share"), F.sum("share") + _PRIOR_USES
     complaints = placed.groupBy("row_index").agg(
-        vector_sum("point", width, weight, F.sum(weight)).alias("point"),
-        F.collect_list(F.struct("term", "weight")).alias("terms"),
+        vector_sum("point", width, strength, F.sum(strength)).alias("point"),
+        F.collect_list(F.struct("term", "weight", "share")).alias("terms"),
+    )
+    moved = (
+        complaints.select("point", F.inline("terms"))
+        .groupBy("term", "weight")
+        .agg(vector_sum("point", width, F.col("share"), count).alias("point"), (F.col("weight") * count).alias("mass"))
     )
-    count = F.count("*") + _PRIOR_USES
-    terms = complaints.select("point", F.inline("terms")).groupBy("term", "weight")
-    moved = terms.agg(vector_sum("point", width, F.lit(1), count).alias("point"), (weight * count).alias("mass"))
     products = (f"nvl(sum(mass * point[{one}] * point[{other}]), 0)" for one in range(width) for other in range(width))
     return save(moved, products=F.expr(f"array({', '.join(products)})"))
 
