@@ -56,11 +56,6 @@ class Folder:
         """The bytes in a file, or in all files under a subfolder."""
         return self._files.getContentSummary(self._hadoop_path(self.path(name))).getLength()
 
-    def data_files(self) -> list[str]:
-        """The addresses of the files that Spark reads here; just this one if it is a file."""
-        paths = (entry.getPath() for entry in self._files.listStatus(self._hadoop_path(self.uri)))
-        return [path.toString() for path in paths if not path.getName().startswith(("_", "."))]
-
     def address_of(self, url: str) -> str:
         """A file's URL, as Spark reports it, in the form of :attr:`uri`."""
         return self._hadoop_path(unquote(url)).toString()

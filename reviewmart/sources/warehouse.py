@@ -220,11 +220,11 @@ class Load(Snapshot):
     ) -> None:
         """Replace some files, named as :meth:`read_located` does, by ``change`` of their rows."""
         touched = {self._root.address_of(file) for file in files}
-        holders, kept = {file.rpartition("/")[0] for file in touched}, []
-        for address in self.folders(table):
-            parts = Folder(self.spark, address).data_files() if address in holders else [address]
-            kept += (part.removeprefix(self._root.path("")) for part in parts if part not in touched)
-        self._keep_only(table, kept)
+        ancestors = {file[:cut] for file in touched for cut, sign in enumerate(file) if sign == "/"}
+        addresses = set(self.folders(table))
+        opened = self._scan(table, sorted(addresses & ancestors)).inputFiles()
+        kept = (addresses - ancestors).union(map(self._root.address_of, opened)) - touched
+        self._keep_only(table, [address.removeprefix(self._root.path("")) for address in sorted(kept)])
         self.append(table, change(self._scan(table, sorted(touched))))
 
     def show_in(self, database: str, *tables: Table) -> None:

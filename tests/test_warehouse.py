@@ -139,6 +139,16 @@ def test_adopted_files_are_laid_out_by_the_first_change_and_never_touched(wareho
     assert original.read_bytes() == content
 
 
+def test_a_file_deep_inside_an_adopted_folder_is_replaced_alone(warehouse, frame, tmp_path):
+    rows = frame(MONTHLY, [(JANUARY, "a"), (FEBRUARY, "b")])
+    rows.withColumn("part", F.col("key")).write.partitionBy("part").parquet(str(tmp_path / "given"))
+    with warehouse.load() as load:
+        load.adopt(MONTHLY, str(tmp_path / "given"))
+        (file,) = load.read_located(MONTHLY).where("key = 'b'").select(FILE).first()
+        load.rewrite_files(MONTHLY, [file], lambda rows: rows.withColumn("key", F.lit("c")))
+    assert_same_rows(tuples(warehouse.read(MONTHLY)), [(JANUARY, "a"), (FEBRUARY, "c")])
+
+
 def test_clustered_facts_keep_products_together_and_a_day_reads_one_month(spark, odd_dir, tmp_path):
     session = strain(spark)
     warehouse, facts = Warehouse(session, str(tmp_path)), read(session, odd_dir, model.STORED_FACTS)
