@@ -79,7 +79,8 @@ def test_a_warehouse_without_a_star_is_neither_reported_on_nor_checked(run, ware
 
 def test_single_ingestion_steps_write_where_they_are_told(spark, run, warehouse, frame, tmp_path):
     chunks, files = str(tmp_path / "chunks"), tmp_path / "files"
-    frame(model.PRODUCT_CHUNKS, [(1, "p.csv", 0, "header\n1,P,{'a': 1},,,Bo"), (2, "p.csv", 1, "ot!,,5,,Acme")]).write.parquet(chunks)
+    uploaded = [(1, "p.csv", 0, "header\n1,P,{'a': 1},,,Bo"), (2, "p.csv", 1, "ot!,,5,,Acme")]
+    frame(model.PRODUCT_CHUNKS, uploaded).write.parquet(chunks)
     run("assemble", "--chunks", chunks, "--to", files)
     run("rewrite", "--files", files, "--to", tmp_path / "rewritten")
     assert '1,P,"{""a"": 1}",,,Boot!,,5,,Acme' in dict(tuples(spark.read.text(str(tmp_path / "rewritten"))))

@@ -63,7 +63,8 @@ def test_raw_files_are_parsed_and_unfit_records_set_aside(spark, tmp_path):
     (tmp_path / "unix.csv").write_bytes(b'l,r\n1,"a\nb"\nshort\n1,2,3\n2,"q""q"\n"cut, off')
     (tmp_path / "windows.csv").write_bytes("l,r\r\n3, é \r\n1,2,\r\n".encode())
     feed = ingest.from_files(spark, str(tmp_path), PAIRS)
-    assert_same_rows(tuples(feed.rows.select(PAIRS.columns)), [("1", "a\nb"), ("short", None), ("2", 'q"q'), ("3", " é ")])
+    parsed = tuples(feed.rows.select(PAIRS.columns))
+    assert_same_rows(parsed, [("1", "a\nb"), ("short", None), ("2", 'q"q'), ("3", " é ")])
     assert_same_rows(
         tuples(feed.rejects.select("reason", "record")),
         [("too_many_fields", "1,2,3"), ("too_many_fields", "1,2,"), ("broken_record", '"cut, off')],

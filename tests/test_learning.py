@@ -202,7 +202,7 @@ def test_a_sharp_season_that_recurs_is_forecast_in_full(frame):
     def volume(year, month):
         return round((2000 if month == 10 else 100) * 1.1 ** (year - 2018))
 
-    rows = [("P", date(year, month, 1), 3.0, volume(year, month)) for year in range(2018, 2022) for month in range(1, 13)]
+    rows = [("P", date(*month, 1), 3.0, volume(*month)) for month in product(range(2018, 2022), range(1, 13))]
     facts = frame("asin string, date_value date, average_rating double, review_count bigint", rows)
     dimension = frame("asin string, category string, is_current boolean", [("P", "Shoes", True)])
     predicted = [row[2] for row in sorted(tuples(forecast.forecast_volume(facts, dimension, 2022)))]

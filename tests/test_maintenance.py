@@ -38,7 +38,8 @@ def test_views_of_an_empty_warehouse_show_a_later_load_to_another_session(spark,
     star = full_refresh(*read_both_feeds(spark.newSession(), odd_dir), warehouse.root.uri, LOAD_TIME)
     wanted = metrics.monthly_metrics(*map(star.read, STAR), "brand")
     assert_same_table(reader.table(f"{database}.metrics_by_brand").toArrow(), wanted.toArrow())
-    standardized = reader.table(f"{database}.standardized_products").withColumn("dw_ingest_timestamp", instant(LOAD_TIME))
+    standardized = reader.table(f"{database}.standardized_products")
+    standardized = standardized.withColumn("dw_ingest_timestamp", instant(LOAD_TIME))
     assert_same_table(standardized.toArrow(), expected(odd_dir, "standardize_products"))
 
 
