@@ -35,6 +35,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages that an earlier document nearly has, and drop texts that have no word left."""
     cut = remove_passages(_identified(docs), repeated_passages(docs))
+    # Spark would move the filter below the cut, and so cut each text twice. It cannot pass a generator.
+    cut = cut.withColumn("text", F.explode(F.array("text")))
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.length("text").cast("long"))
     return cut.where(F.col("text").rlike(r"\S"))
