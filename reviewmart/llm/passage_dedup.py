@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -38,10 +39,11 @@ from reviewmart.llm.words import PUNCTUATION_ATTACHED, split_words
 from reviewmart.operators.skew import lookup
 from reviewmart.sources.scratch import save
 
-_WINDOW = "min_hash long, doc_id long, centre int, first int, last int, leads boolean"
+_OCCURRENCE = "min_hash long, doc_id long, centre int"
+_WINDOW = f"{_OCCURRENCE}, first int, last int"
 _SUSPECT = "struct<doc_id: long, start: long, shift: long, shingles: binary, marks: binary>"
 _REQUEST = f"source long, suspects array<{_SUSPECT}>"
-_VERDICT = "doc_id long, start long, end long, content long"
+_CHECKED = "doc_id long, start long, end long, content long"
 
 # What is to be done with the passage at each start of a suspect excerpt.
 _SKIP, _VERIFY, _VERIFY_OR_COMPARE = 0, 1, 2
@@ -81,12 +83,13 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
     words than a passage has, null or empty included, has no spans.
     """
     texts = corpus(docs)
-    windows = map_batches(texts, partial(_windows, rule=rule), _WINDOW)
+    occurrences = map_batches(texts, partial(_first_occurrences, rule=rule), _OCCURRENCE)
     first_seen = [F.min("doc_id").alias("source"), F.max("doc_id").alias("latest")]
-    holders = windows.where("leads").groupBy("min_hash").agg(*first_seen, F.min_by("centre", "doc_id").alias("there"))
-    sources = save(holders.where("source < latest"))
+    holders = occurrences.groupBy("min_hash").agg(*first_seen, F.min_by("centre", "doc_id").alias("there"))
+    sources = save(holders.where("source < latest").drop("latest"))
 
-    hit = F.struct("first", "last", "source", F.expr("there - centre AS shift")).alias("hit")
+    windows = map_batches(texts, partial(_all_windows, rule=rule), _WINDOW)
+    hit = F.struct("centre", "first", "last", "source", F.expr("there - centre AS shift")).alias("hit")
     colliding = save(windows.join(sources.rows, "min_hash").select("doc_id", hit))
     sources.discard()
 
@@ -95,14 +98,14 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
     colliding.discard()
 
     answered = requests.rows.join(texts.withColumnRenamed("doc_id", "source"), "source")
-    verdicts = save(map_batches(answered, partial(_verify, rule=rule), _VERDICT))
+    checked = save(map_batches(answered, partial(_verify, rule=rule), _CHECKED))
     requests.discard()
 
-    unmatched = verdicts.rows.where("content IS NOT NULL")
+    unmatched = checked.rows.where("content IS NOT NULL")
     holders = unmatched.groupBy("content").agg(*first_seen)
     equal = lookup(unmatched, holders.where("source < latest"), "content", "inner").where("doc_id > source")
-    spans = unite_spans(verdicts.rows.where("content IS NULL").unionByName(equal.select(verdicts.rows.columns)))
-    verdicts.discard()
+    spans = unite_spans(checked.rows.where("content IS NULL").unionByName(equal.select(checked.rows.columns)))
+    checked.discard()
     return spans
 
 
@@ -127,66 +130,120 @@ def _shingles(text: pa.Array, rule: PassageRule) -> Ragged:
     return split_words(lowered, PUNCTUATION_ATTACHED).hashes.grams(rule.shingle_words)
 
 
-def _windows(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[Columns]:
-    """Every compact window. One window ``leads`` for each document and min-hash."""
-    shingles = _shingles(batch["text"], rule)
-    finder, windows, min_hashes = WindowFinder(shingles, rule.shingles), [], []
+def _windows(text: pa.Array, rule: PassageRule) -> np.ndarray:
+    """The min-hash, row, centre, and first and last start of every window under every function."""
+    shingles = _shingles(text, rule)
+    finder, found = WindowFinder(shingles, rule.shingles), []
     for seed in mix(np.arange(1, rule.hashes + 1, dtype=np.uint64)):
-        hashes = mix(shingles.values ^ seed)
-        windows.append(finder.windows(hashes))
-        min_hashes.append(hashes[shingles.offsets[windows[-1][0]] + windows[-1][1]])
-    windows, min_hashes = np.concatenate(windows, axis=1), np.concatenate(min_hashes).view(np.int64)
-    order = np.argsort(windows[0] << 32 | windows[1])
-    (rows, centres, firsts, lasts), min_hashes = windows[:, order], min_hashes[order]
-    leads = np.zeros(len(rows), bool)
-    leads[np.unique(min_hashes + rows, return_index=True)[1]] = True
-    doc_ids = batch["doc_id"].take(rows)
-    yield dict(min_hash=min_hashes, doc_id=doc_ids, centre=centres, first=firsts, last=lasts, leads=leads)
+        # Shingles are hashes already, so any odd multiplier puts them in a new random order.
+        hashes = shingles.values * (seed | 1)
+        windows = finder.windows(hashes)
+        min_hashes = hashes[shingles.offsets[windows[0]] + windows[1]]
+        found.append(np.vstack([min_hashes.view(np.int64), windows]))
+    return np.hstack(found)
 
 
-def _suspects(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[Columns]:
-    """For each source, the excerpts of this batch that hold passages to verify against it.
+def _all_windows(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[Columns]:
+    min_hashes, rows, centres, firsts, lasts = _windows(batch["text"], rule)
+    yield dict(min_hash=min_hashes, doc_id=batch["doc_id"].take(rows), centre=centres, first=firsts, last=lasts)
+
+
+def _first_occurrences(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[Columns]:
+    """The first centre of each min-hash in each document."""
+    min_hashes, rows, centres, _, _ = _windows(batch["text"], rule)
+    order = np.argsort(min_hashes + rows)
+    heads, _ = runs(min_hashes[order], rows[order])
+    chosen, first_centres = order[heads], np.minimum.reduceat(centres[order], heads)
+    yield dict(min_hash=min_hashes[chosen], doc_id=batch["doc_id"].take(rows[chosen]), centre=first_centres)
+
+
+class _Hits(NamedTuple):
+    """Colliding windows: each one's row in the batch, its source, and the shift that aligns the two.
 
-    An excerpt joins the neighbouring windows that align with the source under one ``shift``.
+    ``centres``, and the passages from ``starts`` until before ``ends``, count the batch's shingles.
     """
-    shingles, (rows, hits) = _shingles(batch["text"], rule), unnest(batch["hits"])
-    inside = hits["last"] + rule.shingles <= shingles.lengths[rows]
-    rows, hits = rows[inside], {name: values[inside] for name, values in hits.items()}
-    starts, ends = shingles.offsets[rows] + hits["first"], shingles.offsets[rows] + hits["last"] + 1
-    collisions = coverage(len(shingles.values), starts, ends)
-
-    order = np.lexsort([hits["shift"], rows, hits["source"]])
-    heads, sizes = runs(hits["source"][order], rows[order], hits["shift"][order])
-    alignments, starts, ends = merge_spans(owners(sizes), starts[order], ends[order])
-    suspects_before = offsets_of(collisions >= rule.collisions)
-    wanted = suspects_before[ends] > suspects_before[starts]
-    chosen, starts, counts = order[heads[alignments[wanted]]], starts[wanted], (ends - starts)[wanted]
-
-    passages = ranges(starts, counts)
-    marks = np.where(collisions[passages] >= rule.collisions, _VERIFY, _SKIP).astype(np.uint8)
-    once = np.unique(passages, return_index=True)[1]
-    marks[once[collisions[passages[once]] >= rule.hashes]] = _VERIFY_OR_COMPARE
-    short = Ragged(shingles.values.astype(np.uint32), shingles.offsets)
-    heads, sizes = runs(hits["source"][chosen])
-    yield {
-        "source": hits["source"][chosen[heads]],
-        "suspects": nest(
-            sizes,
-            doc_id=batch["doc_id"].take(rows[chosen]),
-            start=starts - shingles.offsets[rows[chosen]],
-            shift=hits["shift"][chosen].astype(np.int64),
-            shingles=short.excerpts(starts, counts + rule.shingles - 1).to_arrow(),
-            marks=Ragged(marks, offsets_of(counts)).to_arrow(),
-        ),
-    }
+
+    rows: np.ndarray
+    sources: np.ndarray
+    is_own_source: np.ndarray
+    shifts: np.ndarray
+    centres: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+
+    def only(self, chosen: np.ndarray) -> _Hits:
+        return _Hits(*(values[chosen] for values in self))
+
+    def joined(self) -> _Hits:
+        """Neighbouring windows with the same source and shift as one."""
+        hits = self.only(np.lexsort([self.shifts, self.rows, self.sources]))
+        heads, sizes = runs(hits.sources, hits.rows, hits.shifts)
+        alignments, starts, ends = merge_spans(owners(sizes), hits.starts, hits.ends)
+        return hits.only(heads[alignments])._replace(starts=starts, ends=ends)
+
+    def hold_any(self, passages: np.ndarray) -> np.ndarray:
+        before = offsets_of(passages)
+        return before[self.ends] > before[self.starts]
+
+
+def _read_hits(batch: pa.RecordBatch, shingles: Ragged, rule: PassageRule) -> _Hits:
+    rows, hit = unnest(batch["hits"])
+    is_own, origins = hit["source"] == batch["doc_id"].to_numpy()[rows], shingles.offsets[rows]
+    places = origins + [hit["centre"], hit["first"], hit["last"] + 1]
+    # Rows that share an id but not their text also get each other's hits.
+    inside = hit["last"] + rule.shingles <= shingles.lengths[rows]
+    return _Hits(rows, hit["source"], is_own, hit["shift"], *places).only(inside)
+
+
+def _suspects(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[Columns]:
+    """For each source, the excerpts of this batch that hold passages to verify against it."""
+    shingles = _shingles(batch["text"], rule)
+    hits, size = _read_hits(batch, shingles, rule), len(shingles.values)
+    collisions = coverage(size, hits.starts, hits.ends)
+
+    # Copies are aligned with a source by its centre. Where that is unambiguous, they all match it.
+    leads = hits.only(hits.is_own_source & (hits.shifts == 0))
+    leads = leads.only(_occurs_once(shingles.values, leads.centres, leads.starts, leads.ends + rule.shingles - 1))
+    to_verify = collisions >= rule.collisions
+    to_compare = (collisions >= rule.hashes) & (coverage(size, leads.starts, leads.ends) == 0)
+
+    hits = hits.joined()
+    hits = hits.only(np.where(hits.is_own_source, hits.hold_any(to_compare), hits.hold_any(to_verify)))
+    counts = hits.ends - hits.starts
+    passages = ranges(hits.starts, counts)
+    marks = np.where(to_verify[passages], _VERIFY, _SKIP).astype(np.uint8)
+    compared = np.flatnonzero(to_compare[passages])
+    marks[compared[np.unique(passages[compared], return_index=True)[1]]] = _VERIFY_OR_COMPARE
+
+    heads, sizes = runs(hits.sources)
+    suspects = nest(
+        sizes,
+        doc_id=batch["doc_id"].take(hits.rows),
+        start=hits.starts - shingles.offsets[hits.rows],
+        shift=hits.shifts.astype(np.int64),
+        shingles=_halved(shingles).excerpts(hits.starts, counts + rule.shingles - 1).to_arrow(),
+        marks=Ragged(marks, offsets_of(counts)).to_arrow(),
+    )
+    yield {"source": hits.sources[heads], "suspects": suspects}
+
+
+def _halved(shingles: Ragged) -> Ragged:
+    """Within a pair of passages, 32 bits are enough to tell shingles apart."""
+    return Ragged(shingles.values.astype(np.uint32), shingles.offsets)
+
+
+def _occurs_once(values: np.ndarray, centres: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Whether the value at each centre is the only one of its kind in the range around it."""
+    lengths = ends - starts
+    equal = values[ranges(starts, lengths)] == values[centres].repeat(lengths)
+    return np.add.reduceat(equal, offsets_of(lengths)[:-1], dtype=np.int32) == 1
 
 
 def _verify(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[Columns]:
     """The spans that match their source, without ``content``; and the passages left to compare."""
     source_ids = batch["source"].to_numpy()
     _, distinct, source_rows = np.unique(source_ids, return_index=True, return_inverse=True)
-    sources = _shingles(batch["text"].take(distinct), rule)
-    sources = Ragged(sources.values.astype(np.uint32), sources.offsets)
+    sources = _halved(_shingles(batch["text"].take(distinct), rule))
     source_contents = gram_hashes(sources.values, rule.shingles)
     suspects, requests = batch["suspects"].flatten(), owners(batch["suspects"].value_lengths().to_numpy())
 
