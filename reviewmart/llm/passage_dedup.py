@@ -212,7 +212,9 @@ def _suspects(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[Columns]:
     counts = hits.ends - hits.starts
     passages = ranges(hits.starts, counts)
     marks = np.where(to_verify[passages], _VERIFY, _SKIP).astype(np.uint8)
+    # One excerpt answers for each passage: the longest, which is the likeliest to match its source.
     compared = np.flatnonzero(to_compare[passages])
+    compared = compared[np.argsort(-counts.repeat(counts)[compared], kind="stable")]
     marks[compared[np.unique(passages[compared], return_index=True)[1]]] = _VERIFY_OR_COMPARE
 
     heads, sizes = runs(hits.sources)
@@ -265,8 +267,16 @@ def _verify(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[Columns]:
         yield dict(doc_id=doc_ids[matched], start=firsts, end=ends, content=pa.nulls(len(ends), pa.int64()))
 
         left = ~matches & (marks.values[marked] == _VERIFY_OR_COMPARE)
-        start, contents = start[left], contents[left].view(np.int64)
-        yield dict(doc_id=doc_ids[excerpt[left]], start=start, end=start + rule.words, content=contents)
+        yield _by_content(doc_ids[excerpt[left]], start[left], contents[left].view(np.int64), rule)
+
+
+def _by_content(doc_ids: np.ndarray, starts: np.ndarray, contents: np.ndarray, rule: PassageRule) -> Columns:
+    """The passages' spans, with those of one document and content united, as in repetitive text."""
+    order = np.lexsort([contents, doc_ids])
+    heads, sizes = runs(doc_ids[order], contents[order])
+    groups, starts, ends = merge_spans(owners(sizes), starts[order], starts[order] + rule.words)
+    chosen = order[heads[groups]]
+    return dict(doc_id=doc_ids[chosen], start=starts, end=ends, content=contents[chosen])
 
 
 def _similar(
