@@ -49,7 +49,7 @@ def as_records(data_dir, tmp_path) -> Path:
 
 
 def test_any_text_gives_the_same_records_from_files_chunks_and_assembled_files(spark, frame, tmp_path):
-    chance, marks = random.Random(0), ["a", ",", '"', '"', '",', ',"', "\n", "\n", "\r\n", "\r", "﻿"]
+    chance, marks = random.Random(0), ["a", ",", '"', '"', '",', ',"', "\n", "\n", "\r\n", "\r", "\ufeff"]
     files = {f"f {n}+%.csv": "".join(chance.choices(marks, k=n % 40)) for n in range(240)}
     (tmp_path / "files").mkdir()
     for name, text in files.items():
