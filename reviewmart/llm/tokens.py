@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
+from threading import Timer
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,8 @@ from reviewmart.llm.ragged import Ragged
 ID_TYPE = np.dtype("<u4")
 
 _REMEMBERED_WORDS = 700_000
+# A worker outlives its job, so it gives the memory back once it has not encoded for this long.
+_IDLE_SECONDS = 5
 # Bytes that cannot start a Unicode white-space character in UTF-8.
 _VISIBLE = ~np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 _LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
@@ -46,7 +49,8 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each whole text, followed by the end id. A null text is empty."""
-        ids = _worker_tokenizer(self.definition, self.specials_as_text).encode(texts)
+        with _worker_tokenizer(self.definition, self.specials_as_text) as tokenizer:
+            ids = tokenizer.encode(texts)
         ended = np.insert(ids.values, ids.offsets[1:], self.end_id)
         return Ragged(ended, offsets_of(ids.lengths + 1))
 
@@ -76,6 +80,17 @@ class _WordwiseTokenizer:
         for token, number in tokenizer.get_vocab().items():
             self._token_bytes[number] = len(token)
         self._known: dict[bytes, bytes] = {}
+        self._release: Timer | None = None
+
+    def __enter__(self) -> _WordwiseTokenizer:
+        if self._release:
+            self._release.cancel()
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._release = Timer(_IDLE_SECONDS, _worker_tokenizer.cache_clear)
+        self._release.daemon = True
+        self._release.start()
 
     def encode(self, texts: pa.Array) -> Ragged:
         text = Ragged.from_arrow(texts)
