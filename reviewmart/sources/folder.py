@@ -27,6 +27,11 @@ class Folder:
         """As :meth:`path`, but escaped, for the few Spark calls that take a URL."""
         return self._hadoop_path(self.path(name)).toUri().toString()
 
+    def resolved(self) -> Folder:
+        """This folder on the file system behind any mount table. A missing one, or a pattern, stays as it is."""
+        own = self._hadoop_path(self.uri)
+        return Folder(self.spark, self._files.resolvePath(own).toString()) if self._files.exists(own) else self
+
     def has(self, name: str) -> bool:
         """Whether the file or subfolder exists."""
         return self._files.exists(self._hadoop_path(self.path(name)))
