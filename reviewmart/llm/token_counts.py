@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reviewmart.llm.tasks import Columns, map_batches, shuffle_width
 from reviewmart.operators.skew import SplitWindow
+from reviewmart.sources.folder import Folder
 from reviewmart.sources.scratch import save
 
 
@@ -30,9 +31,10 @@ def count_tokens(
     Blocks of ``block_tokens`` are searched independently, however large a file or document is.
     A prefix scan then tells each block how many documents ended before it, and where the last did.
     Executors read the blocks through Arrow, which reaches mounted folders, HDFS, S3 and GCS.
+    A path in a Hadoop mount table is resolved first, and ``file`` is the address behind it.
     """
-    id_type = np.dtype(id_type)
-    files = spark.read.format("binaryFile").load(path).where(F.col("length") >= id_type.itemsize)
+    id_type, resolved = np.dtype(id_type), Folder(spark, path).resolved().uri
+    files = spark.read.format("binaryFile").load(resolved).where(F.col("length") >= id_type.itemsize)
     size = F.expr(f"length div {id_type.itemsize}")
     blocks = files.select(
         F.col("_metadata.file_path").alias("file"),

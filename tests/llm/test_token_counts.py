@@ -36,5 +36,14 @@ def test_documents_are_stitched_across_blocks(session, tmp_path, id_type, block_
     assert sorted((unquote(file.rpartition("/")[2]), *rest) for file, *rest in counted) == sorted(expected)
 
 
+def test_files_behind_a_mount_table(spark, tmp_path):
+    (tmp_path / "ids").mkdir()
+    (tmp_path / "ids" / "one.bin").write_bytes(np.array([1, END, 2, 3, END], "<u2").tobytes())
+    mounted = spark.newSession()
+    mounted.conf.set("fs.viewfs.mounttable.tokens.link./data", tmp_path.as_uri())
+    counted = count_tokens(mounted, "viewfs://tokens/data/ids", END)
+    assert sorted(tuples(counted.select("position", "n_tokens"))) == [(0, 2), (1, 3)]
+
+
 def test_an_empty_folder(session, tmp_path):
     assert count_tokens(session, str(tmp_path), END).collect() == []
