@@ -33,13 +33,15 @@ def least_connected(links: DataFrame, count: int, links_per_task: int = 1_000_00
     ``links`` are about ``count`` rows of ``(node, parent)``, each with the smaller id as parent.
     A pass deals the links into groups by node, so a parent of very many spreads over all groups.
     It reduces each group to :func:`stars`, and then moves every link on to its parent's parent.
+    There is a group for every core, and more where one would exceed ``links_per_task``.
     """
     supply_workers(links.sparkSession)
 
     def reduce_group(group: pa.Table) -> pa.Table:
         return pa.table(stars(group["node"].to_numpy(), group["parent"].to_numpy()))
 
-    groups, previous = count // links_per_task + 1, None
+    cores = links.sparkSession.sparkContext.defaultParallelism
+    groups, previous = max(count // links_per_task + 1, cores), None
     while True:
         dealt = links.withColumn("group", F.pmod(F.xxhash64("node"), F.lit(groups)).cast("int"))
         grouped = dealt.repartitionById(groups, "group").groupBy("group")
