@@ -42,6 +42,8 @@ _FRAME_NAMES = frozenset(
 )
 # Words that make a class describe a state or a topic, as in "has-sidebar" or "tag-ads".
 _QUALIFIERS = frozenset("has with without no is tag category".split())
+# Words that do the same at the end of a class, as in "comments-open".
+_STATES = frozenset("open closed enabled disabled".split())
 
 _MARKUP = re.compile(
     rf"""<(?:
@@ -68,15 +70,41 @@ class Region(Enum):
 
 
 class Block(NamedTuple):
-    """Text between block-level tags. Blocks of one ``container`` lie directly in one page region."""
+    """Text between block-level tags. Blocks of one ``container`` lie directly in one page region.
+
+    Sibling containers of one class form a ``family``. ``article`` numbers the innermost article
+    element, 0 for none, and ``shared_depth`` counts the containers around this block and the one before.
+    """
 
     text: str
     words: int
     link_density: float
     region: Region
     container: int
-    is_heading: bool
-    is_prose: bool
+    family: int
+    article: int
+    shared_depth: int
+    tag: str
+
+    @property
+    def unlinked_words(self) -> float:
+        """The number of words outside links."""
+        return self.words * (1 - self.link_density)
+
+    @property
+    def is_title(self) -> bool:
+        """Whether the block is a heading of the first rank."""
+        return self.tag == "h1"
+
+    @property
+    def is_heading(self) -> bool:
+        """Whether the block is a heading of any rank."""
+        return self.tag in _HEADINGS
+
+    @property
+    def is_prose(self) -> bool:
+        """Whether the block's element is meant for running text."""
+        return self.tag in _PROSE
 
 
 def text_blocks(html: str) -> list[Block]:
@@ -110,6 +138,8 @@ class _Element(NamedTuple):
     region: Region
     container: int
     inner_container: int
+    article: int
+    depth: int
     ends_block: bool
     block_tag: str
 
@@ -119,10 +149,12 @@ class _Page:
 
     def __init__(self) -> None:
         self.blocks: list[Block] = []
-        self._stack = [_Element("", Region.UNMARKED, 0, 0, True, "")]
+        self._stack = [_Element("", Region.UNMARKED, 0, 0, 0, 0, True, "")]
         self._open: Counter[str] = Counter()
         self._pieces: list[str] = []
-        self._linked = self._containers = 0
+        self._first_of_class: dict[tuple[int, str, str], int] = {}
+        self._families: dict[int, int] = {}
+        self._linked = self._containers = self._shared_depth = 0
 
     def add_text(self, raw: str) -> None:
         text = unescape(_OVERLONG_REFERENCE.sub("\ufffd", raw)) if "&" in raw else raw
@@ -146,14 +178,21 @@ class _Page:
             element = outer._replace(tag=tag, ends_block=False)
         else:
             self.end_block()
-            self._containers += 1
-            container = outer.inner_container if tag in _PROSE else self._containers
-            element = _Element(tag, region, container, self._containers if tag == "td" else container, True, tag)
+            element = self._block_element(outer, tag, region, _attribute_values(attributes))
         if tag == "a" and "href" in attributes.lower():
             element = element._replace(tag=_LINK)
         self._open[element.tag] += 1
         self._stack.append(element)
 
+    def _block_element(self, outer: _Element, tag: str, region: Region, values: dict[str, str]) -> _Element:
+        self._containers = number = self._containers + 1
+        container = outer.inner_container if tag in _PROSE else number
+        inner = number if tag == "td" else container
+        if container == number and (classes := values.get("class")):
+            self._families[number] = self._first_of_class.setdefault((outer.inner_container, tag, classes), number)
+        article = number if "article" in (tag, values.get("role")) else outer.article
+        return _Element(tag, region, container, inner, article, outer.depth + (inner == number), True, tag)
+
     def close(self, tag: str) -> None:
         if tag not in _INLINE:
             self.end_block()
@@ -164,6 +203,7 @@ class _Page:
                 self.end_block()
             closed = self._stack.pop().tag
             self._open[closed] -= 1
+            self._shared_depth = min(self._shared_depth, self._stack[-1].depth)
             if closed == tag:
                 return
 
@@ -171,25 +211,31 @@ class _Page:
         if not self._pieces:
             return
         if words := "".join(self._pieces).split():
-            _, region, container, _, _, tag = self._stack[-1]
+            _, region, container, _, article, depth, _, tag = self._stack[-1]
             density = min(self._linked / len(words), 1.0)
-            block = Block(" ".join(words), len(words), density, region, container, tag in _HEADINGS, tag in _PROSE)
-            self.blocks.append(block)
+            place = region, container, self._families.get(container, container), article, self._shared_depth
+            self.blocks.append(Block(" ".join(words), len(words), density, *place, tag))
+            self._shared_depth = depth
         self._pieces, self._linked = [], 0
 
 
+@lru_cache(maxsize=1024)
+def _attribute_values(attributes: str) -> dict[str, str]:
+    return {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+
+
 @lru_cache(maxsize=1024)
 def _region(outer: Region, tag: str, attributes: str) -> Region:
     """The region inside an element that opens in ``outer``."""
     if outer is Region.ASIDE or tag in ("html", "body"):
         return outer
-    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+    values = _attribute_values(attributes)
     declared = {tag, values.get("role", "").lower(), values.get("itemprop", "").lower()}
     names = declared - {tag}
     # The id of a heading is made from its words, and says nothing about its purpose.
     for name in f"{values.get('class', '')} {'' if tag in _HEADINGS else values.get('id', '')}".split():
         words = [word.lower() for word in _NAME_WORD.findall(name)]
-        names.update(() if _QUALIFIERS.intersection(words[:-1]) else words)
+        names.update(() if _QUALIFIERS.intersection(words[:-1]) or _STATES.intersection(words[-1:]) else words)
 
     hidden = "hidden" in values or _HIDING_STYLE.search(values.get("style", ""))
     if hidden or tag in _ASIDE_TAGS or names & _ASIDE_NAMES:

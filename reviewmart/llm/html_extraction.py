@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import csv
-from collections import Counter
 from collections.abc import Iterable, Sequence
 from importlib.resources import files
 from itertools import compress, groupby, pairwise
@@ -17,9 +16,11 @@ from pyspark.sql import functions as F
 from reviewmart.llm.arrays import offsets_of
 from reviewmart.llm.decision_tree import Tree, grow_tree, predict
 from reviewmart.llm.html_blocks import Block, Region, text_blocks
+from reviewmart.llm.page_layout import placements
 from reviewmart.llm.tasks import text_function
 
-_NO_BLOCK = Block("", 0, 0.0, Region.UNMARKED, -1, False, False)
+_NO_BLOCK = Block("", 0, 0.0, Region.UNMARKED, -1, -1, 0, 0, "")
+_SENTENCE_ENDS = (".", "!", "?", "。")
 
 
 class Fragment(NamedTuple):
@@ -33,9 +34,7 @@ class Fragment(NamedTuple):
 class BlockFeatures(NamedTuple):
     """What the tree knows about a block.
 
-    ``standing`` is what the markup says: 1 in an article, -1 in furniture or beside an article, and
-    0 if it says nothing. ``container_weight`` compares the unlinked words of the block's container,
-    or of the whole article, with those of the page's fullest one.
+    ``standing`` and ``container_weight`` are its :class:`~reviewmart.llm.page_layout.Placement`.
     """
 
     standing: int
@@ -46,8 +45,10 @@ class BlockFeatures(NamedTuple):
     next_link_density: float
     next_words: int
     container_weight: float
+    is_title: bool
     is_heading: bool
     is_prose: bool
+    ends_sentence: bool
 
 
 def extract_main_text(pages: DataFrame, tree: Tree | None = None) -> DataFrame:
@@ -78,6 +79,11 @@ def labelled_fragments() -> list[Fragment]:
 
 def train_block_tree(fragments: Iterable[Fragment]) -> Tree:
     """A tree from a small table of fragments, which lists each page's in order and cuts no block."""
+    return grow_tree(*labelled_blocks(fragments))
+
+
+def labelled_blocks(fragments: Iterable[Fragment]) -> tuple[np.ndarray, np.ndarray]:
+    """The features of every block of the fragments' pages, and whether it is content."""
     features, labels = [], []
     for _, page in groupby(fragments, lambda fragment: fragment.page):
         html = ""
@@ -85,38 +91,28 @@ def train_block_tree(fragments: Iterable[Fragment]) -> Tree:
             html += fragment.html
             labels += [fragment.is_content] * (len(features) + len(text_blocks(html)) - len(labels))
         features += block_features(text_blocks(html))
-    return grow_tree(_matrix(features), np.array(labels, bool))
+    return _matrix(features), np.array(labels, bool)
 
 
 def block_features(blocks: Sequence[Block]) -> list[BlockFeatures]:
     """The features of each block of one page."""
-    has_article = any(block.region is Region.ARTICLE and block.link_density < 1 for block in blocks)
-    eligible = Region.ARTICLE if has_article else Region.UNMARKED
-    weights: Counter[int] = Counter()
-    for block in blocks:
-        if block.region is eligible:
-            weights[block.container] += block.words * (1 - block.link_density)
-    heaviest = max(weights.values(), default=0) or 1
-
-    def weight(block: Block) -> float:
-        if block.region is not eligible:
-            return 0.0
-        return 1.0 if has_article else weights[block.container] / heaviest
-
+    neighbours = zip([_NO_BLOCK, *blocks], blocks, [*blocks[1:], _NO_BLOCK])
     return [
         BlockFeatures(
-            int(has_article) if block.region is eligible else -1,
+            placement.standing,
             block.link_density,
             block.words,
             previous.link_density,
             previous.words,
             following.link_density,
             following.words,
-            weight(block),
+            placement.weight,
+            block.is_title,
             block.is_heading,
             block.is_prose,
+            block.text.endswith(_SENTENCE_ENDS),
         )
-        for previous, block, following in zip([_NO_BLOCK, *blocks], blocks, [*blocks[1:], _NO_BLOCK])
+        for (previous, block, following), placement in zip(neighbours, placements(blocks))
     ]
 
 

@@ -14,13 +14,23 @@ from hypothesis import strategies as st
 from reviewmart.llm import queries
 from reviewmart.llm.decision_tree import grow_tree, predict
 from reviewmart.llm.html_blocks import text_blocks
-from reviewmart.llm.html_extraction import Fragment, extract_main_text, train_block_tree
+from reviewmart.llm.html_extraction import (
+    Fragment,
+    block_features,
+    extract_main_text,
+    labelled_blocks,
+    labelled_fragments,
+    train_block_tree,
+)
 from tests.compare import tuples
 from tests.llm.texts import prose
 
 FIRST, SECOND, CHAFF = prose(45, 1), prose(30, 2), prose(25, 3)
 MENU = "<ul><li><a href='/a'>One</a><li><a href='/b'>Two more</a></ul>"
 STORY = f"<h1>Title here</h1><p>{FIRST}</p><p>Short.</p><p>{SECOND}</p>"
+BODY = STORY.partition("</h1>")[2]
+REMARKS = f"<h3>Two voices</h3>{f'<div class=k7><b>Ann</b><p>{CHAFF}</p></div>' * 2}"
+TEASER = f"<article><h3><a href='/t'>Other story</a></h3><p>{prose(14, 4)}</p></article>"
 LAYOUTS = [
     f"<header><h1>Site</h1>{MENU}</header><article>{STORY}</article><footer>{CHAFF}</footer>",
     f"<main>{STORY}<div class='reader-comments'><article><p>{CHAFF}</p></article></div></main>",
@@ -29,6 +39,19 @@ LAYOUTS = [
     f"<form><div>{CHAFF}</div><div role=main>{STORY}<aside>{CHAFF}</aside><form>Your name</form></div></form>",
     f"<table><tr><td>{MENU}<td>{STORY}<td>Advertise with us</table>",
     f"<article>{STORY}<p style='display: none'>{CHAFF}<p><a href='/more'>Read on</a></article><p>{CHAFF}",
+    f"{MENU}<main><article>{STORY}</article><section>{REMARKS * 3}</section></main>",
+    f"{MENU}<main><h1>Title here</h1><article>{BODY}</article><div class=k2><p>{CHAFF}</p></div></main>",
+    f"{MENU}<article>{STORY}<article><p>{CHAFF}</p></article><article><p>{CHAFF * 5}</p></article></article>",
+    f"{MENU}<article><h1>Title here</h1><div itemprop=articleBody>{BODY}</div></article><div>{TEASER * 3}</div>",
+    f"<div>{MENU}</div><div class=k1>{STORY}</div><div class=k2>{TEASER * 4}</div>",
+    f"<div class='page sidebar-left'>{MENU}<div class=k1>{STORY}</div><div class=sidebar>{CHAFF}</div></div>",
+    f"{MENU}<article class='post comments-open'>{STORY}</article><div id=comments>{REMARKS}</div>",
+    f"<div>{MENU}</div><div class=k1><h1>Title here</h1><div class=k2>{BODY}</div></div><div>Small print</div>",
+    f"<div>{MENU}</div><div class=k1>{STORY.replace('<p>', '<div class=k3>').replace('</p>', '</div>')}</div>"
+    f"<div class=k4>{CHAFF}</div>",
+    f"<div>{MENU}</div><div><h1>Title here</h1><section><p>{FIRST}</p></section>"
+    f"<section><h2>Short.</h2><p>{SECOND}</p></section></div><div>Small print</div>",
+    f"<div>{MENU}</div><div class=k1>{STORY}</div><div class=k2>{REMARKS}<div class=k7><p>{CHAFF * 2}</div></div>",
 ]
 
 
@@ -55,6 +78,47 @@ def test_any_tag_soup_gives_trimmed_blocks(parts):
         assert block.text == " ".join(block.text.split()) != "" and 0 <= block.link_density <= 1
 
 
+@pytest.fixture(scope="module")
+def content_of():
+    tree = train_block_tree(labelled_fragments())
+
+    def content(page):
+        blocks = text_blocks(page)
+        kept = predict(tree, np.array(block_features(blocks), float)) if blocks else []
+        return [block.text for block, is_content in zip(blocks, kept) if is_content]
+
+    return content
+
+
+@given(st.lists(st.sampled_from([*"<h1> </h1> <article> </article> <main> <div> </div> <form> <p> x".split(), FIRST])))
+def test_any_nesting_of_titles_and_articles_is_classified(content_of, parts):
+    page = " ".join(parts)
+    assert set(content_of(page)) <= {block.text for block in text_blocks(page)}
+
+
+@given(st.lists(st.integers(1, 60), min_size=1, max_size=5), st.sampled_from(["", MENU, f"<p>{CHAFF}</p>"]))
+def test_a_declared_article_is_kept_whole_however_short(content_of, lengths, around):
+    title, *paragraphs = (prose(length, place) for place, length in enumerate(lengths))
+    body = "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
+    assert content_of(f"{around}<article><h1>{title}</h1>{body}</article>{around}") == [title, *paragraphs]
+
+
+def test_neighbours_decide_on_a_page_without_containers(content_of):
+    cited = "See <a href='/r'>the full report of the board</a>."
+    page = f"{MENU}<p>Other pages</p>{MENU}<p>{FIRST}<p>{cited}<p>{SECOND}<p>Short.<p>{FIRST}{MENU}<p>Page 1{MENU}"
+    assert content_of(page) == [FIRST, "See the full report of the board.", SECOND, "Short.", FIRST]
+    assert content_of(f"<p>{FIRST}<p>More: <a href='/r'>The full report</a><p>{SECOND}") == [FIRST, SECOND]
+
+
+def test_accuracy_on_labelled_pages_that_are_held_out_in_turn():
+    fragments, right = labelled_fragments(), []
+    for page in {fragment.page for fragment in fragments}:
+        tree = train_block_tree(fragment for fragment in fragments if fragment.page != page)
+        features, labels = labelled_blocks(fragment for fragment in fragments if fragment.page == page)
+        right.extend(predict(tree, features) == labels)
+    assert np.mean(right) > 0.9
+
+
 def test_a_tree_learns_a_rule_of_two_features():
     features = np.random.default_rng(0).random((600, 3))
     labels = (features[:, 0] > 0.3) & (features[:, 2] < 0.6)
