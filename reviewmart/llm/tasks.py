@@ -27,6 +27,8 @@ Columns = Mapping[str, Any]
 
 SLICE_BYTES = 2**20
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**23
+
 _PACKAGE = Path(reviewmart.__file__).parent
 _supplied: WeakSet[SparkContext] = WeakSet()
 
@@ -38,7 +40,13 @@ def corpus(docs: DataFrame) -> DataFrame:
 
 
 def supply_workers(spark: SparkSession) -> None:
-    """Let Python workers import this library, also where it is not installed."""
+    """Let Python workers import this library, also where it is not installed, and feed them small batches.
+
+    An Arrow batch is held several times outside the JVM's heap while it is handed over, and the work
+    is done on smaller slices anyway. A batch size that the session has set is left alone.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
     context = spark.sparkContext
     if context in _supplied or not _PACKAGE.is_dir():
         return
