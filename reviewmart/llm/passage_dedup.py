@@ -53,7 +53,8 @@ _PASSAGES_AT_ONCE = 4096
 @dataclass(frozen=True)
 class PassageRule:
     """Two passages of ``words`` words match if the Jaccard similarity of their sets of shingles
-    reaches ``similarity``, and the later one starts and ends on a shared shingle.
+    reaches ``similarity``. The later one repeats from its first shared shingle to its last, so the
+    text around a copy stays. Repeats that touch are united, and count once they are a passage long.
 
     A passage is verified if ``collisions`` of its ``hashes`` min-hashes also occur in another
     document. With the defaults, a pair at the threshold gets that far 99 times in 100.
@@ -106,7 +107,8 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
     equal = lookup(unmatched, holders.where("source < latest"), "content", "inner").where("doc_id > source")
     spans = unite_spans(checked.rows.where("content IS NULL").unionByName(equal.select(checked.rows.columns)))
     checked.discard()
-    return spans
+    passages = F.filter("spans", lambda span: span["end"] - span["start"] >= rule.words)
+    return spans.withColumn("spans", passages).where(F.size("spans") > 0)
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame, spans_column: str | None = None) -> DataFrame:
@@ -262,11 +264,15 @@ def _verify(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[Columns]:
 
         matches = (source_ids[request] < doc_ids)[excerpt] & (aligned >= 0)
         differing = np.flatnonzero(matches)[contents[matches] != source_contents[other[matches]]]
-        matches[differing] = _similar(excerpts.values, own[differing], sources.values, other[differing], rule)
-        matched, firsts, ends = merge_spans(excerpt[matches], start[matches], start[matches] + rule.words)
+        lows, highs = np.zeros_like(start), matches * rule.words
+        lows[differing], highs[differing] = _repeated_words(
+            excerpts.values, own[differing], sources.values, other[differing], rule
+        )
+        matches = highs > 0
+        matched, firsts, ends = merge_spans(excerpt[matches], (start + lows)[matches], (start + highs)[matches])
         yield dict(doc_id=doc_ids[matched], start=firsts, end=ends, content=pa.nulls(len(ends), pa.int64()))
 
-        left = ~matches & (marks.values[marked] == _VERIFY_OR_COMPARE)
+        left = (highs - lows < rule.words) & (marks.values[marked] == _VERIFY_OR_COMPARE)
         yield _by_content(doc_ids[excerpt[left]], start[left], contents[left].view(np.int64), rule)
 
 
@@ -279,21 +285,23 @@ def _by_content(doc_ids: np.ndarray, starts: np.ndarray, contents: np.ndarray, r
     return dict(doc_id=doc_ids[chosen], start=starts, end=ends, content=contents[chosen])
 
 
-def _similar(
+def _repeated_words(
     own: np.ndarray, own_starts: np.ndarray, other: np.ndarray, other_starts: np.ndarray, rule: PassageRule
 ) -> np.ndarray:
-    """Whether each pair of passages, given by their starts in two arrays of shingles, matches."""
-    matches = np.zeros(len(own_starts), bool)
-    for first in range(0, len(matches), _PASSAGES_AT_ONCE):
+    """For pairs of passages, given by their starts in two arrays of shingles, the words of the later
+    one at which its repeat starts and ends. Both are 0 if the pair does not match.
+    """
+    edges = np.zeros((2, len(own_starts)), np.int64)
+    for first in range(0, len(own_starts), _PASSAGES_AT_ONCE):
         part = slice(first, first + _PASSAGES_AT_ONCE)
         later = sliding_window_view(own, rule.shingles)[own_starts[part]]
         earlier = sliding_window_view(other, rule.shingles)[other_starts[part]]
-        framed = np.flatnonzero((earlier == later[:, :1]).any(axis=1) & (earlier == later[:, -1:]).any(axis=1))
-        later, earlier = later[framed], earlier[framed]
         either = _count_distinct(np.hstack([later, earlier]))
         both = _count_distinct(later) + _count_distinct(earlier) - either
-        matches[first + framed] = both / either >= rule.similarity
-    return matches
+        similar = np.flatnonzero(both / either >= rule.similarity)
+        shared = (later[similar, :, None] == earlier[similar, None, :]).any(axis=2)
+        edges[:, first + similar] = shared.argmax(axis=1), rule.words - shared[:, ::-1].argmax(axis=1)
+    return edges
 
 
 def _count_distinct(rows: np.ndarray) -> np.ndarray:

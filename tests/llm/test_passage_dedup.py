@@ -86,6 +86,16 @@ def test_planted_passages_among_awkward_rows(documents):
     assert dict(tuples(cut.select("doc_id", "text"))) == dict(rows) | left | {2000: "", 2**63 - 1: ""}
 
 
+def test_a_copy_that_omits_words_is_cut_and_the_text_around_it_stays(documents):
+    rows, wanted = [], {}
+    for case, (before, omitted, after) in enumerate([(49, 1, 49), (48, 1, 12), (30, 1, 30), (48, 3, 48)]):
+        passage = words(before + omitted + after, f"omission {case}")
+        for doc_id, inner in enumerate([passage, passage[:before] + passage[-after:]], 2 * case + 1):
+            rows.append((doc_id, f"{prose(30, doc_id)} {' '.join(inner)} {prose(20, -doc_id)}"))
+        wanted[doc_id] = [(30, 30 + before + after)]
+    assert spans_of(repeated_passages(documents(rows))) == wanted
+
+
 def test_no_exact_repeat_is_missed_where_all_shingles_have_earlier_sources(documents):
     draw, rule = random.Random(0), PassageRule(words=14, shingle_words=3)
     texts = [draw.choices("abcd", k=draw.randrange(80)) for _ in range(40)]
