@@ -5,14 +5,13 @@
    joined to that alone, so a passage in very many documents makes no pairs among them.
 3. The windows' intervals are overlaid, and passages that collide under enough functions go on.
 4. Each is verified against the aligned passage of each of its sources.
-5. A passage that collides under every function, yet matches none of its sources, may still equal
-   another such passage. Those are compared by content, so no exact repeat is ever missed.
+5. One that still has a word left is compared with all earlier passages that went on and can match it,
+   by :mod:`reviewmart.llm.passage_search`. So an unsuitable source hides no other document.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
@@ -22,8 +21,10 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewmart.llm.arrays import coverage, gram_hashes, merge_spans, mix, offsets_of, owners, ranges, runs
+from reviewmart.llm.arrays import consecutive, coverage, gram_hashes, merge_spans, mix, offsets_of, owners, ranges, runs
 from reviewmart.llm.compact_windows import WindowFinder
+from reviewmart.llm.passage_rule import PassageRule
+from reviewmart.llm.passage_search import PIECE, search_pieces
 from reviewmart.llm.ragged import Ragged, nest, unnest
 from reviewmart.llm.spans import attach_spans, cut_out, unite_spans
 from reviewmart.llm.tasks import (
@@ -36,46 +37,19 @@ from reviewmart.llm.tasks import (
     text_function,
 )
 from reviewmart.llm.words import PUNCTUATION_ATTACHED, split_words
-from reviewmart.operators.skew import lookup
 from reviewmart.sources.scratch import save
 
 _OCCURRENCE = "min_hash long, doc_id long, centre int"
 _WINDOW = f"{_OCCURRENCE}, first int, last int"
+_HITS = "doc_id long, hits array<struct<first: int, last: int, source: long, shift: int>>"
 _SUSPECT = "struct<doc_id: long, start: long, shift: long, shingles: binary, marks: binary>"
 _REQUEST = f"source long, suspects array<{_SUSPECT}>"
-_CHECKED = "doc_id long, start long, end long, content long"
+_CHECKED = "doc_id long, start long, end long, exact byte"
 
-# What is to be done with the passage at each start of a suspect excerpt.
-_SKIP, _VERIFY, _VERIFY_OR_COMPARE = 0, 1, 2
+_PASSAGES_PER_PIECE = 128
 _PASSAGES_AT_ONCE = 4096
 
 
-@dataclass(frozen=True)
-class PassageRule:
-    """Two passages of ``words`` words match if the Jaccard similarity of their sets of shingles
-    reaches ``similarity``. The later one repeats from its first shared shingle to its last, so the
-    text around a copy stays. Repeats that touch are united, and count once they are a passage long.
-
-    A passage is verified if ``collisions`` of its ``hashes`` min-hashes also occur in another
-    document. With the defaults, a pair at the threshold gets that far 99 times in 100.
-    """
-
-    words: int = 50
-    shingle_words: int = 5
-    similarity: float = 0.8
-    hashes: int = 8
-    collisions: int = 4
-
-    def __post_init__(self) -> None:
-        if not (1 <= self.shingle_words <= self.words and 1 <= self.collisions <= self.hashes):
-            raise ValueError("a passage must hold a shingle, and collisions must be from 1 to hashes")
-
-    @property
-    def shingles(self) -> int:
-        """The number of shingles in a passage."""
-        return self.words - self.shingle_words + 1
-
-
 def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
     """``(doc_id, spans)`` of the documents with passages that match one in a document of smaller id.
 
@@ -90,22 +64,26 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
     sources = save(holders.where("source < latest").drop("latest"))
 
     windows = map_batches(texts, partial(_all_windows, rule=rule), _WINDOW)
-    hit = F.struct("centre", "first", "last", "source", F.expr("there - centre AS shift")).alias("hit")
+    hit = F.struct("first", "last", "source", F.expr("there - centre AS shift")).alias("hit")
     colliding = save(windows.join(sources.rows, "min_hash").select("doc_id", hit))
     sources.discard()
 
-    hits = colliding.rows.groupBy("doc_id").agg(F.collect_list("hit").alias("hits"))
-    requests = save(map_batches(texts.join(hits, "doc_id"), partial(_suspects, rule=rule), _REQUEST))
+    gathered = colliding.rows.groupBy("doc_id").agg(F.collect_list("hit").alias("hits"))
+    hits = save(map_batches(gathered, partial(_crowded_hits, rule=rule), _HITS))
     colliding.discard()
 
+    suspected = texts.join(hits.rows, "doc_id")
+    requests = save(map_batches(suspected, partial(_suspects, rule=rule), _REQUEST))
     answered = requests.rows.join(texts.withColumnRenamed("doc_id", "source"), "source")
     checked = save(map_batches(answered, partial(_verify, rule=rule), _CHECKED))
     requests.discard()
 
-    unmatched = checked.rows.where("content IS NOT NULL")
-    holders = unmatched.groupBy("content").agg(*first_seen)
-    equal = lookup(unmatched, holders.where("source < latest"), "content", "inner").where("doc_id > source")
-    spans = unite_spans(checked.rows.where("content IS NULL").unionByName(equal.select(checked.rows.columns)))
+    settled = checked.rows.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end", "exact")).alias("spans"))
+    pieces = save(map_batches(suspected.join(settled, "doc_id", "left"), partial(_pieces, rule=rule), PIECE))
+    hits.discard()
+
+    spans = unite_spans(checked.rows.drop("exact").unionByName(search_pieces(pieces.rows, rule)))
+    pieces.discard()
     checked.discard()
     passages = F.filter("spans", lambda span: span["end"] - span["start"] >= rule.words)
     return spans.withColumn("spans", passages).where(F.size("spans") > 0)
@@ -162,14 +140,13 @@ def _first_occurrences(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[Col
 class _Hits(NamedTuple):
     """Colliding windows: each one's row in the batch, its source, and the shift that aligns the two.
 
-    ``centres``, and the passages from ``starts`` until before ``ends``, count the batch's shingles.
+    The passages from ``starts`` until before ``ends`` count the batch's shingles.
     """
 
     rows: np.ndarray
     sources: np.ndarray
     is_own_source: np.ndarray
     shifts: np.ndarray
-    centres: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
 
@@ -188,10 +165,21 @@ class _Hits(NamedTuple):
         return before[self.ends] > before[self.starts]
 
 
+def _crowded_hits(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[Columns]:
+    """The hits that hold a passage with enough collisions, for the documents that have any."""
+    rows, hit = unnest(batch["hits"])
+    edges, places = np.unique((rows << 32) + [hit["first"], hit["last"] + 1], return_inverse=True)
+    starts, ends = places.reshape(2, -1)
+    before = offsets_of(coverage(len(edges), starts, ends) >= rule.collisions)
+    kept = before[ends] > before[starts]
+    rows, sizes = np.unique(rows[kept], return_counts=True)
+    yield dict(doc_id=batch["doc_id"].take(rows), hits=nest(sizes, **{name: hit[name][kept] for name in hit}))
+
+
 def _read_hits(batch: pa.RecordBatch, shingles: Ragged, rule: PassageRule) -> _Hits:
     rows, hit = unnest(batch["hits"])
     is_own, origins = hit["source"] == batch["doc_id"].to_numpy()[rows], shingles.offsets[rows]
-    places = origins + [hit["centre"], hit["first"], hit["last"] + 1]
+    places = origins + [hit["first"], hit["last"] + 1]
     # Rows that share an id but not their text also get each other's hits.
     inside = hit["last"] + rule.shingles <= shingles.lengths[rows]
     return _Hits(rows, hit["source"], is_own, hit["shift"], *places).only(inside)
@@ -200,24 +188,13 @@ def _read_hits(batch: pa.RecordBatch, shingles: Ragged, rule: PassageRule) -> _H
 def _suspects(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[Columns]:
     """For each source, the excerpts of this batch that hold passages to verify against it."""
     shingles = _shingles(batch["text"], rule)
-    hits, size = _read_hits(batch, shingles, rule), len(shingles.values)
-    collisions = coverage(size, hits.starts, hits.ends)
-
-    # Copies are aligned with a source by its centre. Where that is unambiguous, they all match it.
-    leads = hits.only(hits.is_own_source & (hits.shifts == 0))
-    leads = leads.only(_occurs_once(shingles.values, leads.centres, leads.starts, leads.ends + rule.shingles - 1))
-    to_verify = collisions >= rule.collisions
-    to_compare = (collisions >= rule.hashes) & (coverage(size, leads.starts, leads.ends) == 0)
+    hits = _read_hits(batch, shingles, rule)
+    to_verify = coverage(len(shingles.values), hits.starts, hits.ends) >= rule.collisions
 
-    hits = hits.joined()
-    hits = hits.only(np.where(hits.is_own_source, hits.hold_any(to_compare), hits.hold_any(to_verify)))
+    hits = hits.only(~hits.is_own_source).joined()
+    hits = hits.only(hits.hold_any(to_verify))
     counts = hits.ends - hits.starts
-    passages = ranges(hits.starts, counts)
-    marks = np.where(to_verify[passages], _VERIFY, _SKIP).astype(np.uint8)
-    # One excerpt answers for each passage: the longest, which is the likeliest to match its source.
-    compared = np.flatnonzero(to_compare[passages])
-    compared = compared[np.argsort(-counts.repeat(counts)[compared], kind="stable")]
-    marks[compared[np.unique(passages[compared], return_index=True)[1]]] = _VERIFY_OR_COMPARE
+    marks = to_verify[ranges(hits.starts, counts)].view(np.uint8)
 
     heads, sizes = runs(hits.sources)
     suspects = nest(
@@ -236,15 +213,8 @@ def _halved(shingles: Ragged) -> Ragged:
     return Ragged(shingles.values.astype(np.uint32), shingles.offsets)
 
 
-def _occurs_once(values: np.ndarray, centres: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Whether the value at each centre is the only one of its kind in the range around it."""
-    lengths = ends - starts
-    equal = values[ranges(starts, lengths)] == values[centres].repeat(lengths)
-    return np.add.reduceat(equal, offsets_of(lengths)[:-1], dtype=np.int32) == 1
-
-
 def _verify(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[Columns]:
-    """The spans that match their source, without ``content``; and the passages left to compare."""
+    """The spans that match their source. Every passage inside an ``exact`` one is identical to an earlier one."""
     source_ids = batch["source"].to_numpy()
     _, distinct, source_rows = np.unique(source_ids, return_index=True, return_inverse=True)
     sources = _halved(_shingles(batch["text"].take(distinct), rule))
@@ -255,34 +225,63 @@ def _verify(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[Columns]:
         doc_ids, starts, shifts, shingles, marks = suspects[part].flatten()
         excerpts, marks = Ragged.from_arrow(shingles, np.uint32), Ragged.from_arrow(marks)
         doc_ids, request = doc_ids.to_numpy(), requests[part]
-        marked = np.flatnonzero(marks.values != _SKIP)
+        marked = np.flatnonzero(marks.values)
         excerpt = marks.rows_at(marked)
         step, source = marked - marks.offsets[excerpt], source_rows[request][excerpt]
         start, own = starts.to_numpy()[excerpt] + step, excerpts.offsets[excerpt] + step
         aligned = np.clip(start + shifts.to_numpy()[excerpt], 0, sources.lengths[source] - rule.shingles)
         other, contents = sources.offsets[source] + aligned, gram_hashes(excerpts.values, rule.shingles)[own]
 
-        matches = (source_ids[request] < doc_ids)[excerpt] & (aligned >= 0)
-        differing = np.flatnonzero(matches)[contents[matches] != source_contents[other[matches]]]
-        lows, highs = np.zeros_like(start), matches * rule.words
-        lows[differing], highs[differing] = _repeated_words(
+        later = np.flatnonzero((source_ids[request] < doc_ids)[excerpt] & (aligned >= 0))
+        is_equal = contents[later] == source_contents[other[later]]
+        equal, differing = later[is_equal], later[~is_equal]
+        matched, firsts, ends = merge_spans(excerpt[equal], start[equal], start[equal] + 1)
+        yield dict(doc_id=doc_ids[matched], start=firsts, end=ends + rule.words - 1, exact=np.ones_like(ends))
+
+        lows, highs = start[differing] + _repeated_words(
             excerpts.values, own[differing], sources.values, other[differing], rule
         )
-        matches = highs > 0
-        matched, firsts, ends = merge_spans(excerpt[matches], (start + lows)[matches], (start + highs)[matches])
-        yield dict(doc_id=doc_ids[matched], start=firsts, end=ends, content=pa.nulls(len(ends), pa.int64()))
-
-        left = (highs - lows < rule.words) & (marks.values[marked] == _VERIFY_OR_COMPARE)
-        yield _by_content(doc_ids[excerpt[left]], start[left], contents[left].view(np.int64), rule)
+        similar = lows < highs
+        matched, firsts, ends = merge_spans(excerpt[differing][similar], lows[similar], highs[similar])
+        yield dict(doc_id=doc_ids[matched], start=firsts, end=ends, exact=np.zeros_like(ends))
 
 
-def _by_content(doc_ids: np.ndarray, starts: np.ndarray, contents: np.ndarray, rule: PassageRule) -> Columns:
-    """The passages' spans, with those of one document and content united, as in repetitive text."""
-    order = np.lexsort([contents, doc_ids])
-    heads, sizes = runs(doc_ids[order], contents[order])
-    groups, starts, ends = merge_spans(owners(sizes), starts[order], starts[order] + rule.words)
-    chosen = order[heads[groups]]
-    return dict(doc_id=doc_ids[chosen], start=starts, end=ends, content=contents[chosen])
+def _pieces(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[Columns]:
+    """The passages with enough collisions, but for those that an identical earlier one stands for."""
+    shingles = _shingles(batch["text"], rule)
+    hits, size = _read_hits(batch, shingles, rule), len(shingles.values)
+    earlier = hits.only(~hits.is_own_source)
+    word_counts = shingles.lengths + rule.shingle_words - 1
+    word_offsets = offsets_of(word_counts)
+
+    rows, span = unnest(batch["spans"])
+    inside = span["end"] <= word_counts[rows]
+    rows, lows, highs, exact = rows[inside], span["start"][inside], span["end"][inside], span["exact"][inside] > 0
+    cut = coverage(word_offsets[-1], *(word_offsets[rows] + [lows, highs])) > 0
+    copied = coverage(size, *(shingles.offsets[rows] + [lows, highs - rule.words + 1])[:, exact]) > 0
+
+    passages = np.flatnonzero((coverage(size, hits.starts, hits.ends) >= rule.collisions) & ~copied)
+    rows = shingles.rows_at(passages)
+    starts = passages - shingles.offsets[rows]
+    first_words, cut_before = word_offsets[rows] + starts, offsets_of(cut)
+    doubtful = coverage(size, earlier.starts, earlier.ends)[passages] >= rule.collisions
+    doubtful &= cut_before[first_words + rule.words] - cut_before[first_words] < rule.words
+
+    _, sizes = consecutive(passages, rows)
+    heads, counts = runs(owners(sizes), ranges(np.zeros_like(sizes), sizes) // _PASSAGES_PER_PIECE)
+    excerpts = shingles.excerpts(passages[heads], counts + rule.shingles - 1)
+    doc_ids, starts = batch["doc_id"].to_numpy()[rows[heads]], starts[heads]
+    places = ranges(starts, excerpts.lengths).view(np.uint64)
+    contents = np.add.reduceat(mix(excerpts.values + places), excerpts.offsets[:-1])
+    yield dict(
+        piece=(contents + mix(doc_ids.view(np.uint64))).view(np.int64),
+        doc_id=doc_ids,
+        start=starts,
+        shingles=excerpts.to_arrow(),
+        cut=Ragged(cut.view(np.uint8), word_offsets).excerpts(first_words[heads], counts + rule.words - 1).to_arrow(),
+        doubtful=Ragged(doubtful.view(np.uint8), offsets_of(counts)).to_arrow(),
+        seeks=np.logical_or.reduceat(doubtful, heads),
+    )
 
 
 def _repeated_words(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import defaultdict
+from itertools import product
 
 import numpy as np
 from hypothesis import given
@@ -106,6 +107,41 @@ def test_no_exact_repeat_is_missed_where_all_shingles_have_earlier_sources(docum
     assert exact and exact <= covered(spans_of(repeated_passages(documents(rows), rule))) <= similar
 
 
+def test_a_first_holder_that_does_not_match_hides_no_later_one(documents):
+    passage = words(120, "shared")
+    phrases = [" ".join(passage[start : start + 20]) for start in range(0, 110, 10)]
+    rows = [(doc_id, f" {prose(3, doc_id)} ".join(phrases)) for doc_id in range(1, 41)]
+    rows += [(50, " ".join(passage)), (51, " ".join([*passage[:40], "x", *passage[41:80], "y", *passage[81:]]))]
+    found = spans_of(repeated_passages(documents(rows)))
+    assert found == {51: [(0, 120)]}
+
+
+def test_a_group_of_edited_copies_loses_what_comparing_all_pairs_finds(documents):
+    draw, rule = random.Random(0), PassageRule(words=30, shingle_words=3, collisions=1)
+    texts = [words(70, "base") + words(6, "refrain") * 3]
+    for doc_id in range(1, 60):
+        text = list(draw.choice(texts))
+        for edit in range(draw.randrange(4)):
+            place = draw.randrange(len(text))
+            text[place : place + draw.randrange(2)] = words(draw.randrange(2), (doc_id, edit))
+        texts.append(text)
+    draw.shuffle(texts)
+
+    earlier, repeated = set(), set()
+    for doc_id, text in enumerate(texts):
+        shingles = [tuple(text[start : start + rule.shingle_words]) for start in range(len(text))]
+        passages = [frozenset(shingles[start : start + rule.shingles]) for start in range(len(text) - rule.words + 1)]
+        for (start, own), other in product(enumerate(passages), earlier):
+            if len(own & other) / len(own | other) >= rule.similarity:
+                shared = [place for place in range(start, start + rule.shingles) if shingles[place] in other]
+                repeated.update((doc_id, word) for word in range(shared[0], shared[-1] + rule.shingle_words))
+        earlier.update(passages)
+    stretches = ({(doc_id, word + step) for step in range(rule.words)} for doc_id, word in repeated)
+    wanted = set().union(*(stretch for stretch in stretches if stretch <= repeated))
+    docs = documents(list(enumerate(map(" ".join, texts))))
+    assert wanted and covered(spans_of(repeated_passages(docs, rule))) == wanted
+
+
 def test_an_empty_table(documents):
     docs = documents([])
     assert remove_passages(docs, repeated_passages(docs)).collect() == []
