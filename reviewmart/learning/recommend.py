@@ -1,18 +1,22 @@
 """Recommendations from a factor model of who reviewed what (Hu, Koren and Volinsky, 2008).
 
 Every pair of the history goes into the fit, and no products are paired with each other. The factors
-cannot be negative, so each is a *taste* that reviewers and products have more or less of. Reviewers
-meet products by a join on their strongest tastes, not by scoring the whole catalogue.
+cannot be negative, so each is a *taste* that reviewers and products have more or less of. Every
+product stands on a *shelf*, the strongest first. Each person reads on through the shelves until no later
+product can reach their list, so the result is that of scoring the whole catalogue.
 """
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewmart.learning.vectors import dot
-from reviewmart.operators.frames import union_all
 from reviewmart.operators.skew import SplitWindow, lookup, top_per_group
 from reviewmart.sources.scratch import Saved, save
 
@@ -22,38 +26,32 @@ _PENALTY = 2.0
 # What everyone buys belongs to no taste, so a product's share of all reviewers adds this much.
 _POPULARITY_WEIGHT = 3.0
 
+_PEOPLE_PER_TILE = 4096
+_PEOPLE_AT_ONCE = 256
+# Bounds are widened by this factor, as they are not rounded in the same way as scores.
+_ROUNDING = 1 + 1e-6
+_SCORED = "person long, rank long, score double"
+
 
-def recommend(
-    facts: DataFrame, k: int = 10, tastes: int = 48, probes: int = 3, shelf: int = 30, sweeps: int = 6
-) -> DataFrame:
-    """``k`` products for each reviewer that they have not reviewed, or all such if fewer.
+def recommend(facts: DataFrame, k: int = 10, tastes: int = 48, shelf: int = 2048, sweeps: int = 6) -> DataFrame:
+    """The ``k`` best products for each reviewer that they have not reviewed, or all such if fewer.
 
-    The model makes ``sweeps`` passes over the history. A reviewer's candidates are the ``shelf``
-    leading products of each of their ``probes`` strongest tastes, and the most popular products that
-    they have not seen. A candidate scores by all factors and by its popularity.
+    The model makes ``sweeps`` passes over the history. A product scores by all factors and by its
+    popularity. ``shelf`` products are scored at a time, which does not change the result.
     """
     pairs = save(facts.select("reviewerid", "asin").distinct()).rows
     chart, reviewers = _chart(pairs, "asin"), _chart(pairs, "reviewerid")
     people = reviewers.rows.toDF("reviewerid", "activity", "person")
     numbered = lookup(lookup(pairs, chart.rows, "asin"), people, "reviewerid")
-    history = save(numbered.select("person", "rank", "activity")).rows
+    history = save(numbered.select("person", "rank")).rows
 
-    evidence = [
-        history.selectExpr("person", "rank", "true AS seen", "double(NULL) AS affinity"),
-        _popular_fill(history, k).where(F.col("rank") <= chart.totals["size"]),
-    ]
+    best = _leading(facts.sparkSession.createDataFrame([], _SCORED), k)
     if chart.totals["size"]:
-        evidence.append(_candidates(*_factors(history, tastes, sweeps), probes, shelf))
-    unseen = (
-        union_all(evidence)
-        .groupBy("person", "rank")
-        .agg(F.zeroifnull(F.max("affinity")).alias("affinity"), F.count("seen").alias("seen"))
-        .where("seen = 0")
-    )
-    score = F.col("affinity") + _POPULARITY_WEIGHT * F.col("count") / reviewers.totals["size"]
-    scored = lookup(unseen, chart.rows, "rank").withColumn("score", score)
-    best = top_per_group(scored, ["person"], [F.desc("score"), "rank"], k)
-    return best.join(people, "person").select("reviewerid", "place", "asin", "score")
+        likes, offers = _factors(history, tastes, sweeps)
+        popularity = _POPULARITY_WEIGHT * F.col("count") / reviewers.totals["size"]
+        products = offers.join(chart.rows.select("rank", popularity.alias("popularity")), "rank")
+        best = _search(likes, _shelved(products, shelf), history, tastes, k)
+    return lookup(best, chart.rows, "rank").join(people, "person").select("reviewerid", "place", "asin", "score")
 
 
 def _chart(pairs: DataFrame, key: str) -> Saved:
@@ -82,26 +80,78 @@ def _factors(history: DataFrame, tastes: int, sweeps: int) -> tuple[DataFrame, D
     return save(model.userFactors.toDF("person", "likes")).rows, save(model.itemFactors.toDF("rank", "offers")).rows
 
 
-def _candidates(people: DataFrame, products: DataFrame, probes: int, shelf: int) -> DataFrame:
-    loadings = products.select("rank", F.posexplode("offers").alias("taste", "strength")).where("strength > 0")
-    shelves = top_per_group(loadings, ["taste"], [F.desc("strength"), "rank"], shelf).join(products, "rank")
-    strengths = F.transform("likes", lambda strength, taste: F.struct(strength, taste.alias("taste")))
-    strongest = F.slice(F.sort_array(strengths, asc=False), 1, probes)["taste"]
-    # The shelves hold a fixed number of products for each taste, however large the catalogue is.
-    met = people.withColumn("taste", F.explode(strongest)).join(F.broadcast(shelves), "taste")
-    return met.select("person", "rank", dot("likes", "offers").alias("affinity"))
-
-
-def _popular_fill(history: DataFrame, k: int) -> DataFrame:
-    """Ranks that are sure to include a reviewer's ``k`` most popular unseen products.
-
-    Each of those lies among the first ``k``, or at most ``k`` after a seen rank, and none lies
-    beyond the reviewer's activity plus ``k``. So each history row adds at most ``k`` candidates.
-    """
-    top = history.select("person", "activity").distinct().withColumn("rank", F.lit(0))
-    last = F.least("rank", "activity") + k
-    return (
-        top.unionByName(history)
-        .where(F.col("rank") < last)
-        .select("person", F.explode(F.sequence(F.col("rank") + 1, last)).alias("rank"))
-    )
+def _length(vector: str) -> Column:
+    return F.sqrt(dot(F.col(vector).cast("array<double>"), vector))
+
+
+def _leading(scored: DataFrame, k: int) -> DataFrame:
+    return top_per_group(scored, ["person"], [F.desc("score"), "rank"], k)
+
+
+def _shelved(products: DataFrame, size: int) -> Saved:
+    """The products with the ``length`` of their factors, and their ``shelf`` from 0."""
+    by_strength = SplitWindow([], [(F.col("length") + F.col("popularity")).desc(), "rank"])
+    measured = by_strength.split(products.withColumn("length", _length("offers")))
+    ranked = by_strength.total_before(measured, F.lit(1), "ahead")
+    return save(ranked.selectExpr(*products.columns, "length", f"ahead div {size} AS shelf"), last=F.max("shelf"))
+
+
+def _search(people: DataFrame, shelves: Saved, history: DataFrame, tastes: int, k: int) -> DataFrame:
+    """Everyone's ``k`` best unseen products. Each pass reads four times as deep as the one before."""
+    placed = lookup(history, shelves.rows.select("rank", "shelf").withColumn("rank", F.expr("bigint(rank)")), "rank")
+    seen = save(placed.groupBy("person", "shelf").agg(F.collect_list("rank").alias("seen"))).rows
+    searching = save(people.withColumn("floor", F.lit(-math.inf)), size=F.count("*"))
+    best, reading = people.sparkSession.createDataFrame([], _SCORED), range(1)
+    while searching.totals["size"]:
+        scored = _score(searching, shelves.rows, seen, reading, k)
+        best = save(_leading(best.drop("place").unionByName(scored), k)).rows
+        reading = range(reading.stop, min(4 * reading.stop, shelves.totals["last"] + 1))
+        if not reading:
+            break
+        floors = best.where(F.col("place") == k).select("person", "score")
+        raised = searching.rows.join(floors, "person", "left").withColumn("floor", F.greatest("floor", "score"))
+        bound = _bound(shelves.rows.where(F.col("shelf") >= reading.start), tastes)
+        searching = save(raised.drop("score").where(bound >= F.col("floor")), size=F.count("*"))
+    return best
+
+
+def _bound(products: DataFrame, tastes: int) -> Column:
+    """A score that none of the products exceeds, by their longest factors or their highest in each taste."""
+    peaks = (F.max(F.col("offers")[taste]) for taste in range(tastes))
+    length, popularity, *highest = products.agg(F.max("length"), F.max("popularity"), *peaks).first()
+    return (F.least(_length("likes") * length, dot("likes", F.lit(highest))) + popularity) * _ROUNDING
+
+
+def _score(people: Saved, products: DataFrame, seen: DataFrame, shelves: range, k: int) -> DataFrame:
+    """From each of the shelves, everyone's ``k`` best unseen products that reach their ``floor``."""
+
+    def score_tile(readers: pa.Table, stock: pa.Table) -> pa.Table:
+        stock = stock.sort_by("rank")
+        ranks, popularity = stock["rank"].to_numpy(), stock["popularity"].to_numpy()
+        offers = stock["offers"].combine_chunks().flatten().to_numpy().reshape(len(stock), -1).astype(float)
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        for batch in readers.to_batches(_PEOPLE_AT_ONCE):
+            scores = batch["likes"].flatten().to_numpy().reshape(-1, offers.shape[1]) @ offers.T
+            scores += popularity
+            rows = np.arange(len(batch)).repeat(batch["seen"].value_lengths().fill_null(0).to_numpy())
+            scores[rows, np.searchsorted(ranks, batch["seen"].flatten().to_numpy())] = -np.inf
+            persons, floors, rows = batch["person"].to_numpy(), batch["floor"].to_numpy(), np.arange(len(batch))
+            for _ in range(k):
+                places = scores.argmax(axis=1)
+                top = scores[rows, places]
+                if not (kept := (top >= floors) & (top > -np.inf)).any():
+                    break
+                found.append((persons[kept], ranks[places[kept]], top[kept]))
+                scores[rows, places] = -np.inf
+        return pa.table([np.concatenate(parts) for parts in zip(*found)], ["person", "rank", "score"])
+
+    def each(name: str, numbers: range) -> Column:
+        return F.expr(f"explode(sequence({numbers[0]}L, {numbers[-1]}L))").alias(name)
+
+    tiles, keys = range(math.ceil(people.totals["size"] / _PEOPLE_PER_TILE)), ["tile", "shelf"]
+    readers = people.rows.select("*", F.expr(f"person % {len(tiles)}L AS tile"), each("shelf", shelves))
+    stock = products.where(F.col("shelf").between(shelves[0], shelves[-1])).select("*", each("tile", tiles))
+    # The width is stated because the input's size understates the work.
+    width = int(products.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    readers = readers.join(seen, ["person", "shelf"], "left").repartition(width, *keys).groupBy(*keys)
+    return readers.cogroup(stock.repartition(width, *keys).groupBy(*keys)).applyInArrow(score_tile, _SCORED)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reviewmart import model
 from reviewmart.functions.dates import OPEN_END, instant
-from reviewmart.learning import NotConverged, bias, forecast, imputation, linear, segments, topics
+from reviewmart.learning import NotConverged, bias, forecast, imputation, linear, recommend, segments, topics
 from reviewmart.plans.estimates import queries
 from reviewmart.sources.inputs import read
 from tests import brute_force
@@ -166,6 +166,33 @@ def test_recommendations_are_complete_unseen_and_beat_popularity(spark, data_dir
     assert data_dir == odd_dir or hits > popular_hits
 
 
+@pytest.mark.parametrize("shelf", [30, 1000])
+def test_recommendations_equal_scoring_the_whole_catalogue(frame, monkeypatch, shelf):
+    draw, fitted, fit = random.Random(0), [], recommend._factors
+    pairs = {(f"U{n}", f"P{int(300 * draw.random() ** 2)}") for n in range(150) for _ in range(1 + n % 25)}
+    pairs |= {("nearly all", asin) for asin in sorted({asin for _, asin in pairs})[4:]}
+
+    def recorded_fit(*arguments):
+        fitted.extend(fit(*arguments))
+        return fitted
+
+    monkeypatch.setattr(recommend, "_factors", recorded_fit)
+    facts, lists = frame("reviewerid string, asin string", sorted(pairs)), defaultdict(dict)
+    for person, _, asin, score in sorted(tuples(recommend.recommend(facts, shelf=shelf))):
+        lists[person][asin] = score
+
+    activity, audience = map(Counter, zip(*pairs))
+    likes, offers = (
+        dict(zip(sorted(counts, key=lambda key: (-counts[key], key)), (row[1] for row in sorted(factors.collect()))))
+        for counts, factors in zip((activity, audience), fitted)
+    )
+    for person in activity:
+        unseen = (asin for asin in audience if (person, asin) not in pairs)
+        scores = {asin: np.dot(likes[person], offers[asin]) + 3 * audience[asin] / len(activity) for asin in unseen}
+        assert list(lists[person].values()) == pytest.approx(sorted(scores.values(), reverse=True)[:10])
+        assert lists[person] == pytest.approx({asin: scores[asin] for asin in lists[person]})
+
+
 def test_the_forecast_reports_actuals_and_beats_repeating_last_year(spark, data_dir, odd_dir):
     monthly = """SELECT category, strftime(date_value, '%Y-%m'), sum(review_count)::BIGINT
         FROM stored_facts JOIN stored_products USING (asin) WHERE is_current GROUP BY ALL"""
