@@ -94,7 +94,12 @@ def from_files(spark: SparkSession, folder: str, table: Table) -> CsvFeed:
 
     Short records are padded with nulls. The rows also say their ``file_name`` and ``field_count``.
     """
-    screened = records.screen_shape(split_records(read_lines(spark, folder)), table)
+    return from_lines(read_lines(spark, folder), table)
+
+
+def from_lines(lines: DataFrame, table: Table) -> CsvFeed:
+    """As :func:`from_files`, for the lines of files or of uploaded chunks."""
+    screened = records.screen_shape(split_records(lines), table)
     parsed = save(records.with_fields(screened, table).drop("record_id", "record_text", "broken"))
     return CsvFeed(accepted(parsed.rows), rejected(parsed.rows, *_ORIGIN), parsed.folder)
 
@@ -136,6 +141,14 @@ def ingest_folder(spark: SparkSession, kind: FeedKind, input_folder: str, output
     return load
 
 
+def ingest_uploads(chunks: DataFrame, kind: FeedKind, output_folder: str) -> Snapshot:
+    """Ingest one feed straight from its uploaded chunks, so that no task has to write a whole file."""
+    feed = from_lines(lines_of_chunks(chunks), kind.files)
+    with Warehouse(chunks.sparkSession, output_folder).load() as load:
+        write_clean(load, kind, feed)
+    return load
+
+
 def _ingestion_log(files: DataFrame, kind: FeedKind, feed: CsvFeed) -> DataFrame:
     def total(value: Column | str) -> Column:
         return F.zeroifnull(F.sum(value))

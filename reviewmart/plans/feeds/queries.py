@@ -113,7 +113,8 @@ def external_feed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean product record with its review figures, read in place through two catalog tables."""
     database, reader, tables = scratch_database(spark), spark.newSession(), []
     for chunks, kind in _UPLOADS.values():
-        (folder,) = _ingested(spark, data_dir, chunks, kind).folders(kind.output)
+        written = ingest.ingest_uploads(read(spark, data_dir, chunks), kind, scratch_folder(spark).uri)
+        (folder,) = written.folders(kind.output)
         tables.append(reader.table(declare_csv_table(spark, database, kind.output, folder)))
     return with_review_figures(*tables)
 

@@ -110,6 +110,11 @@ def test_external_tables_show_the_clean_rows(spark, data_dir, as_records):
     assert_same_rows(tuples(queries.external_feed_tables(spark, data_dir)), wanted)
 
 
+def test_external_tables_need_no_task_to_write_a_whole_upload(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(ingest, "write_files", lambda *_: pytest.fail("an upload was landed as one file"))
+    assert queries.external_feed_tables(spark, odd_dir).count()
+
+
 def test_a_declared_table_follows_its_folder_and_never_replaces_a_managed_one(spark, tmp_path):
     database = scratch_database(spark)
     (tmp_path / "one.csv").write_text('l,r\n1,"a\nb"\n')
