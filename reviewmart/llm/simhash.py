@@ -123,10 +123,11 @@ def _deal_into_cells(members: DataFrame, width: int, segments: int) -> DataFrame
     values = cut.select("segment", "value").distinct().withColumn("wildcard", F.explode(wildcards))
     variants = values.withColumn("variant", F.expr("value & ~wildcard"))
     signature = ["variant", "wildcard", "segment"]
+    # The planner sizes exploded rows as if there were one for each value, and would broadcast them.
     neighbours = (
         variants.where("value != variant")
         .select(*signature)
-        .join(variants.where("value = variant").select(*signature), signature)
+        .join(variants.where("value = variant").select(*signature).hint("merge"), signature)
         .groupBy("segment", F.expr("variant | wildcard").alias("value"))
         .agg(F.collect_list("variant").alias("neighbours"))
     )

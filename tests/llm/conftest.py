@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -40,6 +40,24 @@ def documents(frame, session) -> Callable[[Iterable[Row]], DataFrame]:
     return build
 
 
+@pytest.fixture
+def broadcasts(monkeypatch) -> list[str]:
+    """The plans of whatever the test's Parquet writes would broadcast on the planner's estimate alone."""
+    planned, write = [], DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, path: str) -> None:
+        lines = writer._df._jdf.queryExecution().executedPlan().toString().splitlines()
+        depths = [len(line) - len(line.lstrip(" :+-")) for line in lines] + [0]
+        for top, line in enumerate(lines):
+            if "BroadcastExchange" in line:
+                end = next(below for below in range(top + 1, len(depths)) if depths[below] <= depths[top])
+                planned.append("\n".join(lines[top:end]))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return planned
+
+
 @pytest.fixture(scope="session")
 def sample_rows(samples: Path) -> list[Row]:
     table = pq.read_table(samples / "sf0.001" / "documents.parquet")

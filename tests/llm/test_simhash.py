@@ -12,6 +12,7 @@ from xxhash import xxh64_intdigest
 from reviewmart.llm import queries
 from reviewmart.llm.components import LINK, least_connected
 from reviewmart.llm.simhash import group_fingerprints, near_duplicate_groups
+from reviewmart.sources.scratch import save
 from tests.compare import tuples
 from tests.llm.texts import awkward_rows, identified, prose
 
@@ -54,6 +55,13 @@ def test_every_link_is_found_also_in_crowded_cells(frame, session, distance, cel
     assert dict(tuples(groups.select("doc_id", "component_id"))) == plain_components(prints, distance)
 
 
+def test_variants_do_not_pass_through_a_broadcast(frame, broadcasts):
+    printed = save(frame("doc_id long, fingerprint long", [(1, 0), (2, 2**40 + 3), (3, -1)])).rows
+    groups = group_fingerprints(printed, 3)
+    assert dict(tuples(groups.select("doc_id", "component_id"))) == {1: 1, 2: 1, 3: 3}
+    assert not [plan for plan in broadcasts if "wildcard" in plan and "Join" not in plan]
+
+
 def test_a_chain_and_a_hub_spread_over_several_tasks(frame, session):
     chain = random.Random(0).sample(range(40), 40)
     links = [(max(pair), min(pair)) for pair in zip(chain, chain[1:])] + [(node, 100) for node in range(101, 200)]
