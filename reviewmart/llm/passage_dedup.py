@@ -72,7 +72,8 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
     hits = save(map_batches(gathered, partial(_crowded_hits, rule=rule), _HITS))
     colliding.discard()
 
-    suspected = texts.join(hits.rows, "doc_id")
+    # Lists of hits take many times their size on disk, by which the planner would broadcast them.
+    suspected = texts.join(hits.rows.hint("merge"), "doc_id")
     requests = save(map_batches(suspected, partial(_suspects, rule=rule), _REQUEST))
     answered = requests.rows.join(texts.withColumnRenamed("doc_id", "source"), "source")
     checked = save(map_batches(answered, partial(_verify, rule=rule), _CHECKED))

@@ -48,6 +48,20 @@ def test_every_stage_takes_effect(spark, frame, tmp_path, library_ids):
     assert packed == {doc_id: library_ids(text) for doc_id, text in (clean | {81: f"{opening} "}).items()}
 
 
+def test_dropping_near_duplicates_broadcasts_no_exploded_rows(spark, frame, tmp_path, broadcasts):
+    docs = save(frame("doc_id long, text string", [(1, prose(30, 1)), (2, prose(30, 2)), (3, prose(30, 1))])).rows
+    kept = save(corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path))).rows
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 2]
+    assert not [plan for plan in broadcasts if "wildcard" in plan and "Join" not in plan]
+
+
+def test_cutting_passages_broadcasts_no_lists_of_hits(spark, frame, tmp_path, broadcasts):
+    docs = save(frame("doc_id long, text string", [(1, prose(80, 1)), (2, prose(80, 1))])).rows
+    kept = corpus_pipeline.cut_repeated_passages(spark, docs, str(tmp_path))
+    assert [row.doc_id for row in kept.collect()] == [1]
+    assert not [plan for plan in broadcasts if "hits#" in plan]
+
+
 def test_empty_tables(spark, frame, tmp_path):
     write_tables(frame, tmp_path, [], [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
