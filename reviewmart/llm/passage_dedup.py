@@ -65,7 +65,8 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
 
     windows = map_batches(texts, partial(_all_windows, rule=rule), _WINDOW)
     hit = F.struct("first", "last", "source", F.expr("there - centre AS shift")).alias("hit")
-    colliding = save(windows.join(sources.rows, "min_hash").select("doc_id", hit))
+    # Most windows have no source, so hashing the sources is cheaper than sorting the windows.
+    colliding = save(windows.join(sources.rows.hint("shuffle_hash"), "min_hash").select("doc_id", hit))
     sources.discard()
 
     gathered = colliding.rows.groupBy("doc_id").agg(F.collect_list("hit").alias("hits"))
@@ -280,7 +281,6 @@ def _pieces(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[Columns]:
         start=starts,
         shingles=excerpts.to_arrow(),
         cut=Ragged(cut.view(np.uint8), word_offsets).excerpts(first_words[heads], counts + rule.words - 1).to_arrow(),
-        doubtful=Ragged(doubtful.view(np.uint8), offsets_of(counts)).to_arrow(),
         seeks=np.logical_or.reduceat(doubtful, heads),
     )
 

@@ -1,8 +1,12 @@
 """Comparing the passages that are still in doubt with all earlier ones that can match them.
 
 Passages travel in *pieces*, each a few that follow one another in a text. Identical pieces are
-reduced to the earliest. A passage then meets the others through *keys*: rare shingles of its own, of
-which a passage must hold one to match it and cut more of it. That leaves out no pair that counts.
+reduced to the earliest. A *seeker* is a piece that can still lose a word. It meets the others through
+*keys*: rare shingles of its own, of which a *holder* must have one to match it and cut more of it.
+
+Keys with the same first holder form a *cell*, which each of their seekers and holders enters once.
+There the keys are chosen again among what the cell's holders have, and a seeker stops as soon as it
+has nothing more to lose. So no table of pairs is made, and no pair that counts is left out.
 """
 
 from __future__ import annotations
@@ -12,59 +16,58 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewmart.llm.arrays import coverage, merge_spans, mix, offsets_of, owners, ranges, runs
+from reviewmart.llm.arrays import consecutive, coverage, merge_spans, mix, offsets_of, owners, ranges, runs
 from reviewmart.llm.passage_rule import PassageRule
-from reviewmart.llm.ragged import Ragged, unnest
+from reviewmart.llm.ragged import Ragged, nest, unnest
 from reviewmart.llm.tasks import Columns, bounded_slices, byte_lengths, map_batches, shuffle_width
 from reviewmart.operators.frames import union_all
-from reviewmart.operators.skew import join_in_tiles, lookup, top_per_group
-from reviewmart.sources.scratch import Saved, save
+from reviewmart.operators.skew import lookup, top_per_group
+from reviewmart.sources.scratch import Saved, read_together, save
 
-# ``cut`` marks the words that are known to repeat, and ``doubtful`` the passages to look for, if it ``seeks`` any.
-PIECE = "piece long, doc_id long, start long, shingles binary, cut binary, doubtful binary, seeks boolean"
+# ``cut`` marks the words that are known to repeat. Only a piece that ``seeks`` looks for more.
+_CONTENT = "piece long, doc_id long, start long, shingles binary, cut binary"
+PIECE = f"{_CONTENT}, seeks boolean"
 
 _POSTING = "shingle long, doc_id long, piece long, place int, fewest int"
-_KEY = "shingle long, doc_id long, piece long, holders long"
-_FOUND = "piece long, doc_id long, start long, end long"
+_KNOWN = "array<struct<place: int, holders: long, fewest: int>>"
+_SEEKER = f"{_CONTENT}, known {_KNOWN}, keys array<struct<shingle: long>>"
+_SPANS = "array<struct<start: long, end: long>>"
+
+_SHINGLE_BYTES_AT_ONCE = 2**17
+_PAIRS_AT_ONCE = 512
 
-# A key's earliest holders settle most passages of a large group. The last pass takes all holders.
-_DEPTHS = (16, None)
-_TILE_ROWS = 64
-_SHINGLE_BYTES_AT_ONCE = 2**18
 
+def search_pieces(pieces: DataFrame, rule: PassageRule, earliest: int = 128, tile_rows: int = 512) -> DataFrame:
+    """``(doc_id, start, end)`` of the further words that pieces repeat from those of earlier documents.
 
-def search_pieces(pieces: DataFrame, rule: PassageRule) -> DataFrame:
-    """``(doc_id, start, end)`` of what the doubtful passages repeat from the pieces of earlier documents."""
+    A cell's ``earliest`` holders settle most seekers of a large group. The others then meet all holders,
+    about ``tile_rows`` of each side at a time. Neither number changes the result.
+    """
     pieces = pieces.withColumn("content", F.xxhash64("shingles"))
     marked = lookup(pieces, _shared(pieces, "content").select("content", "source"), "content")
     is_copy = F.expr("(doc_id > source) IS TRUE")
     reduced = save(marked.withColumn("is_copy", is_copy).drop("content", "source"))
     end = f"start + length(shingles) div 8 + {rule.shingle_words - 1} AS end"
-    copies = save(reduced.rows.where("is_copy").selectExpr("doc_id", "start", end)).rows
+    found = [save(reduced.rows.where("is_copy").selectExpr("doc_id", "start", end))]
     distinct = reduced.rows.where("NOT is_copy").drop("is_copy")
 
+    # The planner sizes postings as if each piece had one, and would broadcast them.
     seeking = distinct.where("seeks")
-    shared = _shared(_postings(distinct, rule), "shingle", F.min("fewest").alias("fewest"))
+    shared = _shared(_postings(distinct, rule), "shingle", F.min("fewest").alias("fewest")).hint("shuffle_hash")
     seen = lookup(_postings(seeking, rule).drop("fewest"), shared, "shingle", "inner").where("source < doc_id")
     known = seen.groupBy("piece").agg(F.collect_list(F.struct("place", "holders", "fewest")).alias("known"))
-    seekers = save(seeking.join(known, "piece"))
-
-    found, searched = pieces.sparkSession.createDataFrame([], _FOUND).limit(0), 0
-    for depth in _DEPTHS:
-        settled = found.groupBy("piece").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-        wanted = map_batches(seekers.rows.join(settled, "piece", "left"), partial(_keys, rule=rule), _KEY)
-        keys = save(wanted.where(F.col("holders") > searched).drop("holders"), size=F.count("*"))
-        if keys.totals["size"]:
-            found = found.union(_meet(keys.rows, distinct, depth, rule).rows)
-        keys.discard()
-        searched = depth
+    seekers = _seekers(seeking.join(known.hint("merge"), "piece").withColumn("spans", F.array().cast(_SPANS)), rule)
+
+    if seekers.totals["size"]:
+        found += _search_cells(seekers.rows, distinct, rule, earliest, tile_rows)
     seekers.discard()
     reduced.discard()
-    return union_all([copies, found.drop("piece")])
+    return read_together(found)
 
 
 def _shared(rows: DataFrame, key: str, *totals: Column) -> DataFrame:
@@ -73,24 +76,163 @@ def _shared(rows: DataFrame, key: str, *totals: Column) -> DataFrame:
     return rows.groupBy(key).agg(*spread, *totals).where("source < latest").drop("latest")
 
 
-def _meet(keys: DataFrame, pieces: DataFrame, depth: int | None, rule: PassageRule) -> Saved:
-    """Verify pieces against the earlier holders of their keys: the first ``depth`` of each, or all."""
-    holders = _postings(pieces, rule).join(keys, "shingle", "left_semi")
-    holders = holders.selectExpr("shingle", "doc_id AS source", "piece AS other")
-    holders = save(top_per_group(holders, ["shingle"], ["source", "other"], depth) if depth else holders)
-    met = join_in_tiles(keys, holders.rows, "shingle", _TILE_ROWS).where("source < doc_id")
-    pairs = save(met.select("piece", "other").distinct())
+def _seekers(pieces: DataFrame, rule: PassageRule) -> Saved:
+    """The pieces that can lose a word beyond their ``spans``, which are added to ``cut``, with their keys."""
+
+    def choose(whole: pa.RecordBatch) -> Iterator[Columns]:
+        for batch, shingles in _slices(whole):
+            rows, known = unnest(batch["known"])
+            holders, fewest = np.zeros((2, len(shingles.values)), np.int64)
+            places = shingles.offsets[rows] + known["place"]
+            holders[places], fewest[places] = known["holders"], known["fewest"]
+
+            words, (rows, span) = Ragged.from_arrow(batch["cut"], bool), unnest(batch["spans"])
+            origins = words.offsets[rows] - batch["start"].to_numpy()[rows]
+            cut = words.values | (coverage(len(words.values), origins + span["start"], origins + span["end"]) > 0)
+
+            keys, _ = _keys(shingles, cut, holders, fewest, rule)
+            rows, sizes = np.unique(shingles.rows_at(keys), return_counts=True)
+            yield {name: batch[name].take(rows) for name in ("piece", "doc_id", "start", "shingles", "known")} | {
+                "cut": Ragged(cut.view(np.uint8), words.offsets).to_arrow().take(rows),
+                "keys": nest(sizes, shingle=shingles.values[keys].view(np.int64)),
+            }
+
+    return save(map_batches(pieces, choose, _SEEKER), size=F.count("*"))
+
+
+def _search_cells(
+    seekers: DataFrame, pieces: DataFrame, rule: PassageRule, earliest: int, tile_rows: int
+) -> list[Saved]:
+    """What seekers repeat from the earliest holders of their cells, and then from all holders."""
+    keys = seekers.select(F.inline("keys"), "doc_id", "piece")
+    postings = _postings(pieces, rule).select(*keys.columns)
+    holders = save(postings.join(keys.hint("shuffle_hash"), "shingle", "left_semi"))
+    cells = holders.rows.groupBy("shingle").agg(F.min(F.struct("doc_id", "piece"))["piece"].alias("cell"))
+    members = save(lookup(_sides(keys, holders.rows), cells, "shingle").drop("shingle").distinct())
     holders.discard()
 
-    own = pieces.select("piece", "doc_id", "start", "shingles")
-    others = pieces.selectExpr("piece AS other", "shingles AS other_shingles")
-    both = lookup(lookup(pairs.rows, own, "piece", "inner"), others, "other", "inner")
-    dealt = both.repartition(shuffle_width(pieces.sparkSession), "piece", "other")
-    found = save(map_batches(dealt, partial(_compare, rule=rule), _FOUND).distinct())
-    pairs.discard()
+    asking, holding = members.rows.where("seeks"), members.rows.where("NOT seeks")
+    early = top_per_group(holding, ["cell"], ["doc_id", "piece"], earliest).drop("place")
+    found = [_meet(_sides(asking, early), _sides(seekers, pieces), rule, tile_rows)]
+
+    crowded = holding.groupBy("cell").count().where(F.col("count") > earliest)
+    unsure = save(lookup(asking, crowded, "cell", "left_semi"), size=F.count("*"))
+    if unsure.totals["size"]:
+        settled = found[0].rows.groupBy("piece").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+        left = _seekers(seekers.join(unsure.rows, "piece", "left_semi").join(settled, "piece", "left"), rule)
+        if left.totals["size"]:
+            asking = unsure.rows.join(left.rows, "piece", "left_semi")
+            found.append(_meet(_sides(asking, holding), _sides(left.rows, pieces), rule, tile_rows))
+        left.discard()
+    unsure.discard()
+    members.discard()
+    return found
+
+
+def _sides(seekers: DataFrame, holders: DataFrame) -> DataFrame:
+    return union_all([seekers.withColumn("seeks", F.lit(True)), holders.withColumn("seeks", F.lit(False))])
+
+
+def _meet(members: DataFrame, pieces: DataFrame, rule: PassageRule, tile_rows: int) -> Saved:
+    """Search each cell. Both its sides are dealt into parts, and any two parts meet in one tile."""
+    seeks = F.col("seeks")
+    parts = members.groupBy("cell").agg(
+        F.ceil(F.count_if(seeks) / tile_rows).alias("asking"), F.ceil(F.count_if(~seeks) / tile_rows).alias("holding")
+    )
+    dealt = lookup(members, parts, "cell").where("asking > 0").selectExpr(
+        "cell",
+        "piece",
+        "seeks",
+        "pmod(xxhash64(piece), if(seeks, asking, holding)) AS own",
+        "if(seeks, holding, asking) AS others",
+    )
+    placed = save(dealt, size=F.sum("others"))
+
+    width = shuffle_width(members.sparkSession)
+    contents = pieces.select("piece", "seeks", "doc_id", "start", "shingles", F.when(seeks, F.col("cut")).alias("cut"))
+    tile = F.expr("if(seeks, xxhash64(cell, own, other), xxhash64(cell, other, own)) AS tile")
+    tiled = (
+        contents.join(placed.rows.hint("shuffle_hash"), ["piece", "seeks"])
+        .withColumn("other", F.explode(F.expr("sequence(0L, others - 1)")))
+        .select(*contents.columns, tile)
+        .withColumn("group", F.pmod("tile", F.lit(placed.totals["size"] // tile_rows + 4 * width)))
+    )
+
+    def search_group(group: pa.Table) -> pa.Table:
+        return _search_tiles(group, rule)
+
+    grouped = tiled.repartition(width, "group").groupBy("group")
+    found = save(grouped.applyInArrow(search_group, "piece long, doc_id long, start long, end long"))
+    placed.discard()
     return found
 
 
+def _search_tiles(group: pa.Table, rule: PassageRule) -> pa.Table:
+    """The words that each seeker loses to the earlier holders of its tile."""
+    seekers, holders = group.filter(group["seeks"]), group.filter(pc.invert(group["seeks"]))
+    found = _lost_spans(seekers, _Holders(holders, rule)) if len(holders) else []
+    return pa.table(list(np.hstack([np.empty((4, 0), np.int64), *found])), ["piece", "doc_id", "start", "end"])
+
+
+def _lost_spans(seekers: pa.Table, holders: _Holders) -> Iterator[np.ndarray]:
+    for whole in seekers.combine_chunks().to_batches():
+        for batch, shingles in _slices(whole):
+            words = Ragged.from_arrow(batch["cut"], bool)
+            lost = np.flatnonzero(holders.cut_from(batch, shingles, words) > words.values)
+            heads, sizes = consecutive(lost, words.rows_at(lost))
+            rows = words.rows_at(lost[heads])
+            piece, doc_id, start = (batch[name].to_numpy()[rows] for name in ("piece", "doc_id", "start"))
+            start += lost[heads] - words.offsets[rows]
+            yield np.stack([piece, doc_id, start, start + sizes])
+
+
+class _Holders:
+    """The holders of some tiles, listed for each tile and shingle in the order of their documents."""
+
+    def __init__(self, pieces: pa.Table, rule: PassageRule) -> None:
+        pieces = pieces.sort_by("doc_id")
+        self._rule, self._doc_ids = rule, pieces["doc_id"].to_numpy()
+        self._shingles = shingles = Ragged.from_arrow(pieces["shingles"], np.uint64)
+        self._fewest = _fewest_distinct(shingles, rule)
+        self._values, kinds = np.unique(_by_tile(shingles, pieces["tile"]), return_inverse=True)
+        postings = np.sort(kinds * len(shingles) + owners(shingles.lengths))
+        self._postings = postings[runs(postings)[0]]
+        kinds, self._rows = np.divmod(self._postings, len(shingles))
+        self._firsts, _ = runs(kinds)
+        self._least = np.minimum.reduceat(self._fewest[self._rows], self._firsts)
+
+    def cut_from(self, seekers: pa.RecordBatch, shingles: Ragged, words: Ragged) -> np.ndarray:
+        """Which words are cut once each seeker has tried as many holders as can still cut one."""
+        size, rows, values = len(self._shingles), owners(shingles.lengths), _by_tile(shingles, seekers["tile"])
+        kinds = np.searchsorted(self._values[:-1], values)
+        earlier, firsts = np.searchsorted(self._doc_ids, seekers["doc_id"].to_numpy()), self._firsts[kinds]
+        counts = np.searchsorted(self._postings, kinds * size + earlier[rows]) - firsts
+        counts *= self._values[kinds] == values
+
+        cut, compared, depth = words.values.copy(), np.empty(0, np.int64), 1
+        while counts.any():
+            keys, most = _keys(shingles, cut, counts, self._least[kinds], self._rule)
+            tried = np.minimum(counts[keys], depth)
+            key, others = owners(tried), self._rows[ranges(firsts[keys], tried)]
+            pairs = np.setdiff1d((rows[keys][key] * size + others)[self._fewest[others] <= most[key]], compared)
+            for first in range(0, len(pairs), _PAIRS_AT_ONCE):
+                own, other = np.divmod(pairs[first : first + _PAIRS_AT_ONCE], size)
+                pair, starts, ends = _compare(_take(shingles, own), _take(self._shingles, other), self._rule)
+                cut[ranges(words.offsets[own[pair]] + starts, ends - starts)] = True
+            counts *= np.isin(rows, rows[keys[counts[keys] > depth]])
+            compared, depth = np.append(compared, pairs), 4 * depth
+        return cut
+
+
+def _by_tile(shingles: Ragged, tiles: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The shingles, made to differ from those of other tiles."""
+    return shingles.values + np.repeat(tiles.to_numpy().view(np.uint64), shingles.lengths)
+
+
+def _take(shingles: Ragged, rows: np.ndarray) -> Ragged:
+    return shingles.excerpts(shingles.offsets[rows], shingles.lengths[rows])
+
+
 def _slices(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, Ragged]]:
     for part in bounded_slices(byte_lengths(batch["shingles"]), _SHINGLE_BYTES_AT_ONCE):
         yield batch[part], Ragged.from_arrow(batch["shingles"][part], np.uint64)
@@ -107,101 +249,119 @@ def _kinds(shingles: Ragged, *first_by: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def _postings(pieces: DataFrame, rule: PassageRule) -> DataFrame:
-    """Every shingle of every piece. No passage of that piece has fewer distinct shingles than ``fewest``."""
+    """Every shingle of every piece, with :func:`_fewest_distinct` of that piece."""
 
     def post(whole: pa.RecordBatch) -> Iterator[Columns]:
         for batch, shingles in _slices(whole):
             rows = owners(shingles.lengths)
-            places = np.arange(len(rows)) - shingles.offsets[rows]
-            table = np.full((len(batch), shingles.lengths.max()), ~np.uint64(0))
-            table[rows, places] = shingles.values
-            table.sort(axis=1)
-            inside = np.arange(1, table.shape[1]) < shingles.lengths[:, None]
-            repeats = np.count_nonzero((table[:, 1:] == table[:, :-1]) & inside, axis=1)
             yield dict(
                 shingle=shingles.values.view(np.int64),
                 doc_id=batch["doc_id"].take(rows),
                 piece=batch["piece"].take(rows),
-                place=places,
-                fewest=(rule.shingles - repeats)[rows],
+                place=np.arange(len(rows)) - shingles.offsets[rows],
+                fewest=_fewest_distinct(shingles, rule)[rows],
             )
 
     return map_batches(pieces.select("piece", "doc_id", "shingles"), post, _POSTING)
 
 
-def _keys(whole: pa.RecordBatch, rule: PassageRule) -> Iterator[Columns]:
-    """The keys of each piece's doubtful passages. Of two sets that are both sure, a passage takes the rarer.
+def _fewest_distinct(shingles: Ragged, rule: PassageRule) -> np.ndarray:
+    """For each piece, the least number of distinct shingles in any of its passages."""
+    lengths = shingles.lengths
+    inside = np.arange(lengths.max()) < lengths[:, None]
+    table = np.full(inside.shape, ~np.uint64(0))
+    table[inside] = shingles.values
+    table.sort(axis=1)
+    repetitive = np.flatnonzero(((table[:, 1:] == table[:, :-1]) & inside[:, 1:]).any(axis=1))
+
+    shingles = _take(shingles, repetitive)
+    order = np.argsort(shingles.values, kind="stable")
+    ordered = shingles.values[order]
+    again = np.flatnonzero((ordered[1:] == ordered[:-1]) & (np.diff(order) < rule.shingles))
+    repeats = coverage(len(order), np.maximum(order[again + 1] - rule.shingles + 1, 0), order[again] + 1)
+    counts, fewest = shingles.lengths - rule.shingles + 1, np.full(len(lengths), rule.shingles)
+    fewest[repetitive] -= np.maximum.reduceat(repeats[ranges(shingles.offsets[:-1], counts)], offsets_of(counts)[:-1])
+    return fewest
+
+
+def _keys(
+    shingles: Ragged, cut: np.ndarray, holders: np.ndarray, fewest: np.ndarray, rule: PassageRule
+) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of the pieces' keys, and the most distinct shingles that a match through each can have.
 
     A match lacks only a few shingles, so it holds one of the passage's rarest. And to cut a further
     word it must hold a shingle with that word, unless the word lies between two that are cut.
+    Of these two sets, which are both sure, a passage takes the rarer.
+    """
+    starts, first_words = _open_passages(shingles, cut, holders > 0, rule)
+    if not len(starts):
+        return starts, np.empty(0)
+    kinds, firsts = _kinds(shingles, holders)
+    holders, fewest = holders[firsts], fewest[firsts]
+    unheld = offsets_of(np.bincount(firsts[holders == 0], minlength=len(kinds)))
+    near = (rule.shingles - unheld[starts + rule.shingles] + unheld[starts]) / rule.shingles >= rule.similarity
+
+    passages = sliding_window_view(kinds, rule.shingles)[starts[near]]
+    cut = sliding_window_view(cut, rule.words)[first_words[near]]
+    by_rarity = np.sort(passages, axis=1)
+    lacking = np.cumsum(np.diff(by_rarity, axis=1, prepend=by_rarity[:, :1]) > 0, axis=1)
+    both = lacking[:, -1:] + 1 - lacking
+    room = _largest_unions(rule)[both] - lacking
+    rarest = holders[by_rarity] * (np.maximum(both, fewest[by_rarity]) <= room)
+
+    uncut = holders[passages] * ~sliding_window_view(cut, rule.shingle_words, axis=1).all(axis=2)
+    has_gap = cut[:, 0] + np.count_nonzero(cut[:, 1:] > cut[:, :-1], axis=1) > 1
+    takes_rarest = (has_gap | (rarest.sum(axis=1) <= uncut.sum(axis=1)))[:, None]
+    room *= rarest > 0
+    most = np.zeros(len(firsts), np.int64)
+    offered = np.where(takes_rarest, room, room.max(axis=1, keepdims=True) * (uncut > 0))
+    np.maximum.at(most, np.where(takes_rarest, by_rarity, passages).ravel(), offered.ravel())
+    return firsts[most > 0], most[most > 0]
+
+
+def _open_passages(
+    shingles: Ragged, cut: np.ndarray, held: np.ndarray, rule: PassageRule
+) -> tuple[np.ndarray, np.ndarray]:
+    """The passages with a word left from their first held shingle to their last, which is all that a match cuts.
+
+    They are given by their starts among the shingles and among the words.
     """
-    for batch, shingles in _slices(whole):
-        rows, known = unnest(batch["known"])
-        holders, fewest = np.zeros((2, len(shingles.values)), np.int64)
-        places = shingles.offsets[rows] + known["place"]
-        holders[places], fewest[places] = known["holders"], known["fewest"]
-        kinds, firsts = _kinds(shingles, holders)
-        holders, fewest = holders[firsts], fewest[firsts]
-
-        starts, cut = _still_doubtful(batch, shingles, rule)
-        passages = sliding_window_view(kinds, rule.shingles)[starts]
-        by_rarity = np.sort(passages, axis=1)
-        lacking = np.cumsum(np.diff(by_rarity, axis=1, prepend=by_rarity[:, :1]) > 0, axis=1)
-        both = lacking[:, -1:] + 1 - lacking
-        best = both / (lacking + np.maximum(both, fewest[by_rarity]))
-        rarest = holders[by_rarity] * (best >= rule.similarity)
-        hopeful = rarest.any(axis=1)
-        passages, by_rarity, rarest, cut = passages[hopeful], by_rarity[hopeful], rarest[hopeful], cut[hopeful]
-
-        uncut = holders[passages] * ~sliding_window_view(cut, rule.shingle_words, axis=1).all(axis=2)
-        has_gap = cut[:, 0] + np.count_nonzero(cut[:, 1:] > cut[:, :-1], axis=1) > 1
-        takes_rarest = (has_gap | (rarest.sum(axis=1) <= uncut.sum(axis=1)))[:, None]
-        keys = np.union1d(by_rarity[takes_rarest & (rarest > 0)], passages[~takes_rarest & (uncut > 0)])
-        rows = shingles.rows_at(firsts[keys])
-        yield dict(
-            shingle=shingles.values[firsts[keys]].view(np.int64),
-            doc_id=batch["doc_id"].take(rows),
-            piece=batch["piece"].take(rows),
-            holders=holders[keys],
-        )
-
-
-def _still_doubtful(batch: pa.RecordBatch, shingles: Ragged, rule: PassageRule) -> tuple[np.ndarray, np.ndarray]:
-    """The doubtful passages that have a word left: their starts among the shingles, and which words are cut."""
-    words, doubtful = Ragged.from_arrow(batch["cut"], bool), Ragged.from_arrow(batch["doubtful"], bool)
-    rows, span = unnest(batch["spans"])
-    origins = words.offsets[rows] - batch["start"].to_numpy()[rows]
-    cut = words.values | (coverage(len(words.values), origins + span["start"], origins + span["end"]) > 0)
-    marked = np.flatnonzero(doubtful.values)
-    rows = doubtful.rows_at(marked)
-    steps = marked - doubtful.offsets[rows]
-    cut = sliding_window_view(cut, rule.words)[words.offsets[rows] + steps]
-    left = ~cut.all(axis=1)
-    return (shingles.offsets[rows] + steps)[left], cut[left]
-
-
-def _compare(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[Columns]:
-    """For pairs of pieces, what any passage of the later one repeats from any passage of the other."""
-    sides = [Ragged.from_arrow(batch[name], np.uint64) for name in ("shingles", "other_shingles")]
+    counts = shingles.lengths - rule.shingles + 1
+    starts, shifts = ranges(shingles.offsets[:-1], counts), owners(counts) * (rule.shingle_words - 1)
+    places, before, left = np.flatnonzero(held), offsets_of(held), offsets_of(~cut)
+    some = before[starts + rule.shingles] > before[starts]
+    starts, shifts = starts[some], shifts[some]
+    lows, highs = places[before[starts]], places[before[starts + rule.shingles] - 1] + rule.shingle_words
+    is_open = left[highs + shifts] > left[lows + shifts]
+    return starts[is_open], (starts + shifts)[is_open]
+
+
+def _largest_unions(rule: PassageRule) -> np.ndarray:
+    """For each number of shared shingles, the most that two matching passages can have together."""
+    both, either = np.arange(rule.shingles + 1)[:, None], np.arange(1, 2 * rule.shingles + 1)
+    return np.count_nonzero(both / either >= rule.similarity, axis=1)
+
+
+def _compare(seekers: Ragged, holders: Ragged, rule: PassageRule) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For pairs of pieces, the spans that any passage of the seeker repeats from any passage of the holder."""
+    sides = [seekers, holders]
     found = [np.empty((3, 0), np.int64)]
     lacking = _fewest_unshared(*sides, rule), _fewest_unshared(*sides[::-1], rule)
     most = rule.shingles - np.maximum(*lacking)
+    passages = sliding_window_view(np.arange((seekers.lengths + holders.lengths).max()), rule.shingles).copy()
     for row in np.flatnonzero(most / (most + sum(lacking)) >= rule.similarity):
         own, other = (side.values[side.offsets[row] : side.offsets[row + 1]] for side in sides)
         values, kinds = np.unique(np.concatenate([own, other]), return_inverse=True)
-        later, earlier = (sliding_window_view(side, rule.shingles) for side in np.split(kinds, [len(own)]))
+        later = kinds.take(passages[: len(own) - rule.shingles + 1])
+        earlier = kinds.take(passages[len(own) : len(kinds) - rule.shingles + 1])
         in_later, in_earlier = _members(later, len(values)), _members(earlier, len(values))
-        both = in_later @ in_earlier.T
+        both = (in_later @ in_earlier.T).astype(np.float64)
         matches = both / (in_later.sum(axis=1)[:, None] + in_earlier.sum(axis=1) - both) >= rule.similarity
         if (steps := np.flatnonzero(matches.any(axis=1))).size:
             shared = np.take_along_axis(matches[steps] @ in_earlier > 0, later[steps], axis=1)
             lows, highs = shared.argmax(axis=1), rule.words - shared[:, ::-1].argmax(axis=1)
             found.append(np.stack([np.full_like(steps, row), steps + lows, steps + highs]))
-    rows, starts, ends = merge_spans(*np.hstack(found))
-    origins = batch["start"].to_numpy()[rows]
-    yield dict(
-        piece=batch["piece"].take(rows), doc_id=batch["doc_id"].take(rows), start=origins + starts, end=origins + ends
-    )
+    return merge_spans(*np.hstack(found))
 
 
 def _fewest_unshared(own: Ragged, other: Ragged, rule: PassageRule) -> np.ndarray:
@@ -216,6 +376,6 @@ def _fewest_unshared(own: Ragged, other: Ragged, rule: PassageRule) -> np.ndarra
 
 def _members(passages: np.ndarray, kinds: int) -> np.ndarray:
     """A row for each passage, with 1 for the shingles that it holds."""
-    members = np.zeros((len(passages), kinds))
-    np.put_along_axis(members, passages, 1, axis=1)
-    return members
+    members = np.zeros(len(passages) * kinds, np.float32)
+    members[(passages + np.arange(0, len(members), kinds)[:, None]).ravel()] = 1
+    return members.reshape(-1, kinds)

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import random
 from collections import defaultdict
+from functools import partial
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
-from reviewmart.llm import queries
+from reviewmart.llm import passage_dedup, passage_search, queries
 from reviewmart.llm.arrays import mix, offsets_of
 from reviewmart.llm.compact_windows import WindowFinder
 from reviewmart.llm.passage_dedup import PassageRule, remove_passages, repeated_passages
@@ -142,6 +144,47 @@ def test_a_group_of_edited_copies_loses_what_comparing_all_pairs_finds(documents
     assert wanted and covered(spans_of(repeated_passages(docs, rule))) == wanted
 
 
+def test_a_cell_dealt_into_tiles_loses_what_it_loses_whole(documents, monkeypatch):
+    draw, rule, texts = random.Random(1), PassageRule(words=30, shingle_words=3, collisions=1), [words(90, "base")]
+    for doc_id in range(1, 50):
+        texts.append(list(draw.choice(texts)))
+        for edit in words(3, doc_id):
+            texts[-1][draw.randrange(90)] = edit
+    draw.shuffle(texts)
+    docs = documents(list(enumerate(map(" ".join, texts))))
+    whole = spans_of(repeated_passages(docs, rule))
+    monkeypatch.setattr(passage_dedup, "search_pieces", partial(passage_search.search_pieces, earliest=1, tile_rows=7))
+    assert whole and spans_of(repeated_passages(docs, rule)) == whole
+
+
+def test_a_large_group_takes_a_comparison_for_each_member_and_not_for_each_pair(monkeypatch):
+    members, compared, compare = 300, [], passage_search._compare
+
+    def counted(seekers, holders, rule):
+        compared.append(len(seekers))
+        return compare(seekers, holders, rule)
+
+    def piece(doc_id, seeks):
+        shingles = np.arange(100, dtype=np.uint64)
+        shingles[47:53] += 1000 * (doc_id + 1)
+        content = dict(start=0, shingles=mix(shingles).tobytes(), cut=bytes(104))
+        return dict(piece=doc_id, doc_id=doc_id, seeks=seeks, tile=0, **content)
+
+    monkeypatch.setattr(passage_search, "_compare", counted)
+    group = pa.Table.from_pylist([piece(*member) for member in product(range(members), (True, False))])
+    found = passage_search._search_tiles(group, PassageRule()).to_pylist()
+    wanted = [(doc_id, *span) for doc_id in range(1, members) for span in [(0, 51), (53, 104)]]
+    assert [(row["doc_id"], row["start"], row["end"]) for row in found] == wanted
+    assert sum(compared) < members
+
+
+@given(st.lists(st.lists(st.integers(1, 9), min_size=6, max_size=30), min_size=1, max_size=4))
+def test_the_fewest_distinct_shingles_of_a_piece_are_counted_exactly(pieces):
+    shingles = Ragged(mix(np.array(sum(pieces, []), np.uint64)), offsets_of([len(piece) for piece in pieces]))
+    wanted = [min(len(set(piece[start : start + 6])) for start in range(len(piece) - 5)) for piece in pieces]
+    assert passage_search._fewest_distinct(shingles, PassageRule(words=10)).tolist() == wanted
+
+
 def test_an_empty_table(documents):
     docs = documents([])
     assert remove_passages(docs, repeated_passages(docs)).collect() == []
