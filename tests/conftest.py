@@ -38,6 +38,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+            # Tests that count moved rows look up stages, and a full status store drops skipped ones first.
+            "spark.ui.retainedStages": "100000",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "OFF",
         }

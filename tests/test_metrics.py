@@ -74,8 +74,9 @@ def test_a_merge_replaces_measures_keeps_the_insert_time_and_is_repeatable(frame
 def test_each_check_is_silent_on_a_sound_load_and_fires_on_a_damaged_one(frame, staged, stored, dimension):
     catalogue = frame("metadataid string", [("1",), ("2",)])
 
-    def failures(**tables):
-        report = tuples(quality.load_report(raw_products=catalogue, dimension=dimension, **tables))
+    def failures(raw_reviews, staged_reviews, staged_products, facts):
+        feeds = quality.layers_of(raw_reviews, staged_reviews), quality.layers_of(catalogue, staged_products)
+        report = tuples(quality.load_report(*feeds, facts, dimension))
         assert len(report) == 8
         return {name: amount for name, amount, passed in report if not passed}
 
