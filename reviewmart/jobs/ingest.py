@@ -12,7 +12,7 @@ from reviewmart import model
 from reviewmart.operators import records, staging
 from reviewmart.operators.frames import union_all
 from reviewmart.operators.screening import accepted, refuse, rejected
-from reviewmart.operators.splitting import lines_of_chunks, split_records, with_line_ends
+from reviewmart.operators.splitting import lines_of_chunks, split_records, text_of_chunks
 from reviewmart.sources.csv_files import list_files, read_csv, read_lines, write_files, write_records
 from reviewmart.sources.folder import OwnFolder
 from reviewmart.sources.scratch import save, scratch_folder
@@ -69,7 +69,7 @@ PRODUCTS = FeedKind(
 
 def assemble_uploads(chunks: DataFrame, folder: str) -> None:
     """Put uploaded chunks together in a new folder, as one UTF-8 file for each ``file_name``."""
-    write_files(with_line_ends(lines_of_chunks(chunks)), folder)
+    write_files(text_of_chunks(chunks), folder)
 
 
 def write_record_table(lines: DataFrame, folder: str) -> DataFrame:

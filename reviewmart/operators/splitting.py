@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 
 from reviewmart.functions.csv_records import ends_inside_quotes, is_record
 from reviewmart.operators.frames import evaluated_once
-from reviewmart.operators.skew import SplitWindow
 from reviewmart.sources.scratch import save
 
 _BLOCK = ["file_name", "block"]
 _BYTE_ORDER_MARK = "\ufeff"
+_CHUNKS_PER_STRETCH = 1024
 
 
 def split_records(lines: DataFrame) -> DataFrame:
@@ -35,7 +35,8 @@ def split_records(lines: DataFrame) -> DataFrame:
     # Piece 0 continues an earlier block's last record, and so comes to share its position.
     blocks = pieces.groupBy(*_BLOCK).agg(F.max("piece").alias("last_piece"))
     begun_earlier = F.coalesce(F.sum("last_piece").over(_earlier(["file_name"], "block")), F.lit(0))
-    numbered = pieces.join(blocks.withColumn("begun", begun_earlier), _BLOCK).withColumn(
+    # There is one row per block. Left to its estimate, the planner would shuffle all text to meet them.
+    numbered = pieces.join(F.broadcast(blocks.withColumn("begun", begun_earlier)), _BLOCK).withColumn(
         "record_pos", F.expr("begun + piece - 1")
     )
     at_edge = F.expr("piece = 0 OR piece = last_piece")
@@ -56,30 +57,59 @@ def split_records(lines: DataFrame) -> DataFrame:
 
 def lines_of_chunks(chunks: DataFrame, lines_per_block: int = 100_000) -> DataFrame:
     """The lines of files that were uploaded in chunks, which may be cut anywhere."""
-    order = ["chunk_pos", "chunk_id"]
-    in_file = SplitWindow(["file_name"], order)
-    parts = in_file.split(chunks).withColumn("parts", F.split("chunk_text", "\n")).drop("chunk_text")
-    counted = in_file.total_before(parts, F.size("parts") - 1, "ended")
-    lines = (
-        counted.select("file_name", *order, "ended", F.posexplode("parts").alias("step", "text"))
-        .groupBy("file_name", F.expr("ended + step AS line"))
-        .agg(_joined("", *order))
+    seams, bodies = _seams_and_bodies(chunks)
+    inner = bodies.select("file_name", "line", F.posexplode(F.split("text", "\n")).alias("step", "text"))
+    lines = seams.union(inner.selectExpr("file_name", "line + step", "text"))
+    block = f"line div {lines_per_block} AS block"
+    return save(lines.selectExpr("file_name", block, "line", "text", "CAST(NULL AS long) AS file_bytes")).rows
+
+
+def text_of_chunks(chunks: DataFrame) -> DataFrame:
+    """Uploaded files as they must be written to read the same: each ``text`` with a line feed after it.
+
+    A text holds one or more whole lines, from ``line`` on.
+    """
+    seams, bodies = _seams_and_bodies(chunks)
+    return _with_line_ends(save(seams).rows).select(bodies.columns).union(bodies)
+
+
+def _seams_and_bodies(chunks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Two tables of ``(file_name, line, text)``: the lines that touch a chunk's edge, and what lies between.
+
+    Only the first have to be put together. The lines inside a chunk stay one text.
+    """
+    order, stretch = ["chunk_pos", "chunk_id"], ["file_name", "stretch"]
+    cut = chunks.where("chunk_text IS NOT NULL").selectExpr(
+        "file_name",
+        *order,
+        f"chunk_pos div {_CHUNKS_PER_STRETCH} AS stretch",
+        r"octet_length(chunk_text) - octet_length(replace(chunk_text, '\n')) AS ends",
+        r"substring_index(chunk_text, '\n', 1) AS head",
+        r"substring_index(chunk_text, '\n', -1) AS tail",
+        "chunk_text",
     )
+    between = F.expr("substr(chunk_text, length(head) + 2, length(chunk_text) - length(head) - length(tail) - 2)")
+    cut = cut.withColumn("body", between).drop("chunk_text")
+    totals = cut.groupBy(*stretch).agg(F.sum("ends").alias("ends"))
+    carried = totals.select(*stretch, F.sum("ends").over(_earlier(["file_name"], "stretch")).alias("carried"))
+    ended = F.zeroifnull("carried") + F.zeroifnull(F.sum("ends").over(_earlier(stretch, F.struct(*order, "ends"))))
+    counted = cut.join(carried, stretch, "left").withColumn("ended", ended)
+
     text = F.col("text")
     marked = (F.col("line") == 0) & text.startswith(_BYTE_ORDER_MARK)
-    return save(
-        lines.select(
-            "file_name",
-            F.expr(f"line div {lines_per_block} AS block"),
-            "line",
-            F.when(marked, F.substr(text, F.lit(2))).otherwise(text).alias("text"),
-            F.lit(None).cast("long").alias("file_bytes"),
-        )
-    ).rows
+    edges = "stack(2, ended, head, ended + ends, if(ends > 0, tail, NULL)) AS (line, text)"
+    seams = (
+        counted.selectExpr("file_name", *order, edges)
+        .where(text.isNotNull())
+        .groupBy("file_name", "line")
+        .agg(_joined("", *order))
+        .withColumn("text", F.when(marked, F.substr(text, F.lit(2))).otherwise(text))
+    )
+    return seams, counted.where("ends > 1").selectExpr("file_name", "ended + 1 AS line", "body AS text")
 
 
-def with_line_ends(lines: DataFrame) -> DataFrame:
-    """:func:`lines_of_chunks` as they must be written, each with a line feed, to read the same."""
+def _with_line_ends(lines: DataFrame) -> DataFrame:
+    """Make a file's first and last line read the same once each has a line feed."""
     text = F.col("text")
     last = lines.groupBy("file_name").agg(F.max("line").alias("line"), F.lit(True).alias("unended"))
     unended = F.isnotnull("unended")

@@ -21,6 +21,7 @@ from tests.compare import INPUT_TABLES, assert_same_rows, expected, run_sql, tup
 from tests.conftest import strain
 from tests.odd_tables import write_table
 from tests.test_ingestion import PAIRS
+from tests.test_maintenance import moved_rows
 
 FEEDS = {
     "reviews": (model.REVIEW_CHUNKS, model.REVIEW_RECORDS, "ingest_reviews_csv"),
@@ -66,6 +67,17 @@ def test_any_text_gives_the_same_records_from_files_chunks_and_assembled_files(s
         assert sorted(tuples(split_records(lines).drop("record_id"))) == sorted(numbered(files))
 
 
+def test_landing_an_upload_moves_its_chunks_and_not_each_line(spark, frame, tmp_path):
+    lines = 5000
+    text = "".join(f"{n},é😀\n" if n % 7 else "\n" for n in range(lines))
+    rows = [(-at, "f.csv", at, text[at : at + 999]) for at in range(0, len(text), 999)]
+    with moved_rows(spark) as moved:
+        ingest.assemble_uploads(frame(model.REVIEW_CHUNKS, rows), str(tmp_path / "assembled"))
+    (landed,) = (tmp_path / "assembled").rglob("part-*")
+    assert landed.read_bytes() == text.encode()
+    assert 0 < moved["shuffled"] + moved["written"] < lines / 5
+
+
 def test_damaged_records_cost_no_sound_one_in_files_as_in_record_tables(spark, frame, tmp_path):
     records = ["l,r", "1,a", '2,"cut in the middle', "3,b", "4,c", '5,a 5" heel', '6,"d\ne"', '7,"cut at the en']
     (tmp_path / "f.csv").write_text("\n".join(records))
