@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from reviewmart.llm.arrays import offsets_of, owners, runs, stable_order
+from reviewmart.llm.arrays import offsets_of, ranges, stable_order
 from reviewmart.llm.tokens import ID_TYPE
 
 # A rule is stored as two symbols and a length, so it pays from its fourth use.
@@ -31,15 +31,16 @@ class Grammar:
         first, last = np.searchsorted(offsets, start, "right") - 1, np.searchsorted(offsets, end)
         symbols, places = self.sequence[first:last], offsets[first:last] - start
         ids = np.empty(end - start, ID_TYPE)
+        overhangs = offsets[first] < start or offsets[last] > end
         while len(symbols):
-            inside = (places < len(ids)) & (places + length_of[symbols] > 0)
+            inside = (places < len(ids)) & (places + length_of[symbols] > 0) if overhangs else True
             is_id = symbols < self.terminals
             done, further = np.flatnonzero(inside & is_id), np.flatnonzero(inside & ~is_id)
-            ids[places[done]] = symbols[done]
-            left, right = self.rules.take(symbols[further] - self.terminals, axis=0).T
-            places = places[further]
+            ids[places.take(done)] = symbols.take(done).astype(ID_TYPE)
+            left, right = self.rules.take(symbols.take(further) - self.terminals, axis=0).T
+            places = places.take(further)
             symbols = np.concatenate([left, right])
-            places = np.concatenate([places, places + length_of[left]])
+            places = np.concatenate([places, places + length_of.take(left)])
         return ids
 
 
@@ -49,39 +50,57 @@ def compress(ids: np.ndarray, least_gain: float = 0.03) -> Grammar:
     A pass replaces many pairs at once: every occurrence that is more frequent than both pairs it
     overlaps, which are those that replacing one pair at a time would reach first.
     """
-    sequence = ids.astype(np.int64)
+    sequence = ids.astype(ID_TYPE)
     terminals = int(sequence.max(initial=0)) + 1
     rules, length_of = np.empty((0, 2), np.int64), np.ones(terminals, np.int64)
+    candidates = np.arange(len(sequence) - 1)
     while len(sequence) > _LEAST_USES:
-        places, uses = _occurrences_to_replace(sequence, len(length_of))
+        frequent, counts = _frequent_pairs(sequence, candidates, len(length_of))
+        places, uses = _occurrences_to_replace(len(sequence), frequent, counts)
         first = places[offsets_of(uses)[:-1]]
         pairs = np.column_stack([sequence[first], sequence[first + 1]])
-        sequence[places] = len(length_of) + owners(uses)
+        sequence[places] = np.repeat(len(length_of) + np.arange(len(uses), dtype=ID_TYPE), uses)
+
+        # A pair of old symbols never gets more frequent, so a rare one is not counted again.
+        is_new = sequence >= len(length_of)
+        may_repeat = is_new | np.roll(is_new, -1)
+        may_repeat[frequent] = True
+        kept = np.flatnonzero(~np.roll(is_new, 1))
+        sequence, candidates = sequence.take(kept), np.flatnonzero(may_repeat.take(kept[:-1]))
+
         rules = np.concatenate([rules, pairs])
         length_of = np.concatenate([length_of, length_of[pairs].sum(axis=1)])
-        sequence = np.delete(sequence, places + 1)
         if len(places) <= least_gain * len(sequence):
             break
     return Grammar(terminals, rules, length_of[terminals:], sequence)
 
 
-def _occurrences_to_replace(sequence: np.ndarray, symbols: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of pairs that do not overlap, grouped by pair, and the size of each group."""
-    pairs = sequence[:-1] * symbols + sequence[1:]
+def _frequent_pairs(sequence: np.ndarray, candidates: np.ndarray, symbols: int) -> tuple[np.ndarray, np.ndarray]:
+    """The candidate positions whose pair is frequent enough for a rule, grouped by pair, and each group's size."""
+    pairs = sequence.take(candidates).astype(np.int64)
+    pairs *= symbols
+    pairs += sequence[1:].take(candidates)
     order, ordered = stable_order(pairs)
-    _, counts = runs(ordered)
+    lasts = ordered[_LEAST_USES - 1 :] == ordered[: 1 - _LEAST_USES]
+    heads, ends = np.flatnonzero(np.diff(lasts, prepend=False, append=False)).reshape(-1, 2).T
+    counts = ends - heads + _LEAST_USES - 1
+    return candidates.take(order.take(ranges(heads, counts))), counts
+
+
+def _occurrences_to_replace(size: int, places: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Those of :func:`_frequent_pairs` that win over the pairs they overlap, if enough are left for a rule."""
     # Equally frequent pairs are ranked by a scramble, so that no long chain waits on its first pair.
-    tie_break = np.arange(len(counts)) * 0x9E3779B1 & 0xFFFFFFFF
-    priority = np.zeros(len(pairs) + 2, np.int64)
+    ranks = np.empty(len(counts), np.int32)
+    ranks[np.argsort(counts << 32 | np.arange(len(counts)) * 0x9E3779B1 & 0xFFFFFFFF)] = np.arange(1, len(counts) + 1)
+    priority = np.zeros(size + 1, np.int32)
     before, own, after = priority[:-2], priority[1:-1], priority[2:]
-    own[order] = np.repeat(np.where(counts >= _LEAST_USES, counts << 32 | tie_break, 0), counts)
+    own[places] = np.repeat(ranks, counts)
     # In a run of one symbol the pairs overlap each other, and only every second one can go.
-    tied = np.flatnonzero(pairs[1:] == pairs[:-1])
-    own[tied | 1] = 0
-    wins = np.flatnonzero(((own > before) & (own > after))[order])
-    _, uses = runs(ordered[wins])
+    own[np.flatnonzero((own == after) & (own > 0)) | 1] = 0
+    wins = ((own > before) & (own > after)).take(places)
+    uses = np.add.reduceat(wins, offsets_of(counts)[:-1], dtype=np.int64)
     pays = uses >= _LEAST_USES
-    return order[wins[np.repeat(pays, uses)]], uses[pays]
+    return places.compress(wins & np.repeat(pays, counts)), uses[pays]
 
 
 def pack_bits(values: np.ndarray) -> bytes:

@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from reviewmart.llm import queries
+from reviewmart.llm.arrays import stable_order
 from reviewmart.llm.grammar import compress, pack_bits, unpack_bits
 from reviewmart.llm.token_files import read_token_files, write_token_files
 from reviewmart.llm.tokens import ID_TYPE, Encoder
@@ -55,6 +56,14 @@ def test_repetition_becomes_nested_rules():
     assert len(grammar.sequence) <= 16 and len(grammar.rules) < 520 and grammar.lengths.max() >= 500
 
 
+def test_rare_pairs_are_sorted_once_however_many_passes_follow(monkeypatch):
+    sizes = []
+    monkeypatch.setattr("reviewmart.llm.grammar.stable_order", lambda keys: sizes.append(len(keys)) or stable_order(keys))
+    ids = np.concatenate([np.arange(1000, 21_000), np.tile(np.arange(100), 8)])
+    assert compress(ids, least_gain=0).extract(0, len(ids)).tolist() == ids.tolist()
+    assert len(sizes) > 5 and sum(sizes) < 1.2 * len(ids)
+
+
 @given(st.lists(st.integers(0, 300) | st.integers(0, 2**32 - 1), max_size=20))
 def test_bit_packing(values):
     assert unpack_bits(pack_bits(np.array(values, np.int64))).tolist() == values
